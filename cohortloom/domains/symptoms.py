@@ -14,10 +14,9 @@ from cohortloom.operators.flags import (
     SYMPTOMS,
     flag_answers,
     fold_flags,
-    gate_and_pack,
-    spread_flags,
+    pivot_common_flags,
 )
-from cohortloom.operators.joins import Lookup
+from cohortloom.operators.joins import Lookup, join_all
 from cohortloom.operators.selection import first_per_key, yes_first
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
@@ -149,13 +148,13 @@ def presentation(harmonised: DataFrame, settings: Settings) -> DataFrame:
 
 def comorbidity_columns(harmonised: DataFrame, settings: Settings) -> DataFrame:
     """One row per subject with a column for every commonly recorded earlier illness."""
-    return spread_flags(gate_and_pack(comorbidity_answers(harmonised, settings)))
+    return pivot_common_flags(comorbidity_answers(harmonised, settings))
 
 
 def symptom_columns(harmonised: DataFrame, encounters: DataFrame, settings: Settings) -> DataFrame:
     """One row per subject with the presentation and a column for every common symptom."""
-    flags = gate_and_pack(symptom_answers(harmonised, encounters, settings))
-    return spread_flags(presentation(harmonised, settings).join(flags, "usubjid", "full"))
+    flags = pivot_common_flags(symptom_answers(harmonised, encounters, settings))
+    return join_all(presentation(harmonised, settings), [flags], "usubjid", "full")
 
 
 def load_harmonised_answers(

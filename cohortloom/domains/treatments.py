@@ -12,10 +12,9 @@ from cohortloom.operators.flags import (
     TREATMENTS,
     flag_answers,
     fold_flags,
-    gate_and_pack,
-    spread_flags,
+    pivot_common_flags,
 )
-from cohortloom.operators.joins import Lookup
+from cohortloom.operators.joins import Lookup, join_all
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.locations import materialise
@@ -33,18 +32,6 @@ ICU_OXYGEN_FLAG = ICU_TREATMENTS + OXYGEN
 # The duration column of each kind of ventilation.
 VENTILATIONS = {"invasive_ventilation": "dur_imv", "non_invasive_ventilation": "dur_niv"}
 
-# The treatments that the pooled oxygen flags stand for.
-OXYGEN_TREATMENTS = (
-    "extracorporeal",
-    "respiratory_support",
-    "high_flow_nasal_cannula",
-    "invasive_ventilation",
-    "non_invasive_ventilation",
-    "mask_oxygen_therapy",
-    "nasal_oxygen_therapy",
-    "oxygen_therapy",
-)
-
 # The treatments that get no column of their own, however common they are.
 WITHOUT_COLUMN = (
     "extracorporeal",
@@ -92,9 +79,9 @@ def harmonised_treatments(
     )
 
 
-def is_oxygen() -> Column:
+def is_oxygen(settings: Settings) -> Column:
     """Whether a harmonised answer is about any way of giving oxygen."""
-    return F.col("treatment").isin(*OXYGEN_TREATMENTS)
+    return F.col("treatment").isin(*settings.oxygen_treatments)
 
 
 def has_own_column() -> Column:
@@ -107,7 +94,7 @@ def is_on_first_day() -> Column:
     return (F.col("inevintx") == AT_ADMISSION) | (F.col("indy") == 1)
 
 
-def treatment_courses(harmonised: DataFrame) -> DataFrame:
+def treatment_courses(harmonised: DataFrame, settings: Settings) -> DataFrame:
     """One row per subject and treatment with all that the two treatment tables need.
 
     An answer on oxygen counts for its own treatment and again for the pooled ``oxygen_therapy``.
@@ -115,8 +102,11 @@ def treatment_courses(harmonised: DataFrame) -> DataFrame:
     any day on, so intensive care stays are joined to these rows instead of to every answer.
     """
     given, day = F.col("inoccur"), F.col("indy")
-    counts_for = F.array(F.when(has_own_column(), F.col("treatment")), F.when(is_oxygen(), OXYGEN))
+    counts_for = F.array(
+        F.when(has_own_column(), F.col("treatment")), F.when(is_oxygen(settings), OXYGEN)
+    )
     duration = F.when(F.col("treatment").isin(*VENTILATIONS), number_within(F.col("indur")))
+    record_with_duration = F.when(F.col("duration").isNotNull(), F.col("rec_id"))
     return (
         harmonised.withColumn("treatment", F.explode(counts_for))
         .where(F.col("treatment").isNotNull())
@@ -129,9 +119,7 @@ def treatment_courses(harmonised: DataFrame) -> DataFrame:
             F.max(F.when(is_on_first_day(), given)).alias("given_on_first_day"),
             F.max(day).alias("last_day_asked"),
             F.max(F.when(given, day)).alias("last_day_given"),
-            F.min_by("duration", F.when(F.col("duration").isNotNull(), F.col("rec_id"))).alias(
-                "duration"
-            ),
+            F.min_by("duration", record_with_duration).alias("duration"),
         )
     )
 
@@ -194,14 +182,14 @@ def respiratory_support(courses: DataFrame) -> DataFrame:
 
 def treatment_columns(courses: DataFrame, settings: Settings) -> DataFrame:
     """One row per subject with respiratory support and a column for every common treatment."""
-    flags = gate_and_pack(treatment_answers(courses, settings), standing=[OXYGEN_FLAG])
-    return spread_flags(flags.join(respiratory_support(courses), "usubjid", "left"))
+    flags = pivot_common_flags(treatment_answers(courses, settings), standing=[OXYGEN_FLAG])
+    return join_all(respiratory_support(courses), [flags], "usubjid", "full")
 
 
 def icu_treatment_columns(courses: DataFrame, icu: DataFrame, settings: Settings) -> DataFrame:
     """One row per intensive care subject with a column for every common treatment."""
     answers = icu_treatment_answers(courses, icu, settings)
-    return spread_flags(gate_and_pack(answers, standing=[ICU_OXYGEN_FLAG]))
+    return pivot_common_flags(answers, standing=[ICU_OXYGEN_FLAG])
 
 
 def load_harmonised_treatments(delivery: Delivery, settings: Settings) -> DataFrame:
@@ -223,7 +211,7 @@ def treatment_table(
 ) -> DataFrame:
     """Store the wide table of treatments; return it with its flags folded."""
     answers = load_harmonised_treatments(Delivery(spark, data_dir), settings)
-    table = treatment_columns(materialise(treatment_courses(answers)), settings)
+    table = treatment_columns(materialise(treatment_courses(answers, settings)), settings)
     return fold_flags(TableStore.open(spark, data_dir, store_dir).write("treatment_table", table))
 
 
@@ -234,6 +222,6 @@ def icu_treatment_table(
     delivery = Delivery(spark, data_dir)
     dated = load_harmonised_treatments(delivery, settings).where(F.col("indy").isNotNull())
     icu = latest_icu_answers(delivery["encounters"])
-    table = icu_treatment_columns(materialise(treatment_courses(dated)), icu, settings)
+    table = icu_treatment_columns(materialise(treatment_courses(dated, settings)), icu, settings)
     store = TableStore.open(spark, data_dir, store_dir)
     return fold_flags(store.write("icu_treatment_table", table))

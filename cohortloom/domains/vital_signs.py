@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.values import is_plausible, numeral
+from cohortloom.functions.values import is_numeral, limits_of
 from cohortloom.operators.selection import first_per_code, latest_first, ranked
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.store import TableStore
@@ -44,8 +44,10 @@ VITAL_COLUMNS = (*_PLAIN_COLUMNS.values(), *OXYGEN_SOURCES, "vs_oxysat")
 
 def plausible_readings(vital_signs: DataFrame) -> DataFrame:
     """The rows whose value is a number within its test's limits, with it as ``reading``."""
-    return vital_signs.withColumn("reading", numeral(F.col("vsstresn"))).where(
-        is_plausible(F.col("reading"), F.col("vstestcd"), VITAL_LIMITS)
+    return (
+        vital_signs.where(is_numeral(F.col("vsstresn")))
+        .withColumn("reading", F.col("vsstresn").try_cast("double"))
+        .where(F.col("reading").between(*limits_of(F.col("vstestcd"), VITAL_LIMITS)))
     )
 
 

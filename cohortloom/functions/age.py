@@ -21,22 +21,26 @@ def plausible_age(age: Column) -> Column:
     return F.when(age <= OLDEST_AGE, age)
 
 
-def _band_edges(age: Column, width: int, open_from: int) -> tuple[Column, Column]:
-    """The included lower and excluded upper edge of an age's band; the last band runs to 120."""
-    years = F.when((age >= 0) & (age < OLDEST_AGE), age).cast("int")
-    lower = F.when(years >= open_from, open_from).otherwise(years - years % width)
-    return lower, F.when(years >= open_from, OLDEST_AGE).otherwise(lower + width)
+def _bands(width: int, open_from: int) -> list[tuple[int, int]]:
+    """For each step of ``width`` years, the included lower and excluded upper edge of its band."""
+    return [
+        (lower, lower + width) if lower < open_from else (open_from, OLDEST_AGE)
+        for lower in range(0, OLDEST_AGE, width)
+    ]
 
 
 def age_band_columns(age: Column) -> dict[str, Column]:
-    """The five-year band, such as ``[5,10)``, and the ten-year band, such as ``0-9``, with bounds."""
-    lower5, upper5 = _band_edges(age, width=5, open_from=100)
-    lower10, upper10 = _band_edges(age, width=10, open_from=90)
-    last10 = upper10 - 1
-    ending = F.when(upper10 == OLDEST_AGE, "+").otherwise(F.concat(F.lit("-"), last10))
+    """The five-year band, like ``[5,10)``, and the ten-year band, like ``0-9``, with its bounds."""
+
+    def by_age(steps: list) -> Column:
+        return F.get(F.lit(steps), F.floor(age / (OLDEST_AGE // len(steps))).try_cast("int"))
+
+    fives, tens = _bands(5, open_from=100), _bands(10, open_from=90)
     return {
-        "agegp5": F.concat(F.lit("["), lower5, F.lit(","), upper5, F.lit(")")),
-        "slider_agegp10": F.concat(lower10, ending),
-        "lower_age_bound": lower10,
-        "upper_age_bound": last10,
+        "agegp5": by_age([f"[{lower},{upper})" for lower, upper in fives]),
+        "slider_agegp10": by_age(
+            [f"{lower}+" if upper == OLDEST_AGE else f"{lower}-{upper - 1}" for lower, upper in tens]
+        ),
+        "lower_age_bound": by_age([lower for lower, _ in tens]),
+        "upper_age_bound": by_age([upper - 1 for _, upper in tens]),
     }

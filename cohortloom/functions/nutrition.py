@@ -15,11 +15,12 @@ def body_mass_index(weight_kg: Column, height_cm: Column) -> Column:
     return F.try_divide(weight_kg, metres * metres)
 
 
-def nutrition_class(bmi: Column, age: Column) -> Column:
+def nutrition_class(bmi: Column, age: Column, at_65: bool = False) -> Column:
     """``under nutrition`` or ``normal nutrition``, with a higher bar above the age of 64.
 
-    The cohort's published definition has a gap, kept so that figures stay comparable: a subject
-    of exactly 65 who is not undernourished has no class.
+    The established definition has a gap, which ``at_65`` closes: a subject of exactly 65 who is not
+    undernourished has no class.
     """
     bar = F.when(age > 64, LOWEST_NORMAL_BMI_OF_ELDERLY).when(age <= 64, LOWEST_NORMAL_BMI)
-    return F.when(bmi < bar, "under nutrition").when((bmi >= bar) & (age != 65), "normal nutrition")
+    normal = bmi >= bar if at_65 else (bmi >= bar) & (age != 65)
+    return F.when(bmi < bar, "under nutrition").when(normal, "normal nutrition")

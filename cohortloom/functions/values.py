@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import Any
 
@@ -18,9 +19,10 @@ Limits = Mapping[str, tuple[float, float]]
 
 def map_values(code: Column, meanings: Mapping[Any, Any]) -> Column:
     """Translate a code by a short, closed list; anything else is null."""
-    return F.coalesce(
-        *(F.when(code == known, meaning) for known, meaning in meanings.items()), F.lit(None)
-    )
+    if not meanings:
+        return F.lit(None)
+    pairs = (F.lit(item) for pair in meanings.items() for item in pair)
+    return F.try_element_at(F.create_map(*pairs), code)
 
 
 def is_answered(answer: Column) -> Column:
@@ -30,7 +32,7 @@ def is_answered(answer: Column) -> Column:
 
 def yes_no(answer: Column) -> Column:
     """True for ``Y``, false for ``N``, null for anything else."""
-    return map_values(answer, {YES: True, NO: False})
+    return F.when(answer == YES, True).when(answer == NO, False)
 
 
 def is_numeral(text: Column) -> Column:
@@ -49,16 +51,7 @@ def number_within(text: Column) -> Column:
 
 
 def limits_of(code: Column, limits: Limits) -> tuple[Column, Column]:
-    """The lowest and highest plausible value of a test; null for a test without limits."""
+    """The lowest and highest plausible value of a test; infinite for a test without limits."""
     lowest = map_values(code, {test: float(low) for test, (low, _) in limits.items()})
     highest = map_values(code, {test: float(high) for test, (_, high) in limits.items()})
-    return lowest, highest
-
-
-def is_plausible(value: Column, code: Column, limits: Limits) -> Column:
-    """Whether there is a value and it lies within its test's inclusive limits, if it has any."""
-    lowest, highest = limits_of(code, limits)
-    unbounded = float("inf")
-    return value.between(
-        F.coalesce(lowest, F.lit(-unbounded)), F.coalesce(highest, F.lit(unbounded))
-    )
+    return F.coalesce(lowest, F.lit(-math.inf)), F.coalesce(highest, F.lit(math.inf))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.domains.outcomes import DEATH, is_resolved
-from cohortloom.operators.flags import COMORBIDITIES, flag_map, flags_that_are
+from cohortloom.operators.flags import COMORBIDITIES, flag_names, flag_values
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.literal import literal_table
@@ -37,9 +37,10 @@ def examples_of(subjects: DataFrame, trained_before: date = TRAINED_BEFORE) -> D
 
     Labelled subjects are ``in_training`` or ``in_test`` by their date of admission.
     """
+    comorbidities = flag_values(flag_names(subjects, COMORBIDITIES))
     findings = {
         "male": (F.col("slider_sex") == "Male").cast("int"),
-        "n_comorbidities": F.size(flags_that_are(flag_map(subjects), True, COMORBIDITIES)),
+        "n_comorbidities": F.size(F.filter(comorbidities, lambda present: present)),
     }
     scaled = (
         F.zeroifnull((F.col(name) - typical) / unit) for name, (typical, unit) in FEATURES.items()

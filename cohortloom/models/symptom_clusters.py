@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators.flags import SYMPTOMS, flag_map, flag_names, flags_that_are
+from cohortloom.operators.flags import SYMPTOMS, flag_names, flag_values
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.literal import literal_table
@@ -61,10 +61,9 @@ def _squared_distance(mean: np.ndarray) -> Column:
 
 def symptom_sets(subjects: DataFrame) -> DataFrame:
     """The subjects with any symptom, each with the places of its ``symptoms`` among the flags."""
-    names = F.lit(flag_names(subjects, SYMPTOMS)).cast("array<string>")
-    present = flags_that_are(flag_map(subjects), True, SYMPTOMS)
-    places = F.transform(present, lambda name: F.array_position(names, name).cast("int") - 1)
-    return subjects.where(F.size(present) > 0).select("usubjid", places.alias("symptoms"))
+    values = flag_values(flag_names(subjects, SYMPTOMS))
+    places = F.array_compact(F.transform(values, lambda present, place: F.when(present, place)))
+    return subjects.where(F.array_contains(values, True)).select("usubjid", places.alias("symptoms"))
 
 
 def find_clusters(sets: DataFrame, n_symptoms: int) -> Clustering:

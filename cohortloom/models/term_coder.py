@@ -34,6 +34,15 @@ def _grams(text: Column) -> Column:
     return F.array_distinct(F.concat(*runs))
 
 
+def _with_grams(texts: DataFrame) -> DataFrame:
+    """One row per text and ``gram``, and one with a null gram for a text that has none.
+
+    The texts are spread out first, as Spark would size the tasks by their input, a fiftieth of this.
+    """
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts.repartition(n_tasks).withColumn("gram", F.explode_outer(_grams(F.col("raw_text"))))
+
+
 def _winners(votes: DataFrame, key: str) -> DataFrame:
     """Per key the ``code`` with most ``votes``, ties by code point, and the ``total`` of votes."""
     best = F.min(F.struct((-F.col("votes")).alias("rank"), "code", "votes"))
@@ -58,11 +67,8 @@ class TermCoder:
         choices = materialise(coded.groupBy("raw_text", "code").agg(F.count("*").alias("votes")))
         texts = _winners(choices, "raw_text")
         # Each distinct text counts once here, as new texts resemble rare ones and not common ones.
-        gram_votes = (
-            texts.select("code", F.explode(_grams(F.col("raw_text"))).alias("gram"))
-            .groupBy("gram", "code")
-            .agg(F.count("*").alias("votes"))
-        )
+        runs = _with_grams(texts).where(F.col("gram").isNotNull())
+        gram_votes = runs.groupBy("gram", "code").agg(F.count("*").alias("votes"))
         reliability = F.col("votes") / (F.col("total") + DOUBT)
         # Whole-number weights add up to the same in any order, which keeps ties stable.
         weight = F.ceil(1_000_000 * reliability**3)
@@ -96,10 +102,9 @@ class TermCoder:
         texts = rows.select("raw_text").distinct()
         known = texts.join(self.texts, "raw_text")
         new = texts.join(self.texts, "raw_text", "left_anti")
-        runs = new.select("raw_text", F.explode_outer(_grams(F.col("raw_text"))).alias("gram"))
         votes = (
             Lookup(self.grams, ["gram"])
-            .join_to(runs, "left", spread_by="raw_text")
+            .join_to(_with_grams(new), "left", spread_by="raw_text")
             .groupBy("raw_text", "code")
             .agg(F.zeroifnull(F.sum("votes")).alias("votes"))
         )

@@ -1,67 +1,45 @@
 """Two-by-two tables for all pairs of flags, without listing each subject's pairs.
 
-Each task turns a block of subjects into a 0/1 matrix and multiplies it by its transpose. Only the
-counts per pair leave the task, and Spark adds them up.
+Each task multiplies its subjects' 0/1 matrix by its transpose, block by block. Only one set of
+counts per pair leaves the task, and Spark adds them up.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.flags import flag_map, flag_names
+from cohortloom.operators.flags import flag_values
 
 CELLS = ("n_both", "n_only_a", "n_only_b", "n_neither")
 
-# Small enough for single precision to count exactly.
-_BLOCK_ROWS = 10_000
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def pair_counts(subjects: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The four counts of each ``flag_a`` before ``flag_b`` that some subject has values for."""
 
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both, only_a, neither = np.zeros((3, len(names), len(names)))
+        for batch in batches:
+            values = batch["values"].flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+            matrix = values.reshape(batch.num_rows, len(names))
+            yes, no = (matrix == 1).astype(float), (matrix == 0).astype(float)
+            both += yes.T @ yes
+            only_a += yes.T @ no
+            neither += no.T @ no
+        cells = (both, only_a, only_a.T, neither)
+        a, b = np.nonzero(np.triu(sum(cells), 1))
+        pairs = (pa.array(names, pa.string()).take(places) for places in (a, b))
+        counts = (cell[a, b].astype(np.int64) for cell in cells)
+        yield pa.record_batch([*pairs, *counts], names=["flag_a", "flag_b", *CELLS])
 
-def pair_counts(subjects: DataFrame, family: str) -> DataFrame:
-    """The four counts of each ``flag_a`` before ``flag_b`` that some subject has values for."""
-    flags = F.map_filter(flag_map(subjects), lambda name, _: name.startswith(family))
     schema = ", ".join(["flag_a string", "flag_b string", *(f"{cell} bigint" for cell in CELLS)])
     return (
-        subjects.select(flags.alias("flags"))
-        .select(F.map_keys("flags").alias("names"), F.map_values("flags").alias("values"))
-        .mapInArrow(partial(_count_batches, names=flag_names(subjects, family)), schema)
+        subjects.select(flag_values(names).alias("values"))
+        .mapInArrow(count_task, schema)
         .groupBy("flag_a", "flag_b")
         .agg(*(F.sum(cell).alias(cell) for cell in CELLS))
     )
-
-
-def _count_batches(
-    batches: Iterator[pa.RecordBatch], names: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    known = pa.array(names, pa.string())
-    for batch in batches:
-        for start in range(0, batch.num_rows, _BLOCK_ROWS):
-            yield _count_block(batch.slice(start, _BLOCK_ROWS), known)
-
-
-def _count_block(block: pa.RecordBatch, known: pa.Array) -> pa.RecordBatch:
-    subject = pc.list_parent_indices(block["names"]).to_numpy()
-    flag = pc.index_in(pc.list_flatten(block["names"]).cast(known.type), known).to_numpy()
-    value = pc.list_flatten(block["values"]).to_numpy(zero_copy_only=False)
-    present, column = np.unique(flag, return_inverse=True)
-
-    yes, no = np.zeros((2, block.num_rows, len(present)), np.float32)
-    yes[subject, column], no[subject, column] = value, ~value
-    yes_no = yes.T @ no
-    cells = (yes.T @ yes, yes_no, yes_no.T, no.T @ no)
-
-    a, b = np.nonzero(np.triu(sum(cells), 1))
-    counts = [cell[a, b].astype(np.int64) for cell in cells]
-    pairs = [known.take(present[a]), known.take(present[b])]
-    return pa.record_batch([*pairs, *counts], names=["flag_a", "flag_b", *CELLS])

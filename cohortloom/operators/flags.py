@@ -1,13 +1,10 @@
-"""Yes/no flags whose set depends on the data: gating, pivoting and folding them.
+"""Yes/no flags whose set depends on the data: gating, pivoting, counting and folding them.
 
-Flags take three shapes:
+Flags start as *answers*, a long table with a row per subject and flag. Those that pass the
+frequency gate become boolean columns, which the prefix of their family tells from other columns.
 
-* **answers**: a long table with a row per subject and flag, made by ``flag_answers``;
-* **packed**: a row per subject with one sparse ``flags`` map, whose metadata lists all flags of
-  the table. Jobs pass this on, as its cost follows the answers given and not the columns;
-* **wide**: a row per subject with a boolean column per flag. This is what gets stored.
-
-Whatever reads flags from a subject table accepts it packed or wide.
+Flag names come from typed text and may hold dots, quotes and backticks, and a table has hundreds of
+them. So expressions over all flags are declared in bulk, as SQL over numbered columns.
 """
 
 from __future__ import annotations
@@ -17,15 +14,21 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.quoting import quoted, sql_text
+from cohortloom.sources.literal import literal_table
+from cohortloom.sources.locations import materialise
+
 COMORBIDITIES = "comorbid_"
 SYMPTOMS = "symptoms_"
 TREATMENTS = "treat_"
 ICU_TREATMENTS = "icu_treat_"
 FAMILIES = (COMORBIDITIES, SYMPTOMS, TREATMENTS, ICU_TREATMENTS)
 
-PACKED = "flags"
 MAX_FLAGS = 20_000
 
+# Two bits for each flag, clear of the sign bit.
+_FLAGS_PER_WORD = 31
+
 
 class TooManyFlagsError(ValueError):
     """More terms reach the minimum than a table can have columns."""
@@ -54,7 +57,7 @@ def flag_answers(
 
 
 def common_flags(answers: DataFrame, standing: Collection[str] = ()) -> list[str]:
-    """The frequency gate: flags that reach their minimum and have a value, and ``standing`` ones."""
+    """The frequency gate: the flags that reach their minimum and have a value, plus ``standing``."""
     passes = (F.sum("n_rows") >= F.min("minimum")) & (F.count("value") > 0)
     gated = answers.groupBy("flag").agg(passes.alias("passes")).where("passes")
     found = gated.select("flag").take(MAX_FLAGS + 1)
@@ -63,89 +66,80 @@ def common_flags(answers: DataFrame, standing: Collection[str] = ()) -> list[str
     return sorted({row.flag for row in found}.union(standing))
 
 
-def pack_flags(answers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One packed row per subject with a value for any of the named flags.
+def pivot_flags(answers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per subject with a value for any named flag, and a column for each of the names.
 
-    A subject has one answer per flag, so no group is larger than ``names``.
+    A yes outweighs a no. Each flag has an "answered" and a "yes" bit in one of a few integers, so
+    an answer updates one counter and not hundreds, and the single shuffle carries a few words per
+    subject. ``pivot`` would shuffle twice, the second time with eight bytes per flag. The words
+    are stored, which makes the table cheap to read again and unused flags free.
     """
-    entries = F.map_from_entries(F.collect_list(F.struct("flag", "value")))
-    return (
-        answers.where(F.col("flag").isin(*names) & F.col("value").isNotNull())
+    places = [(no // _FLAGS_PER_WORD, 1 << 2 * (no % _FLAGS_PER_WORD)) for no in range(len(names))]
+    layout = literal_table(
+        answers.sparkSession,
+        ((name, *place) for name, place in zip(names, places)),
+        "flag string, word int, answered bigint",
+    )
+    words = (
+        F.expr(f"bit_or(IF(word = {word}, bits, 0)) AS word{word}")
+        for word in range(len(names) // _FLAGS_PER_WORD + 1)
+    )
+    values = (f"IF(word{w} & {bit} = 0, NULL, word{w} & {2 * bit} <> 0)" for w, bit in places)
+    packed = materialise(
+        answers.where(F.col("value").isNotNull())
+        .join(F.broadcast(layout), "flag")
+        .withColumn("bits", F.expr("IF(value, answered | shiftleft(answered, 1), answered)"))
         .groupBy("usubjid")
-        .agg(entries.alias(PACKED, metadata={"names": list(names)}))
+        .agg(*words)
     )
+    return packed.selectExpr("usubjid", *values).toDF("usubjid", *names)
 
 
-def gate_and_pack(answers: DataFrame, standing: Collection[str] = ()) -> DataFrame:
-    """The packed table of all common flags. The answers are read twice."""
-    return pack_flags(answers, common_flags(answers, standing))
+def pivot_common_flags(answers: DataFrame, standing: Collection[str] = ()) -> DataFrame:
+    """Pivot the flags that pass the frequency gate. The answers are read twice."""
+    return pivot_flags(answers, common_flags(answers, standing))
 
 
-def flag_names(subjects: DataFrame, families: str | tuple[str, ...] = FAMILIES) -> list[str]:
-    """The table's flags in code point order, including those that are null for everyone."""
-    packed = PACKED in subjects.columns
-    names = subjects.schema[PACKED].metadata["names"] if packed else subjects.columns
-    return sorted(name for name in names if name.startswith(families))
+def flag_names(subjects: DataFrame, *families: str) -> list[str]:
+    """The table's flags of the given families, or of all, in code point order."""
+    return sorted(name for name in subjects.columns if name.startswith(families or FAMILIES))
 
 
 def fixed_columns(subjects: DataFrame) -> list[str]:
     """The table's columns other than flags."""
-    return [name for name in subjects.columns if name != PACKED and not name.startswith(FAMILIES)]
+    return [name for name in subjects.columns if not name.startswith(FAMILIES)]
 
 
-def _column(name: str) -> Column:
-    """A column by its literal name; flag names hold dots, backticks and worse."""
-    return F.col(f"`{name.replace('`', '``')}`")
+def keep_flags(subjects: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The table's other columns, followed by just the named flags."""
+    return subjects.select(*fixed_columns(subjects), *map(quoted, names))
 
 
-def _names_array(names: Sequence[str]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
+def flags_last(subjects: DataFrame) -> DataFrame:
+    """The table with its flags sorted, after all other columns."""
+    return keep_flags(subjects, flag_names(subjects))
 
 
 def flag_value(subjects: DataFrame, name: str) -> Column:
     """The value of one flag; null for everyone if the table lacks it."""
-    if PACKED in subjects.columns:
-        return F.try_element_at(PACKED, F.lit(name))
-    return _column(name) if name in subjects.columns else F.lit(None).cast("boolean")
+    return F.col(quoted(name)) if name in subjects.columns else F.lit(None).cast("boolean")
 
 
-def flag_map(subjects: DataFrame) -> Column:
-    """A map of the subject's non-null flags."""
-    if PACKED in subjects.columns:
-        return F.coalesce(PACKED, F.create_map().cast("map<string, boolean>"))
-    names = flag_names(subjects)
-    values = F.array(*map(_column, names)).cast("array<boolean>")
-    entries = F.arrays_zip(_names_array(names).alias("flag"), values.alias("value"))
-    return F.map_from_entries(F.filter(entries, lambda entry: entry["value"].isNotNull()))
+def flag_values(names: Sequence[str]) -> Column:
+    """The values of the named flags as an array."""
+    return F.array(*map(quoted, names)).cast("array<boolean>")
 
 
-def flags_that_are(flags: Column, wanted: bool, family: str = "") -> Column:
-    """The sorted names of a flag map's true, or false, flags."""
-    chosen = F.map_filter(flags, lambda name, value: (value == wanted) & name.startswith(family))
-    return F.sort_array(F.map_keys(chosen))
-
-
-def unpivot_flags(
-    subjects: DataFrame, keep: Sequence[str], families: Sequence[str] = FAMILIES
-) -> DataFrame:
-    """One row per subject and non-null flag, as ``variable`` and ``value`` beside ``keep``."""
-    long = subjects.select(*keep, F.explode(flag_map(subjects)).alias("variable", "value"))
-    if flag_names(subjects, tuple(families)) == flag_names(subjects):
-        return long
-    return long.where(F.col("variable").isin(*flag_names(subjects, tuple(families))))
-
-
-def spread_flags(subjects: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """The table in wide shape, with all of its flags or with those named."""
-    names = flag_names(subjects) if names is None else names
-    fixed = fixed_columns(subjects)
-    if PACKED not in subjects.columns:
-        return subjects.select(*fixed, *map(_column, names))
-    values = F.transform(_names_array(names), lambda name: F.try_element_at(PACKED, name))
+def flag_counts(subjects: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group and flag with any value in it: ``variable``, ``n_answered`` and ``n_true``."""
+    name_at = F.expr(f"CAST(array({', '.join(map(sql_text, names))}) AS array<string>)")
     return (
-        subjects.select(*fixed, values.alias("_values"))
-        .selectExpr(*fixed, *(f"_values[{place}]" for place in range(len(names))))
-        .toDF(*fixed, *names)
+        subjects.select(*by, flag_values(names).alias("values"))
+        .select(*by, F.posexplode_outer("values").alias("place", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("place", *by)
+        .agg(F.count("*").alias("n_answered"), F.count_if("value").alias("n_true"))
+        .select(name_at[F.col("place")].alias("variable"), *by, "n_answered", "n_true")
     )
 
 
@@ -154,9 +148,12 @@ def fold_flags(subjects: DataFrame) -> DataFrame:
 
     ``flags_true`` and ``flags_false`` replace the flags and list their names, separated by ``;``.
     """
-    fixed = fixed_columns(subjects)
-    return subjects.select(*fixed, flag_map(subjects).alias(PACKED)).select(
-        *fixed,
-        F.array_join(flags_that_are(F.col(PACKED), True), ";").alias("flags_true"),
-        F.array_join(flags_that_are(F.col(PACKED), False), ";").alias("flags_false"),
+    numbered = {name: f"_flag{no}" for no, name in enumerate(flag_names(subjects))}
+
+    def listing(value: str) -> str:
+        cases = (f"IF({flag} = {value}, {sql_text(name)}, NULL)" for name, flag in numbered.items())
+        return f"concat_ws({', '.join([sql_text(';'), *cases])}) AS flags_{value}"
+
+    return subjects.toDF(*(numbered.get(name, name) for name in subjects.columns)).selectExpr(
+        *fixed_columns(subjects), listing("true"), listing("false")
     )

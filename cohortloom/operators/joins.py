@@ -8,6 +8,8 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.quoting import quoted
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SLICE = 200_000
 HOT_KEYS = 1_000
@@ -24,13 +26,20 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def join_all(base: DataFrame, parts: Iterable[DataFrame], key: str) -> DataFrame:
+def join_all(base: DataFrame, parts: Iterable[DataFrame], key: str, how: str = "left") -> DataFrame:
     """Add the columns of one-row-per-key tables to ``base``, null where a key is absent.
 
     All joins share one key, so each table is partitioned at most once, and not at all if it was
-    just aggregated by that key.
+    just aggregated by that key. None is broadcast: flags compress so well that the size of their
+    files would tempt Spark to, at a hundred times that size in memory. Each table travels as one
+    struct, which a join copies in one piece instead of column by column.
     """
-    return reduce(lambda joined, part: joined.join(part, key, "left"), parts, base)
+    joined, unpacked = base, [*map(quoted, base.columns)]
+    for no, part in enumerate(parts):
+        columns = F.struct(*(quoted(column) for column in part.columns if column != key))
+        joined = joined.join(part.select(key, columns.alias(f"_part{no}")).hint("merge"), key, how)
+        unpacked.append(f"_part{no}.*")
+    return joined.select(*unpacked)
 
 
 def require_unique(tables: Mapping[str, DataFrame], key: str) -> None:

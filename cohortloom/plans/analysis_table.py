@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators.flags import FAMILIES, fold_flags, spread_flags
+from cohortloom.operators.flags import FAMILIES, flags_last, fold_flags
 from cohortloom.plans.cohort import Cohort
 from cohortloom.preparation.sparse import without_sparse_flags
 from cohortloom.settings import DEFAULTS, Settings
@@ -28,7 +28,7 @@ def preprocess_subjects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the wide subject table with outliers blanked and all analysis variables derived."""
-    table = spread_flags(_all_domains(Cohort.open(spark, data_dir, settings)))
+    table = flags_last(_all_domains(Cohort.open(spark, data_dir, settings)))
     store = TableStore.open(spark, data_dir, store_dir)
     return fold_flags(store.write("preprocess_subjects", table))
 

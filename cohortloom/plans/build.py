@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.domains import symptoms, treatments
-from cohortloom.domains.pregnancy import PREGNANCY_FLAG, pregnancy_status
-from cohortloom.operators.flags import fold_flags, spread_flags
+from cohortloom.domains.pregnancy import PREGNANCY_FLAG
+from cohortloom.operators.flags import flags_last, fold_flags
 from cohortloom.operators.joins import join_all, require_unique, union_all
 from cohortloom.plans.cohort import Cohort
 from cohortloom.preparation.sparse import without_sparse_flags
@@ -42,6 +42,29 @@ SUBJECT_TABLES = (
     "import_outcomes",
 )
 
+Recipe = Callable[[], DataFrame]
+
+
+class _Once:
+    """A table that the first thread to ask for it makes, while any others wait."""
+
+    def __init__(self, recipe: Recipe):
+        self._recipe, self._lock = recipe, Lock()
+        self._table: DataFrame | None = None
+        self._failure: Exception | None = None
+
+    def __call__(self) -> DataFrame:
+        with self._lock:
+            if self._failure:
+                raise self._failure
+            if self._table is None:
+                try:
+                    self._table = self._recipe()
+                except Exception as failure:
+                    self._failure = failure
+                    raise
+            return self._table
+
 
 class CohortBuild:
     """One run of the build.
@@ -60,52 +83,31 @@ class CohortBuild:
         resume: bool = True,
     ):
         self.delivery, self.store, self.settings, self.resume = delivery, store, settings, resume
-        cohort = Cohort(delivery, settings)
-        self._recipes: dict[str, Callable[[], DataFrame]] = {
-            "import_demographics": lambda: cohort.subjects,
-            "import_microbiology": lambda: cohort.infection,
-            "import_pregnancy": lambda: pregnancy_status(delivery["reproductive"]),
-            "import_vital_signs": lambda: cohort.vitals,
-            "import_lab_results": lambda: cohort.labs,
-            "import_outcomes": lambda: cohort.outcomes,
-            "import_icu_stays": lambda: cohort.icu,
-            "harmonise_symptom_history": partial(
-                symptoms.load_harmonised_answers, delivery, settings
-            ),
-            "flag_follow_up": self._follow_up,
-            "comorbidity_table": self._comorbidities,
-            "symptom_table": self._symptoms,
-            "harmonise_treatments": partial(
-                treatments.load_harmonised_treatments, delivery, settings
-            ),
-            "treatment_table": self._treatments,
-            "icu_treatment_table": self._icu_treatments,
-            "assemble_subjects": self._assemble,
-            "preprocess_subjects": self._preprocess,
-            "drop_sparse_columns": self._drop_sparse,
+        self._stages = {
+            stage: _Once(partial(self._resume_or_build, stage, recipe))
+            for stage, recipe in self._recipes().items()
         }
-        self._locks = {name: Lock() for name in (*self._recipes, "courses")}
-        self._tables: dict[str, DataFrame] = {}
-        self._notes: dict[str, dict[str, Any]] = {}
+        self._courses = _Once(self._treatment_courses)
         self._source = {"files": delivery.fingerprint(), "settings": settings.to_json()}
+        self._further_notes: dict[str, dict[str, Any]] = {}
         self._earlier = self._stored_versions()
         self.run_no = 1 + max((v.notes.get("run_no", 0) for v in self._earlier.values()), default=0)
 
     @property
     def stages(self) -> list[str]:
         """The names of all stages, each after those it needs."""
-        return list(self._recipes)
+        return list(self._stages)
+
+    def table(self, stage: str) -> DataFrame:
+        """The stored table of a stage, built now if need be."""
+        return self._stages[stage]()
 
     def run(self, stages: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Bring the given stages, or all, up to date and return their stored tables."""
         stages = list(self.stages if stages is None else stages)
-        tables = side_by_side(self.delivery.spark, (partial(self.table, s) for s in stages))
+        tables = side_by_side(self.delivery.spark, (self._stages[stage] for stage in stages))
         return dict(zip(stages, tables))
 
-    def table(self, stage: str) -> DataFrame:
-        """The stored table of a stage, built now if need be."""
-        return self._once(stage, partial(self._resume_or_build, stage))
-
     def report(self) -> DataFrame:
         """Per stored stage the run that wrote it, its rows and its distinct subjects."""
         versions = self._stored_versions()
@@ -118,7 +120,7 @@ class CohortBuild:
         )
         runs = literal_table(
             self.delivery.spark,
-            [(stage, version.notes.get("run_no")) for stage, version in versions.items()],
+            ((stage, version.notes.get("run_no")) for stage, version in versions.items()),
             "stage string, built_in_run int",
         )
         return runs.join(sizes, "stage", "left").fillna(0, ["n_rows", "n_subjects"])
@@ -127,23 +129,40 @@ class CohortBuild:
         latest = {stage: self.store.latest(stage) for stage in self.stages}
         return {stage: version for stage, version in latest.items() if version}
 
-    def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._tables:
-                self._tables[name] = make()
-            return self._tables[name]
-
-    def _resume_or_build(self, stage: str) -> DataFrame:
+    def _resume_or_build(self, stage: str, recipe: Recipe) -> DataFrame:
         earlier = self._earlier.get(stage)
         if self.resume and earlier and earlier.notes.get("source") == self._source:
             log.info("%s: finished in run %s", stage, earlier.notes["run_no"])
             return earlier.rows()
-        rows = self._recipes[stage]()
-        notes = {"run_no": self.run_no, "source": self._source, **self._notes.get(stage, {})}
-        stored = self.store.write(stage, rows, **notes)
+        rows = recipe()
+        notes = self._further_notes.get(stage, {})
+        stored = self.store.write(stage, rows, run_no=self.run_no, source=self._source, **notes)
         log.info("%s: built in run %s", stage, self.run_no)
         return stored
 
+    def _recipes(self) -> dict[str, Recipe]:
+        inputs = (self.delivery, self.settings)
+        cohort = Cohort(*inputs)
+        return {
+            "import_demographics": lambda: cohort.subjects,
+            "import_microbiology": lambda: cohort.infection,
+            "import_pregnancy": lambda: cohort.pregnancy,
+            "import_vital_signs": lambda: cohort.vitals,
+            "import_lab_results": lambda: cohort.labs,
+            "import_outcomes": lambda: cohort.outcomes,
+            "import_icu_stays": lambda: cohort.icu,
+            "harmonise_symptom_history": lambda: symptoms.load_harmonised_answers(*inputs),
+            "flag_follow_up": self._follow_up,
+            "comorbidity_table": self._comorbidities,
+            "symptom_table": self._symptoms,
+            "harmonise_treatments": lambda: treatments.load_harmonised_treatments(*inputs),
+            "treatment_table": self._treatments,
+            "icu_treatment_table": self._icu_treatments,
+            "assemble_subjects": self._assemble,
+            "preprocess_subjects": self._preprocess,
+            "drop_sparse_columns": self._drop_sparse,
+        }
+
     def _follow_up(self) -> DataFrame:
         answers, encounters = self.table("harmonise_symptom_history"), self.delivery["encounters"]
         return symptoms.with_follow_up(answers, encounters, self.settings.follow_up_study)
@@ -155,9 +174,9 @@ class CohortBuild:
         answers, encounters = self.table("harmonise_symptom_history"), self.delivery["encounters"]
         return symptoms.symptom_columns(answers, encounters, self.settings)
 
-    def _courses(self) -> DataFrame:
+    def _treatment_courses(self) -> DataFrame:
         answers = self.table("harmonise_treatments")
-        return self._once("courses", lambda: materialise(treatments.treatment_courses(answers)))
+        return materialise(treatments.treatment_courses(answers, self.settings))
 
     def _treatments(self) -> DataFrame:
         return treatments.treatment_columns(self._courses(), self.settings)
@@ -169,31 +188,26 @@ class CohortBuild:
     def _assemble(self) -> DataFrame:
         tables = self.run(SUBJECT_TABLES)
         require_unique(tables, "usubjid")
-        # The reproductive domain has the last word on pregnancy, even if it is a common history term.
+        # Pregnancy comes from its own domain, even where it is a common history term too.
         tables["comorbidity_table"] = tables["comorbidity_table"].drop(PREGNANCY_FLAG)
         subjects, *parts = tables.values()
-        return spread_flags(join_all(subjects, parts, "usubjid"))
+        return flags_last(join_all(subjects, parts, "usubjid"))
 
     def _preprocess(self) -> DataFrame:
-        return spread_flags(preprocess(self.table("assemble_subjects"), self.settings))
+        return flags_last(preprocess(self.table("assemble_subjects"), self.settings))
 
     def _drop_sparse(self) -> DataFrame:
         table, dropped = without_sparse_flags(self.table("preprocess_subjects"))
-        self._notes["drop_sparse_columns"] = {"dropped_columns": dropped}
+        self._further_notes["drop_sparse_columns"] = {"dropped_columns": dropped}
         return table
 
 
 def build_cohort(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    *,
-    resume: bool = True,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build every stage that is not finished yet, and report on all stages."""
+    """Build every stage up to the analysis table that is not finished yet, and report on all."""
     store = TableStore.open(spark, data_dir, store_dir)
-    build = CohortBuild(Delivery(spark, data_dir), store, settings, resume=resume)
+    build = CohortBuild(Delivery(spark, data_dir), store, settings)
     build.run()
     return build.report()
 

@@ -22,7 +22,8 @@ from cohortloom.operators.flags import (
     ICU_TREATMENTS,
     SYMPTOMS,
     TREATMENTS,
-    gate_and_pack,
+    flag_names,
+    pivot_common_flags,
 )
 from cohortloom.operators.joins import join_all, union_all
 from cohortloom.preparation.outliers import trimmed_columns
@@ -64,6 +65,11 @@ class Cohort:
         """Laboratory confirmation of the infection."""
         return infection_status(self.delivery["microbiology"])
 
+    @cached_property
+    def pregnancy(self) -> DataFrame:
+        """The pregnancy flag, which ``flags`` includes among the comorbidities."""
+        return pregnancy_status(self.delivery["reproductive"])
+
     @cached_property
     def vitals(self) -> DataFrame:
         """Vital signs at admission."""
@@ -116,9 +122,9 @@ class Cohort:
         return union_all(answers for found in per_table for answers in found)
 
     def flags(self, *families: str) -> DataFrame:
-        """The common flags of the given families, packed."""
+        """The common flags of the given families."""
         standing = [name for name in STANDING_FLAGS if name.startswith(families)]
-        return gate_and_pack(self.flag_answers(families), standing)
+        return pivot_common_flags(self.flag_answers(families), standing)
 
     def assembled(self, *parts: DataFrame) -> DataFrame:
         """The enrolled subjects with the columns of the given parts."""
@@ -126,10 +132,11 @@ class Cohort:
 
     def preprocessed(self, *parts: DataFrame) -> DataFrame:
         """The same, cleaned and with the analysis variables."""
-        subjects = self.assembled(*parts)
+        subjects = self.assembled(*(part for part in parts if not flag_names(part)))
+        # Trimming reads the table twice. Flags are stored already, and more compactly.
         if trimmed_columns(subjects):
             subjects = materialise(subjects)
-        return preprocess(subjects, self.settings)
+        return preprocess(join_all(subjects, filter(flag_names, parts), "usubjid"), self.settings)
 
     @cached_property
     def _symptom_answers(self) -> DataFrame:
@@ -140,14 +147,14 @@ class Cohort:
     @cached_property
     def _treatment_courses(self) -> DataFrame:
         answers = treatments.load_harmonised_treatments(self.delivery, self.settings)
-        return materialise(treatments.treatment_courses(answers))
+        return materialise(treatments.treatment_courses(answers, self.settings))
 
     def _from_symptoms(self, families: Collection[str]) -> list[DataFrame]:
         found = []
         if COMORBIDITIES in families:
             history = symptoms.comorbidity_answers(self._symptom_answers, self.settings)
             found.append(history.where(F.col("flag") != PREGNANCY_FLAG))
-            found.append(pregnancy_answers(pregnancy_status(self.delivery["reproductive"])))
+            found.append(pregnancy_answers(self.pregnancy))
         if SYMPTOMS in families:
             encounters = self.delivery["encounters"]
             found.append(symptoms.symptom_answers(self._symptom_answers, encounters, self.settings))

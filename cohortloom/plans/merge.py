@@ -24,8 +24,8 @@ from cohortloom.operators.flags import (
     common_flags,
     flag_names,
     fold_flags,
-    pack_flags,
-    spread_flags,
+    keep_flags,
+    pivot_flags,
 )
 from cohortloom.operators.joins import Lookup, union_all
 from cohortloom.plans.cohort import STANDING_FLAGS, Cohort
@@ -85,10 +85,10 @@ def merge_pull(pull: Delivery, store: TableStore, settings: Settings = DEFAULTS)
     names = common_flags(answers.rows(), STANDING_FLAGS)
 
     kept = _with_flags(stored.rows().join(touched.rows, "usubjid", "left_anti"), answers.rows(), names)
-    fresh = cohort.assembled(*cohort.fixed_parts, pack_flags(fresh_answers, names))
+    fresh = cohort.assembled(*cohort.fixed_parts, pivot_flags(fresh_answers, names))
     return store.write_version(
         SUBJECTS,
-        kept.union(spread_flags(fresh)),
+        kept.union(fresh),
         basis=basis,
         answers=answers.name,
         digests=store.write_version(DIGESTS, digests).name,
@@ -114,8 +114,8 @@ def _import_all(pull: Delivery, store: TableStore, settings: Settings, basis: st
             lambda: store.write_version(DIGESTS, record_digests(pull)),
         ],
     )
-    flags = pack_flags(answers.rows(), common_flags(answers.rows(), STANDING_FLAGS))
-    subjects = spread_flags(cohort.assembled(*cohort.fixed_parts, flags))
+    flags = pivot_flags(answers.rows(), common_flags(answers.rows(), STANDING_FLAGS))
+    subjects = cohort.assembled(*cohort.fixed_parts, flags)
     return store.write_version(
         SUBJECTS, subjects, basis=basis, answers=answers.name, digests=digests.name
     )
@@ -131,8 +131,8 @@ def _with_flags(subjects: DataFrame, answers: DataFrame, names: list[str]) -> Da
     """Give wide rows exactly the named flags, filling in from ``answers`` those that they lack."""
     added = sorted(set(names).difference(flag_names(subjects)))
     if added:
-        subjects = subjects.join(spread_flags(pack_flags(answers, added)), "usubjid", "left")
-    return spread_flags(subjects, names)
+        subjects = subjects.join(pivot_flags(answers, added), "usubjid", "left")
+    return keep_flags(subjects, names)
 
 
 def subject_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -155,6 +155,16 @@ def subject_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def update_subjects(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge a pull into the store's subject table, and return every subject with its change."""
+    store = TableStore.open(spark, data_dir, store_dir)
+    before = store.latest(SUBJECTS)
+    after = merge_pull(Delivery(spark, data_dir), store, settings).rows()
+    return subject_changes(before.rows() if before else after.where(F.lit(False)), after)
+
+
 def merge_new_pull(
     spark: SparkSession,
     data_dir: str,
@@ -166,8 +176,7 @@ def merge_new_pull(
     pull, store = Delivery(spark, data_dir), TableStore.open(spark, data_dir, store_dir)
     cutoff = F.lit(previous_pull.isoformat()).cast("timestamp_ntz")
     earlier_pull = pull.restrict(lambda rows: rows.where(F.col("entered_at") < cutoff))
-    before = _import_all(earlier_pull, store, settings, _basis(pull, settings))
-    after = merge_pull(pull, store, settings)
-    return subject_changes(before.rows(), after.rows()).select(
+    _import_all(earlier_pull, store, settings, _basis(pull, settings))
+    return update_subjects(spark, data_dir, store_dir, settings).select(
         "usubjid", "change_kind", *REPORTED_COLUMNS, "flags_true", "flags_false"
     )

@@ -6,11 +6,12 @@ for subjects of unknown age. Durations lose their upper tail, over all subjects
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.age import plausible_age
-from cohortloom.functions.values import is_plausible
 from cohortloom.operators.quantiles import exact_quantiles, value_counts
 
 MEASUREMENTS = ("vs_", "lab_")
@@ -18,6 +19,7 @@ DURATIONS = ("dur_", "t_")
 
 LOWER_QUANTILE, UPPER_QUANTILE = 0.025, 0.975
 CHILD_AGE = 10
+AGE_GROUPS = ("over_10", "up_to_10", "unknown")
 ALL_AGES = "all"
 LIMIT_KEYS = ["variable", "age_group"]
 
@@ -44,9 +46,9 @@ def blank_impossible(subjects: DataFrame) -> DataFrame:
     return subjects.withColumns(blanked)
 
 
-def _age_group() -> Column:
-    age = F.col("age")
-    return F.when(age > CHILD_AGE, "over_10").when(age <= CHILD_AGE, "up_to_10").otherwise("unknown")
+def _age_group_no() -> Column:
+    """The place of the subject's group in ``AGE_GROUPS``."""
+    return F.coalesce((F.col("age") <= CHILD_AGE).cast("int"), F.lit(2))
 
 
 def grouped_values(subjects: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def grouped_values(subjects: DataFrame) -> DataFrame:
     columns = trimmed_columns(subjects)
     is_duration = F.col("variable").isin(*(c for c in columns if c.startswith(DURATIONS)))
     return (
-        subjects.withColumn("age_group", _age_group())
+        subjects.withColumn("age_group", F.lit(list(AGE_GROUPS))[_age_group_no()])
         .unpivot("age_group", columns, "variable", "value")
         .where(F.col("value").isNotNull())
         .withColumn("age_group", F.when(is_duration, ALL_AGES).otherwise(F.col("age_group")))
@@ -91,18 +93,27 @@ def blank_outliers(subjects: DataFrame, approximate: bool = False) -> DataFrame:
     if not trimmed_columns(subjects):
         return subjects
     values = grouped_values(subjects)
-    limits = approximate_limits(values) if approximate else exact_limits(value_counts(values, LIMIT_KEYS))
-    bounds: dict[str, dict[str, tuple[float, float]]] = {}
-    for row in limits.collect():
-        lower = float("-inf") if row.lower_limit is None else row.lower_limit
-        bounds.setdefault(row.variable, {})[row.age_group] = (lower, row.upper_limit)
+    if approximate:
+        found = approximate_limits(values).collect()
+    else:
+        found = exact_limits(value_counts(values, LIMIT_KEYS)).collect()
+    lower = {(row.variable, row.age_group): row.lower_limit for row in found}
+    upper = {(row.variable, row.age_group): row.upper_limit for row in found}
 
     def within_limits(column: str) -> Column:
-        group = F.lit(ALL_AGES) if column.startswith(DURATIONS) else F.col("_age_group")
-        return F.when(is_plausible(F.col(column), group, bounds[column]), F.col(column))
+        low, high = (_limit_by_age_group(column, limits) for limits in (lower, upper))
+        return F.expr(f"IF({column} < {low} OR {column} > {high}, NULL, {column})")
 
     return (
-        subjects.withColumn("_age_group", _age_group())
-        .withColumns({column: within_limits(column) for column in bounds})
-        .drop("_age_group")
+        subjects.withColumn("_age_group_no", _age_group_no())
+        .withColumns({column: within_limits(column) for column in trimmed_columns(subjects)})
+        .drop("_age_group_no")
     )
+
+
+def _limit_by_age_group(column: str, limits: Mapping[tuple[str, str], float | None]) -> str:
+    """SQL for the column's limit in the subject's age group; null where there is none."""
+    groups = [ALL_AGES] * len(AGE_GROUPS) if column.startswith(DURATIONS) else AGE_GROUPS
+    found = (limits.get((column, group)) for group in groups)
+    constants = ("double(NULL)" if limit is None else f"double('{limit!r}')" for limit in found)
+    return f"get(array({', '.join(constants)}), _age_group_no)"

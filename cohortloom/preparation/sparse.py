@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.flags import ICU_TREATMENTS, flag_names, spread_flags, unpivot_flags
+from cohortloom.operators.flags import ICU_TREATMENTS, flag_counts, flag_names, keep_flags
+from cohortloom.sources.literal import literal_table
 
 # The lowest share that is 90% when given to two decimal places.
 SPARSE_SHARE = 0.895
@@ -14,30 +15,32 @@ SPARSE_SHARE = 0.895
 def flag_profile(subjects: DataFrame) -> DataFrame:
     """Per flag of a preprocessed table: its yes, no and missing counts, and whether it is dropped.
 
-    Intensive care flags are measured on the subjects who were in intensive care.
+    Intensive care flags are measured on the subjects who were in intensive care. The table is read
+    twice.
     """
-    in_icu, value = F.col("slider_icu_ever"), F.col("value")
-    is_icu_flag = F.col("variable").startswith(ICU_TREATMENTS)
+    in_icu = F.col("slider_icu_ever")
+    n_all, n_icu = subjects.agg(F.count("*"), F.count_if(in_icu)).first()
+    names = flag_names(subjects)
+    measured = literal_table(
+        subjects.sparkSession,
+        ((name, n_icu if name.startswith(ICU_TREATMENTS) else n_all) for name in names),
+        "variable string, n_measured bigint",
+    )
     answered = (
-        unpivot_flags(subjects, ["slider_icu_ever"])
-        .where(~is_icu_flag | in_icu)
+        flag_counts(subjects, names, by=["slider_icu_ever"])
+        .where(in_icu | ~F.col("variable").startswith(ICU_TREATMENTS))
         .groupBy("variable")
-        .agg(F.count_if(value).alias("n_true"), F.count_if(~value).alias("n_false"))
-    )
-    measured = (
-        subjects.agg(F.count("*").alias("n_all"), F.count_if(in_icu).alias("n_icu"))
-        .withColumn("variable", F.explode(F.lit(flag_names(subjects)).cast("array<string>")))
-        .withColumn("n_measured", F.when(is_icu_flag, F.col("n_icu")).otherwise(F.col("n_all")))
+        .agg(F.sum("n_answered").alias("n_answered"), F.sum("n_true").alias("n_true"))
     )
-    n_null = F.col("n_measured") - F.col("n_true") - F.col("n_false")
+    n_null = F.col("n_measured") - F.col("n_answered")
     share_null = F.try_divide(n_null, F.col("n_measured"))
     return (
         measured.join(answered, "variable", "left")
-        .fillna(0, ["n_true", "n_false"])
+        .fillna(0, ["n_answered", "n_true"])
         .select(
             "variable",
             "n_true",
-            "n_false",
+            (F.col("n_answered") - F.col("n_true")).alias("n_false"),
             n_null.alias("n_null"),
             share_null.alias("share_null"),
             F.coalesce(share_null >= SPARSE_SHARE, F.lit(False)).alias("dropped"),
@@ -46,7 +49,7 @@ def flag_profile(subjects: DataFrame) -> DataFrame:
 
 
 def without_sparse_flags(subjects: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A preprocessed table in wide shape without its sparse flags, and the names of those."""
+    """A preprocessed table without its sparse flags, and the names of those."""
     sparse = {row.variable for row in flag_profile(subjects).where("dropped").collect()}
     kept = [name for name in flag_names(subjects) if name not in sparse]
-    return spread_flags(subjects, kept), sorted(sparse)
+    return keep_flags(subjects, kept), sorted(sparse)

@@ -45,14 +45,15 @@ def preprocess(subjects: DataFrame, settings: Settings) -> DataFrame:
         }
     )
     if "vs_bmi" in subjects.columns:
-        derived = with_nutrition(derived)
+        derived = with_nutrition(derived, settings)
     return derived.withColumnsRenamed(SLIDERS)
 
 
-def with_nutrition(subjects: DataFrame) -> DataFrame:
+def with_nutrition(subjects: DataFrame, settings: Settings) -> DataFrame:
     """Add the calculated body-mass index, the one to use (recorded if possible) and its class."""
+    nutrition = nutrition_class(F.col("bmi_comb"), F.col("age"), settings.nutrition_at_65)
     return (
         subjects.withColumn("vs_bmi_calc", body_mass_index(F.col("vs_weight"), F.col("vs_height")))
         .withColumn("bmi_comb", F.coalesce("vs_bmi", "vs_bmi_calc"))
-        .withColumn("und_nutr", nutrition_class(F.col("bmi_comb"), F.col("age")))
+        .withColumn("und_nutr", nutrition)
     )

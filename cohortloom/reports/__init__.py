@@ -1,6 +1,5 @@
 """Summaries of the prepared cohort.
 
-Each report is a function of a preprocessed subject table, packed or wide, so it also runs on the
-stored analysis table. The job of the same module feeds it from a delivery, with only the domains
-that it needs.
+Each report is a function of a preprocessed subject table, so it also runs on the stored analysis
+table. The job of the same module feeds it from a delivery, with only the domains that it needs.
 """

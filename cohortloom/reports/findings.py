@@ -7,34 +7,25 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.statistics import phi_coefficient
 from cohortloom.operators.cooccurrence import CELLS, pair_counts
-from cohortloom.operators.flags import FAMILIES, SYMPTOMS, flag_names, flag_value, unpivot_flags
+from cohortloom.operators.flags import FAMILIES, SYMPTOMS, flag_counts, flag_names, flag_value
 from cohortloom.plans.cohort import Cohort
-from cohortloom.preparation.sparse import flag_profile
+from cohortloom.preparation.sparse import without_sparse_flags
 from cohortloom.settings import DEFAULTS, Settings
-from cohortloom.sources.locations import materialise
 
 COMBINED_SYMPTOMS = 5
 NOT_A_SYMPTOM = "symptoms_asymptomatic"
 
 
 def prevalence_by_age(subjects: DataFrame) -> DataFrame:
-    """Per flag that is not sparse and ten-year band, the share of yes among those who answered."""
-    # The profile has a row per flag.
-    kept = flag_profile(subjects).where(~F.col("dropped")).select("variable")
-    return (
-        unpivot_flags(subjects, ["slider_agegp10"])
-        .groupBy("variable", "slider_agegp10")
-        .agg(F.count("*").alias("n_answered"), F.count_if("value").alias("n_true"))
-        .join(F.broadcast(kept), "variable")
-        .withColumn("prevalence", F.col("n_true") / F.col("n_answered"))
-    )
+    """Per flag and ten-year band, the share of yes among the subjects who answered."""
+    counts = flag_counts(subjects, flag_names(subjects), by=["slider_agegp10"])
+    return counts.withColumn("prevalence", F.col("n_true") / F.col("n_answered"))
 
 
 def commonest_symptoms(subjects: DataFrame, how_many: int) -> list[str]:
     """The symptom flags that are true for most subjects, ties going by name."""
-    counts = unpivot_flags(subjects, [], [SYMPTOMS]).groupBy("variable").agg(F.count_if("value"))
-    n_true = dict(counts.collect())
     names = [name for name in flag_names(subjects, SYMPTOMS) if name != NOT_A_SYMPTOM]
+    n_true = {row.variable: row.n_true for row in flag_counts(subjects, names, by=[]).collect()}
     return sorted(names, key=lambda name: (-n_true.get(name, 0), name))[:how_many]
 
 
@@ -57,17 +48,18 @@ def combination_counts(subjects: DataFrame, names: list[str]) -> DataFrame:
 
 def symptom_correlations(subjects: DataFrame) -> DataFrame:
     """The two-by-two table and phi coefficient of every pair of symptoms."""
-    return pair_counts(subjects, SYMPTOMS).withColumn("phi", phi_coefficient(*map(F.col, CELLS)))
+    counts = pair_counts(subjects, flag_names(subjects, SYMPTOMS))
+    return counts.withColumn("phi", phi_coefficient(*map(F.col, CELLS)))
 
 
 def flag_prevalence_by_age(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Report how common each symptom, comorbidity and treatment is in every ten-year age band."""
+    """Report how common each flag of the analysis table is in every ten-year age band."""
     cohort = Cohort.open(spark, data_dir, settings)
-    subjects = cohort.preprocessed(cohort.flags(*FAMILIES), cohort.icu)
-    needed = subjects.select("slider_agegp10", "slider_icu_ever", "flags")
-    return prevalence_by_age(materialise(needed))
+    subjects = cohort.preprocessed(cohort.icu, cohort.flags(*FAMILIES))
+    analysis_table, _ = without_sparse_flags(subjects)
+    return prevalence_by_age(analysis_table)
 
 
 def symptom_combinations(
@@ -75,7 +67,7 @@ def symptom_combinations(
 ) -> DataFrame:
     """Count the exact combinations in which the five commonest admission symptoms occur."""
     cohort = Cohort.open(spark, data_dir, settings)
-    subjects = materialise(cohort.assembled(cohort.flags(SYMPTOMS)).select("flags"))
+    subjects = cohort.assembled(cohort.flags(SYMPTOMS))
     return combination_counts(subjects, commonest_symptoms(subjects, COMBINED_SYMPTOMS))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.domains.outcomes import DEATH, DISCHARGE, is_resolved
 from cohortloom.functions.statistics import wilson_interval
-from cohortloom.operators.flags import COMORBIDITIES, unpivot_flags
+from cohortloom.operators.flags import COMORBIDITIES, flag_counts, flag_names
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
 
@@ -17,17 +17,18 @@ STRATA = ["slider_agegp10", "slider_sex"]
 def death_odds(subjects: DataFrame) -> DataFrame:
     """Per comorbidity the crude odds ratio of death, and the Mantel-Haenszel one by age and sex."""
     resolved = subjects.where(is_resolved()).dropna(subset=STRATA)
-    exposed, died = F.col("value"), F.col("outcome") == DEATH
+    exposed, unexposed = F.col("n_true"), F.col("n_answered") - F.col("n_true")
+    died = (F.col("outcome") == DEATH).cast("double")
     strata = (
-        unpivot_flags(resolved, [*STRATA, "outcome"], [COMORBIDITIES])
+        flag_counts(resolved, flag_names(subjects, COMORBIDITIES), by=[*STRATA, "outcome"])
         .groupBy("variable", *STRATA)
         .agg(
-            F.count("*").alias("n"),
-            F.count_if(exposed).alias("n_exposed"),
-            F.count_if(exposed & died).cast("double").alias("a"),
-            F.count_if(exposed & ~died).cast("double").alias("b"),
-            F.count_if(~exposed & died).cast("double").alias("c"),
-            F.count_if(~exposed & ~died).cast("double").alias("d"),
+            F.sum("n_answered").alias("n"),
+            F.sum(exposed).alias("n_exposed"),
+            F.sum(exposed * died).alias("a"),
+            F.sum(exposed * (1 - died)).alias("b"),
+            F.sum(unexposed * died).alias("c"),
+            F.sum(unexposed * (1 - died)).alias("d"),
         )
     )
     a, b, c, d, n = map(F.col, "abcdn")

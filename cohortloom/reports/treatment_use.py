@@ -12,7 +12,7 @@ from cohortloom.domains.treatments import (
     is_oxygen,
     load_harmonised_treatments,
 )
-from cohortloom.operators.flags import ICU_TREATMENTS, TREATMENTS, unpivot_flags
+from cohortloom.operators.flags import ICU_TREATMENTS, TREATMENTS, flag_counts, flag_names
 from cohortloom.operators.selection import first_per_key, yes_first
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
@@ -30,18 +30,17 @@ def monthly_use(subjects: DataFrame) -> DataFrame:
         "month_start", F.trunc("date_admit", "month")
     )
     return (
-        unpivot_flags(dated, ["month_start"], [TREATMENTS, ICU_TREATMENTS])
-        .groupBy("variable", "month_start")
-        .agg(F.count("*").alias("n_answered"), F.count_if("value").alias("n_treated"))
+        flag_counts(dated, flag_names(subjects, TREATMENTS, ICU_TREATMENTS), by=["month_start"])
+        .withColumnRenamed("n_true", "n_treated")
         .withColumn("share", F.col("n_treated") / F.col("n_answered"))
         .withColumn("previous_share", F.when(follows_on, F.lag("share").over(by_month)))
     )
 
 
-def first_day_oxygen(harmonised: DataFrame) -> DataFrame:
+def first_day_oxygen(harmonised: DataFrame, settings: Settings) -> DataFrame:
     """Each subject's deciding answer on first-day oxygen: a yes before a no, then the earliest."""
     timing = F.when(F.col("inevintx") == AT_ADMISSION, "at_admi").otherwise("within_24h")
-    answers = harmonised.where(is_on_first_day() & is_oxygen()).select(
+    answers = harmonised.where(is_on_first_day() & is_oxygen(settings)).select(
         "usubjid",
         "rec_id",
         F.col("inoccur").alias("d1_oxygen_therapy"),
@@ -90,7 +89,8 @@ def early_oxygen_timing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell whether first-day oxygen was recorded at admission or within 24 hours, and as what."""
-    return first_day_oxygen(load_harmonised_treatments(Delivery(spark, data_dir), settings))
+    answers = load_harmonised_treatments(Delivery(spark, data_dir), settings)
+    return first_day_oxygen(answers, settings)
 
 
 def ventilation_episodes(

@@ -4,9 +4,23 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 
+# The harmonised treatments that count as giving oxygen.
+OXYGEN_TREATMENTS = (
+    "extracorporeal",
+    "respiratory_support",
+    "high_flow_nasal_cannula",
+    "invasive_ventilation",
+    "non_invasive_ventilation",
+    "mask_oxygen_therapy",
+    "nasal_oxygen_therapy",
+    "oxygen_therapy",
+)
+# What the built-in vocabulary calls high-flow oxygen. The list above does not include it.
+BUILTIN_HIGH_FLOW = "high_flow_nasal_canula_oxygen_therapy"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -23,7 +37,9 @@ class Settings:
             symptoms are not admission symptoms.
         day_one_lab_studies: Studies that file their admission bloods as daily results of day 1.
         short_country_names: Display names for formal country names that are too long.
+        oxygen_treatments: The treatments that the pooled oxygen flags stand for.
         whole_words: Let vocabulary patterns of up to three letters match whole words only.
+        nutrition_at_65: Class well-nourished subjects of exactly 65, who otherwise have no class.
         approximate_trim: Take the outlier limits from sketches instead of exact quantiles.
     """
 
@@ -38,7 +54,9 @@ class Settings:
     short_country_names: Mapping[str, str] = field(
         default_factory=lambda: {"Tavu People's Maritime Republic": "Tavu PMR"}
     )
+    oxygen_treatments: Sequence[str] = OXYGEN_TREATMENTS
     whole_words: bool = False
+    nutrition_at_65: bool = False
     approximate_trim: bool = False
 
     @property
@@ -46,14 +64,23 @@ class Settings:
         """The latest admission date that is not under embargo."""
         return self.pull_date - timedelta(days=self.embargo_days)
 
+    def corrected(self) -> Settings:
+        """These settings with the three known flaws of the established definitions put right.
+
+        By default the flaws are kept, so that results stay comparable with earlier analyses.
+        """
+        oxygen = tuple(dict.fromkeys((*self.oxygen_treatments, BUILTIN_HIGH_FLOW)))
+        return replace(self, oxygen_treatments=oxygen, whole_words=True, nutrition_at_65=True)
+
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """Settings from a JSON object; whatever it leaves out keeps its default."""
-        values = json.loads(text)
+        values = {
+            name: tuple(value) if isinstance(value, list) else value
+            for name, value in json.loads(text).items()
+        }
         if "pull_date" in values:
             values["pull_date"] = date.fromisoformat(values["pull_date"])
-        if "day_one_lab_studies" in values:
-            values["day_one_lab_studies"] = tuple(values["day_one_lab_studies"])
         return cls(**values)
 
     def to_json(self) -> str:

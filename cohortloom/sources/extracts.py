@@ -7,6 +7,8 @@ given their types afterwards.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,36 @@ _DIALECT = {
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 
-def read_extract(
-    spark: SparkSession, path: str, table: str, *, line_breaks: bool = True
-) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Load a CSV file, or a folder of them, under the table's declared schema.
 
-    Headers may come in any case and order, and undeclared columns are ignored. A file whose
-    fields may hold line breaks can only be read from its start, by one task; so deliver a large
-    extract as many files, or pass ``line_breaks=False`` to let Spark split it.
+    Headers may come in any case and order, and undeclared columns are ignored. A file whose fields
+    may hold line breaks can only be read from its start, by one task; so a large extract should
+    come as many files, and is best converted by ``land_extract`` before jobs read it repeatedly.
+    """
+    return typed_extract(spark.read.options(**READ_OPTIONS).csv(path), table, path)
+
+
+def land_extract(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    data_dir: str,
+    pull_date: date,
+    *,
+    line_breaks: bool = True,
+) -> None:
+    """Convert a CSV extract of any name into a new Parquet table of the delivery in ``data_dir``.
+
+    A plain CDISC export has neither ``rec_id`` nor ``entered_at``. Its records are then numbered in
+    file order and taken as entered on the day of the pull. Without ``line_breaks`` inside fields,
+    Spark can split a single large file over many tasks.
     """
     fields = spark.read.options(**READ_OPTIONS).option("multiLine", line_breaks).csv(path)
-    return typed_extract(fields, table, path)
+    stand_ins = {"rec_id": F.monotonically_increasing_id(), "entered_at": F.lit(pull_date)}
+    absent = stand_ins.keys() - {header.lower() for header in fields.columns}
+    fields = fields.withColumns({column: stand_ins[column].cast("string") for column in absent})
+    typed_extract(fields, table, path).write.parquet(f"{data_dir}/{table}.parquet")
 
 
 def typed_extract(fields: DataFrame, table: str, source: str) -> DataFrame:

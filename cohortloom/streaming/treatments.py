@@ -106,7 +106,7 @@ class IcuOxygen(StreamJob):
         stays = icu_answers(self.arrivals("encounters")).select(
             "usubjid", ranked(latest_first("hody"), ["ever_icu", "hostdy"]).alias("answer")
         )
-        oxygen = _harmonised_arrivals(self).where(F.col("indy").isNotNull() & is_oxygen())
+        oxygen = _harmonised_arrivals(self).dropna(subset="indy").where(is_oxygen(self.settings))
         return (
             stays.unionByName(oxygen.select("usubjid", "indy", "inoccur"), allowMissingColumns=True)
             .groupBy("usubjid")

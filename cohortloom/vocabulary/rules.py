@@ -106,11 +106,11 @@ class Vocabulary:
         def apply_pass(state: Column, rules: Sequence[Rule]) -> Column:
             current = state["label"]
             tests = [(rule.matches(current, category), rule) for rule in rules]
-            label = _first_of(((test, rule.label) for test, rule in tests), current)
+            label = _first_of(((test, rule.label) for test, rule in tests), F.lit(None))
             ids = F.array(*(F.when(test, rule.rule_id) for test, rule in tests))
-            matched = F.array(F.array_compact(ids).cast("array<bigint>"))
-            matches = F.concat(state["matches"], F.filter(matched, lambda found: F.size(found) > 0))
-            return F.struct(label.alias("label"), matches.alias("matches"))
+            matches = F.array_append(state["matches"], F.array_compact(ids).cast("array<bigint>"))
+            fired = F.struct(label.alias("label"), matches.alias("matches"))
+            return F.when(label.isNull(), state).otherwise(fired)
 
         nothing = F.array().cast("array<array<bigint>>")
         return self._fold(F.struct(term.alias("label"), nothing.alias("matches")), apply_pass)
