@@ -1,12 +1,18 @@
-"""The risk of death in hospital, learnt from findings at admission."""
+"""The risk of death in hospital, learnt from findings at admission.
+
+The model is a ridge logistic regression. With six features, Newton's method reaches the optimum to
+full precision in about seven passes, each one aggregate of 36 sums. Spark ML's quasi-Newton solver
+takes twice the passes and stops about 1e-7 short, so the published risks would not be reproducible
+in their last digits.
+"""
 
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +24,7 @@ from cohortloom.sources.literal import literal_table
 from cohortloom.sources.locations import materialise
 from cohortloom.sources.store import TableStore
 
-MODEL, REPORT = "death_risk_model", "death_risk_report"
+MODEL, REPORT = "death_risk_weights", "death_risk_report"
 TRAINED_BEFORE = date(2022, 1, 1)
 
 # The typical value and the unit of each feature. A missing feature is taken to be typical.
@@ -30,12 +36,19 @@ FEATURES = {
     "vs_resp": (22, 6),
     "lab_crp": (80, 80),
 }
+TERMS = ("intercept", *FEATURES)
+
+# Near the optimum each step squares the error, so after a step this small none is left.
+_LAST_STEP = 1e-7
+_LOSS_NOISE = 1e-10
+
+Weights = dict[str, float]
 
 
 def examples_of(subjects: DataFrame, trained_before: date = TRAINED_BEFORE) -> DataFrame:
-    """The ``features`` of each preprocessed subject, and the ``label`` if the stay has ended.
+    """Each preprocessed subject's values ``x`` of the model's terms, and whether they ``died``.
 
-    Labelled subjects are ``in_training`` or ``in_test`` by their date of admission.
+    Subjects whose stay has ended are ``in_training`` or ``in_test`` by their date of admission.
     """
     comorbidities = flag_values(flag_names(subjects, COMORBIDITIES))
     findings = {
@@ -50,56 +63,81 @@ def examples_of(subjects: DataFrame, trained_before: date = TRAINED_BEFORE) -> D
         "usubjid",
         F.coalesce(is_resolved() & early, F.lit(False)).alias("in_training"),
         F.coalesce(is_resolved() & ~early, F.lit(False)).alias("in_test"),
-        F.when(is_resolved(), F.col("outcome") == DEATH).cast("double").alias("label"),
-        array_to_vector(F.array(*scaled)).alias("features"),
+        (F.col("outcome") == DEATH).cast("double").alias("died"),
+        F.array(F.lit(1.0), *scaled).alias("x"),
     )
 
 
-def _size_if_both_outcomes(examples: DataFrame) -> int | None:
-    n, deaths = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    return n if 0 < deaths < n else None
+def _with_risk(examples: DataFrame, weights: list[float]) -> DataFrame:
+    products = F.zip_with("x", F.lit(weights), lambda value, weight: value * weight)
+    log_odds = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    risk = 1 / (1 + F.exp(-F.col("log_odds")))
+    return examples.withColumn("log_odds", log_odds).withColumn("risk", risk)
 
 
-def fit(examples: DataFrame) -> LogisticRegressionModel | None:
-    """Ridge logistic regression on the training subjects; none unless both outcomes occur.
+def _has_both_outcomes(examples: DataFrame) -> bool:
+    return bool(examples.agg(F.min("died") < F.max("died")).first()[0])
 
-    It minimises the summed log loss plus half the squared weights. Spark averages the loss, so
-    the penalty is divided by the number of subjects to match.
-    """
-    training = examples.where("in_training")
-    n = _size_if_both_outcomes(training)
-    if n is None:
-        return None
-    return LogisticRegression(regParam=1 / n, standardization=False, tol=1e-14, maxIter=500).fit(
-        training
+
+def _loss_and_step(training: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """One pass: the penalised loss at these weights, and the Newton step away from them."""
+    terms = range(len(TERMS))
+    pairs = combinations_with_replacement(terms, 2)
+    log_loss, *sums = (
+        _with_risk(training, weights.tolist())
+        .selectExpr(
+            "sum(greatest(log_odds, 0) + log1p(exp(-abs(log_odds))) - died * log_odds)",
+            *(f"sum((risk - died) * x[{i}])" for i in terms),
+            *(f"sum(risk * (1 - risk) * x[{i}] * x[{j}])" for i, j in pairs),
+        )
+        .first()
     )
+    upper = np.zeros((len(TERMS), len(TERMS)))
+    upper[np.triu_indices(len(TERMS))] = sums[len(TERMS) :]
+    penalty = np.diag([0.0, *(1.0 for _ in FEATURES)])
+    slope = sums[: len(TERMS)] + penalty @ weights
+    curvature = upper + np.triu(upper, 1).T + penalty
+    return log_loss + weights @ penalty @ weights / 2, -np.linalg.solve(curvature, slope)
 
 
-def load_model(store: TableStore) -> LogisticRegressionModel:
+def fit(examples: DataFrame) -> Weights:
+    """Minimise the training subjects' summed log loss plus half the squared feature weights.
+
+    There are no weights unless both outcomes occur in training.
+    """
+    training = examples.where("in_training")
+    if not _has_both_outcomes(training):
+        return {}
+    weights = np.zeros(len(TERMS))
+    loss, step = _loss_and_step(training, weights)
+    while abs(step).max() > _LAST_STEP:
+        next_loss, next_step = _loss_and_step(training, weights + step)
+        if next_loss <= loss * (1 + _LOSS_NOISE):
+            weights, loss, step = weights + step, next_loss, next_step
+        else:
+            step = step / 2
+    return dict(zip(TERMS, (weights + step).tolist()))
+
+
+def stored_weights(store: TableStore) -> Weights:
     """The model that was stored last."""
-    return LogisticRegressionModel.load(store.current(MODEL).folder.path)
+    return dict(store.read(MODEL).collect())
 
 
-def score(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """The examples with their ``risk`` of death, which is null without a model."""
-    if model is None:
+def score(examples: DataFrame, weights: Weights) -> DataFrame:
+    """The examples with their ``risk`` of death, which is null without weights."""
+    if not weights:
         return examples.withColumn("risk", F.lit(None).cast("double"))
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(examples).select(*examples.columns, risk.alias("risk"))
-
-
-def report_on(scored: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """The model's weights, and its area under the ROC curve on the later admissions."""
-    measures = {}
-    if model is not None:
-        weights = zip(FEATURES, model.coefficients.toArray().tolist())
-        measures = {"intercept": model.intercept, **{f"weight_{k}": w for k, w in weights}}
-        later = scored.where("in_test")
-        if n_later := _size_if_both_outcomes(later):
-            measures["n_later_subjects"] = float(n_later)
-            measures["later_auc"] = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(
-                later
-            )
+    return _with_risk(examples, [weights[term] for term in TERMS])
+
+
+def report_on(scored: DataFrame, weights: Weights) -> DataFrame:
+    """The weights, and the area under the ROC curve among the later admissions."""
+    later = scored.where("in_test")
+    area = None
+    if weights and _has_both_outcomes(later):
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died").evaluate(later)
+    measures = {f"weight_{term}": weight for term, weight in weights.items()} | {"later_auc": area}
     return literal_table(scored.sparkSession, measures.items(), "measure string, value double")
 
 
@@ -107,13 +145,13 @@ def death_risk_model(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train on admissions before 2022, store the model and its report, and score every subject."""
-    cohort, store = Cohort.open(spark, data_dir, settings), TableStore.open(spark, data_dir, store_dir)
+    cohort = Cohort.open(spark, data_dir, settings)
     parts = (cohort.outcomes, cohort.vitals, cohort.labs, cohort.flags(COMORBIDITIES))
     examples = materialise(examples_of(cohort.preprocessed(*parts)))
-    model = fit(examples)
-    if model is not None:
-        store.publish(MODEL, model.save, features=FEATURES)
-        model = load_model(store)
-    scored = score(examples, model)
-    store.write(REPORT, report_on(scored, model))
+
+    store = TableStore.open(spark, data_dir, store_dir)
+    store.write(MODEL, literal_table(spark, fit(examples).items(), "term string, weight double"))
+    weights = stored_weights(store)
+    scored = score(examples, weights)
+    store.write(REPORT, report_on(scored, weights))
     return scored.select("usubjid", "in_training", "risk")

@@ -57,9 +57,10 @@ def impute(
     counts a row's drawn values. A column without any known value stays empty. The noise of a draw
     depends only on the seed and the subject, so a retried task draws the same again.
     """
+    measured = [*map(F.col, columns), *(predictor.cast("double") for predictor in predictors)]
     modelled = [F.log1p(c) if c in LAB_COLUMNS else F.col(c) for c in columns]
-    modelled += [predictor.cast("double") for predictor in predictors]
-    n_subjects, *scales = subjects.agg(F.count("*"), *map(_scale_of, modelled)).first()
+    modelled += measured[len(columns) :]
+    n_subjects, *scales = subjects.agg(F.count("*"), *map(_scale_of, measured, modelled)).first()
     scores = (
         F.coalesce((value - scale.mean) / (scale.deviation or 1.0), F.lit(float("nan")))
         for value, scale in zip(modelled, scales)
@@ -82,19 +83,19 @@ def impute(
     )
 
 
-def _scale_of(value: Column) -> Column:
+def _scale_of(measured: Column, modelled: Column) -> Column:
     return F.struct(
-        F.avg(value).alias("mean"),
-        F.stddev_pop(value).alias("deviation"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
+        F.avg(modelled).alias("mean"),
+        F.stddev_pop(modelled).alias("deviation"),
+        F.min(measured).alias("lowest"),
+        F.max(measured).alias("highest"),
     )
 
 
 def _as_measured(score: Column, column: str, scale: Row) -> Column:
-    value = score * scale.deviation + scale.mean
-    value = F.least(F.greatest(value, F.lit(scale.lowest)), F.lit(scale.highest))
-    return F.expm1(value) if column in LAB_COLUMNS else value
+    modelled = score * scale.deviation + scale.mean
+    measured = F.expm1(modelled) if column in LAB_COLUMNS else modelled
+    return F.least(F.greatest(measured, F.lit(scale.lowest)), F.lit(scale.highest))
 
 
 def _sum_over_blocks(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cohortloom.sources.schemas import SCHEMAS
 from cohortloom.specifications import Specifications
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 class Expected:
