@@ -48,7 +48,9 @@ def _land(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     inbox = Delivery(open_session(), options.inbox)
-    job = STREAMS[options.stream](inbox, options.folder, options.settings, options.files_per_batch)
+    job = STREAMS[options.stream](
+        inbox, options.folder, options.settings, options.files_per_batch, options.state_partitions
+    )
     job.start(options.every).awaitTermination()
     job.result().show(truncate=40)
 
@@ -88,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("folder", help="the shared folder for the job's tables and checkpoint")
     stream.add_argument("--every", help='keep running, looking this often, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--state-partitions", type=int, help="fixed for good by the first start")
     stream.set_defaults(command=_stream)
     return parser
 

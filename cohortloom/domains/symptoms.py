@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.domains.encounters import hospitalised_at_follow_up
 from cohortloom.functions.values import is_answered, yes_no
-from cohortloom.operators.flags import (
-    COMORBIDITIES,
-    SYMPTOMS,
-    flag_answers,
-    fold_flags,
-    pivot_common_flags,
-)
-from cohortloom.operators.joins import Lookup, join_all
+from cohortloom.operators.flags import COMORBIDITIES, SYMPTOMS, Pivot, flag_answers, fold_flags
+from cohortloom.operators.joins import Lookup
 from cohortloom.operators.selection import first_per_key, yes_first
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
@@ -32,6 +26,8 @@ AT_ADMISSION = "SIGNS AND SYMPTOMS AT HOSPITAL ADMISSION"
 ACUTE_ILLNESS = "SIGNS AND SYMPTOMS AT INITIAL ACUTE COVID-19 ILLNESS"
 CLINICAL_DIAGNOSIS = "CLINICALLY-DIAGNOSED COVID-19"
 CATEGORIES = (HISTORY, AT_ADMISSION, ACUTE_ILLNESS, CLINICAL_DIAGNOSIS)
+# Later steps each want one or two categories, so harmonised answers are stored apart by category.
+BY_CATEGORY = ("sacat",)
 
 ALL_DETAILS = (
     "rec_id",
@@ -148,13 +144,13 @@ def presentation(harmonised: DataFrame, settings: Settings) -> DataFrame:
 
 def comorbidity_columns(harmonised: DataFrame, settings: Settings) -> DataFrame:
     """One row per subject with a column for every commonly recorded earlier illness."""
-    return pivot_common_flags(comorbidity_answers(harmonised, settings))
+    return Pivot.of_common(comorbidity_answers(harmonised, settings)).table()
 
 
 def symptom_columns(harmonised: DataFrame, encounters: DataFrame, settings: Settings) -> DataFrame:
     """One row per subject with the presentation and a column for every common symptom."""
-    flags = pivot_common_flags(symptom_answers(harmonised, encounters, settings))
-    return join_all(presentation(harmonised, settings), [flags], "usubjid", "full")
+    flags = Pivot.of_common(symptom_answers(harmonised, encounters, settings))
+    return flags.added_to(presentation(harmonised, settings), "full")
 
 
 def load_harmonised_answers(
@@ -170,7 +166,8 @@ def harmonise_symptom_history(
 ) -> DataFrame:
     """Store the symptom and history answers recoded, one per subject and term."""
     answers = load_harmonised_answers(Delivery(spark, data_dir), settings)
-    return TableStore.open(spark, data_dir, store_dir).write("harmonise_symptom_history", answers)
+    store = TableStore.open(spark, data_dir, store_dir)
+    return store.write("harmonise_symptom_history", answers, BY_CATEGORY)
 
 
 def flag_follow_up(
@@ -197,6 +194,7 @@ def symptom_table(
 ) -> DataFrame:
     """Store the wide table of admission symptoms; return it with its flags folded."""
     delivery = Delivery(spark, data_dir)
-    answers = materialise(load_harmonised_answers(delivery, settings, TABLE_DETAILS))
-    table = symptom_columns(answers, delivery["encounters"], settings)
+    answers = load_harmonised_answers(delivery, settings, TABLE_DETAILS)
+    on_symptoms = materialise(answers.where(F.col("sacat") != HISTORY), BY_CATEGORY)
+    table = symptom_columns(on_symptoms, delivery["encounters"], settings)
     return fold_flags(TableStore.open(spark, data_dir, store_dir).write("symptom_table", table))

@@ -7,14 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.domains.encounters import icu_entries, latest_icu_answers
 from cohortloom.functions.values import YES, is_answered, number_within, yes_no
-from cohortloom.operators.flags import (
-    ICU_TREATMENTS,
-    TREATMENTS,
-    flag_answers,
-    fold_flags,
-    pivot_common_flags,
-)
-from cohortloom.operators.joins import Lookup, join_all
+from cohortloom.operators.flags import ICU_TREATMENTS, TREATMENTS, Pivot, flag_answers, fold_flags
+from cohortloom.operators.joins import Lookup
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.locations import materialise
@@ -182,14 +176,14 @@ def respiratory_support(courses: DataFrame) -> DataFrame:
 
 def treatment_columns(courses: DataFrame, settings: Settings) -> DataFrame:
     """One row per subject with respiratory support and a column for every common treatment."""
-    flags = pivot_common_flags(treatment_answers(courses, settings), standing=[OXYGEN_FLAG])
-    return join_all(respiratory_support(courses), [flags], "usubjid", "full")
+    flags = Pivot.of_common(treatment_answers(courses, settings), standing=[OXYGEN_FLAG])
+    return flags.added_to(respiratory_support(courses), "full")
 
 
 def icu_treatment_columns(courses: DataFrame, icu: DataFrame, settings: Settings) -> DataFrame:
     """One row per intensive care subject with a column for every common treatment."""
     answers = icu_treatment_answers(courses, icu, settings)
-    return pivot_common_flags(answers, standing=[ICU_OXYGEN_FLAG])
+    return Pivot.of_common(answers, standing=[ICU_OXYGEN_FLAG]).table()
 
 
 def load_harmonised_treatments(delivery: Delivery, settings: Settings) -> DataFrame:

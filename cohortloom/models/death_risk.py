@@ -146,8 +146,8 @@ def death_risk_model(
 ) -> DataFrame:
     """Train on admissions before 2022, store the model and its report, and score every subject."""
     cohort = Cohort.open(spark, data_dir, settings)
-    parts = (cohort.outcomes, cohort.vitals, cohort.labs, cohort.flags(COMORBIDITIES))
-    examples = materialise(examples_of(cohort.preprocessed(*parts)))
+    parts = (cohort.outcomes, cohort.vitals, cohort.labs)
+    examples = materialise(examples_of(cohort.preprocessed(*parts, flags=[COMORBIDITIES])))
 
     store = TableStore.open(spark, data_dir, store_dir)
     store.write(MODEL, literal_table(spark, fit(examples).items(), "term string, weight double"))

@@ -122,7 +122,7 @@ def symptom_clusters(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group subjects into four clinical pictures, and store what each picture looks like."""
-    flags = Cohort.open(spark, data_dir, settings).flags(SYMPTOMS)
+    flags = Cohort.open(spark, data_dir, settings).flags([SYMPTOMS]).table()
     names, sets = flag_names(flags), materialise(symptom_sets(flags))
     clustering = find_clusters(sets, len(names))
     store = TableStore.open(spark, data_dir, store_dir)

@@ -10,11 +10,13 @@ them. So expressions over all flags are declared in bulk, as SQL over numbered c
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.quoting import quoted, sql_text
+from cohortloom.operators.joins import join_all
 from cohortloom.sources.literal import literal_table
 from cohortloom.sources.locations import materialise
 
@@ -66,38 +68,65 @@ def common_flags(answers: DataFrame, standing: Collection[str] = ()) -> list[str
     return sorted({row.flag for row in found}.union(standing))
 
 
-def pivot_flags(answers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per subject with a value for any named flag, and a column for each of the names.
+@dataclass(frozen=True)
+class Pivot:
+    """The named flags of every subject with a value for any, stored as two bits per flag.
 
-    A yes outweighs a no. Each flag has an "answered" and a "yes" bit in one of a few integers, so
-    an answer updates one counter and not hundreds, and the single shuffle carries a few words per
-    subject. ``pivot`` would shuffle twice, the second time with eight bytes per flag. The words
-    are stored, which makes the table cheap to read again and unused flags free.
+    Each flag has an "answered" and a "yes" bit in one of a few integer words. So an answer updates
+    a word instead of hundreds of columns, and shuffles and joins carry some bytes per subject. The
+    words become columns last, and only for the flags that are used. ``GroupedData.pivot`` would
+    shuffle twice, the second time with eight bytes per flag.
     """
-    places = [(no // _FLAGS_PER_WORD, 1 << 2 * (no % _FLAGS_PER_WORD)) for no in range(len(names))]
-    layout = literal_table(
-        answers.sparkSession,
-        ((name, *place) for name, place in zip(names, places)),
-        "flag string, word int, answered bigint",
-    )
-    words = (
-        F.expr(f"bit_or(IF(word = {word}, bits, 0)) AS word{word}")
-        for word in range(len(names) // _FLAGS_PER_WORD + 1)
-    )
-    values = (f"IF(word{w} & {bit} = 0, NULL, word{w} & {2 * bit} <> 0)" for w, bit in places)
-    packed = materialise(
-        answers.where(F.col("value").isNotNull())
-        .join(F.broadcast(layout), "flag")
-        .withColumn("bits", F.expr("IF(value, answered | shiftleft(answered, 1), answered)"))
-        .groupBy("usubjid")
-        .agg(*words)
-    )
-    return packed.selectExpr("usubjid", *values).toDF("usubjid", *names)
-
 
-def pivot_common_flags(answers: DataFrame, standing: Collection[str] = ()) -> DataFrame:
-    """Pivot the flags that pass the frequency gate. The answers are read twice."""
-    return pivot_flags(answers, common_flags(answers, standing))
+    names: Sequence[str]
+    words: DataFrame
+
+    @classmethod
+    def of(cls, answers: DataFrame, names: Sequence[str]) -> Pivot:
+        """Pivot the answers to the named flags. A yes outweighs a no."""
+        layout = literal_table(
+            answers.sparkSession,
+            ((name, *_word_and_bit(no)) for no, name in enumerate(names)),
+            "flag string, word int, answered bigint",
+        )
+        words = (
+            F.expr(f"bit_or(IF(word = {word}, bits, 0)) AS _word{word}")
+            for word in range(len(names) // _FLAGS_PER_WORD + 1)
+        )
+        per_subject = (
+            answers.where(F.col("value").isNotNull())
+            .join(F.broadcast(layout), "flag")
+            .withColumn("bits", F.expr("IF(value, answered | shiftleft(answered, 1), answered)"))
+            .groupBy("usubjid")
+            .agg(*words)
+        )
+        return cls(names, materialise(per_subject))
+
+    @classmethod
+    def of_common(cls, answers: DataFrame, standing: Collection[str] = ()) -> Pivot:
+        """Pivot the flags that pass the frequency gate. The answers are read twice."""
+        return cls.of(answers, common_flags(answers, standing))
+
+    def table(self) -> DataFrame:
+        """``usubjid`` and a boolean column per flag."""
+        return self._unpacked(self.words, ["usubjid"])
+
+    def added_to(self, subjects: DataFrame, how: str = "left") -> DataFrame:
+        """A one-row-per-subject table with a boolean column per flag after its own."""
+        return self._unpacked(join_all(subjects, [self.words], "usubjid", how), subjects.columns)
+
+    def _unpacked(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        values = (
+            f"IF(_word{word} & {bit} = 0, NULL, _word{word} & {2 * bit} <> 0) AS _flag{no}"
+            for no, (word, bit) in enumerate(map(_word_and_bit, range(len(self.names))))
+        )
+        return rows.select(*map(quoted, kept), *map(F.expr, values)).toDF(*kept, *self.names)
+
+
+def _word_and_bit(flag_no: int) -> tuple[int, int]:
+    """Where a flag's "answered" bit is; its "yes" bit is the next higher."""
+    word, place = divmod(flag_no, _FLAGS_PER_WORD)
+    return word, 1 << 2 * place
 
 
 def flag_names(subjects: DataFrame, *families: str) -> list[str]:
@@ -130,16 +159,26 @@ def flag_values(names: Sequence[str]) -> Column:
     return F.array(*map(quoted, names)).cast("array<boolean>")
 
 
+def _numbered(subjects: DataFrame, kept: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The kept columns, and the named flags as ``_flag0``, ``_flag1`` and so on."""
+    numbers = (f"_flag{no}" for no in range(len(names)))
+    return subjects.select(*kept, *map(quoted, names)).toDF(*kept, *numbers)
+
+
 def flag_counts(subjects: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and flag with any value in it: ``variable``, ``n_answered`` and ``n_true``."""
-    name_at = F.expr(f"CAST(array({', '.join(map(sql_text, names))}) AS array<string>)")
+    # Most flags are null. Only the others become rows, each coded as twice its place plus its value.
+    codes = ", ".join(f"{2 * no} + int(_flag{no})" for no in range(len(names)))
+    listed = ", ".join(map(sql_text, names))
     return (
-        subjects.select(*by, flag_values(names).alias("values"))
-        .select(*by, F.posexplode_outer("values").alias("place", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("place", *by)
-        .agg(F.count("*").alias("n_answered"), F.count_if("value").alias("n_true"))
-        .select(name_at[F.col("place")].alias("variable"), *by, "n_answered", "n_true")
+        _numbered(subjects, by, names)
+        .selectExpr(*by, f"array_compact(CAST(array({codes}) AS array<int>)) AS codes")
+        .select(*by, F.explode_outer("codes").alias("code"))
+        .where(F.col("code").isNotNull())
+        .groupBy(F.shiftright("code", 1).alias("place"), *by)
+        .agg(F.count("*").alias("n_answered"), F.sum(F.col("code").bitwiseAND(1)).alias("n_true"))
+        .withColumn("variable", F.expr(f"CAST(array({listed}) AS array<string>)[place]"))
+        .select("variable", *by, "n_answered", "n_true")
     )
 
 
@@ -148,12 +187,10 @@ def fold_flags(subjects: DataFrame) -> DataFrame:
 
     ``flags_true`` and ``flags_false`` replace the flags and list their names, separated by ``;``.
     """
-    numbered = {name: f"_flag{no}" for no, name in enumerate(flag_names(subjects))}
+    fixed, names = fixed_columns(subjects), flag_names(subjects)
 
     def listing(value: str) -> str:
-        cases = (f"IF({flag} = {value}, {sql_text(name)}, NULL)" for name, flag in numbered.items())
+        cases = (f"IF(_flag{no} = {value}, {sql_text(name)}, NULL)" for no, name in enumerate(names))
         return f"concat_ws({', '.join([sql_text(';'), *cases])}) AS flags_{value}"
 
-    return subjects.toDF(*(numbered.get(name, name) for name in subjects.columns)).selectExpr(
-        *fixed_columns(subjects), listing("true"), listing("false")
-    )
+    return _numbered(subjects, fixed, names).selectExpr(*fixed, listing("true"), listing("false"))

@@ -20,8 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def _all_domains(cohort: Cohort) -> DataFrame:
-    flags = cohort.flags(*FAMILIES)
-    return cohort.preprocessed(*cohort.fixed_parts, flags)
+    return cohort.preprocessed(*cohort.all_parts, flags=FAMILIES)
 
 
 def preprocess_subjects(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from functools import partial
-from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,10 @@ from cohortloom.domains.pregnancy import PREGNANCY_FLAG
 from cohortloom.operators.flags import flags_last, fold_flags
 from cohortloom.operators.joins import join_all, require_unique, union_all
 from cohortloom.plans.cohort import Cohort
+from cohortloom.preparation.outliers import clean
 from cohortloom.preparation.sparse import without_sparse_flags
-from cohortloom.preparation.variables import preprocess
-from cohortloom.session import side_by_side
+from cohortloom.preparation.variables import with_analysis_variables
+from cohortloom.session import once, side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.literal import literal_table
@@ -42,28 +42,9 @@ SUBJECT_TABLES = (
     "import_outcomes",
 )
 
-Recipe = Callable[[], DataFrame]
-
-
-class _Once:
-    """A table that the first thread to ask for it makes, while any others wait."""
+PARTITIONED_BY = {"harmonise_symptom_history": symptoms.BY_CATEGORY}
 
-    def __init__(self, recipe: Recipe):
-        self._recipe, self._lock = recipe, Lock()
-        self._table: DataFrame | None = None
-        self._failure: Exception | None = None
-
-    def __call__(self) -> DataFrame:
-        with self._lock:
-            if self._failure:
-                raise self._failure
-            if self._table is None:
-                try:
-                    self._table = self._recipe()
-                except Exception as failure:
-                    self._failure = failure
-                    raise
-            return self._table
+Recipe = Callable[[], DataFrame]
 
 
 class CohortBuild:
@@ -84,12 +65,12 @@ class CohortBuild:
     ):
         self.delivery, self.store, self.settings, self.resume = delivery, store, settings, resume
         self._stages = {
-            stage: _Once(partial(self._resume_or_build, stage, recipe))
+            stage: once(partial(self._resume_or_build, stage, recipe))
             for stage, recipe in self._recipes().items()
         }
-        self._courses = _Once(self._treatment_courses)
+        self._courses = once(self._treatment_courses)
         self._source = {"files": delivery.fingerprint(), "settings": settings.to_json()}
-        self._further_notes: dict[str, dict[str, Any]] = {}
+        self._notes: dict[str, dict[str, Any]] = {}
         self._earlier = self._stored_versions()
         self.run_no = 1 + max((v.notes.get("run_no", 0) for v in self._earlier.values()), default=0)
 
@@ -135,8 +116,8 @@ class CohortBuild:
             log.info("%s: finished in run %s", stage, earlier.notes["run_no"])
             return earlier.rows()
         rows = recipe()
-        notes = self._further_notes.get(stage, {})
-        stored = self.store.write(stage, rows, run_no=self.run_no, source=self._source, **notes)
+        notes = {"run_no": self.run_no, "source": self._source, **self._notes.get(stage, {})}
+        stored = self.store.write(stage, rows, PARTITIONED_BY.get(stage, ()), **notes)
         log.info("%s: built in run %s", stage, self.run_no)
         return stored
 
@@ -144,13 +125,13 @@ class CohortBuild:
         inputs = (self.delivery, self.settings)
         cohort = Cohort(*inputs)
         return {
-            "import_demographics": lambda: cohort.subjects,
-            "import_microbiology": lambda: cohort.infection,
-            "import_pregnancy": lambda: cohort.pregnancy,
-            "import_vital_signs": lambda: cohort.vitals,
-            "import_lab_results": lambda: cohort.labs,
-            "import_outcomes": lambda: cohort.outcomes,
-            "import_icu_stays": lambda: cohort.icu,
+            "import_demographics": cohort.subjects,
+            "import_microbiology": cohort.infection,
+            "import_pregnancy": cohort.pregnancy,
+            "import_vital_signs": cohort.vitals,
+            "import_lab_results": cohort.labs,
+            "import_outcomes": cohort.outcomes,
+            "import_icu_stays": cohort.icu,
             "harmonise_symptom_history": lambda: symptoms.load_harmonised_answers(*inputs),
             "flag_follow_up": self._follow_up,
             "comorbidity_table": self._comorbidities,
@@ -194,11 +175,12 @@ class CohortBuild:
         return flags_last(join_all(subjects, parts, "usubjid"))
 
     def _preprocess(self) -> DataFrame:
-        return flags_last(preprocess(self.table("assemble_subjects"), self.settings))
+        cleaned = clean(self.table("assemble_subjects"), self.settings)
+        return flags_last(with_analysis_variables(cleaned, self.settings))
 
     def _drop_sparse(self) -> DataFrame:
         table, dropped = without_sparse_flags(self.table("preprocess_subjects"))
-        self._further_notes["drop_sparse_columns"] = {"dropped_columns": dropped}
+        self._notes["drop_sparse_columns"] = {"dropped_columns": dropped}
         return table
 
 

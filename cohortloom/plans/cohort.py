@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import cached_property
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +22,12 @@ from cohortloom.operators.flags import (
     ICU_TREATMENTS,
     SYMPTOMS,
     TREATMENTS,
-    flag_names,
-    pivot_common_flags,
+    Pivot,
 )
 from cohortloom.operators.joins import join_all, union_all
-from cohortloom.preparation.outliers import trimmed_columns
-from cohortloom.preparation.variables import preprocess
-from cohortloom.session import side_by_side
+from cohortloom.preparation.outliers import clean, trimmed_columns
+from cohortloom.preparation.variables import with_analysis_variables
+from cohortloom.session import once, side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.locations import materialise
@@ -36,73 +35,68 @@ from cohortloom.sources.locations import materialise
 # The flags that the subject table has whatever the data holds.
 STANDING_FLAGS = (PREGNANCY_FLAG, treatments.OXYGEN_FLAG, treatments.ICU_OXYGEN_FLAG)
 
+Part = Callable[[], DataFrame]
+
 
 class Cohort:
-    """The parts of the subject table, each with one row per subject and derived on first use.
+    """The parts of the subject table, each a method that gives one row per subject.
 
-    A report that needs outcomes alone never touches the large symptom and treatment tables::
+    A job names the parts and flag families it needs, and they are made side by side. A report on
+    outcomes alone never touches the large symptom and treatment tables::
 
         cohort = Cohort.open(spark, data_dir)
         subjects = cohort.preprocessed(cohort.outcomes)
     """
 
     def __init__(self, delivery: Delivery, settings: Settings = DEFAULTS):
-        self.delivery = delivery
-        self.settings = settings
+        self.delivery, self.settings = delivery, settings
+        self._symptom_answers = once(self._harmonise_symptoms)
+        self._treatment_courses = once(self._summarise_treatments)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Cohort:
         """The cohort of the delivery in ``data_dir``."""
         return cls(Delivery(spark, data_dir), settings)
 
-    @cached_property
     def subjects(self) -> DataFrame:
         """The enrolled subjects with their demographics."""
         return load_subjects(self.delivery, self.settings)
 
-    @cached_property
     def infection(self) -> DataFrame:
         """Laboratory confirmation of the infection."""
         return infection_status(self.delivery["microbiology"])
 
-    @cached_property
     def pregnancy(self) -> DataFrame:
-        """The pregnancy flag, which ``flags`` includes among the comorbidities."""
+        """The pregnancy flag, which is also one of the comorbidity family."""
         return pregnancy_status(self.delivery["reproductive"])
 
-    @cached_property
     def vitals(self) -> DataFrame:
         """Vital signs at admission."""
         return admission_vitals(self.delivery["vital_signs"])
 
-    @cached_property
     def labs(self) -> DataFrame:
         """Laboratory results at admission."""
         return admission_labs(self.delivery["lab_results"], self.settings.day_one_lab_studies)
 
-    @cached_property
     def outcomes(self) -> DataFrame:
         """How and when the stay ended."""
         return subject_outcomes(self.delivery["dispositions"])
 
-    @cached_property
     def icu(self) -> DataFrame:
         """The latest answer on intensive care."""
         return latest_icu_answers(self.delivery["encounters"])
 
-    @cached_property
     def presentation(self) -> DataFrame:
         """Onset, clinical diagnosis and symptomatic status."""
-        return symptoms.presentation(self._symptom_answers, self.settings)
+        return symptoms.presentation(self._symptom_answers(), self.settings)
 
-    @cached_property
     def respiratory_support(self) -> DataFrame:
         """First-day oxygen and the durations of ventilation."""
-        return treatments.respiratory_support(self._treatment_courses)
+        return treatments.respiratory_support(self._treatment_courses())
 
     @property
-    def fixed_parts(self) -> list[DataFrame]:
-        """All parts but the flags, in the order of the subject table's columns."""
+    def all_parts(self) -> list[Part]:
+        """Everything but the flags, in the order of the subject table's columns."""
         return [
             self.infection,
             self.presentation,
@@ -115,56 +109,66 @@ class Cohort:
 
     def flag_answers(self, families: Collection[str] = FAMILIES) -> DataFrame:
         """The answers of all subjects, enrolled or not, to the families' flags before the gate."""
-        per_table = side_by_side(
-            self.delivery.spark,
-            [lambda: self._from_symptoms(families), lambda: self._from_treatments(families)],
-        )
-        return union_all(answers for found in per_table for answers in found)
-
-    def flags(self, *families: str) -> DataFrame:
-        """The common flags of the given families."""
-        standing = [name for name in STANDING_FLAGS if name.startswith(families)]
-        return pivot_common_flags(self.flag_answers(families), standing)
-
-    def assembled(self, *parts: DataFrame) -> DataFrame:
-        """The enrolled subjects with the columns of the given parts."""
-        return join_all(self.subjects, parts, "usubjid")
-
-    def preprocessed(self, *parts: DataFrame) -> DataFrame:
+        answers_to = {
+            COMORBIDITIES: self._on_comorbidities,
+            SYMPTOMS: self._on_symptoms,
+            TREATMENTS: self._on_treatments,
+            ICU_TREATMENTS: self._on_icu_treatments,
+        }
+        return union_all(side_by_side(self.delivery.spark, map(answers_to.get, families)))
+
+    def flags(self, families: Collection[str] = FAMILIES) -> Pivot:
+        """The common flags of the given families, for all subjects who have a value for any."""
+        standing = [name for name in STANDING_FLAGS if name.startswith(tuple(families))]
+        return Pivot.of_common(self.flag_answers(families), standing)
+
+    def assembled(self, *parts: Part, flags: Collection[str] = ()) -> DataFrame:
+        """The enrolled subjects with the columns of the given parts and families of flags."""
+        return self._joined([self.subjects, *parts], flags)
+
+    def preprocessed(self, *parts: Part, flags: Collection[str] = ()) -> DataFrame:
         """The same, cleaned and with the analysis variables."""
-        subjects = self.assembled(*(part for part in parts if not flag_names(part)))
-        # Trimming reads the table twice. Flags are stored already, and more compactly.
-        if trimmed_columns(subjects):
-            subjects = materialise(subjects)
-        return preprocess(join_all(subjects, filter(flag_names, parts), "usubjid"), self.settings)
-
-    @cached_property
-    def _symptom_answers(self) -> DataFrame:
-        return materialise(
-            symptoms.load_harmonised_answers(self.delivery, self.settings, symptoms.TABLE_DETAILS)
-        )
-
-    @cached_property
-    def _treatment_courses(self) -> DataFrame:
+
+        def cleaned() -> DataFrame:
+            subjects = self.assembled(*parts)
+            is_read_twice = bool(trimmed_columns(subjects))
+            return clean(materialise(subjects) if is_read_twice else subjects, self.settings)
+
+        return with_analysis_variables(self._joined([cleaned], flags), self.settings)
+
+    def _joined(self, parts: Sequence[Part], families: Collection[str]) -> DataFrame:
+        spark = self.delivery.spark
+
+        def join_parts() -> DataFrame:
+            subjects, *others = side_by_side(spark, parts)
+            return join_all(subjects, others, "usubjid")
+
+        if not families:
+            return join_parts()
+        subjects, flags = side_by_side(spark, [join_parts, partial(self.flags, families)])
+        return flags.added_to(subjects)
+
+    def _harmonise_symptoms(self) -> DataFrame:
+        details = symptoms.TABLE_DETAILS
+        answers = symptoms.load_harmonised_answers(self.delivery, self.settings, details)
+        return materialise(answers, symptoms.BY_CATEGORY)
+
+    def _summarise_treatments(self) -> DataFrame:
         answers = treatments.load_harmonised_treatments(self.delivery, self.settings)
         return materialise(treatments.treatment_courses(answers, self.settings))
 
-    def _from_symptoms(self, families: Collection[str]) -> list[DataFrame]:
-        found = []
-        if COMORBIDITIES in families:
-            history = symptoms.comorbidity_answers(self._symptom_answers, self.settings)
-            found.append(history.where(F.col("flag") != PREGNANCY_FLAG))
-            found.append(pregnancy_answers(self.pregnancy))
-        if SYMPTOMS in families:
-            encounters = self.delivery["encounters"]
-            found.append(symptoms.symptom_answers(self._symptom_answers, encounters, self.settings))
-        return found
-
-    def _from_treatments(self, families: Collection[str]) -> list[DataFrame]:
-        found = []
-        if TREATMENTS in families:
-            found.append(treatments.treatment_answers(self._treatment_courses, self.settings))
-        if ICU_TREATMENTS in families:
-            courses = self._treatment_courses
-            found.append(treatments.icu_treatment_answers(courses, self.icu, self.settings))
-        return found
+    def _on_comorbidities(self) -> DataFrame:
+        pregnancy = pregnancy_answers(self.pregnancy())
+        history = symptoms.comorbidity_answers(self._symptom_answers(), self.settings)
+        return history.where(F.col("flag") != PREGNANCY_FLAG).unionByName(pregnancy)
+
+    def _on_symptoms(self) -> DataFrame:
+        encounters = self.delivery["encounters"]
+        return symptoms.symptom_answers(self._symptom_answers(), encounters, self.settings)
+
+    def _on_treatments(self) -> DataFrame:
+        return treatments.treatment_answers(self._treatment_courses(), self.settings)
+
+    def _on_icu_treatments(self) -> DataFrame:
+        icu = self.icu()
+        return treatments.icu_treatment_answers(self._treatment_courses(), icu, self.settings)

@@ -16,17 +16,13 @@ that stops at any point leaves the earlier state whole.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators.flags import (
-    common_flags,
-    flag_names,
-    fold_flags,
-    keep_flags,
-    pivot_flags,
-)
+from cohortloom.operators.flags import Pivot, common_flags, flag_names, fold_flags, keep_flags
 from cohortloom.operators.joins import Lookup, union_all
 from cohortloom.plans.cohort import STANDING_FLAGS, Cohort
 from cohortloom.session import side_by_side
@@ -44,6 +40,13 @@ PREVIOUS_PULL = datetime(2022, 7, 1)
 REPORTED_COLUMNS = ("cov_det_id", "ever_icu", "vs_oxysat", "lab_crp", "outcome")
 
 
+class _Untouched(NamedTuple):
+    """What is stored of the subjects whose records have not changed."""
+
+    subjects: DataFrame
+    answers: DataFrame
+
+
 def record_digests(delivery: Delivery) -> DataFrame:
     """Per subject a digest of which records there are, a record being its number and entry time."""
     records = union_all(
@@ -60,38 +63,57 @@ def record_digests(delivery: Delivery) -> DataFrame:
 def merge_pull(pull: Delivery, store: TableStore, settings: Settings = DEFAULTS) -> Version:
     """Make the stored subject table equal to a full import of ``pull``, and return its version.
 
-    Merging a pull that brings nothing new writes nothing. The first pull is imported in full, and
-    so is one with other rules, countries or settings, as those can change any row.
+    A pull that brings nothing new leaves the store as it is. The first pull is imported in full,
+    and so is one with other rules, countries or settings, as those can change any row.
     """
-    basis = _basis(pull, settings)
     stored = store.latest(SUBJECTS)
-    if stored is None or stored.notes["basis"] != basis:
-        return _import_all(pull, store, settings, basis)
+    if stored is None or stored.notes["basis"] != _basis(pull, settings):
+        return import_pull(pull, store, settings)
 
     digests = materialise(record_digests(pull))
     touched = _touched_subjects(store.version(DIGESTS, stored.notes["digests"]).rows(), digests)
     if touched.rows.isEmpty():
         return stored
 
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return touched.join_to(rows, "left_semi", spread_by="rec_id")
-
-    cohort = Cohort(pull.restrict(of_touched), settings)
-    fresh_answers = cohort.flag_answers()
-    kept_answers = touched.join_to(
-        store.version(ANSWERS, stored.notes["answers"]).rows(), "left_anti", spread_by="flag"
+    their_records = pull.restrict(partial(touched.join_to, how="left_semi", spread_by="rec_id"))
+    earlier_answers = store.version(ANSWERS, stored.notes["answers"]).rows()
+    untouched = _Untouched(
+        subjects=touched.join_to(stored.rows(), "left_anti", spread_by="usubjid"),
+        answers=touched.join_to(earlier_answers, "left_anti", spread_by="flag"),
     )
-    answers = store.write_version(ANSWERS, kept_answers.unionByName(fresh_answers))
-    names = common_flags(answers.rows(), STANDING_FLAGS)
+    return _import(Cohort(their_records, settings), digests, store, untouched)
+
 
-    kept = _with_flags(stored.rows().join(touched.rows, "usubjid", "left_anti"), answers.rows(), names)
-    fresh = cohort.assembled(*cohort.fixed_parts, pivot_flags(fresh_answers, names))
+def import_pull(pull: Delivery, store: TableStore, settings: Settings = DEFAULTS) -> Version:
+    """Replace the stored subject table by a full import, ready for later merges."""
+    return _import(Cohort(pull, settings), record_digests(pull), store, untouched=None)
+
+
+def _import(
+    cohort: Cohort, digests: DataFrame, store: TableStore, untouched: _Untouched | None
+) -> Version:
+    """Import the cohort's subjects and store them together with those carried over."""
+
+    def store_answers() -> tuple[DataFrame, Version]:
+        fresh = cohort.flag_answers()
+        everyones = fresh.unionByName(untouched.answers) if untouched else fresh
+        return fresh, store.write_version(ANSWERS, everyones)
+
+    (fresh_answers, all_answers), details, stored_digests, basis = side_by_side(
+        cohort.delivery.spark,
+        [
+            store_answers,
+            lambda: materialise(cohort.assembled(*cohort.all_parts)),
+            lambda: store.write_version(DIGESTS, digests),
+            lambda: _basis(cohort.delivery, cohort.settings),
+        ],
+    )
+    names = common_flags(all_answers.rows(), STANDING_FLAGS)
+    subjects = Pivot.of(fresh_answers, names).added_to(details)
+    if untouched:
+        subjects = subjects.union(_with_flags(untouched.subjects, all_answers.rows(), names))
     return store.write_version(
-        SUBJECTS,
-        kept.union(fresh),
-        basis=basis,
-        answers=answers.name,
-        digests=store.write_version(DIGESTS, digests).name,
+        SUBJECTS, subjects, basis=basis, answers=all_answers.name, digests=stored_digests.name
     )
 
 
@@ -105,22 +127,6 @@ def _basis(pull: Delivery, settings: Settings) -> str:
     return f"{rows.agg(F.bit_xor('row')).first()[0]} {settings.to_json()}"
 
 
-def _import_all(pull: Delivery, store: TableStore, settings: Settings, basis: str) -> Version:
-    cohort = Cohort(pull, settings)
-    answers, digests = side_by_side(
-        pull.spark,
-        [
-            lambda: store.write_version(ANSWERS, cohort.flag_answers()),
-            lambda: store.write_version(DIGESTS, record_digests(pull)),
-        ],
-    )
-    flags = pivot_flags(answers.rows(), common_flags(answers.rows(), STANDING_FLAGS))
-    subjects = cohort.assembled(*cohort.fixed_parts, flags)
-    return store.write_version(
-        SUBJECTS, subjects, basis=basis, answers=answers.name, digests=digests.name
-    )
-
-
 def _touched_subjects(before: DataFrame, after: DataFrame) -> Lookup:
     compared = before.withColumnRenamed("digest", "earlier").join(after, "usubjid", "full")
     differing = compared.where(~F.col("earlier").eqNullSafe(F.col("digest")))
@@ -131,7 +137,7 @@ def _with_flags(subjects: DataFrame, answers: DataFrame, names: list[str]) -> Da
     """Give wide rows exactly the named flags, filling in from ``answers`` those that they lack."""
     added = sorted(set(names).difference(flag_names(subjects)))
     if added:
-        subjects = subjects.join(pivot_flags(answers, added), "usubjid", "left")
+        subjects = Pivot.of(answers, added).added_to(subjects)
     return keep_flags(subjects, names)
 
 
@@ -176,7 +182,7 @@ def merge_new_pull(
     pull, store = Delivery(spark, data_dir), TableStore.open(spark, data_dir, store_dir)
     cutoff = F.lit(previous_pull.isoformat()).cast("timestamp_ntz")
     earlier_pull = pull.restrict(lambda rows: rows.where(F.col("entered_at") < cutoff))
-    _import_all(earlier_pull, store, settings, _basis(pull, settings))
+    import_pull(earlier_pull, store, settings)
     return update_subjects(spark, data_dir, store_dir, settings).select(
         "usubjid", "change_kind", *REPORTED_COLUMNS, "flags_true", "flags_false"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.age import plausible_age
 from cohortloom.operators.quantiles import exact_quantiles, value_counts
+from cohortloom.settings import Settings
 
 MEASUREMENTS = ("vs_", "lab_")
 DURATIONS = ("dur_", "t_")
@@ -32,6 +33,11 @@ def trimmed_columns(subjects: DataFrame) -> list[str]:
     return [column for column in subjects.columns if column.startswith(MEASUREMENTS + DURATIONS)]
 
 
+def clean(subjects: DataFrame, settings: Settings) -> DataFrame:
+    """Blank the impossible values of an assembled table, and then its outliers."""
+    return blank_outliers(blank_impossible(subjects), settings.approximate_trim)
+
+
 def blank_impossible(subjects: DataFrame) -> DataFrame:
     """Blank impossible ages, respiratory rates and durations, before they can move a limit."""
     age = plausible_age(F.col("age"))

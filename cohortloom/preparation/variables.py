@@ -9,7 +9,7 @@ from cohortloom.functions.age import age_band_columns
 from cohortloom.functions.calendar import admission_calendar_columns
 from cohortloom.functions.nutrition import body_mass_index, nutrition_class
 from cohortloom.operators.flags import flag_value
-from cohortloom.preparation.outliers import CHILD_AGE, blank_impossible, blank_outliers
+from cohortloom.preparation.outliers import CHILD_AGE
 from cohortloom.settings import Settings
 
 # The dashboard offers every column with this prefix as a filter.
@@ -28,15 +28,14 @@ UPPER_RESPIRATORY_SYMPTOMS = (
 )
 
 
-def preprocess(subjects: DataFrame, settings: Settings) -> DataFrame:
-    """Clean an assembled subject table and add the analysis variables.
+def with_analysis_variables(subjects: DataFrame, settings: Settings) -> DataFrame:
+    """Add the analysis variables to a cleaned subject table, and mark the dashboard's filters.
 
-    The table needs the demographic columns and may hold any of the other domains. No row is added
-    or lost. Body-mass index comes last, from the weights and heights that survive trimming.
+    The table needs the demographic columns and may hold any of the other domains. Cleaning comes
+    first so that body-mass index is calculated from the weights and heights that survive it.
     """
-    cleaned = blank_outliers(blank_impossible(subjects), settings.approximate_trim)
     upper_respiratory = (flag_value(subjects, name) for name in UPPER_RESPIRATORY_SYMPTOMS)
-    derived = cleaned.withColumns(
+    derived = subjects.withColumns(
         {
             "symptrcd_upper_respiratory_tract_symptoms": F.greatest(*upper_respiratory),
             **age_band_columns(F.col("age")),

@@ -74,7 +74,7 @@ def flag_missingness(
 ) -> DataFrame:
     """Count yes, no and missing for every flag, and tell which are too sparse to keep."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return flag_profile(cohort.preprocessed(cohort.icu, cohort.flags(*FAMILIES)))
+    return flag_profile(cohort.preprocessed(cohort.icu, flags=FAMILIES))
 
 
 def follow_up_counts(

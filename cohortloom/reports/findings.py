@@ -57,7 +57,7 @@ def flag_prevalence_by_age(
 ) -> DataFrame:
     """Report how common each flag of the analysis table is in every ten-year age band."""
     cohort = Cohort.open(spark, data_dir, settings)
-    subjects = cohort.preprocessed(cohort.icu, cohort.flags(*FAMILIES))
+    subjects = cohort.preprocessed(cohort.icu, flags=FAMILIES)
     analysis_table, _ = without_sparse_flags(subjects)
     return prevalence_by_age(analysis_table)
 
@@ -67,11 +67,11 @@ def symptom_combinations(
 ) -> DataFrame:
     """Count the exact combinations in which the five commonest admission symptoms occur."""
     cohort = Cohort.open(spark, data_dir, settings)
-    subjects = cohort.assembled(cohort.flags(SYMPTOMS))
+    subjects = cohort.assembled(flags=[SYMPTOMS])
     return combination_counts(subjects, commonest_symptoms(subjects, COMBINED_SYMPTOMS))
 
 
 def symptom_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how strongly every two admission symptoms go together, for a heat map."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return symptom_correlations(cohort.assembled(cohort.flags(SYMPTOMS)))
+    return symptom_correlations(cohort.assembled(flags=[SYMPTOMS]))

@@ -114,7 +114,7 @@ def icu_daily_census(
     """Count the subjects in intensive care on each calendar day, per country."""
     cohort = Cohort.open(spark, data_dir, settings)
     stays = reported_icu_stays(cohort.delivery["encounters"])
-    return daily_census(stays, cohort.subjects, settings.pull_date)
+    return daily_census(stays, cohort.subjects(), settings.pull_date)
 
 
 def treatments_within_icu_stay(
@@ -130,4 +130,4 @@ def treatments_within_icu_stay(
 def vitals_before_icu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each intensive care subject's last plausible vital signs up to the day of entry."""
     cohort = Cohort.open(spark, data_dir)
-    return last_readings_before_entry(cohort.delivery["vital_signs"], icu_entries(cohort.icu))
+    return last_readings_before_entry(cohort.delivery["vital_signs"], icu_entries(cohort.icu()))

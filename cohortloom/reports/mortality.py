@@ -109,7 +109,7 @@ def comorbidity_death_odds(
 ) -> DataFrame:
     """Estimate each comorbidity's odds ratio for death, crude and adjusted for age and sex."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return death_odds(cohort.preprocessed(cohort.outcomes, cohort.flags(COMORBIDITIES)))
+    return death_odds(cohort.preprocessed(cohort.outcomes, flags=[COMORBIDITIES]))
 
 
 def case_fatality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -82,7 +82,7 @@ def treatment_use_by_month(
 ) -> DataFrame:
     """Follow the use of each treatment, on wards and in intensive care, by month of admission."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return monthly_use(cohort.assembled(cohort.flags(TREATMENTS, ICU_TREATMENTS)))
+    return monthly_use(cohort.assembled(flags=[TREATMENTS, ICU_TREATMENTS]))
 
 
 def early_oxygen_timing(

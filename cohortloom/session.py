@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
+CONCURRENT_JOBS = 20
 
 # No result depends on these; any session will do.
 RECOMMENDED_CONF = {
@@ -20,6 +20,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A whole build compiles several hundred classes, and many of them recur between stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM only interprets methods above this size, which a stage with many flags can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Coded answers compress to a few bytes per row, so a megabyte of Parquet is a lot of work.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the call site of every column expression triples the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,9 +39,25 @@ def open_session(master: str | None = None, conf: Mapping[str, str] | None = Non
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, so that one's last tasks do not idle the cluster."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inherit(job)) for job in jobs]
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        # Each job gets its own copy of the caller's job group and tags.
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def once[T](job: Callable[[], T]) -> Callable[[], T]:
+    """A job that several others need: the first to call it runs it, and all share the outcome."""
+    lock, outcome = Lock(), Future()
+
+    def shared() -> T:
+        with lock:
+            if not outcome.done():
+                try:
+                    outcome.set_result(job())
+                except Exception as failure:
+                    outcome.set_exception(failure)
+        return outcome.result()
+
+    return shared

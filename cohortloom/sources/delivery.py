@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.session import once
 from cohortloom.sources.extracts import READ_OPTIONS, read_extract, typed_extract
 from cohortloom.sources.locations import Location
 from cohortloom.sources.schemas import DOMAINS, SCHEMAS, conform, ddl
@@ -21,15 +23,13 @@ class Delivery:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, str(folder))
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = {table: once(partial(self._load, table)) for table in SCHEMAS}
 
     def __contains__(self, table: str) -> bool:
         return self._locate(table) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._tables:
-            self._tables[table] = self._load(table)
-        return self._tables[table]
+        return self._tables[table]()
 
     def has_files(self, table: str) -> bool:
         """Whether anything of the table has arrived; its folder may still be empty."""

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from cohortloom.functions.quoting import quoted
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,11 @@ class Location:
         changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
         return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
 
+    def read_parquet(self, schema: StructType) -> DataFrame:
+        """The rows stored here, with any partition columns in their place in the schema."""
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -90,12 +99,12 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage.
 
     They go to shared storage as Parquet, so they outlive any executor and each reader scans only
-    the columns it needs.
+    the columns and partitions it needs.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(folder.path, partitionBy=list(partition_by))
+    return folder.read_parquet(rows.schema)

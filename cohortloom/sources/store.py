@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,7 @@ class Version:
 
     def rows(self) -> DataFrame:
         """The rows of this version. Later writes do not affect them."""
-        schema = StructType.fromJson(self.notes["schema"])
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        return self.folder.read_parquet(StructType.fromJson(self.notes["schema"]))
 
 
 class TableStore:
@@ -51,13 +51,18 @@ class TableStore:
         digest = hashlib.sha256(str(data_dir).rstrip("/").encode()).hexdigest()
         return cls(shared_folder(spark) / "stores" / digest[:16])
 
-    def write(self, table: str, rows: DataFrame, **notes: Any) -> DataFrame:
+    def write(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any
+    ) -> DataFrame:
         """Replace a table and return its rows as stored."""
-        return self.write_version(table, rows, **notes).rows()
+        return self.write_version(table, rows, partition_by, **notes).rows()
 
-    def write_version(self, table: str, rows: DataFrame, **notes: Any) -> Version:
+    def write_version(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any
+    ) -> Version:
         """Replace a table and return the new version."""
-        return self.publish(table, rows.write.parquet, schema=rows.schema.jsonValue(), **notes)
+        save = partial(rows.write.parquet, partitionBy=list(partition_by))
+        return self.publish(table, save, schema=rows.schema.jsonValue(), **notes)
 
     def publish(self, table: str, save: Callable[[str], None], **notes: Any) -> Version:
         """Let ``save`` fill a new version's folder, then mark the version as complete."""

@@ -14,6 +14,7 @@ from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.locations import Location
 
 # Without a watermark the state grows with the cohort, so it is kept on disk and not on the heap.
+# The session's own settings take precedence.
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,6 +29,11 @@ class StreamJob(ABC):
 
     Spark's checkpoint lies in the same folder, which must be on shared storage. A job that is
     started on a folder used before goes on where the last one stopped.
+
+    Args:
+        files_per_batch: The most files of each table that one batch takes.
+        state_partitions: Over how many tasks the state is spread, if not the session's shuffle
+            partitions. The first start fixes this for good, so allow for growth.
     """
 
     output_mode = "update"
@@ -38,8 +44,10 @@ class StreamJob(ABC):
         folder: str,
         settings: Settings = DEFAULTS,
         files_per_batch: int = 1000,
+        state_partitions: int | None = None,
     ):
-        self.inbox, self.settings, self.files_per_batch = inbox, settings, files_per_batch
+        self.inbox, self.settings = inbox, settings
+        self.files_per_batch, self.state_partitions = files_per_batch, state_partitions
         self.folder = Location(inbox.spark, str(folder))
 
     @abstractmethod
@@ -68,7 +76,11 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.apply)
         )
-        with _unless_configured(self.inbox.spark, STATE_CONF):
+        spark = self.inbox.spark
+        conf = {key: spark.conf.get(key, None) or value for key, value in STATE_CONF.items()}
+        if self.state_partitions:
+            conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _configured(spark, conf):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -78,13 +90,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the user has not made, just long enough for a query to copy them."""
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
+def _configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting query to copy them."""
+    earlier = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

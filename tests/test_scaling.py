@@ -52,13 +52,13 @@ def shuffle_keys(plan):
 
 @pytest.mark.parametrize("part", ["infection", "pregnancy", "vitals", "labs", "outcomes", "icu"])
 def test_a_domain_is_reduced_before_its_only_shuffle(cohort, plan_of, part):
-    plan = plan_of(getattr(cohort, part))
+    plan = plan_of(getattr(cohort, part)())
     assert shuffle_keys(plan) == [["usubjid"]]
     assert "partial_" in plan and "Window" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(cohort, plan_of):
-    scan = plan_of(cohort.vitals).partition("PushedFilters")[2]
+    scan = plan_of(cohort.vitals()).partition("PushedFilters")[2]
     assert "In(vscat" in scan and "vsstresu" not in scan
 
 
