@@ -63,7 +63,7 @@ def _settings_file(path: str) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("cohortloom", description="Prepare a hospital cohort on Spark.")
+    parser = argparse.ArgumentParser("cohortloom", description="Prepare a hospital cohort.")
     commands = parser.add_subparsers(title="commands", required=True)
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="a JSON file")

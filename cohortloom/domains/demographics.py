@@ -34,13 +34,13 @@ def country_details(
     return names.select("alpha_3", display_name.alias("country")).join(economies, "alpha_3", "left")
 
 
-def enrolled_subjects(demographics: DataFrame, countries: DataFrame) -> DataFrame:
-    """The subjects with exactly one demographics row, tidied.
+def enrolled_subjects(demographics: DataFrame) -> DataFrame:
+    """The subjects with exactly one demographics row, tidied, and their country code.
 
     An id that occurs twice may stand for two people, so it is left out altogether.
     """
     ethnic = slug(F.col("ethnic"), ETHNICITY_SEPARATORS)
-    subjects = unrepeated(demographics.drop("rec_id", "entered_at"), "usubjid").select(
+    return unrepeated(demographics.drop("rec_id", "entered_at"), "usubjid").select(
         "usubjid",
         "studyid",
         F.col("rfstdtc").alias("date_admit"),
@@ -49,7 +49,11 @@ def enrolled_subjects(demographics: DataFrame, countries: DataFrame) -> DataFram
         F.when(~ethnic.isin(*NO_ETHNICITY), ethnic).alias("ethnic"),
         F.col("country").alias("alpha_3"),
     )
-    # One row per three-letter code bounds the broadcast.
+
+
+def with_countries(subjects: DataFrame, countries: DataFrame) -> DataFrame:
+    """Replace the country code by the country's details, which are null for an unknown code."""
+    # There is one row per country in the world, however large the cohort.
     return subjects.join(F.broadcast(countries), "alpha_3", "left").drop("alpha_3")
 
 
@@ -61,8 +65,9 @@ def load_countries(delivery: Delivery, settings: Settings) -> DataFrame:
 
 
 def load_subjects(delivery: Delivery, settings: Settings) -> DataFrame:
-    """The enrolled subjects of a delivery."""
-    return enrolled_subjects(delivery["demographics"], load_countries(delivery, settings))
+    """The enrolled subjects of a delivery, with country details."""
+    subjects = enrolled_subjects(delivery["demographics"])
+    return with_countries(subjects, load_countries(delivery, settings))
 
 
 def country_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

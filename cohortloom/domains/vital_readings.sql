@@ -1,6 +1,7 @@
 -- Every vital sign row with its numeric value and the limits of its test.
 SELECT *,
-       CASE WHEN regexp_full_match(vsstresn, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+       CASE WHEN regexp_full_match(vsstresn,
+                                   ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
             THEN trim(vsstresn)::DOUBLE END AS reading,
        CASE WHEN vstestcd IN ('OXYSAT', 'BMI', 'MUARMCIR') THEN 100
             WHEN vstestcd = 'TEMP' THEN 44

@@ -35,12 +35,13 @@ def age_band_columns(age: Column) -> dict[str, Column]:
     def by_age(steps: list) -> Column:
         return F.get(F.lit(steps), F.floor(age / (OLDEST_AGE // len(steps))).try_cast("int"))
 
+    def display_label(lower: int, upper: int) -> str:
+        return f"{lower}+" if upper == OLDEST_AGE else f"{lower}-{upper - 1}"
+
     fives, tens = _bands(5, open_from=100), _bands(10, open_from=90)
     return {
         "agegp5": by_age([f"[{lower},{upper})" for lower, upper in fives]),
-        "slider_agegp10": by_age(
-            [f"{lower}+" if upper == OLDEST_AGE else f"{lower}-{upper - 1}" for lower, upper in tens]
-        ),
+        "slider_agegp10": by_age([display_label(*band) for band in tens]),
         "lower_age_bound": by_age([lower for lower, _ in tens]),
         "upper_age_bound": by_age([upper - 1 for _, upper in tens]),
     }

@@ -15,9 +15,8 @@ STUDY_CODE_LENGTH = 7
 @cache
 def _ascii_bases() -> tuple[str, str]:
     """The characters whose canonical decomposition holds an ASCII character, and that character."""
-    bases = {
-        chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in range(0x80, 0x10000)
-    }
+    characters = map(chr, range(0x80, 0x10000))
+    bases = {character: unicodedata.normalize("NFD", character)[0] for character in characters}
     folded = {character: base for character, base in bases.items() if base.isascii()}
     return "".join(folded), "".join(folded.values())
 

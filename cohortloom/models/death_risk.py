@@ -2,8 +2,7 @@
 
 The model is a ridge logistic regression. With six features, Newton's method reaches the optimum to
 full precision in about seven passes, each one aggregate of 36 sums. Spark ML's quasi-Newton solver
-takes twice the passes and stops about 1e-7 short, so the published risks would not be reproducible
-in their last digits.
+needs more passes and stops short of the optimum, by up to 1e-7 in the weights.
 """
 
 from __future__ import annotations
@@ -136,7 +135,8 @@ def report_on(scored: DataFrame, weights: Weights) -> DataFrame:
     later = scored.where("in_test")
     area = None
     if weights and _has_both_outcomes(later):
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died").evaluate(later)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died")
+        area = evaluator.evaluate(later)
     measures = {f"weight_{term}": weight for term, weight in weights.items()} | {"later_auc": area}
     return literal_table(scored.sparkSession, measures.items(), "measure string, value double")
 

@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _conditionals(
     block: np.ndarray, mean: np.ndarray, covariance: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For rows with equally many gaps: the rows, their gaps, and the gaps' means and covariances."""
+    """Per set of rows with equally many gaps: rows, gaps, and the gaps' means and covariances."""
     precision = np.linalg.inv(covariance)
     missing = np.isnan(block)
     pull = np.where(missing, 0.0, block - mean) @ precision

@@ -173,6 +173,6 @@ def impute_measurements(
     """Fill missing admission vital signs and laboratory values five times over."""
     cohort = Cohort.open(spark, data_dir, settings)
     subjects = cohort.preprocessed(cohort.vitals, cohort.labs, cohort.outcomes)
-    outcome = F.col("outcome")
-    predictors = [F.col("age"), F.col("slider_sex") == "Male", outcome == DEATH, outcome == DISCHARGE]
+    outcomes = (F.col("outcome") == outcome for outcome in (DEATH, DISCHARGE))
+    predictors = [F.col("age"), F.col("slider_sex") == "Male", *outcomes]
     return impute(subjects, IMPUTED_COLUMNS, predictors)

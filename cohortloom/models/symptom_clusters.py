@@ -46,6 +46,11 @@ class Clustering:
             )
         )
 
+    def nearest(self) -> Column:
+        """The cluster whose mean is nearest; the first of them on a tie."""
+        numbered = F.transform(self.distances(), lambda far, no: F.struct(far, no.alias("no")))
+        return F.array_min(numbered)["no"]
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster_no``, all ``distances``, and the ``squared_distance`` to the own mean."""
         own = F.greatest(F.get("distances", "cluster_no"), F.lit(0.0))
@@ -63,7 +68,8 @@ def symptom_sets(subjects: DataFrame) -> DataFrame:
     """The subjects with any symptom, each with the places of its ``symptoms`` among the flags."""
     values = flag_values(flag_names(subjects, SYMPTOMS))
     places = F.array_compact(F.transform(values, lambda present, place: F.when(present, place)))
-    return subjects.where(F.array_contains(values, True)).select("usubjid", places.alias("symptoms"))
+    with_symptoms = subjects.where(F.array_contains(values, True))
+    return with_symptoms.select("usubjid", places.alias("symptoms"))
 
 
 def find_clusters(sets: DataFrame, n_symptoms: int) -> Clustering:
@@ -88,8 +94,7 @@ def find_clusters(sets: DataFrame, n_symptoms: int) -> Clustering:
         misplaced = placed.where(gain > _NEGLIGIBLE).agg(F.sum("count")).first()[0] or 0
         if misplaced <= MISPLACED_SHARE * clustering.sizes.sum():
             return clustering
-        numbered = F.transform(clustering.distances(), lambda far, no: F.struct(far, no.alias("no")))
-        cluster_no = F.array_min(numbered)["no"]
+        cluster_no = clustering.nearest()
 
 
 def _summarise(distinct: DataFrame, cluster_no: Column, n_symptoms: int) -> Clustering:
@@ -115,7 +120,8 @@ def cluster_profiles(spark: SparkSession, clustering: Clustering, names: list[st
         if size
         for name, share in zip(names, mean)
     )
-    return literal_table(spark, rows, "cluster_no int, n_subjects bigint, flag string, share double")
+    columns = "cluster_no int, n_subjects bigint, flag string, share double"
+    return literal_table(spark, rows, columns)
 
 
 def symptom_clusters(

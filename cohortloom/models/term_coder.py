@@ -37,7 +37,7 @@ def _grams(text: Column) -> Column:
 def _with_grams(texts: DataFrame) -> DataFrame:
     """One row per text and ``gram``, and one with a null gram for a text that has none.
 
-    The texts are spread out first, as Spark would size the tasks by their input, a fiftieth of this.
+    The texts are spread out first, as Spark would size the tasks by their far smaller input.
     """
     n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return texts.repartition(n_tasks).withColumn("gram", F.explode_outer(_grams(F.col("raw_text"))))

@@ -20,7 +20,8 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     """Every linked ``node`` with the least node of its ``component``. The links are read twice."""
     edges = materialise(
         links.where(F.col(one_end) != F.col(other_end))
-        .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
+        .select(F.greatest(one_end, other_end), F.least(one_end, other_end))
+        .toDF("high", "low")
         .distinct()
     )
     for step in cycle((_large_star, _small_star)):

@@ -59,7 +59,7 @@ def flag_answers(
 
 
 def common_flags(answers: DataFrame, standing: Collection[str] = ()) -> list[str]:
-    """The frequency gate: the flags that reach their minimum and have a value, plus ``standing``."""
+    """The frequency gate: flags that reach their minimum and have a value, plus ``standing``."""
     passes = (F.sum("n_rows") >= F.min("minimum")) & (F.count("value") > 0)
     gated = answers.groupBy("flag").agg(passes.alias("passes")).where("passes")
     found = gated.select("flag").take(MAX_FLAGS + 1)
@@ -167,7 +167,7 @@ def _numbered(subjects: DataFrame, kept: Sequence[str], names: Sequence[str]) ->
 
 def flag_counts(subjects: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and flag with any value in it: ``variable``, ``n_answered`` and ``n_true``."""
-    # Most flags are null. Only the others become rows, each coded as twice its place plus its value.
+    # Most flags are null. Only the others become rows, coded as twice their place plus their value.
     codes = ", ".join(f"{2 * no} + int(_flag{no})" for no in range(len(names)))
     listed = ", ".join(map(sql_text, names))
     return (
@@ -190,7 +190,8 @@ def fold_flags(subjects: DataFrame) -> DataFrame:
     fixed, names = fixed_columns(subjects), flag_names(subjects)
 
     def listing(value: str) -> str:
-        cases = (f"IF(_flag{no} = {value}, {sql_text(name)}, NULL)" for no, name in enumerate(names))
+        texts = enumerate(map(sql_text, names))
+        cases = (f"IF(_flag{no} = {value}, {text}, NULL)" for no, text in texts)
         return f"concat_ws({', '.join([sql_text(';'), *cases])}) AS flags_{value}"
 
     return _numbered(subjects, fixed, names).selectExpr(*fixed, listing("true"), listing("false"))

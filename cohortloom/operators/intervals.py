@@ -44,9 +44,9 @@ def daily_coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("n_open", F.sum("change").over(by_day))
         .withColumn("until", F.lead("since").over(by_day) - 1)
     )
+    n_started = F.when(F.col("day") == F.col("since"), F.col("starts")).otherwise(0)
     return (
         levels.where(F.col("n_open") > 0)
         .withColumn("day", F.explode(F.sequence("since", "until")))
-        .withColumn("n_started", F.when(F.col("day") == F.col("since"), F.col("starts")).otherwise(0))
-        .select(*keys, "day", "n_open", "n_started")
+        .select(*keys, "day", "n_open", n_started.alias("n_started"))
     )

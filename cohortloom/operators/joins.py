@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.quoting import quoted
@@ -96,10 +96,11 @@ class Lookup:
             .limit(HOT_KEYS)
         )
         slices = F.coalesce("_slices", F.lit(1))
-        sliced = rows.join(F.broadcast(hot), self.keys, "left").select(
-            *rows.columns, F.pmod(F.xxhash64(spread_by), slices).alias("_slice")
-        )
-        repeated = self.rows.join(F.broadcast(hot), self.keys, "left").select(
-            *self.rows.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
-        )
+
+        def with_slice(side: DataFrame, number: Column) -> DataFrame:
+            sized = side.join(F.broadcast(hot), self.keys, "left")
+            return sized.withColumn("_slice", number).drop("_slices")
+
+        sliced = with_slice(rows, F.pmod(F.xxhash64(spread_by), slices))
+        repeated = with_slice(self.rows, F.explode(F.sequence(F.lit(0), slices - 1)))
         return sliced.join(repeated, [*self.keys, "_slice"], how).drop("_slice")

@@ -35,10 +35,12 @@ def with_memoised(
     known = rows if typical is None else typical
     if known.isStreaming:
         return rows.withColumn(name, value)
+    # Every entry goes to the whole cluster, which pays only for a key with more rows than cores.
     memo = (
-        known.groupBy(*keys)
+        known.where(F.octet_length(F.concat_ws("", *keys)) <= MEMO_KEY_BYTES)
+        .groupBy(*keys)
         .count()
-        .where((F.col("count") > 1) & (F.octet_length(F.concat_ws("", *keys)) <= MEMO_KEY_BYTES))
+        .where(F.col("count") > rows.sparkSession.sparkContext.defaultParallelism)
         .orderBy(F.desc("count"), *keys)
         .limit(MEMO_ENTRIES)
         .select(

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def _all_domains(cohort: Cohort) -> DataFrame:
-    return cohort.preprocessed(*cohort.all_parts, flags=FAMILIES)
+    return cohort.preprocessed(*cohort.all_parts, flags=FAMILIES, countries=True)
 
 
 def preprocess_subjects(

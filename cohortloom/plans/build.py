@@ -69,7 +69,7 @@ class CohortBuild:
             for stage, recipe in self._recipes().items()
         }
         self._courses = once(self._treatment_courses)
-        self._source = {"files": delivery.fingerprint(), "settings": settings.to_json()}
+        self._source = once(lambda: f"{delivery.fingerprint()} {settings.to_json()}")
         self._notes: dict[str, dict[str, Any]] = {}
         self._earlier = self._stored_versions()
         self.run_no = 1 + max((v.notes.get("run_no", 0) for v in self._earlier.values()), default=0)
@@ -112,11 +112,11 @@ class CohortBuild:
 
     def _resume_or_build(self, stage: str, recipe: Recipe) -> DataFrame:
         earlier = self._earlier.get(stage)
-        if self.resume and earlier and earlier.notes.get("source") == self._source:
+        if self.resume and earlier and earlier.notes.get("source") == self._source():
             log.info("%s: finished in run %s", stage, earlier.notes["run_no"])
             return earlier.rows()
         rows = recipe()
-        notes = {"run_no": self.run_no, "source": self._source, **self._notes.get(stage, {})}
+        notes = {"run_no": self.run_no, "source": self._source(), **self._notes.get(stage, {})}
         stored = self.store.write(stage, rows, PARTITIONED_BY.get(stage, ()), **notes)
         log.info("%s: built in run %s", stage, self.run_no)
         return stored

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.domains import symptoms, treatments
-from cohortloom.domains.demographics import load_subjects
+from cohortloom.domains.demographics import enrolled_subjects, load_subjects
 from cohortloom.domains.encounters import latest_icu_answers
 from cohortloom.domains.lab_results import admission_labs
 from cohortloom.domains.microbiology import infection_status
@@ -58,9 +58,11 @@ class Cohort:
         """The cohort of the delivery in ``data_dir``."""
         return cls(Delivery(spark, data_dir), settings)
 
-    def subjects(self) -> DataFrame:
-        """The enrolled subjects with their demographics."""
-        return load_subjects(self.delivery, self.settings)
+    def subjects(self, countries: bool = True) -> DataFrame:
+        """The enrolled subjects with their demographics, and country details or just the code."""
+        if countries:
+            return load_subjects(self.delivery, self.settings)
+        return enrolled_subjects(self.delivery["demographics"])
 
     def infection(self) -> DataFrame:
         """Laboratory confirmation of the infection."""
@@ -122,15 +124,19 @@ class Cohort:
         standing = [name for name in STANDING_FLAGS if name.startswith(tuple(families))]
         return Pivot.of_common(self.flag_answers(families), standing)
 
-    def assembled(self, *parts: Part, flags: Collection[str] = ()) -> DataFrame:
+    def assembled(
+        self, *parts: Part, flags: Collection[str] = (), countries: bool = False
+    ) -> DataFrame:
         """The enrolled subjects with the columns of the given parts and families of flags."""
-        return self._joined([self.subjects, *parts], flags)
+        return self._joined([partial(self.subjects, countries), *parts], flags)
 
-    def preprocessed(self, *parts: Part, flags: Collection[str] = ()) -> DataFrame:
+    def preprocessed(
+        self, *parts: Part, flags: Collection[str] = (), countries: bool = False
+    ) -> DataFrame:
         """The same, cleaned and with the analysis variables."""
 
         def cleaned() -> DataFrame:
-            subjects = self.assembled(*parts)
+            subjects = self.assembled(*parts, countries=countries)
             is_read_twice = bool(trimmed_columns(subjects))
             return clean(materialise(subjects) if is_read_twice else subjects, self.settings)
 

@@ -55,7 +55,7 @@ def record_digests(delivery: Delivery) -> DataFrame:
         )
         for table in DOMAINS
     )
-    # Copies cancel out in the exclusive or. The sum counts them, on few enough bits not to overflow.
+    # Copies cancel out in the exclusive or. The sum sees them, on too few bits to overflow.
     digest = F.xxhash64(F.count("*"), F.bit_xor("record"), F.sum(F.pmod("record", 1 << 20)))
     return records.groupBy("usubjid").agg(digest.alias("digest"))
 
@@ -103,7 +103,7 @@ def _import(
         cohort.delivery.spark,
         [
             store_answers,
-            lambda: materialise(cohort.assembled(*cohort.all_parts)),
+            lambda: materialise(cohort.assembled(*cohort.all_parts, countries=True)),
             lambda: store.write_version(DIGESTS, digests),
             lambda: _basis(cohort.delivery, cohort.settings),
         ],

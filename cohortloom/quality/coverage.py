@@ -108,9 +108,8 @@ def study_completeness(
 ) -> DataFrame:
     """Compare how completely each study fills the key analysis variables."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return completeness_of(
-        cohort.assembled(cohort.infection, cohort.icu, cohort.outcomes, cohort.vitals, cohort.labs)
-    )
+    parts = (cohort.infection, cohort.icu, cohort.outcomes, cohort.vitals, cohort.labs)
+    return completeness_of(cohort.assembled(*parts, countries=True))
 
 
 def cohort_attrition(

@@ -32,7 +32,7 @@ def repeats_in(rows: DataFrame) -> DataFrame:
 
 
 def conflicts_in(recoded: DataFrame) -> DataFrame:
-    """The subjects and terms answered both ways or in several categories, and which category wins."""
+    """The subjects and terms answered both ways or in several categories, and the one kept."""
     # With a bit for each category, the whole aggregate has a fixed width and needs no sort.
     bits = {category: 1 << place for place, category in enumerate(CATEGORIES)}
     yes, category = F.col("saoccur"), map_values(F.col("sacat"), bits)

@@ -65,11 +65,12 @@ def faulty_records(delivery: Delivery, settings: Settings) -> DataFrame:
         .agg(F.every(F.col("table_name") != "demographics").alias("unknown_subject"))
         .where("unknown_subject")
     )
-    records = rows.groupBy(*rows.columns).agg((F.count("*") > 1).alias("sent_twice"))
     problems = F.array_compact(F.array(*(F.when(F.col(name), name) for name in PROBLEMS)))
     return (
         Lookup(unknown, ["usubjid"])
-        .join_to(records, "left", spread_by="rec_id")
+        .join_to(rows, "left", spread_by="rec_id")
+        .groupBy(*rows.columns, "unknown_subject")
+        .agg((F.count("*") > 1).alias("sent_twice"))
         .where(F.greatest(*PROBLEMS))
         .select("table_name", "rec_id", "usubjid", problems.alias("problems"))
     )
@@ -78,8 +79,10 @@ def faulty_records(delivery: Delivery, settings: Settings) -> DataFrame:
 def quarantined(rows: DataFrame, table: str, faults: DataFrame) -> DataFrame:
     """A table's faulty records, whole and once each, with their problems."""
     problems = faults.where(F.col("table_name") == table).select("rec_id", "problems")
-    faulty = rows.join(problems, "rec_id", "left_semi").distinct()
-    return faulty.join(problems, "rec_id")
+    if Lookup(problems, ["rec_id"]).fits_broadcast:
+        return rows.join(F.broadcast(problems), "rec_id").distinct()
+    # Copies fall away before the shuffle, and the join reuses its partitioning.
+    return rows.dropDuplicates(["rec_id"]).join(problems.hint("merge"), "rec_id")
 
 
 def validate_extracts(

@@ -81,7 +81,7 @@ def weekly_admissions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Draw each country's epidemic curve by epidemiological week."""
-    return epidemic_curves(Cohort.open(spark, data_dir, settings).preprocessed())
+    return epidemic_curves(Cohort.open(spark, data_dir, settings).preprocessed(countries=True))
 
 
 def dashboard_counts(
@@ -89,5 +89,5 @@ def dashboard_counts(
 ) -> DataFrame:
     """Store the counts behind the dashboard, for every setting of its filters."""
     cohort = Cohort.open(spark, data_dir, settings)
-    counts = filter_cube(cohort.preprocessed(cohort.outcomes, cohort.icu))
+    counts = filter_cube(cohort.preprocessed(cohort.outcomes, cohort.icu, countries=True))
     return TableStore.open(spark, data_dir, store_dir).write("dashboard_counts", counts)

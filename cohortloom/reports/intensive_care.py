@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cohortloom.domains.vital_signs import plausible_readings
 from cohortloom.operators.intervals import daily_coverage, merge_intervals
 from cohortloom.operators.joins import Lookup
 from cohortloom.plans.cohort import Cohort
+from cohortloom.session import side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.locations import materialise
@@ -78,10 +80,13 @@ def treatment_days_around_stays(harmonised: DataFrame, stays: DataFrame) -> Data
     def in_a_spell(day: Column) -> Column:
         return F.exists("spells", lambda spell: day.between(spell["first_day"], spell["last_day"]))
 
+    spells, given = side_by_side(
+        stays.sparkSession, [partial(materialise, spells), partial(materialise, given)]
+    )
     before = F.size(F.filter("days", lambda day: day < F.col("entry_day")))
     during = F.size(F.filter("days", in_a_spell))
     return (
-        Lookup(materialise(spells), ["usubjid"])
+        Lookup(spells, ["usubjid"])
         .join_to(given, "inner", spread_by="treatment")
         .withColumns({"days_before": before.cast("bigint"), "days_during": during.cast("bigint")})
         .withColumn("days_after", F.size("days") - F.col("days_before") - F.col("days_during"))

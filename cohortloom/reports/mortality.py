@@ -115,7 +115,7 @@ def comorbidity_death_odds(
 def case_fatality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare case fatality across regions and income groups, with limits and age adjustment."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return fatality_by_setting(cohort.preprocessed(cohort.outcomes))
+    return fatality_by_setting(cohort.preprocessed(cohort.outcomes, countries=True))
 
 
 def outcome_incidence_curves(

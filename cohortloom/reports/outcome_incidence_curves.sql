@@ -1,7 +1,8 @@
 -- uses: age_bands, import_outcomes
 WITH days AS (
     SELECT slider_agegp10, dsstdy::BIGINT AS study_day,
-           sum(count(*)) OVER (PARTITION BY slider_agegp10 ORDER BY dsstdy DESC)::BIGINT AS n_at_risk,
+           sum(count(*)) OVER (PARTITION BY slider_agegp10 ORDER BY dsstdy DESC)::BIGINT
+               AS n_at_risk,
            count(*) FILTER (outcome = 'death') AS n_deaths,
            count(*) FILTER (outcome = 'discharge') AS n_discharges
     FROM age_bands JOIN import_outcomes USING (usubjid)

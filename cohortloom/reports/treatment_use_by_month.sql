@@ -1,7 +1,8 @@
 -- uses: import_demographics, all_flags
 WITH months AS (
     SELECT flag AS variable, date_trunc('month', date_admit)::DATE AS month_start,
-           count(*) AS n_answered, count(*) FILTER (value) AS n_treated, avg(value::INTEGER) AS share
+           count(*) AS n_answered, count(*) FILTER (value) AS n_treated,
+           avg(value::INTEGER) AS share
     FROM import_demographics JOIN all_flags USING (usubjid)
     WHERE date_admit IS NOT NULL AND regexp_matches(flag, '^(icu_)?treat_')
     GROUP BY ALL

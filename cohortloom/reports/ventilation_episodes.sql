@@ -8,8 +8,8 @@ WITH days AS (
 on_days AS (
     SELECT *, day - lag(day) OVER (PARTITION BY usubjid, treatment ORDER BY day) AS gap,
            EXISTS (SELECT 1 FROM days eve
-                   WHERE (eve.usubjid, eve.treatment, eve.day) = (d.usubjid, d.treatment, d.day - 1))
-               AS eve_recorded
+                   WHERE eve.usubjid = d.usubjid AND eve.treatment = d.treatment
+                     AND eve.day = d.day - 1) AS eve_recorded
     FROM days d
     WHERE is_on
 ),

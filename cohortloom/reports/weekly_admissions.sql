@@ -1,6 +1,7 @@
 -- uses: import_demographics
 WITH weeks AS (
-    SELECT country, date_admit - dayofweek(date_admit)::INTEGER AS week_start, count(*) AS n_admitted
+    SELECT country, date_admit - dayofweek(date_admit)::INTEGER AS week_start,
+           count(*) AS n_admitted
     FROM import_demographics
     WHERE date_admit IS NOT NULL
     GROUP BY ALL

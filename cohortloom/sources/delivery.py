@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortloom.session import once
 from cohortloom.sources.extracts import READ_OPTIONS, read_extract, typed_extract
@@ -31,10 +31,6 @@ class Delivery:
     def __getitem__(self, table: str) -> DataFrame:
         return self._tables[table]()
 
-    def has_files(self, table: str) -> bool:
-        """Whether anything of the table has arrived; its folder may still be empty."""
-        return any(not name.startswith(("_", ".")) for name in self._require(table).names())
-
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that are in its folder or arrive there later."""
         found = self._require(table)
@@ -47,15 +43,21 @@ class Delivery:
         fields = reader.options(**READ_OPTIONS).schema(headers).csv(pattern)
         return typed_extract(fields, table, found.path)
 
+    def preview(self, table: str, n_files: int) -> DataFrame | None:
+        """A look at what a stream will bring: its last files so far, if there are any."""
+        found = self._require(table)
+        files = [found / name for name in found.names() if not name.startswith(("_", "."))]
+        return self._read(table, found, *files[-n_files:]) if files else None
+
     def restrict(self, keep: Callable[[DataFrame], DataFrame]) -> Delivery:
         """This delivery with ``keep`` applied to every domain table; lookups stay whole."""
         return _RestrictedDelivery(self, keep)
 
-    def fingerprint(self, tables: Iterable[str] = SCHEMAS) -> str:
-        """A digest of the tables' files that changes when they do. No rows are read."""
-        located = {table: self._locate(table) for table in tables}
-        state = [(table, found and found.signature()) for table, found in located.items()]
-        return hashlib.sha256(repr(state).encode()).hexdigest()
+    def fingerprint(self) -> int | None:
+        """A digest of the names, sizes and times of all the tables' files. No content is read."""
+        paths = [found.path for found in map(self._locate, SCHEMAS) if found]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     def _locate(self, table: str) -> Location | None:
         candidates = (self.folder / f"{table}.{suffix}" for suffix in ("parquet", "csv", "csv.gz"))
@@ -68,10 +70,13 @@ class Delivery:
         return found
 
     def _load(self, table: str) -> DataFrame:
-        found = self._require(table)
+        return self._read(table, self._require(table))
+
+    def _read(self, table: str, found: Location, *only: Location) -> DataFrame:
+        paths = [location.path for location in only or [found]]
         if found.path.endswith(".parquet"):
-            return conform(self.spark.read.parquet(found.path), table, found.path)
-        return read_extract(self.spark, found.path, table)
+            return conform(self.spark.read.parquet(*paths), table, found.path)
+        return read_extract(self.spark, table, *paths)
 
 
 class _RestrictedDelivery(Delivery):

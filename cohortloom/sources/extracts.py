@@ -27,14 +27,14 @@ _DIALECT = {
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Load a CSV file, or a folder of them, under the table's declared schema.
+def read_extract(spark: SparkSession, table: str, *paths: str) -> DataFrame:
+    """Load CSV files, or folders of them, under the table's declared schema.
 
     Headers may come in any case and order, and undeclared columns are ignored. A file whose fields
     may hold line breaks can only be read from its start, by one task; so a large extract should
     come as many files, and is best converted by ``land_extract`` before jobs read it repeatedly.
     """
-    return typed_extract(spark.read.options(**READ_OPTIONS).csv(path), table, path)
+    return typed_extract(spark.read.options(**READ_OPTIONS).csv(list(paths)), table, paths[0])
 
 
 def land_extract(

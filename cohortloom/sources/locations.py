@@ -37,18 +37,12 @@ class Location:
         return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
+        """The sorted names in this folder; none if there is no such folder."""
+        if not self._file_system.isDirectory(self._hadoop_path):
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def signature(self) -> str:
-        """Text that changes when files are added here, taken away or rewritten."""
-        content = self._file_system.getContentSummary(self._hadoop_path)
-        changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
-
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The rows stored here, with any partition columns in their place in the schema."""
         rows = self.spark.read.schema(schema).parquet(self.path)

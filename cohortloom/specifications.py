@@ -34,5 +34,6 @@ class Specifications:
 
     def statement(self, name: str) -> str:
         """One statement that needs nothing but the input tables as views."""
-        steps = (f"{n} AS MATERIALIZED (\n{self.text(n)})" for n in (*self.prerequisites(name), name))
+        names = (*self.prerequisites(name), name)
+        steps = (f"{step} AS MATERIALIZED (\n{self.text(step)})" for step in names)
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

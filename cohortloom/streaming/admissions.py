@@ -30,7 +30,9 @@ class WeeklyAdmissions(StreamJob):
     def weekly_counts(self) -> KeyedTable:
         """The weeks with at least one counted subject."""
         return KeyedTable(
-            self.folder / "weekly_counts", "studyid string, week_start date, n_admitted bigint", WEEK
+            self.folder / "weekly_counts",
+            "studyid string, week_start date, n_admitted bigint",
+            keys=WEEK,
         )
 
     def changes(self) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +22,7 @@ ENTRY_DAY = ["studyid", "entry_date"]
 class RecordIntake(StreamJob):
     """Lands each symptom record once, however long after it a copy arrives.
 
-    The landing table is its own memory of which records have been seen. Its ``rec_id`` column takes
-    a few bits per record, far less than streaming state would. Copies within a batch are removed
-    before the shuffle, which streaming de-duplication does not do, so a record that was sent over
-    and over cannot swamp a task.
+    The state is the set of record numbers seen so far, so a batch never reads earlier ones.
     """
 
     output_mode = "append"
@@ -43,20 +43,30 @@ class RecordIntake(StreamJob):
         )
 
     def changes(self) -> DataFrame:
-        return self.arrivals("symptom_history")
+        return _thin_out_copies(self.arrivals("symptom_history")).dropDuplicates(["rec_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Record numbers rise with time, so this range lets Parquet statistics skip most old files.
-        lowest, highest = batch.agg(F.min("rec_id"), F.max("rec_id")).first()
-        earlier = self.landed.scan(list(self.landed.batches(before=batch_id).values()))
-        seen = earlier.where(F.col("rec_id").between(lowest, highest)).select("rec_id")
-        unseen = batch.dropDuplicates(["rec_id"]).join(seen, "rec_id", "left_anti")
-        self.daily_counts.add(batch_id, _entry_counts(self.landed.append(batch_id, unseen)))
+        self.daily_counts.add(batch_id, _entry_counts(self.landed.append(batch_id, batch)))
 
     def result(self) -> DataFrame:
         return self.daily_counts.read()
 
 
+def _thin_out_copies(records: DataFrame) -> DataFrame:
+    """Drop the copies within each block of rows, before any shuffle.
+
+    Streaming de-duplication has no such step of its own, so a record that was sent over and over
+    would otherwise swamp one task.
+    """
+
+    def thin_task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            _, firsts = np.unique(block["rec_id"].to_numpy(), return_index=True)
+            yield block.take(firsts)
+
+    return records.mapInArrow(thin_task, records.schema)
+
+
 def _entry_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("studyid", F.col("entered_at").cast("date").alias("entry_date")).agg(
         F.count("*").alias("n_records"),

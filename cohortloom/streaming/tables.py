@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ _COMPLETE = "_COMPLETE"
 
 
 class BatchLog:
-    """An append-only table with a folder ``<batch id>-<attempt>`` per write.
+    """An append-only table with a folder ``<batch id>/<attempt>`` per write.
 
     A folder counts once it is marked complete, and of several attempts at a batch only the last.
     """
@@ -28,21 +30,22 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the rows of a batch and return them as stored."""
-        prefix = f"{batch_id:012d}"
-        attempt = sum(name.startswith(prefix) for name in self.folder.names())
-        target = self.folder / f"{prefix}-{attempt:04d}"
+        batch = self._batch_folder(batch_id)
+        target = batch / f"{len(batch.names()):04d}"
         rows.write.parquet(target.path)
         (target / _COMPLETE).write_text("")
         return self.scan([target])
 
-    def batches(self, after: float = -1, before: float = float("inf")) -> dict[int, Location]:
-        """The folder of each complete batch strictly between the two ids."""
-        attempts = ((int(name.partition("-")[0]), self.folder / name) for name in self.folder.names())
-        return {
-            batch_id: folder
-            for batch_id, folder in attempts
-            if after < batch_id < before and (folder / _COMPLETE).exists()
-        }
+    def find(self, batch_id: int) -> Location | None:
+        """The folder of a batch, if it is complete."""
+        batch = self._batch_folder(batch_id)
+        attempts = (batch / name for name in reversed(batch.names()))
+        return next((attempt for attempt in attempts if (attempt / _COMPLETE).exists()), None)
+
+    def since(self, first: int, before: float = math.inf) -> list[Location]:
+        """The folders of the consecutive complete batches from ``first`` on."""
+        batch_ids = takewhile(lambda batch_id: batch_id < before, count(first))
+        return list(takewhile(bool, map(self.find, batch_ids)))
 
     def scan(self, folders: Sequence[Location]) -> DataFrame:
         """The rows in the given batch folders."""
@@ -53,16 +56,18 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.scan(list(self.batches().values()))
+        return self.scan(self.since(0))
+
+    def _batch_folder(self, batch_id: int) -> Location:
+        return self.folder / f"{batch_id:012d}"
 
 
 class KeyedTable:
     """A table with one row per key, into which each batch inserts, updates and deletes.
 
-    A batch writes its changed rows only, so its cost does not grow with the table, and readers take
-    each key's latest change. Every ``COMPACT_AFTER`` batches the changes are folded into a snapshot.
-    A batch reads the table as it was ``before`` that batch, and so does the same when it is repeated
-    after a stop.
+    A batch writes only its changed rows, and readers take each key's latest change. Every
+    ``COMPACT_AFTER`` batches the changes are folded into a snapshot. A batch reads the table as it
+    was ``before`` that batch, and so does the same again when it is repeated after a stop.
     """
 
     def __init__(self, folder: Location, ddl: str, keys: Sequence[str]):
@@ -88,11 +93,11 @@ class KeyedTable:
             self.read(batch_id, among=amounts.select(*self.keys))
             .unionByName(amounts)
             .groupBy(*self.keys)
-            .agg(*(F.sum(count).alias(count) for count in counts))
+            .agg(*(F.sum(column).alias(column) for column in counts))
         )
-        self.upsert(batch_id, totals, delete=F.forall(F.array(*counts), lambda count: count == 0))
+        self.upsert(batch_id, totals, delete=F.forall(F.array(*counts), lambda total: total == 0))
 
-    def read(self, before: float = float("inf"), among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match it in its key columns."""
         layers = self._layers(before)
         rows = self._changes.scan(layers)
@@ -104,10 +109,10 @@ class KeyedTable:
 
     def _layers(self, before: float) -> list[Location]:
         """The latest snapshot and the changes since."""
-        snapshots = self._snapshots.batches(before=before)
-        latest = max(snapshots, default=-1)
-        changes = self._changes.batches(after=latest, before=before)
-        return [*([snapshots[latest]] if snapshots else []), *changes.values()]
+        for batch_id in map(int, reversed(self._snapshots.folder.names())):
+            if batch_id < before and (snapshot := self._snapshots.find(batch_id)):
+                return [snapshot, *self._changes.since(batch_id + 1, before)]
+        return self._changes.since(0, before)
 
     def _stamped(self, rows: DataFrame, batch_id: int, delete: Column | bool = False) -> DataFrame:
         return rows.select(

@@ -16,6 +16,7 @@ from cohortloom.domains.treatments import (
 )
 from cohortloom.operators.joins import Lookup
 from cohortloom.operators.selection import latest_first, ranked
+from cohortloom.session import side_by_side
 from cohortloom.sources.locations import materialise
 from cohortloom.streaming.job import StreamJob
 from cohortloom.streaming.tables import KeyedTable
@@ -27,7 +28,7 @@ COURSE = ["usubjid", "treatment"]
 
 def _harmonised_arrivals(job: StreamJob) -> DataFrame:
     vocabulary = load_vocabularies(job.inbox, job.settings)[TREATMENT_TERMS]
-    typical = job.inbox["interventions"] if job.inbox.has_files("interventions") else None
+    typical = job.inbox.preview("interventions", job.files_per_batch)
     return harmonised_treatments(job.arrivals("interventions"), vocabulary, typical)
 
 
@@ -81,8 +82,14 @@ class TreatmentFlags(StreamJob):
 
         updated = common.join_to(changed, "left_semi", spread_by="usubjid")
         released = newly_common.join_to(undecided, "left_semi", spread_by="usubjid")
-        self.flags.upsert(batch_id, updated.unionByName(released))
-        self.waiting.upsert(batch_id, newly_common.join_to(rare, "left_anti", spread_by="usubjid"))
+        still_rare = newly_common.join_to(rare, "left_anti", spread_by="usubjid")
+        side_by_side(
+            batch.sparkSession,
+            [
+                lambda: self.flags.upsert(batch_id, updated.unionByName(released)),
+                lambda: self.waiting.upsert(batch_id, still_rare),
+            ],
+        )
 
     def result(self) -> DataFrame:
         return self.flags.read()

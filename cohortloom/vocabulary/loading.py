@@ -40,7 +40,7 @@ def as_configured(vocabularies: Vocabularies, settings: Settings) -> Vocabularie
 
 
 def read_vocabularies(term_rules: DataFrame) -> Vocabularies:
-    """The vocabularies in a rule table. Rules become part of the query plan, so they are bounded."""
+    """The vocabularies in a rule table. Rules go into the query plan, hence the bound on them."""
     rows = term_rules.take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise ValueError(f"term_rules has more than {MAX_RULES} rules")

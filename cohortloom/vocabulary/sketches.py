@@ -46,12 +46,12 @@ def subjects_per_term(sketches: DataFrame, minimum: int = COMMON_TERM_ROWS) -> D
     term = ["vocabulary", "slug"]
     totals = sketches.groupBy(*term).agg(F.sum("n_rows").alias("total"))
     common = Lookup(totals.where(F.col("total") >= minimum).select(*term), term)
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("subjects"))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("subjects")), F.sum("n_rows"))
     return (
         common.join_to(sketches, "left_semi", spread_by="studyid")
         .withColumn("studyid", F.explode(F.array("studyid", F.lit(None))))
         .groupBy(*term, "studyid")
-        .agg(F.sum("n_rows").alias("n_rows"), F.least(estimate, F.sum("n_rows")).alias("n_subjects"))
+        .agg(F.sum("n_rows").alias("n_rows"), estimate.alias("n_subjects"))
     )
 
 

@@ -29,9 +29,9 @@ def coded_records(rows: DataFrame, field: TermField) -> DataFrame:
 def trusted_links(records: DataFrame) -> DataFrame:
     """The codings that are unanimous or frequent, so that one slip cannot join two groups."""
     text = ["vocabulary", "typed"]
-    codings = materialise(records.groupBy(*text, "coded").agg(F.count_distinct("rec_id").alias("n")))
-    totals = Lookup(codings.groupBy(*text).agg(F.sum("n").alias("total")), text)
-    n, total = F.col("n"), F.col("total")
+    codings = materialise(records.distinct().groupBy(*text, "coded").count())
+    totals = Lookup(codings.groupBy(*text).agg(F.sum("count").alias("total")), text)
+    n, total = F.col("count"), F.col("total")
     return (
         totals.join_to(codings, "inner", spread_by="coded")
         .where((n == total) | ((n >= FEWEST_RECORDS) & (n * ONE_IN >= total)))

@@ -32,7 +32,7 @@ class TermField:
     needs_review: bool
 
     def start_term(self) -> Column:
-        """What the recode starts from: the coder's term as written, or the typed one in capitals."""
+        """Where the recode starts: the coder's term as written, or the typed one in capitals."""
         coded = F.col(self.coded)
         uncoded = coded == "" if self.needs_review else is_blank(coded)
         return F.when(uncoded, F.upper(self.typed)).otherwise(coded)

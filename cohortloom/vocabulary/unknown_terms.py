@@ -44,7 +44,8 @@ def most_frequent_unknown(
             F.count_distinct("usubjid").alias("n_subjects"),
             F.count_distinct("studyid").alias("n_studies"),
         )
-        .select("vocabulary", place.alias("place"), "start_term", "n_rows", "n_subjects", "n_studies")
+        .withColumn("place", place)
+        .select("vocabulary", "place", "start_term", "n_rows", "n_subjects", "n_studies")
     )
 
 

@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from cohortloom.operators import joins
 from cohortloom.session import open_session
 from tests.expected import Expected
-from tests.made_up import awkward_tables, write_delivery
+from tests.made_up import awkward_tables, pretend_huge, write_delivery
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +50,4 @@ def awkward_expected(awkward_dir) -> Expected:
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Make every lookup too large to broadcast and every key of over ten rows hot."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    pretend_huge(monkeypatch)

@@ -49,7 +49,8 @@ class Expected:
 def assert_matches(actual: DataFrame, relation) -> None:
     """Assert that a Spark table equals a DuckDB result, in any order of rows and columns."""
     types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types)
-    assert dict(actual.dtypes) == dict(zip(relation.columns, types))
+    columns = dict(zip(relation.columns, types))
+    assert dict(actual.dtypes) == columns, f"{actual.dtypes} != {columns}"
     assert_same_rows(actual.select(*relation.columns).collect(), relation.fetchall())
 
 
@@ -58,7 +59,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_equal, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _sort_key(row: Sequence) -> tuple:

@@ -14,6 +14,7 @@ from cohortloom.domains.encounters import FOLLOW_UP_QUESTION, INTENSIVE_CARE
 from cohortloom.domains.lab_results import ADMISSION_CATEGORY, LAB_LIMITS
 from cohortloom.domains.symptoms import ACUTE_ILLNESS, AT_ADMISSION, CLINICAL_DIAGNOSIS, HISTORY
 from cohortloom.domains.vital_signs import ADMISSION_CATEGORIES, VITAL_LIMITS
+from cohortloom.operators import joins
 from cohortloom.sources.schemas import SCHEMAS
 
 CATCH_ALL = "STZANOR-000-00000000"
@@ -28,6 +29,12 @@ _ARROW_TYPES = {
 }
 
 
+def pretend_huge(monkeypatch) -> None:
+    """Make every lookup too large to broadcast, and every key of over ten rows hot."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+
+
 def write_table(file: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows as Parquet. Record numbers, study and entry time are filled in if left out."""
     records = [
@@ -80,6 +87,9 @@ AWKWARD_RULES = rules(
 _ANSWERS = ["Y"] * 5 + ["N"] * 5 + ["U", "", None, "y", "N "]
 _DAYS = [None, None, -3.0, 0.0, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0, 5.0, 7.0, 8.0, 4000.0]
 _JUNK_NUMBERS = [None, "", " ", "<5", "37,5", "99F", "NaN", "Inf", "1e999", "7.", "-0", "5\n", "."]
+_ETHNICITIES = ["Véloran (x)", "A - B / C", "a /b,c-d", "N/A", "NA", "", None, "Sørvik", "(a(b))"]
+_ODD_ENDINGS = ["Death on discharge", "Transferred to another unit", "Died ", "Unknown", "", None]
+_PERIODS = ["STAY", "", "AT HOSPITAL ADMISSION"] * 3 + ["BEFORE HOSPITAL ADMISSION", None]
 _ILLNESSES = ["Asthma", "a.b `c`, ${d}", "Pregnancy", "(aside only)"]
 _SYMPTOMS = ["pyrexia", "Sore throat", "Ear pain", "Asymptomatic", "Shivers", "it's; a\\b", "Ping"]
 _RARE_TERMS = [None, "", "fièvre", "fièvre", "démense", "dementai", "COVID-19 symptoms", "山地"]
@@ -140,7 +150,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             age=[None, float("nan"), -1, 0, 4.99, 9.99, 10, 45, 64, 64.5, 65, 90, 119.9, 120, 121],
             ageu=["YEARS"] * 9 + ["MONTHS", "DAYS", "years", None],
             sex=["M", "F", "M", "F", "m", None],
-            ethnic=["Véloran (x)", "A - B / C", "a /b,c-d", "N/A", "NA", "", None, "Sørvik", "(a(b))"],
+            ethnic=_ETHNICITIES,
             country=["XAA", "XBB", "XCC", "XDD", "ZZZ", "", None],
         ),
         "microbiology": table(
@@ -167,8 +177,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "dispositions": table(
             subjects[:-30] + subjects[:10],
-            dsterm=["Death", "DIED", "Discharged", "alive"] * 3
-            + ["Death after discharge", "Transferred to another unit", "Died ", "Unknown", "", None],
+            dsterm=["Death", "DIED", "Discharged", "alive"] * 3 + _ODD_ENDINGS,
             dsstdy=_DAYS,
         ),
         "encounters": table(
@@ -187,7 +196,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             skewed(7_000),
             intrt=_TREATMENTS * 20 + [f"rarity {no}" for no in range(40)],
             inpresp=["Y"] * 8 + ["", None],
-            inevintx=["STAY", "", "AT HOSPITAL ADMISSION"] * 3 + ["BEFORE HOSPITAL ADMISSION", None],
+            inevintx=_PERIODS,
             inoccur=_ANSWERS,
             incat=["", None] * 6 + ["TUBE", "OLD DRUGS", HISTORY],
             inmodify=["", None] * 6 + ["Steroids"],

@@ -47,7 +47,8 @@ def report(spark, awkward_dir, store, files_at_stop):
 
 def test_a_restart_builds_only_what_is_unfinished(report, store, files_at_stop):
     assert len(report) == 17
-    assert all(row.built_in_run == (1 if stage in FIRST_RUN else 2) for stage, row in report.items())
+    for stage, row in report.items():
+        assert row.built_in_run == (1 if stage in FIRST_RUN else 2)
     assert files_in(store, FIRST_RUN) == files_at_stop
 
 
@@ -95,7 +96,8 @@ def test_other_files_or_settings_are_not_resumed(spark, tmp_path):
 
 def test_a_subject_table_with_a_repeat_stops_the_assembly(spark, tmp_path):
     data_dir = write_delivery(tmp_path, dispositions=[{"usubjid": "S1", "dsterm": "Died"}])
-    delivery, store = Delivery(spark, data_dir), TableStore.open(spark, data_dir, tmp_path / "store")
+    delivery = Delivery(spark, data_dir)
+    store = TableStore.open(spark, data_dir, tmp_path / "store")
     outcomes = CohortBuild(delivery, store).table("import_outcomes")
     notes = store.current("import_outcomes").notes
     store.publish("import_outcomes", outcomes.union(outcomes).write.parquet, **notes)

@@ -12,6 +12,8 @@ from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.store import TableStore
 from tests.made_up import write_delivery
 
+ADMISSION = {"usubjid": "S1", "rfstdtc": date(2021, 6, 1)}
+
 
 def test_settings_survive_json():
     assert Settings.from_json(DEFAULTS.corrected().to_json()) == DEFAULTS.corrected()
@@ -34,7 +36,7 @@ def test_land_then_run(spark, tmp_path, capsys):
 
 
 def test_a_settings_file_reaches_the_job(spark, tmp_path):
-    data_dir = write_delivery(tmp_path, demographics=[{"usubjid": "S1", "rfstdtc": date(2021, 6, 1)}])
+    data_dir = write_delivery(tmp_path, demographics=[ADMISSION])
     settings, output = tmp_path / "settings.json", str(tmp_path / "out")
     settings.write_text('{"pull_date": "2021-06-02"}')
     main(["run", "admission_calendar", data_dir, "--settings", str(settings), "--output", output])
@@ -50,6 +52,6 @@ def test_a_misspelt_setting_is_refused(tmp_path, capsys):
 
 @pytest.mark.usefixtures("spark")
 def test_stream(tmp_path, capsys):
-    data_dir = write_delivery(tmp_path, demographics=[{"usubjid": "S1", "rfstdtc": date(2021, 6, 1)}])
+    data_dir = write_delivery(tmp_path, demographics=[ADMISSION])
     main(["stream", "weekly_admissions", data_dir, str(tmp_path / "job")])
     assert "2021-05-30" in capsys.readouterr().out

@@ -61,7 +61,7 @@ def test_number_within_ignores_units_and_signs(check):
 def test_ascii_fold_is_decomposition_for_all_of_unicode(check):
     blocks = (range(start, start + 4096) for start in range(0, 0x30000, 4096))
     texts = ["".join(chr(c) for c in block if not 0xD800 <= c <= 0xDFFF) for block in blocks]
-    folded = (unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode() for text in texts)
+    folded = ("".join(filter(str.isascii, unicodedata.normalize("NFD", text))) for text in texts)
     check(ascii_fold, ["string"], dict(zip(texts, folded)))
 
 

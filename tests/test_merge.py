@@ -32,11 +32,16 @@ def test_the_merged_table_equals_a_full_import(spark, tmp_path):
     def is_old(row):
         return row["entered_at"] < PREVIOUS_PULL
 
-    # Subjects whose id holds a 1 get no new records, so that some rows are carried over.
-    tables = awkward_tables(seed=3)
-    tables |= {t: [row for row in tables[t] if is_old(row) or "1" not in row["usubjid"][11:]] for t in DOMAINS}
-    new_dir = write_delivery(tmp_path / "new", **tables)
-    old_dir = write_delivery(tmp_path / "old", **tables | {t: filter(is_old, tables[t]) for t in DOMAINS})
+    def is_sent(row):
+        """Subjects whose number holds a 1 get no new records, so their rows are carried over."""
+        return is_old(row) or "1" not in row["usubjid"][11:]
+
+    def pull_of(name, keep):
+        tables = awkward_tables(seed=3)
+        tables |= {table: filter(keep, tables[table]) for table in DOMAINS}
+        return write_delivery(tmp_path / name, **tables)
+
+    old_dir, new_dir = pull_of("old", is_old), pull_of("new", is_sent)
 
     changes = merge_new_pull(spark, new_dir, tmp_path / "store")
 
@@ -49,7 +54,8 @@ def test_the_merged_table_equals_a_full_import(spark, tmp_path):
         | dict.fromkeys(before.keys() - after, "deleted")
     )
     assert len(set(kinds.values())) == 4
-    expected = [(s, kind, *map(after.get(s, {}).get, changes.columns[2:])) for s, kind in kinds.items()]
+    reported = changes.columns[2:]
+    expected = [(s, kind, *map(after.get(s, {}).get, reported)) for s, kind in kinds.items()]
     assert_same_rows(changes.collect(), expected)
 
 
@@ -63,18 +69,21 @@ class StoreThatStops(TableStore):
 
 
 def test_a_series_of_pulls(spark, tmp_path):
+    def listed(*subjects):
+        return [{"usubjid": usubjid} for usubjid in subjects]
+
     def given(usubjid, drug):
         return {"usubjid": usubjid, "intrt": drug, "inpresp": "Y", "inoccur": "Y", "inevintx": ""}
 
     # All records have the same entry time, as if the later ones had been held up on their way.
     first = write_delivery(
         tmp_path / "first",
-        demographics=[{"usubjid": name} for name in ("quiet", "repeated", "same")],
+        demographics=listed("quiet", "repeated", "same"),
         interventions=[given("quiet", "zinc"), given("quiet", "iron"), given("unlisted", "iron")],
     )
     second = write_delivery(
         tmp_path / "second",
-        demographics=[{"usubjid": name} for name in ("quiet", "repeated", "same", "repeated", "new")],
+        demographics=listed("quiet", "repeated", "same", "repeated", "new"),
         interventions=[given("quiet", "zinc"), given("quiet", "iron"), given("new", "zinc")],
     )
     settings = replace(DEFAULTS, treatment_minimum=2)

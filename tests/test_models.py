@@ -84,12 +84,12 @@ def assert_good_clusters(vectors, placed):
 
 class TestSymptomClusters:
     def test_on_the_sample_cohort(self, spark, sample_dir, sample_expected, tmp_path):
-        symptomatic = "SELECT usubjid, split(flags_true, ';') FROM symptom_table WHERE flags_true > ''"
-        symptoms = dict(sample_expected.query(symptomatic, "symptom_table").fetchall())
+        sql = "SELECT usubjid, split(flags_true, ';') FROM symptom_table WHERE flags_true > ''"
+        symptoms = dict(sample_expected.query(sql, "symptom_table").fetchall())
         names = sorted(set().union(*symptoms.values()))
         placed = symptom_clusters(spark, sample_dir, tmp_path).collect()
         assert sorted(row.usubjid for row in placed) == sorted(symptoms)
-        vectors = np.array([[name in symptoms[row.usubjid] for name in names] for row in placed], int)
+        vectors = np.array([np.isin(names, symptoms[row.usubjid]) for row in placed], int)
         assert_good_clusters(vectors, placed)
         profiles = TableStore.open(spark, sample_dir, tmp_path).read("symptom_cluster_profiles")
         sizes = dict(profiles.select("cluster_no", "n_subjects").collect())
@@ -97,7 +97,8 @@ class TestSymptomClusters:
 
     @pytest.mark.parametrize("further", [[[]], [[], [2]], [[], [2], [3], [2, 3], [4]]])
     def test_when_everyone_has_the_two_commonest_symptoms(self, spark, further):
-        sets = literal_table(spark, [([0, 1, *more],) for more in further * 3], "symptoms array<int>")
+        rows = [([0, 1, *more],) for more in further * 3]
+        sets = literal_table(spark, rows, "symptoms array<int>")
         placed = find_clusters(sets, n_symptoms=5).place(sets).collect()
         vectors = np.array([[no in row.symptoms for no in range(5)] for row in placed], int)
         assert_good_clusters(vectors, placed)
@@ -112,7 +113,8 @@ class TestTermCoder:
             for text, code in pairs
         ]
         data_dir = write_delivery(folder, symptom_history=rows)
-        return {r[0]: r[1:] for r in term_coder.term_coder(spark, data_dir, folder / "store").collect()}
+        suggested = term_coder.term_coder(spark, data_dir, folder / "store")
+        return {row.raw_text: row[1:] for row in suggested.collect()}
 
     def test_agreement_on_later_records(self, spark, sample_dir, sample_expected, tmp_path):
         later = sample_expected.query(

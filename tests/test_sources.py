@@ -6,7 +6,6 @@ from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ HEADER = "REC_ID,USUBJID,RPTESTCD,RPSTRESC,ENTERED_AT\n"
 
 # Made up for the test: everything that a CSV writer or reader might mangle.
 HOSTILE_TEXTS = [
-    *["", " ", " padded ", "\t", " NA", "na", "null", "#comment", "﻿mark", "é山😷", " "],
+    *["", " ", " padded ", "\t", " NA", "na", "null", "#comment", "\ufeffmark", "é山😷", "\u2028"],
     *[",", '"', '""', '"quoted"', 'in "the" middle', ' "a",b" ', "'", "\\", '\\"', "\\n", '",\\'],
     *["\n", "a\nb", "a\rb", "a\r\nb", "\n\n", "end\r", '"\n"', "nul\0", "long, " * 3000],
 ]
@@ -38,7 +37,7 @@ class TestExtracts:
             for no, text in enumerate(HOSTILE_TEXTS)
         ] * 2
         write_extract(literal_table(spark, rows, ddl("demographics")), str(tmp_path / "out"))
-        loaded = read_extract(spark, str(tmp_path / "out"), "demographics")
+        loaded = read_extract(spark, "demographics", str(tmp_path / "out"))
         assert_same_rows(loaded.collect(), [(*row[:2], None, *row[3:]) for row in rows])
 
     def test_written_form(self, spark, tmp_path):
@@ -47,20 +46,21 @@ class TestExtracts:
         (file,) = (tmp_path / "out").glob("*.csv")
         assert file.read_text() == HEADER + '1,"a,""b""",NA,,2021-01-01 00:00:00.000000\n'
 
-    def test_headers_in_any_case_and_order(self, spark, tmp_path):
-        file = tmp_path / "extract.csv"
-        file.write_text('rpStresc,Extra,usubjid,REC_ID,Entered_At,RPTESTCD\r\n,x,"S1",7,,NA\r\n')
-        assert read_extract(spark, str(file), "reproductive").collect() == [(7, "S1", None, "", None)]
+    def test_a_spreadsheet_export_with_headers_in_any_case_and_order(self, spark, tmp_path):
+        lines = 'rpStresc,Extra,usubjid,REC_ID,Entered_At,RPTESTCD\r\n,x,"S1",7,,NA\r\n'
+        (tmp_path / "extract.csv").write_text(lines, encoding="utf-8-sig")
+        loaded = read_extract(spark, "reproductive", str(tmp_path / "extract.csv"))
+        assert loaded.collect() == [(7, "S1", None, "", None)]
 
     def test_a_missing_column_is_named(self, spark, tmp_path):
         (tmp_path / "extract.csv").write_text(HEADER.replace("RPSTRESC,", ""))
         with pytest.raises(SchemaError, match="reproductive extract .* lacks column rpstresc"):
-            read_extract(spark, str(tmp_path / "extract.csv"), "reproductive")
+            read_extract(spark, "reproductive", str(tmp_path / "extract.csv"))
 
     def test_a_value_of_the_wrong_type_is_not_silently_lost(self, spark, tmp_path):
         (tmp_path / "extract.csv").write_text(HEADER + "seven,S1,PREGIND,Y,2021-01-01\n")
-        with pytest.raises((PySparkException, Py4JJavaError), match="rec_id is not a bigint: seven"):
-            read_extract(spark, str(tmp_path / "extract.csv"), "reproductive").collect()
+        with pytest.raises(PySparkException, match="rec_id is not a bigint: seven"):
+            read_extract(spark, "reproductive", str(tmp_path / "extract.csv")).collect()
 
     @pytest.mark.parametrize("line_breaks", [True, False])
     def test_landing_numbers_a_plain_export_in_file_order(self, spark, tmp_path, line_breaks):
@@ -69,7 +69,7 @@ class TestExtracts:
         pulled = date(2023, 1, 10)
         land_extract(spark, str(export), "reproductive", tmp_path, pulled, line_breaks=line_breaks)
         landed = Delivery(spark, tmp_path)["reproductive"].orderBy("rec_id").collect()
-        assert [(row.usubjid, row.rpstresc) for row in landed] == [("Z", "Y"), ("A", ""), ("M", "N")]
+        assert [row.usubjid + row.rpstresc for row in landed] == ["ZY", "A", "MN"]
         assert {row.entered_at for row in landed} == {datetime(2023, 1, 10)}
 
 

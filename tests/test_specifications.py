@@ -3,45 +3,78 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cohortloom.jobs import JOBS
 from cohortloom.specifications import Specifications
 from tests.expected import Expected
-from tests.made_up import write_delivery
+from tests.made_up import pretend_huge, write_delivery
 
 SPECIFIED = [name for name in JOBS if name in Specifications()]
+AT_RISK_WITHOUT_ROWS = [
+    "drop_sparse_columns",
+    "flag_missingness",
+    "frequency_gate_report",
+    "symptom_combinations",
+    "symptom_pairs",
+    "settle_terms",
+    "synonym_groups",
+]
 
 
-def run(name, spark, data_dir, store_dir):
-    stores_tables = "store_dir" in inspect.signature(JOBS[name]).parameters
-    return JOBS[name](spark, data_dir, *([str(store_dir)] if stores_tables else []))
+def run_selected_jobs(request, data_dir):
+    """Run the jobs of a class's selected tests four at a time, as small data leaves cores idle."""
+    spark = request.getfixturevalue("spark")
+    stores = request.getfixturevalue("tmp_path_factory").mktemp("stores")
 
+    def run(name):
+        has_store = "store_dir" in inspect.signature(JOBS[name]).parameters
+        result = JOBS[name](spark, data_dir, *([stores / name] if has_store else []))
+        return spark.createDataFrame(result.toArrow(), result.schema)
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_cohort(name, spark, sample_dir, sample_expected, tmp_path):
-    sample_expected.check(name, run(name, spark, sample_dir, tmp_path))
+    names = [item.callspec.id for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_rows_with_salted_joins(name, spark, awkward_dir, awkward_expected, tmp_path):
-    awkward_expected.check(name, run(name, spark, awkward_dir, tmp_path))
+@pytest.fixture(scope="class")
+def on_sample(request, sample_dir):
+    return run_selected_jobs(request, sample_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "drop_sparse_columns",
-        "flag_missingness",
-        "frequency_gate_report",
-        "symptom_combinations",
-        "symptom_pairs",
-        "settle_terms",
-        "synonym_groups",
-    ],
-)
-def test_on_an_empty_delivery(name, spark, tmp_path):
-    data_dir = write_delivery(tmp_path / "empty")
-    Expected(data_dir).check(name, run(name, spark, data_dir, tmp_path / "store"))
+@pytest.fixture(scope="class")
+def on_awkward(request, awkward_dir):
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        pretend_huge(monkeypatch)
+        return run_selected_jobs(request, awkward_dir)
+
+
+@pytest.fixture(scope="class")
+def empty_dir(tmp_path_factory):
+    return write_delivery(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, empty_dir):
+    return run_selected_jobs(request, empty_dir)
+
+
+class TestSampleCohort:
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_job(self, name, on_sample, sample_expected):
+        sample_expected.check(name, on_sample[name].result())
+
+
+class TestAwkwardRowsWithSaltedJoins:
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_job(self, name, on_awkward, awkward_expected):
+        assert awkward_expected.table(name).fetchall(), "the made-up rows do not exercise this job"
+        awkward_expected.check(name, on_awkward[name].result())
+
+
+class TestEmptyDelivery:
+    @pytest.mark.parametrize("name", AT_RISK_WITHOUT_ROWS)
+    def test_job(self, name, on_empty, empty_dir):
+        Expected(empty_dir).check(name, on_empty[name].result())

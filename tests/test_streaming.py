@@ -128,7 +128,7 @@ def test_an_inbox_may_hold_single_files_or_csv(spark, awkward_dir, awkward_expec
 def test_a_batch_log_ignores_unfinished_and_superseded_attempts(spark, tmp_path):
     log = BatchLog(Location(spark, str(tmp_path)), "id bigint")
     log.append(0, spark.range(0, 1))
-    spark.range(90, 99).write.parquet(str(tmp_path / "000000000001-0000"))
+    spark.range(90, 99).write.parquet(str(tmp_path / "000000000001" / "0000"))
     assert log.read().collect() == [(0,)]
     log.append(1, spark.range(1, 2))
     log.append(1, spark.range(1, 2))

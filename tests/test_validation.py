@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from cohortloom.quality.profile import profile_extracts
 from cohortloom.quality.validation import validate_extracts
 from cohortloom.sources.delivery import Delivery
@@ -13,9 +15,12 @@ from tests.expected import assert_same_rows
 from tests.made_up import write_delivery
 
 
+@pytest.mark.parametrize("huge", [False, True])
 def test_quarantine_holds_each_faulty_record_whole_and_once(
-    spark, awkward_dir, awkward_expected, tmp_path
+    spark, awkward_dir, awkward_expected, tmp_path, request, huge
 ):
+    if huge:
+        request.getfixturevalue("as_if_huge")
     untouched = Delivery(spark, awkward_dir).fingerprint()
     findings = validate_extracts(spark, awkward_dir, tmp_path).collect()
     store = TableStore.open(spark, awkward_dir, tmp_path)

@@ -187,13 +187,9 @@ class TestSketches:
         ).fetchall()
         found = approx_subjects_per_term(spark, sample_dir, tmp_path).collect()
         assert_same_rows([row[:4] for row in found], [row[:4] for row in exact])
-        subjects = {row[:3]: row[4] for row in exact}
-        assert all(
-            row.n_subjects == pytest.approx(subjects[row[:3]], rel=0.05, abs=2) for row in found
-        )
+        subjects = pytest.approx({row[:3]: row[4] for row in exact}, rel=0.05, abs=2)
+        assert {row[:3]: row.n_subjects for row in found} == subjects
 
         stored = TableStore.open(spark, sample_dir, tmp_path).read("term_subject_sketches")
         sent_twice = subjects_per_term(stored.union(stored), minimum=200).collect()
-        assert all(
-            row.n_subjects == pytest.approx(subjects[row[:3]], rel=0.05, abs=2) for row in sent_twice
-        )
+        assert {row[:3]: row.n_subjects for row in sent_twice} == subjects
