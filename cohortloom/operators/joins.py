@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.quoting import quoted
+from cohortloom.sources.locations import materialise
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SLICE = 200_000
 HOT_KEYS = 1_000
+FILTER_WORDS = 1 << 21
 
 _BYTES_PER_FIELD = 16
 
@@ -74,16 +76,16 @@ class Lookup:
         row_bytes = sum(texts, F.lit(_BYTES_PER_FIELD * len(self.rows.columns)))
         return (self.rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
-    def join_to(self, rows: DataFrame, how: str, *, spread_by: str) -> DataFrame:
+    def join_to(self, rows: DataFrame, how: str, *, spread_by: str | Column) -> DataFrame:
         """An inner, left, semi or anti join with ``rows`` on the left.
 
-        ``spread_by`` names a column of ``rows`` that varies within a key.
+        ``spread_by`` must vary among the rows of a key, and be the same when a task is retried.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         return self._salted_join(rows, how, spread_by)
 
-    def _salted_join(self, rows: DataFrame, how: str, spread_by: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: str, spread_by: str | Column) -> DataFrame:
         """Cut the hottest keys' rows into slices, and repeat only those keys' lookup rows.
 
         Every other key joins as one slice; none of them has over a thousandth of the rows.
@@ -104,3 +106,35 @@ class Lookup:
         sliced = with_slice(rows, F.pmod(F.xxhash64(spread_by), slices))
         repeated = with_slice(self.rows, F.explode(F.sequence(F.lit(0), slices - 1)))
         return sliced.join(repeated, [*self.keys, "_slice"], how).drop("_slice")
+
+
+class KeyFilter:
+    """Splits tables into the rows of certain keys and the rest, without a shuffle.
+
+    The keys are kept as a bitmap of their hashes, at most ``FILTER_WORDS`` rows, which can always
+    be broadcast. The price is that some other keys count as inside too, with all their rows.
+    """
+
+    def __init__(self, keys: DataFrame, key: str):
+        place = F.pmod(F.xxhash64(key), FILTER_WORDS * 64)
+        self._word = F.shiftright(place, 6)
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+        self._words = materialise(
+            keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bit).alias("_bits"))
+        )
+
+    def is_empty(self) -> bool:
+        """Whether there are no keys."""
+        return self._words.isEmpty()
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows of all the keys, and perhaps of some others."""
+        return self._join(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that are not inside."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        is_set = (F.col("_word") == self._word) & (F.col("_bits").bitwiseAND(self._bit) != 0)
+        return rows.join(F.broadcast(self._words), is_set, how)

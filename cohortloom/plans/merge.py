@@ -16,14 +16,13 @@ that stops at any point leaves the earlier state whole.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.flags import Pivot, common_flags, flag_names, fold_flags, keep_flags
-from cohortloom.operators.joins import Lookup, union_all
+from cohortloom.operators.joins import KeyFilter, union_all
 from cohortloom.plans.cohort import STANDING_FLAGS, Cohort
 from cohortloom.session import side_by_side
 from cohortloom.settings import DEFAULTS, Settings
@@ -72,16 +71,12 @@ def merge_pull(pull: Delivery, store: TableStore, settings: Settings = DEFAULTS)
 
     digests = materialise(record_digests(pull))
     touched = _touched_subjects(store.version(DIGESTS, stored.notes["digests"]).rows(), digests)
-    if touched.rows.isEmpty():
+    if touched.is_empty():
         return stored
 
-    their_records = pull.restrict(partial(touched.join_to, how="left_semi", spread_by="rec_id"))
     earlier_answers = store.version(ANSWERS, stored.notes["answers"]).rows()
-    untouched = _Untouched(
-        subjects=touched.join_to(stored.rows(), "left_anti", spread_by="usubjid"),
-        answers=touched.join_to(earlier_answers, "left_anti", spread_by="flag"),
-    )
-    return _import(Cohort(their_records, settings), digests, store, untouched)
+    untouched = _Untouched(touched.outside(stored.rows()), touched.outside(earlier_answers))
+    return _import(Cohort(pull.restrict(touched.inside), settings), digests, store, untouched)
 
 
 def import_pull(pull: Delivery, store: TableStore, settings: Settings = DEFAULTS) -> Version:
@@ -127,10 +122,11 @@ def _basis(pull: Delivery, settings: Settings) -> str:
     return f"{rows.agg(F.bit_xor('row')).first()[0]} {settings.to_json()}"
 
 
-def _touched_subjects(before: DataFrame, after: DataFrame) -> Lookup:
+def _touched_subjects(before: DataFrame, after: DataFrame) -> KeyFilter:
+    """The subjects whose digest differs. Importing a few others again too does no harm."""
     compared = before.withColumnRenamed("digest", "earlier").join(after, "usubjid", "full")
     differing = compared.where(~F.col("earlier").eqNullSafe(F.col("digest")))
-    return Lookup(materialise(differing.select("usubjid")), ["usubjid"])
+    return KeyFilter(differing, "usubjid")
 
 
 def _with_flags(subjects: DataFrame, answers: DataFrame, names: list[str]) -> DataFrame:

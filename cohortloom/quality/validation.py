@@ -66,9 +66,10 @@ def faulty_records(delivery: Delivery, settings: Settings) -> DataFrame:
         .where("unknown_subject")
     )
     problems = F.array_compact(F.array(*(F.when(F.col(name), name) for name in PROBLEMS)))
+    # Copies of a record differ only in where they lie in the files.
     return (
         Lookup(unknown, ["usubjid"])
-        .join_to(rows, "left", spread_by="rec_id")
+        .join_to(rows, "left", spread_by=F.spark_partition_id())
         .groupBy(*rows.columns, "unknown_subject")
         .agg((F.count("*") > 1).alias("sent_twice"))
         .where(F.greatest(*PROBLEMS))

@@ -30,9 +30,10 @@ _ARROW_TYPES = {
 
 
 def pretend_huge(monkeypatch) -> None:
-    """Make every lookup too large to broadcast, and every key of over ten rows hot."""
+    """Make every lookup too large to broadcast, keys of over ten rows hot, and bitmaps crowded."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 8)
 
 
 def write_table(file: Path, table: str, rows: Iterable[Mapping]) -> None:
