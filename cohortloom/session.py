@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from threading import Lock
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 CONCURRENT_JOBS = 20
 
 # No result depends on these; any session will do.
@@ -26,7 +29,7 @@ RECOMMENDED_CONF = {
     # Coded answers compress to a few bytes per row, so a megabyte of Parquet is a lot of work.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "512k",
-    # Recording the call site of every column expression triples the time to declare a plan.
+    # Recording the call site of every column expression makes large plans slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,7 +42,7 @@ def open_session(master: str | None = None, conf: Mapping[str, str] | None = Non
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
-def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each job gets its own copy of the caller's job group and tags.
@@ -47,7 +50,7 @@ def side_by_side[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
     return [job.result() for job in running]
 
 
-def once[T](job: Callable[[], T]) -> Callable[[], T]:
+def once(job: Callable[[], T]) -> Callable[[], T]:
     """A job that several others need: the first to call it runs it, and all share the outcome."""
     lock, outcome = Lock(), Future()
 

@@ -19,7 +19,7 @@ class TermField:
     Attributes:
         vocabulary: The name of its rules in a rule table.
         separators: What becomes ``_`` in the slug, in this order.
-        needs_review: Whether a null coded term, as opposed to a blank one, voids the typed term.
+        null_code_voids: Whether a null coded term, unlike a blank one, voids the typed term.
     """
 
     vocabulary: str
@@ -29,12 +29,12 @@ class TermField:
     category: str
     answer: str
     separators: tuple[str, ...]
-    needs_review: bool
+    null_code_voids: bool
 
     def start_term(self) -> Column:
         """Where the recode starts: the coder's term as written, or the typed one in capitals."""
         coded = F.col(self.coded)
-        uncoded = coded == "" if self.needs_review else is_blank(coded)
+        uncoded = coded == "" if self.null_code_voids else is_blank(coded)
         return F.when(uncoded, F.upper(self.typed)).otherwise(coded)
 
     def slug(self, label: Column) -> Column:
@@ -78,7 +78,7 @@ SYMPTOM_TERMS = TermField(
     category="sacat",
     answer="saoccur",
     separators=(" - ", " / ", "/", " "),
-    needs_review=True,
+    null_code_voids=True,
 )
 
 TREATMENT_TERMS = TermField(
@@ -89,7 +89,7 @@ TREATMENT_TERMS = TermField(
     category="incat",
     answer="inoccur",
     separators=(" - ", "-", " / ", "/", " "),
-    needs_review=False,
+    null_code_voids=False,
 )
 
 TERM_FIELDS = (SYMPTOM_TERMS, TREATMENT_TERMS)
