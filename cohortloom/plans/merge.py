@@ -39,11 +39,12 @@ PREVIOUS_PULL = datetime(2022, 7, 1)
 REPORTED_COLUMNS = ("cov_det_id", "ever_icu", "vs_oxysat", "lab_crp", "outcome")
 
 
-class _Untouched(NamedTuple):
-    """What is stored of the subjects whose records have not changed."""
+class _Earlier(NamedTuple):
+    """The stored tables that a merge starts from, and the subjects that it replaces in them."""
 
     subjects: DataFrame
     answers: DataFrame
+    touched: KeyFilter
 
 
 def record_digests(delivery: Delivery) -> DataFrame:
@@ -74,27 +75,28 @@ def merge_pull(pull: Delivery, store: TableStore, settings: Settings = DEFAULTS)
     if touched.is_empty():
         return stored
 
-    earlier_answers = store.version(ANSWERS, stored.notes["answers"]).rows()
-    untouched = _Untouched(touched.outside(stored.rows()), touched.outside(earlier_answers))
-    return _import(Cohort(pull.restrict(touched.inside), settings), digests, store, untouched)
+    answers = store.version(ANSWERS, stored.notes["answers"])
+    earlier = _Earlier(stored.rows(), answers.rows(), touched)
+    return _import(Cohort(pull.restrict(touched.inside), settings), digests, store, earlier)
 
 
 def import_pull(pull: Delivery, store: TableStore, settings: Settings = DEFAULTS) -> Version:
     """Replace the stored subject table by a full import, ready for later merges."""
-    return _import(Cohort(pull, settings), record_digests(pull), store, untouched=None)
+    return _import(Cohort(pull, settings), record_digests(pull), store, earlier=None)
 
 
 def _import(
-    cohort: Cohort, digests: DataFrame, store: TableStore, untouched: _Untouched | None
+    cohort: Cohort, digests: DataFrame, store: TableStore, earlier: _Earlier | None
 ) -> Version:
-    """Import the cohort's subjects and store them together with those carried over."""
+    """Import the cohort's subjects and store them together with any that are carried over."""
 
-    def store_answers() -> tuple[DataFrame, Version]:
-        fresh = cohort.flag_answers()
-        everyones = fresh.unionByName(untouched.answers) if untouched else fresh
-        return fresh, store.write_version(ANSWERS, everyones)
+    def store_answers() -> Version:
+        rows = cohort.flag_answers()
+        if earlier:
+            rows = rows.unionByName(earlier.touched.outside(earlier.answers))
+        return store.write_version(ANSWERS, rows)
 
-    (fresh_answers, all_answers), details, stored_digests, basis = side_by_side(
+    answers, details, stored_digests, basis = side_by_side(
         cohort.delivery.spark,
         [
             store_answers,
@@ -103,12 +105,15 @@ def _import(
             lambda: _basis(cohort.delivery, cohort.settings),
         ],
     )
-    names = common_flags(all_answers.rows(), STANDING_FLAGS)
-    subjects = Pivot.of(fresh_answers, names).added_to(details)
-    if untouched:
-        subjects = subjects.union(_with_flags(untouched.subjects, all_answers.rows(), names))
+    names = common_flags(answers.rows(), STANDING_FLAGS)
+    if earlier:
+        imported = _with_flags(details, earlier.touched.inside(answers.rows()), names)
+        carried_over = _with_flags(earlier.touched.outside(earlier.subjects), answers.rows(), names)
+        subjects = imported.union(carried_over)
+    else:
+        subjects = _with_flags(details, answers.rows(), names)
     return store.write_version(
-        SUBJECTS, subjects, basis=basis, answers=all_answers.name, digests=stored_digests.name
+        SUBJECTS, subjects, basis=basis, answers=answers.name, digests=stored_digests.name
     )
 
 
@@ -130,7 +135,7 @@ def _touched_subjects(before: DataFrame, after: DataFrame) -> KeyFilter:
 
 
 def _with_flags(subjects: DataFrame, answers: DataFrame, names: list[str]) -> DataFrame:
-    """Give wide rows exactly the named flags, filling in from ``answers`` those that they lack."""
+    """Give subjects exactly the named flags, filling in from ``answers`` those that they lack."""
     added = sorted(set(names).difference(flag_names(subjects)))
     if added:
         subjects = Pivot.of(answers, added).added_to(subjects)

@@ -38,6 +38,8 @@ class Delivery:
         # As a glob pattern the path may also be a single file, which is refused otherwise.
         pattern = f"{found.path[:-1]}[{found.path[-1]}]"
         if found.path.endswith(".parquet"):
+            # A stream would fill a missing column with nulls; reading a file complains of it.
+            self.preview(table, n_files=1)
             return reader.schema(ddl(table)).parquet(pattern)
         headers = self.spark.read.options(**READ_OPTIONS).csv(found.path).schema
         fields = reader.options(**READ_OPTIONS).schema(headers).csv(pattern)
