@@ -13,7 +13,9 @@ from cohortloom.session import open_session
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.extracts import land_extract
+from cohortloom.sources.locations import Location
 from cohortloom.sources.schemas import SCHEMAS
+from cohortloom.sources.store import TableStore
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -35,6 +37,12 @@ def _run(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _tables(options: argparse.Namespace) -> None:
+    store = TableStore(Location(open_session(), options.store))
+    for table in store.tables():
+        print(table, store.current(table).folder.path, sep="\t")
+
+
 def _land(options: argparse.Namespace) -> None:
     land_extract(
         open_session(),
@@ -77,6 +85,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result, which is otherwise previewed")
     run.set_defaults(command=_run)
 
+    tables = commands.add_parser("tables", help="say where each stored table's current files are")
+    tables.add_argument("store")
+    tables.set_defaults(command=_tables)
+
     land = commands.add_parser("land", parents=[shared], help="add a CSV extract to a delivery")
     land.add_argument("table", choices=SCHEMAS)
     land.add_argument("extract", help="a CSV file or a folder of them")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.values import is_numeral, limits_of
 from cohortloom.operators.selection import first_per_code, latest_first, ranked
+from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.store import TableStore
 
@@ -56,17 +59,18 @@ def admission_readings(vital_signs: DataFrame) -> DataFrame:
     return plausible_readings(vital_signs.where(F.col("vscat").isin(*ADMISSION_CATEGORIES)))
 
 
-def admission_vitals(vital_signs: DataFrame) -> DataFrame:
+def admission_vitals(vital_signs: DataFrame, further_signs: Sequence[str] = ()) -> DataFrame:
     """One row per subject with the latest plausible admission reading of every vital sign.
 
     A saturation means little without knowing what the subject breathed, so it is also filed by
     its source, and it is left out if the source is missing or none of those expected.
     """
+    plain = _PLAIN_COLUMNS | {code: f"vs_{code.lower()}" for code in further_signs}
     latest = first_per_code(
         admission_readings(vital_signs),
         key="usubjid",
         code="vstestcd",
-        columns={**_PLAIN_COLUMNS, "OXYSAT": "oxysat"},
+        columns={**plain, "OXYSAT": "oxysat"},
         value=F.struct("reading", "vso2src"),
         order=ranked(latest_first("vsdy"), []),
     )
@@ -76,14 +80,15 @@ def admission_vitals(vital_signs: DataFrame) -> DataFrame:
     ]
     return latest.select(
         "usubjid",
-        *(F.col(f"{column}.reading").alias(column) for column in _PLAIN_COLUMNS.values()),
+        *(F.col(f"{column}.reading").alias(column) for column in plain.values()),
         *by_source,
     ).withColumn("vs_oxysat", F.coalesce(*OXYGEN_SOURCES))
 
 
 def import_vital_signs(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store each subject's admission vital signs as one wide row."""
-    vitals = admission_vitals(Delivery(spark, data_dir)["vital_signs"])
+    readings = Delivery(spark, data_dir)["vital_signs"]
+    vitals = admission_vitals(readings, settings.further_vital_signs)
     return TableStore.open(spark, data_dir, store_dir).write("import_vital_signs", vitals)

@@ -74,7 +74,7 @@ class Cohort:
 
     def vitals(self) -> DataFrame:
         """Vital signs at admission."""
-        return admission_vitals(self.delivery["vital_signs"])
+        return admission_vitals(self.delivery["vital_signs"], self.settings.further_vital_signs)
 
     def labs(self) -> DataFrame:
         """Laboratory results at admission."""

@@ -14,32 +14,38 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 20
 
-# No result depends on these; any session will do.
-RECOMMENDED_CONF = {
+# No result depends on these settings; any session will do.
+STARTUP_CONF = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A whole build compiles several hundred classes, and many of them recur between stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression makes large plans slow to declare.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller says otherwise.
+DEFAULT_SQL_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.useIdInClassName": "false",
     # The JVM only interprets methods above this size, which a stage with many flags can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Coded answers compress to a few bytes per row, so a megabyte of Parquet is a lot of work.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "512k",
-    # Recording the call site of every column expression makes large plans slow to declare.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def open_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, spark-submit decides."""
+    """A session that suits these jobs. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("cohortloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_CONF, **(conf or {})}).getOrCreate()
+    for key, value in DEFAULT_SQL_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -36,6 +36,7 @@ class Settings:
         follow_up_study: The study that meets subjects only after their stay, so that its
             symptoms are not admission symptoms.
         day_one_lab_studies: Studies that file their admission bloods as daily results of day 1.
+        further_vital_signs: Test codes that get a column besides the usual twelve, without limits.
         short_country_names: Display names for formal country names that are too long.
         oxygen_treatments: The treatments that the pooled oxygen flags stand for.
         whole_words: Let vocabulary patterns of up to three letters match whole words only.
@@ -51,6 +52,7 @@ class Settings:
     icu_treatment_minimum: int = 10
     follow_up_study: str = "STDELVO"
     day_one_lab_studies: Sequence[str] = ("STBOMIK", "STCUDRA", "STGALPE", "STKORVA")
+    further_vital_signs: Sequence[str] = ()
     short_country_names: Mapping[str, str] = field(
         default_factory=lambda: {"Tavu People's Maritime Republic": "Tavu PMR"}
     )

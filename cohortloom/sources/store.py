@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -37,7 +37,7 @@ class TableStore:
     A write fills a new version folder and then adds a manifest to it; readers take the newest
     version that has one. So a write replaces the table in one step, a stopped write leaves the
     earlier table whole, and a job may replace a table that it is reading. Nothing is deleted:
-    how long superseded versions stay is up to the storage's retention rules.
+    how long superseded versions stay is up to whoever owns the folder.
     """
 
     def __init__(self, folder: Location):
@@ -97,5 +97,13 @@ class TableStore:
         folder = self.folder / table / name
         return Version(name, folder, json.loads((folder / MANIFEST).read_text()))
 
+    def tables(self, under: str = "") -> Iterator[str]:
+        """The names of all tables with a complete version. A name may hold slashes."""
+        for name in (self.folder / under).names():
+            if not self._version_names(under + name):
+                yield from self.tables(f"{under}{name}/")
+            elif self.latest(under + name):
+                yield under + name
+
     def _version_names(self, table: str) -> list[str]:
         return [name for name in (self.folder / table).names() if name[:8].isdigit()]

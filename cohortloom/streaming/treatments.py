@@ -17,7 +17,6 @@ from cohortloom.domains.treatments import (
 from cohortloom.operators.joins import Lookup
 from cohortloom.operators.selection import latest_first, ranked
 from cohortloom.session import side_by_side
-from cohortloom.sources.locations import materialise
 from cohortloom.streaming.job import StreamJob
 from cohortloom.streaming.tables import KeyedTable
 from cohortloom.vocabulary.loading import load_vocabularies
@@ -66,7 +65,13 @@ class TreatmentFlags(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialise(batch)
+        batch.persist()
+        try:
+            self._release_and_hold(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _release_and_hold(self, changed: DataFrame, batch_id: int) -> None:
         common = Lookup(self.released.read(batch_id), ["treatment"])
         rare = common.join_to(changed, "left_anti", spread_by="usubjid")
         # Both values only ever rise, so the greater of two is the newer.
@@ -84,7 +89,7 @@ class TreatmentFlags(StreamJob):
         released = newly_common.join_to(undecided, "left_semi", spread_by="usubjid")
         still_rare = newly_common.join_to(rare, "left_anti", spread_by="usubjid")
         side_by_side(
-            batch.sparkSession,
+            changed.sparkSession,
             [
                 lambda: self.flags.upsert(batch_id, updated.unionByName(released)),
                 lambda: self.waiting.upsert(batch_id, still_rare),

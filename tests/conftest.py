@@ -14,8 +14,9 @@ from tests.made_up import awkward_tables, pretend_huge, write_delivery
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, gives a failed task another attempt."""
     session = open_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

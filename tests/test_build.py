@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from cohortloom.operators.flags import flag_names, fold_flags
 from cohortloom.operators.joins import RepeatedKeyError
@@ -15,6 +16,7 @@ from cohortloom.preparation.sparse import without_sparse_flags
 from cohortloom.reports.findings import prevalence_by_age
 from cohortloom.settings import DEFAULTS
 from cohortloom.sources.delivery import Delivery
+from cohortloom.sources.schemas import DOMAINS
 from cohortloom.sources.store import TableStore
 from tests.made_up import write_delivery, write_table
 
@@ -82,6 +84,26 @@ def test_reports_run_on_the_stored_analysis_table(report, store, awkward_expecte
     awkward_expected.check("flag_prevalence_by_age", prevalence)
 
 
+def test_tasks_that_die_midway_leave_no_trace(spark, awkward_dir, awkward_expected, tmp_path):
+    deaths = tmp_path / "deaths"
+    deaths.mkdir()
+
+    def die_on_first_attempt(blocks):
+        yield from blocks
+        task = TaskContext.get()
+        if task.attemptNumber() == 0:
+            (deaths / str(task.taskAttemptId())).touch()
+            raise InterruptedError("the executor is gone")
+
+    flaky = Delivery(spark, awkward_dir).restrict(
+        lambda rows: rows.mapInArrow(die_on_first_attempt, rows.schema)
+    )
+    build = CohortBuild(flaky, TableStore.open(spark, awkward_dir, tmp_path / "store"))
+    awkward_expected.check("assemble_subjects", fold_flags(build.table("assemble_subjects")))
+    awkward_expected.check("harmonise_treatments", build.table("harmonise_treatments"))
+    assert len(list(deaths.iterdir())) >= len(DOMAINS)
+
+
 def test_other_files_or_settings_are_not_resumed(spark, tmp_path):
     def built_in_run(settings):
         store = TableStore.open(spark, tmp_path, tmp_path / "store")

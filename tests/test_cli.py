@@ -35,6 +35,17 @@ def test_land_then_run(spark, tmp_path, capsys):
     assert stored.collect() == [("S1", True)]
 
 
+def test_tables_points_to_the_current_files(spark, tmp_path, capsys):
+    store = TableStore.open(spark, "unused", tmp_path)
+    for table, n_rows in (("subjects", 1), ("subjects", 2), ("quarantine/encounters", 3)):
+        store.write(table, spark.range(n_rows))
+    (tmp_path / "unfinished" / "00000001-stopped").mkdir(parents=True)
+    main(["tables", str(tmp_path)])
+    listed = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    sizes = {table: spark.read.parquet(path).count() for table, path in listed}
+    assert sizes == {"subjects": 2, "quarantine/encounters": 3}
+
+
 def test_a_settings_file_reaches_the_job(spark, tmp_path):
     data_dir = write_delivery(tmp_path, demographics=[ADMISSION])
     settings, output = tmp_path / "settings.json", str(tmp_path / "out")

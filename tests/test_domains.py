@@ -76,6 +76,13 @@ def test_vital_signs_are_checked_before_the_latest_is_chosen(domain):
     }
 
 
+def test_other_vital_signs_get_a_column_on_request(domain):
+    common = {"usubjid": "S1", "vscat": ADMISSION_CATEGORIES[1]}
+    rows = domain("vital_signs", "vstestcd vsstresn", [("GCS", "1500")], **common)
+    assert filled(admission_vitals(rows)) == {"S1": {}}
+    assert filled(admission_vitals(rows, further_signs=["GCS"])) == {"S1": {"vs_gcs": 1500}}
+
+
 def test_lab_results_are_checked_after_the_first_is_chosen(domain):
     results = [
         ("slip", "CRP", "9000", ADMISSION_CATEGORY),
