@@ -99,11 +99,11 @@ def validate_extracts(
     findings = faults.select(
         "table_name", "rec_id", F.explode("problems").alias("problem"), "usubjid"
     )
-    outputs = {
-        f"quarantine/{table}": quarantined(delivery[table], table, faults) for table in DOMAINS
-    }
-    outputs["problem_counts"] = findings.groupBy("table_name", "problem").agg(
-        F.count("*").alias("n_records")
-    )
-    side_by_side(spark, (partial(store.write, name, rows) for name, rows in outputs.items()))
+    counts = findings.groupBy("table_name", "problem").agg(F.count("*").alias("n_records"))
+
+    def set_aside(table: str) -> DataFrame:
+        return store.write(f"quarantine/{table}", quarantined(delivery[table], table, faults))
+
+    quarantines = (partial(set_aside, table) for table in DOMAINS)
+    side_by_side(spark, [*quarantines, partial(store.write, "problem_counts", counts)])
     return findings

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from cohortloom.sources.schemas import SCHEMAS
+from cohortloom.sources.schemas import DOMAINS, SCHEMAS
 from cohortloom.specifications import Specifications
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -18,14 +19,22 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 class Expected:
     """Runs specifications in DuckDB over one delivery folder, each at most once."""
 
-    def __init__(self, data_dir: str, specifications: Specifications | None = None):
+    def __init__(
+        self,
+        data_dir: str,
+        specifications: Specifications | None = None,
+        entered_before: datetime | None = None,
+    ):
         self._specifications = specifications or Specifications()
         self._database = duckdb.connect()
         self._made: set[str] = set()
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            self._database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            rows = f"SELECT * FROM '{files}'"
+            if entered_before and table in DOMAINS:
+                rows += f" WHERE entered_at < '{entered_before}'"
+            self._database.execute(f"CREATE VIEW {table} AS {rows}")
 
     def table(self, name: str):
         """The result of a specification."""

@@ -22,32 +22,18 @@ from tests.expected import Expected, assert_same_rows
 from tests.made_up import awkward_tables, write_delivery
 
 
-def subjects_by_id(data_dir):
-    table = Expected(data_dir).table("assemble_subjects")
+def subjects_by_id(expected):
+    table = expected.table("assemble_subjects")
     return {row[0]: dict(zip(table.columns, row)) for row in table.fetchall()}
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_the_merged_table_equals_a_full_import(spark, tmp_path):
-    def is_old(row):
-        return row["entered_at"] < PREVIOUS_PULL
-
-    def is_sent(row):
-        """Subjects whose number holds a 1 get no new records, so their rows are carried over."""
-        return is_old(row) or "1" not in row["usubjid"][11:]
+def assert_merge_equals_full_import(spark, data_dir, store_dir):
+    changes = merge_new_pull(spark, data_dir, store_dir)
 
-    def pull_of(name, keep):
-        tables = awkward_tables(seed=3)
-        tables |= {table: filter(keep, tables[table]) for table in DOMAINS}
-        return write_delivery(tmp_path / name, **tables)
-
-    old_dir, new_dir = pull_of("old", is_old), pull_of("new", is_sent)
-
-    changes = merge_new_pull(spark, new_dir, tmp_path / "store")
-
-    stored = TableStore.open(spark, new_dir, tmp_path / "store").read(SUBJECTS)
-    Expected(new_dir).check("assemble_subjects", fold_flags(stored))
-    before, after = subjects_by_id(old_dir), subjects_by_id(new_dir)
+    whole, old = Expected(data_dir), Expected(data_dir, entered_before=PREVIOUS_PULL)
+    stored = TableStore.open(spark, data_dir, store_dir).read(SUBJECTS)
+    whole.check("assemble_subjects", fold_flags(stored))
+    before, after = subjects_by_id(old), subjects_by_id(whole)
     kinds = (
         {s: "unchanged" if before[s] == after[s] else "updated" for s in before.keys() & after}
         | dict.fromkeys(after.keys() - before, "inserted")
@@ -59,6 +45,21 @@ def test_the_merged_table_equals_a_full_import(spark, tmp_path):
     assert_same_rows(changes.collect(), expected)
 
 
+def test_on_the_sample_cohort(spark, sample_dir, tmp_path):
+    assert_merge_equals_full_import(spark, sample_dir, tmp_path)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_on_awkward_rows(spark, tmp_path):
+    def is_sent(row):
+        """Subjects whose number holds a 1 get no new records, so their rows are carried over."""
+        return row["entered_at"] < PREVIOUS_PULL or "1" not in row["usubjid"][11:]
+
+    tables = awkward_tables(seed=3)
+    tables |= {table: filter(is_sent, tables[table]) for table in DOMAINS}
+    assert_merge_equals_full_import(spark, write_delivery(tmp_path, **tables), tmp_path / "store")
+
+
 class StoreThatStops(TableStore):
     def publish(self, table, save, **notes):
         def save_and_stop(path):
