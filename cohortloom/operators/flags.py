@@ -62,7 +62,7 @@ def common_flags(answers: DataFrame, standing: Collection[str] = ()) -> list[str
     """The frequency gate: flags that reach their minimum and have a value, plus ``standing``."""
     passes = (F.sum("n_rows") >= F.min("minimum")) & (F.count("value") > 0)
     gated = answers.groupBy("flag").agg(passes.alias("passes")).where("passes")
-    found = gated.select("flag").take(MAX_FLAGS + 1)
+    found = gated.select("flag").orderBy("flag").take(MAX_FLAGS + 1)
     if len(found) > MAX_FLAGS:
         raise TooManyFlagsError(f"over {MAX_FLAGS} terms would become columns; raise the minimum")
     return sorted({row.flag for row in found}.union(standing))

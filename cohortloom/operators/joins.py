@@ -47,8 +47,9 @@ def join_all(base: DataFrame, parts: Iterable[DataFrame], key: str, how: str = "
 def require_unique(tables: Mapping[str, DataFrame], key: str) -> None:
     """Fail, naming a table and a key, if any of the tables holds a key twice."""
     keys = union_all(rows.select(F.lit(name).alias("table"), key) for name, rows in tables.items())
-    repeat = keys.groupBy("table", key).count().where(F.col("count") > 1).first()
-    if repeat:
+    repeats = keys.groupBy("table", key).count().where(F.col("count") > 1)
+    # Without an order, Spark would search the partitions a few at a time.
+    if repeat := repeats.orderBy("table", key).first():
         raise RepeatedKeyError(
             f"{repeat['table']} holds {key} {repeat[key]!r} {repeat['count']} times"
         )

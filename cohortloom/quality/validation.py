@@ -69,7 +69,7 @@ def faulty_records(delivery: Delivery, settings: Settings) -> DataFrame:
     # Copies of a record differ only in where they lie in the files.
     return (
         Lookup(unknown, ["usubjid"])
-        .join_to(rows, "left", spread_by=F.spark_partition_id())
+        .join_to(rows, "left", spread_by=F.monotonically_increasing_id())
         .groupBy(*rows.columns, "unknown_subject")
         .agg((F.count("*") > 1).alias("sent_twice"))
         .where(F.greatest(*PROBLEMS))
