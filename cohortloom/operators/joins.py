@@ -84,29 +84,41 @@ class Lookup:
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        return self._salted_join(rows, how, spread_by)
-
-    def _salted_join(self, rows: DataFrame, how: str, spread_by: str | Column) -> DataFrame:
-        """Cut the hottest keys' rows into slices, and repeat only those keys' lookup rows.
-
-        Every other key joins as one slice; none of them has over a thousandth of the rows.
-        """
-        hot = (
-            rows.groupBy(*self.keys)
-            .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-            .where(F.col("_slices") > 1)
-            .orderBy(F.desc("_slices"), *self.keys)
-            .limit(HOT_KEYS)
-        )
-        slices = F.coalesce("_slices", F.lit(1))
-
-        def with_slice(side: DataFrame, number: Column) -> DataFrame:
-            sized = side.join(F.broadcast(hot), self.keys, "left")
-            return sized.withColumn("_slice", number).drop("_slices")
-
-        sliced = with_slice(rows, F.pmod(F.xxhash64(spread_by), slices))
-        repeated = with_slice(self.rows, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return sliced.join(repeated, [*self.keys, "_slice"], how).drop("_slice")
+        counts = rows.groupBy(*self.keys).count()
+        return salted_join(rows, self.rows, self.keys, how, counts=counts, spread_by=spread_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    counts: DataFrame,
+    spread_by: str | Column,
+) -> DataFrame:
+    """Join a one-row-per-key table, with the rows of the hottest keys cut into slices.
+
+    ``counts`` has the keys and the ``count`` of ``rows`` under each. Only the hot keys' lookup rows
+    are repeated. Every other key joins as one slice; none of them has over a thousandth of the
+    rows.
+    """
+    keys = list(keys)
+    hot = (
+        counts.where(F.col("count") > ROWS_PER_SLICE)
+        .select(*keys, F.ceil(F.col("count") / ROWS_PER_SLICE).alias("_slices"))
+        .orderBy(F.desc("_slices"), *keys)
+        .limit(HOT_KEYS)
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def with_slice(side: DataFrame, number: Column) -> DataFrame:
+        sized = side.join(F.broadcast(hot), keys, "left")
+        return sized.withColumn("_slice", number).drop("_slices")
+
+    sliced = with_slice(rows, F.pmod(F.xxhash64(spread_by), slices))
+    repeated = with_slice(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
 class KeyFilter:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from threading import Lock
 from typing import TypeVar
 
@@ -51,8 +52,10 @@ def open_session(master: str | None = None, conf: Mapping[str, str] | None = Non
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        # Each job gets its own copy of the caller's job group and tags.
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        # Each job gets its own copy of the caller's job group, tags and context variables.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]
 
 

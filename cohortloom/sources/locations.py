@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortloom.functions.quoting import quoted
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_of_block: ContextVar[list[Location] | None] = ContextVar("scratch", default=None)
+_writes_under_way: Counter[SparkSession] = Counter()
+_writes_lock = Lock()
+
 
 @dataclass(frozen=True)
 class Location:
@@ -32,6 +42,11 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -43,6 +58,11 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def claim_folder(self) -> None:
+        """Make this folder, or make sure that it is still empty."""
+        if self.names() or not self._file_system.mkdirs(self._hadoop_path):
+            raise FileExistsError(f"{self.path} is not an empty folder")
+
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The rows stored here, with any partition columns in their place in the schema."""
         rows = self.spark.read.schema(schema).parquet(self.path)
@@ -57,11 +77,15 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file. Readers see all of it or no file at all."""
+        """Create a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. Readers see all of it or no file at all."""
         draft = Location(self.spark, f"{self.path}.draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.rename(self)
@@ -85,20 +109,78 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, root) / "cohortloom"
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def application_folder(spark: SparkSession) -> Location:
     """Make a new, empty shared folder that lasts as long as the Spark application."""
     folder = shared_folder(spark) / "scratch" / uuid.uuid4().hex
-    folder._file_system.mkdirs(folder._hadoop_path)
+    folder.claim_folder()
     folder._file_system.deleteOnExit(folder._hadoop_path)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """The same, but inside a ``released_scratch`` block it lasts only as long as the block."""
+    folder = application_folder(spark)
+    if (made := _scratch_of_block.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def released_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this block made when it ends, and nothing else.
+
+    Whatever is to outlive the block must have been written elsewhere by then.
+    """
+    made: list[Location] = []
+    token = _scratch_of_block.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_block.reset(token)
+        for folder in made:
+            folder._file_system.delete(folder._hadoop_path, True)
+            folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
+
+
 def materialise(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage.
 
     They go to shared storage as Parquet, so they outlive any executor and each reader scans only
-    the columns and partitions it needs.
+    the columns and partitions it needs. The shuffle files that led to them are released.
     """
-    folder = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(folder.path, partitionBy=list(partition_by))
+    return _written(rows, scratch_folder(rows.sparkSession) / "rows", partition_by)
+
+
+def materialise_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``steps`` returns, and release all that it materialised on the way."""
+    folder = scratch_folder(spark) / "rows"
+    with released_scratch():
+        return _written(steps(), folder)
+
+
+def _written(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(folder.path, partitionBy=list(partition_by))
     return folder.read_parquet(rows.schema)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, unless the session says otherwise.
+
+    By default they fill the executors' disks until some later garbage collection.
+    """
+    with _writes_lock:
+        is_ours = spark in _writes_under_way or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _writes_under_way[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if is_ours:
+                _writes_under_way[spark] -= 1
+                if not _writes_under_way[spark]:
+                    del _writes_under_way[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
