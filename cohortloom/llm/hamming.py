@@ -102,12 +102,13 @@ def _colliding_pairs(
     That is enough to connect every close pair. One of the two is within the smaller half of the
     distance of a variant they share, so the nearest holder is too, and is close to both.
     """
-    spent = np.bitwise_count((values ^ bucket) & np.uint64((1 << width) - 1))
+    flips = (values ^ bucket) & np.uint64((1 << width) - 1)
+    arrived, spent = values ^ flips, np.bitwise_count(flips)
     holders, variants = [], []
     for n_spent in range(radius + 1):
         members, masks = np.flatnonzero(spent == n_spent), _masks(width, BITS, radius - n_spent)
         holders.append(np.repeat(members, len(masks)))
-        variants.append((values[members, None] ^ masks).ravel())
+        variants.append((arrived[members, None] ^ masks).ravel())
     holders, variants = np.concatenate(holders), np.concatenate(variants)
 
     order = np.argsort(variants)
