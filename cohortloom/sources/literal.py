@@ -1,11 +1,13 @@
-"""Small tables from Python values, such as rules and model weights."""
+"""Small tables and arrays from Python values, such as rules and model weights."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,3 +17,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array that reaches Spark in one piece, where ``lit`` sends every element alone."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from cohortloom.jobs import JOBS
 from cohortloom.session import open_session
 from tests.expected import Expected
 from tests.made_up import awkward_tables, pretend_huge, write_delivery
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A delivery of about two thousand subjects."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -49,6 +52,32 @@ def awkward_expected(awkward_dir) -> Expected:
     return Expected(awkward_dir)
 
 
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Runs a job by name on a delivery in which only the given tables have rows."""
+
+    def run(name, settings=None, **tables):
+        data_dir = write_delivery(tmp_path_factory.mktemp(name), **tables)
+        return JOBS[name](spark, data_dir, **({"settings": settings} if settings else {}))
+
+    return run
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     pretend_huge(monkeypatch)
+
+
+@pytest.fixture
+def nothing_is_small(spark):
+    """Keep Spark from broadcasting or merging anything just because the test data is small."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield
+    for key in conf:
+        spark.conf.unset(key)
