@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import Lookup, union_all
+from cohortloom.sources.literal import literal_array
 from cohortloom.sources.locations import materialise
 from cohortloom.workers import ship_package
 
@@ -67,7 +68,7 @@ def connecting_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _split(rows: DataFrame, used: int, width: int, radius: int) -> DataFrame:
     """Extend each row's ``flips`` in every way left from bit ``used`` up to bit ``width``."""
     ways = [_masks(used, width, radius - spent).view(np.int64) for spent in range(radius + 1)]
-    choices = F.from_json(F.lit(str([way.tolist() for way in ways])), "array<array<bigint>>")
+    choices = literal_array([way.tolist() for way in ways], "array<bigint>")
     low_bits = (1 << width) - 1 if width < BITS else -1
     return (
         rows.withColumn("further", F.explode(choices[F.bit_count("flips")]))

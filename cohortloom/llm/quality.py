@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.hashing import mix
 from cohortloom.llm import nbsvm
 from cohortloom.llm.batches import with_text_value
 from cohortloom.llm.corpus import Corpus
-from cohortloom.llm.words import Words, mix, window_hashes
+from cohortloom.llm.words import Words, window_hashes
 from cohortloom.sources.literal import literal_table
 
 THRESHOLD = 0.3

@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from cohortloom.llm import stream_vbyte
 from cohortloom.llm.batches import chunk_slices, map_batches, with_text_value
 from cohortloom.llm.corpus import document_key
-from cohortloom.llm.files import open_file, publish_file
 from cohortloom.llm.tokenising import encoder_for
 from cohortloom.operators.ordering import with_total_before
+from cohortloom.sources.files import open_file, publish_file
 from cohortloom.sources.locations import Location, materialise, released_scratch
 
 _RANKS, _INDEX = "ranks.u32", "index"

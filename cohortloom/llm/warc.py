@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import CHUNK_BYTES, chunk_slices, map_batches
-from cohortloom.llm.files import open_file, publish_file
 from cohortloom.llm.warc_records import (
     DamagedArchiveError,
     Record,
@@ -30,6 +29,7 @@ from cohortloom.llm.warc_records import (
     read_records,
 )
 from cohortloom.operators.joins import salted_join
+from cohortloom.sources.files import open_file, publish_file
 from cohortloom.sources.locations import Location, materialise, released_scratch
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

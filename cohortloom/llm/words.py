@@ -9,8 +9,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-# The multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST, _SECOND = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+from cohortloom.functions.hashing import GOLDEN, mix
 
 _LOW_BYTES = np.uint64([(1 << 8 * n) - 1 for n in range(9)])
 _SHORT_WORD_BYTES = 32
@@ -41,7 +40,7 @@ class Words:
         """A 64-bit hash of each word, the same in every chunk."""
         eight_bytes = np.ndarray(len(self.joined) - 7, "<u8", self.joined, strides=(1,))
         lengths = self.ends - self.starts
-        hashes = lengths.astype(np.uint64) * _GOLDEN
+        hashes = lengths.astype(np.uint64) * GOLDEN
         longer = slice(None)
         for done in range(0, _SHORT_WORD_BYTES, 8):
             wanted = _LOW_BYTES[np.minimum(lengths[longer] - done, 8)]
@@ -63,16 +62,9 @@ class Words:
         return [self.joined[start:end] for start, end in bounds]
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one."""
-    values = (values ^ (values >> 30)) * _FIRST
-    values = (values ^ (values >> 27)) * _SECOND
-    return values ^ (values >> 31)
-
-
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive hashes, which depends on their order."""
-    return sliding(lambda left, right: mix(left * _GOLDEN + right), hashes, length)
+    return sliding(lambda left, right: mix(left * GOLDEN + right), hashes, length)
 
 
 def sliding(
