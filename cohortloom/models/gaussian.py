@@ -2,63 +2,73 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+Normal = tuple[np.ndarray, np.ndarray]
 
 
-def _conditionals(
-    block: np.ndarray, mean: np.ndarray, covariance: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per set of rows with equally many gaps: rows, gaps, and the gaps' means and covariances."""
-    precision = np.linalg.inv(covariance)
-    missing = np.isnan(block)
-    pull = np.where(missing, 0.0, block - mean) @ precision
-    n_gaps = missing.sum(axis=1)
-    for count in np.unique(n_gaps[n_gaps > 0]):
-        rows = np.flatnonzero(n_gaps == count)[:, None]
-        gaps = np.nonzero(missing[rows[:, 0]])[1].reshape(-1, count)
-        spread = np.linalg.inv(precision[gaps[:, :, None], gaps[:, None, :]])
-        yield rows, gaps, mean[gaps] - np.einsum("rij,rj->ri", spread, pull[rows, gaps]), spread
+class _Group(NamedTuple):
+    """The rows with equally many gaps: their distinct ``patterns`` of gaps, and which each has."""
 
+    rows: np.ndarray
+    patterns: np.ndarray
+    pattern_of_row: np.ndarray
 
-def pairwise_moments(block: np.ndarray) -> np.ndarray:
-    """For every two variables the sum of their products, and the number of rows that have both."""
-    known = (~np.isnan(block)).astype(float)
-    values = np.nan_to_num(block)
-    return np.stack([values.T @ values, known.T @ known])
+    @property
+    def cells(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.rows[:, None], self.patterns[self.pattern_of_row]
 
 
-def expected_moments(block: np.ndarray, mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
-    """The sums of products expected under the model, with the sums of values as one more row."""
-    width = len(mean)
-    filled, doubt = block.copy(), np.zeros(width * width)
-    for rows, gaps, centre, spread in _conditionals(block, mean, covariance):
-        filled[rows, gaps] = centre
-        cells = gaps[:, :, None] * width + gaps[:, None, :]
-        doubt += np.bincount(cells.ravel(), spread.ravel(), minlength=width * width)
-    return np.vstack([filled.T @ filled + doubt.reshape(width, width), filled.sum(axis=0)])
+class Block:
+    """Rows sorted by their gaps once, to be held against any number of models."""
 
+    def __init__(self, values: np.ndarray):
+        self.values, self.missing = values, np.isnan(values)
+        packed = np.packbits(self.missing, axis=1)
+        signatures, n_gaps = packed.view(f"V{packed.shape[1]}").ravel(), self.missing.sum(axis=1)
+        self._groups = []
+        for count in np.unique(n_gaps[n_gaps > 0]):
+            rows = np.flatnonzero(n_gaps == count)
+            _, firsts, own = np.unique(signatures[rows], return_index=True, return_inverse=True)
+            patterns = np.nonzero(self.missing[rows[firsts]])[1].reshape(-1, count)
+            self._groups.append(_Group(rows, patterns, own))
 
-def fill_by_draw(
-    block: np.ndarray, mean: np.ndarray, covariance: np.ndarray, noise: np.ndarray
-) -> np.ndarray:
-    """Fill each row's gaps with a draw given its other values, from standard normal ``noise``."""
-    filled = block.copy()
-    for rows, gaps, centre, spread in _conditionals(block, mean, covariance):
-        scatter = np.einsum("rij,rj->ri", np.linalg.cholesky(spread), noise[rows, gaps])
-        filled[rows, gaps] = centre + scatter
-    return filled
+    def pairwise_moments(self, weights: np.ndarray) -> np.ndarray:
+        """Over the rows that have both of two variables: weight, sum of the first, and products."""
+        known, values = (~self.missing).astype(float), np.nan_to_num(self.values)
+        pairs = ((known, known), (values, known), (values, values))
+        return np.stack([(left.T * weights) @ right for left, right in pairs])
 
+    def expected_moments(self, weights: np.ndarray, model: Normal) -> np.ndarray:
+        """The sums of products expected under a model, with a constant 1 as the last variable."""
+        width = self.values.shape[1]
+        filled, doubt = self.values.copy(), np.zeros(width * width)
+        for group, centres, spreads in self._conditionals(model):
+            filled[group.cells] = centres
+            cells = group.patterns[:, :, None] * width + group.patterns[:, None, :]
+            shares = np.bincount(group.pattern_of_row, weights[group.rows])[:, None, None]
+            doubt += np.bincount(cells.ravel(), (shares * spreads).ravel(), width * width)
+        filled = np.column_stack([filled, np.ones(len(filled))])
+        return (filled.T * weights) @ filled + np.pad(doubt.reshape(width, width), (0, 1))
 
-def seeded_noise(seeds: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    """Standard normal noise per row that depends on the row's seed alone, not on its neighbours."""
-    noise = np.empty((len(seeds), *shape))
-    for row, seed in zip(noise, seeds.view(np.uint64)):
-        np.random.default_rng(seed).standard_normal(out=row)
-    return noise
+    def filled_by_draw(self, model: Normal, noise: np.ndarray) -> np.ndarray:
+        """Each row's gaps drawn given its other values, from standard normal ``noise``."""
+        filled = self.values.copy()
+        for group, centres, spreads in self._conditionals(model):
+            roots = np.linalg.cholesky(spreads)[group.pattern_of_row]
+            filled[group.cells] = centres + np.einsum("rij,rj->ri", roots, noise[group.cells])
+        return filled
+
+    def _conditionals(self, model: Normal) -> Iterator[tuple[_Group, np.ndarray, np.ndarray]]:
+        """Per group, the means of each row's gaps and the covariances of each pattern's."""
+        mean, covariance = model
+        precision = np.linalg.inv(covariance)
+        pull = np.where(self.missing, 0.0, self.values - mean) @ precision
+        for group in self._groups:
+            gaps, own = group.patterns, group.pattern_of_row
+            spreads = np.linalg.inv(precision[gaps[:, :, None], gaps[:, None, :]])
+            shifts = np.einsum("rij,rj->ri", spreads[own], pull[group.cells])
+            yield group, mean[gaps[own]] - shifts, spreads

@@ -1,16 +1,21 @@
 """Multiple imputation of admission measurements.
 
 Measurements, age, sex and outcome are modelled as jointly normal, laboratory values on a log scale
-(Schafer, "Analysis of Incomplete Multivariate Data", 1997). The model is fitted by expectation-
-maximisation, in which each pass over the subjects returns only sums of products. Every imputation
-then draws its own model around the fit and fills each subject's gaps given all that is known of the
-subject. Analyse the imputations separately and pool the results by Rubin's rules.
+(Schafer, "Analysis of Incomplete Multivariate Data", 1997). Every imputation has a model of its
+own, fitted to its own Bayesian bootstrap of the subjects, so the models differ by as much as the
+observed values leave open (Honaker and King, 2010). Each fills a subject's gaps given all that is
+known of the subject. Analyse the imputations separately and pool the results by Rubin's rules.
+
+All models are fitted together by expectation-maximisation. A pass over the subjects returns only
+sums of products, and passes go on until every model has settled.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,28 +25,26 @@ from pyspark.sql import functions as F
 from cohortloom.domains.lab_results import LAB_COLUMNS
 from cohortloom.domains.outcomes import DEATH, DISCHARGE
 from cohortloom.domains.vital_signs import OXYGEN_SOURCES, VITAL_COLUMNS
-from cohortloom.models.gaussian import (
-    expected_moments,
-    fill_by_draw,
-    pairwise_moments,
-    seeded_noise,
-)
+from cohortloom.functions.hashing import seeded_uniforms
+from cohortloom.models.gaussian import Block, Normal
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.locations import materialise
+from cohortloom.workers import ship_package
+
+log = logging.getLogger(__name__)
 
 # A saturation has one source, so the columns by source are empty by design and not missing.
 IMPUTED_COLUMNS = (*(c for c in VITAL_COLUMNS if c not in OXYGEN_SOURCES), *LAB_COLUMNS)
 
 N_IMPUTATIONS = 5
-MAX_PASSES = 12
 # The fit ends when no standardised mean or covariance moves by more than this in a pass.
 TOLERANCE = 0.005
 # The weight, in subjects, of a prior belief that the variables are unrelated. It keeps the model
 # sound when there are few subjects or two variables are never seen together.
 PRIOR_SUBJECTS = 10
 
-Normal = tuple[np.ndarray, np.ndarray]
+Summary = Callable[[Block, np.ndarray], np.ndarray]
 
 
 def impute(
@@ -60,17 +63,17 @@ def impute(
     measured = [*map(F.col, columns), *(predictor.cast("double") for predictor in predictors)]
     modelled = [F.log1p(c) if c in LAB_COLUMNS else F.col(c) for c in columns]
     modelled += measured[len(columns) :]
-    n_subjects, *scales = subjects.agg(F.count("*"), *map(_scale_of, measured, modelled)).first()
+    scales = subjects.agg(*map(_scale_of, measured, modelled)).first()
     scores = (
         F.coalesce((value - scale.mean) / (scale.deviation or 1.0), F.lit(float("nan")))
         for value, scale in zip(modelled, scales)
     )
-    table = materialise(subjects.select("usubjid", *columns, F.array(*scores).alias("scores")))
-
-    fitted = _fit(table, len(modelled), n_subjects)
-    generator = np.random.default_rng(seed)
-    models = [_draw_model(fitted, n_subjects, generator) for _ in range(n_imputations)]
-    drawn = _with_draws(table.withColumn("seed", F.xxhash64("usubjid", F.lit(seed))), models)
+    seeds = F.xxhash64("usubjid", F.lit(seed)).alias("seed")
+    table = materialise(
+        subjects.select("usubjid", *columns, seeds, F.array(*scores).alias("scores"))
+    )
+    ship_package(subjects.sparkSession)
+    drawn = _with_draws(table, _fit(table, len(modelled), n_imputations))
 
     filled = {
         column: F.coalesce(column, _as_measured(F.col("scores")[place], column, scales[place]))
@@ -98,53 +101,70 @@ def _as_measured(score: Column, column: str, scale: Row) -> Column:
     return F.least(F.greatest(measured, F.lit(scale.lowest)), F.lit(scale.highest))
 
 
-def _sum_over_blocks(
-    table: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], width: int
-) -> np.ndarray:
-    """The sum of a fixed-size summary of each block of scores, added up by Spark cell by cell."""
-    total = summarise(np.empty((0, width)))
+def _block_of(batch: pa.RecordBatch, width: int) -> Block:
+    return Block(batch["scores"].flatten().to_numpy().reshape(-1, width))
+
+
+def _bootstrap_weights(batch: pa.RecordBatch, model_no: int, width: int) -> np.ndarray:
+    """Each subject's exponential weight in a model. It takes the first of that model's draws."""
+    first = model_no * (2 * width + 1)
+    return -np.log(seeded_uniforms(batch["seed"].to_numpy(), range(first, first + 1))[:, 0])
 
-    def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (batch["scores"].flatten().to_numpy().reshape(-1, width) for batch in batches)
-        sums = sum(map(summarise, blocks), total).ravel()
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums})
 
-    cells = table.select("scores").mapInArrow(summarise_task, "cell bigint, value double")
-    for cell, value in cells.groupBy("cell").sum("value").collect():
-        total.flat[cell] = value
+def _noise(batch: pa.RecordBatch, model_no: int, width: int) -> np.ndarray:
+    """Standard normal noise from the rest of those draws, by the method of Box and Muller."""
+    first = model_no * (2 * width + 1) + 1
+    uniforms = seeded_uniforms(batch["seed"].to_numpy(), range(first, first + 2 * width))
+    return np.sqrt(-2 * np.log(uniforms[:, :width])) * np.cos(2 * np.pi * uniforms[:, width:])
+
+
+def _sum_over_blocks(table: DataFrame, summaries: Sequence[Summary], width: int) -> np.ndarray:
+    """Each model's fixed-size summary of all weighted subjects, added up by Spark cell by cell."""
+    nobody = Block(np.empty((0, width)))
+    total = np.array([summarise(nobody, np.empty(0)) for summarise in summaries])
+
+    def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(total)
+        for batch in batches:
+            block = _block_of(batch, width)
+            for no, summarise in enumerate(summaries):
+                sums[no] += summarise(block, _bootstrap_weights(batch, no, width))
+        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    cells = table.select("seed", "scores").mapInArrow(summarise_task, "cell bigint, value double")
+    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    total.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return total
 
 
-def _fit(table: DataFrame, width: int, n_subjects: int) -> Normal:
-    """Expectation-maximisation from the pairwise correlations, which leaves few passes to do."""
-    products, n_pairs = _sum_over_blocks(table, pairwise_moments, width)
-    prior = PRIOR_SUBJECTS * np.eye(width)
-    strengths, directions = np.linalg.eigh((products + prior) / (n_pairs + PRIOR_SUBJECTS))
-    # Correlations from different subsets of subjects may contradict each other.
-    mean, covariance = np.zeros(width), (directions * strengths.clip(min=0.05)) @ directions.T
-
-    for _ in range(MAX_PASSES):
-        expect = partial(expected_moments, mean=mean, covariance=covariance)
-        moments = _sum_over_blocks(table, expect, width)
-        weight = n_subjects + PRIOR_SUBJECTS
-        next_mean = moments[-1] / weight
-        next_covariance = (moments[:-1] + prior) / weight - np.outer(next_mean, next_mean)
-        moved = max(abs(next_mean - mean).max(), abs(next_covariance - covariance).max())
-        mean, covariance = next_mean, next_covariance
+def _fit(table: DataFrame, width: int, n_models: int) -> list[Normal]:
+    """Expectation-maximisation from the pairwise moments. Each pass gains, so moves die down."""
+    pairwise = _sum_over_blocks(table, [Block.pairwise_moments] * n_models, width)
+    models = [_first_guess(*moments) for moments in pairwise]
+    for n_passes in count(1):
+        expectations = [partial(Block.expected_moments, model=model) for model in models]
+        earlier, models = models, [*map(_likeliest, _sum_over_blocks(table, expectations, width))]
+        moved = max(abs(np.vstack(new) - np.vstack(old)).max() for new, old in zip(models, earlier))
+        if not np.isfinite(moved):
+            raise ValueError("infinite measurements cannot be modelled")
         if moved < TOLERANCE:
-            break
-    return mean, covariance
+            log.info("the imputation models settled in %d passes, moving by %g", n_passes, moved)
+            return models
+
+
+def _first_guess(weights: np.ndarray, sums: np.ndarray, products: np.ndarray) -> Normal:
+    weights = weights + PRIOR_SUBJECTS
+    means = sums / weights
+    covariance = (products + PRIOR_SUBJECTS * np.eye(len(sums))) / weights - means * means.T
+    # Covariances from different subsets of subjects may contradict each other.
+    strengths, directions = np.linalg.eigh(covariance)
+    return means.diagonal(), (directions * strengths.clip(min=0.05)) @ directions.T
 
 
-def _draw_model(fitted: Normal, n_subjects: int, generator: np.random.Generator) -> Normal:
-    """A normal-inverse-Wishart draw around the fit, by Bartlett's decomposition."""
-    mean, covariance = fitted
-    width = len(mean)
-    weight = n_subjects + PRIOR_SUBJECTS + width
-    bartlett = np.tril(generator.standard_normal((width, width)), -1)
-    bartlett += np.diag(np.sqrt(generator.chisquare(weight - np.arange(width))))
-    root = np.linalg.cholesky(covariance * weight) @ np.linalg.inv(bartlett).T
-    return mean + root @ generator.standard_normal(width) / np.sqrt(weight), root @ root.T
+def _likeliest(moments: np.ndarray) -> Normal:
+    products, sums, weight = moments[:-1, :-1], moments[-1, :-1], moments[-1, -1] + PRIOR_SUBJECTS
+    mean = sums / weight
+    return mean, (products + PRIOR_SUBJECTS * np.eye(len(sums))) / weight - np.outer(mean, mean)
 
 
 def _with_draws(table: DataFrame, models: Sequence[Normal]) -> DataFrame:
@@ -153,11 +173,10 @@ def _with_draws(table: DataFrame, models: Sequence[Normal]) -> DataFrame:
 
     def draw_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = batch["scores"].flatten().to_numpy().reshape(-1, width)
-            noise = seeded_noise(batch["seed"].to_numpy(), (len(models), width))
-            starts = np.arange(0, block.size + 1, width, dtype=np.int32)
+            block = _block_of(batch, width)
+            starts = np.arange(0, block.values.size + 1, width, dtype=np.int32)
             for no, model in enumerate(models):
-                scores = fill_by_draw(block, *model, noise[:, no])
+                scores = block.filled_by_draw(model, _noise(batch, no, width))
                 yield pa.record_batch(
                     dict(zip(batch.column_names, batch.columns))
                     | {"scores": pa.ListArray.from_arrays(starts, scores.ravel())}
