@@ -19,8 +19,6 @@ log = logging.getLogger(__name__)
 
 Vocabularies = Mapping[TermField, Vocabulary]
 
-MAX_RULES = 20_000
-
 _BUILTIN_FILES = {SYMPTOM_TERMS: "symptom_rules.csv", TREATMENT_TERMS: "treatment_rules.csv"}
 
 
@@ -40,10 +38,8 @@ def as_configured(vocabularies: Vocabularies, settings: Settings) -> Vocabularie
 
 
 def read_vocabularies(term_rules: DataFrame) -> Vocabularies:
-    """The vocabularies in a rule table. Rules go into the query plan, hence the bound on them."""
-    rows = term_rules.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"term_rules has more than {MAX_RULES} rules")
+    """The vocabularies in a rule table, which is kept by hand and does not grow with the data."""
+    rows = term_rules.collect()
     return {
         field: Vocabulary(
             Rule(row.rule_id, row.pass_no, row.tested, row.match_kind, row.pattern, row.label)
