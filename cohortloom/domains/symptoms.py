@@ -14,7 +14,7 @@ from cohortloom.operators.joins import Lookup
 from cohortloom.operators.selection import first_per_key, yes_first
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
-from cohortloom.sources.locations import materialise
+from cohortloom.sources.locations import materialise, released_scratch
 from cohortloom.sources.store import TableStore
 from cohortloom.vocabulary.loading import load_vocabularies
 from cohortloom.vocabulary.rules import Vocabulary
@@ -170,6 +170,7 @@ def harmonise_symptom_history(
     return store.write("harmonise_symptom_history", answers, BY_CATEGORY)
 
 
+@released_scratch()
 def flag_follow_up(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -180,6 +181,7 @@ def flag_follow_up(
     return TableStore.open(spark, data_dir, store_dir).write("flag_follow_up", marked)
 
 
+@released_scratch()
 def comorbidity_table(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -189,6 +191,7 @@ def comorbidity_table(
     return fold_flags(TableStore.open(spark, data_dir, store_dir).write("comorbidity_table", table))
 
 
+@released_scratch()
 def symptom_table(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

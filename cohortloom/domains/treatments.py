@@ -11,7 +11,7 @@ from cohortloom.operators.flags import ICU_TREATMENTS, TREATMENTS, Pivot, flag_a
 from cohortloom.operators.joins import Lookup
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
-from cohortloom.sources.locations import materialise
+from cohortloom.sources.locations import materialise, released_scratch
 from cohortloom.sources.store import TableStore
 from cohortloom.vocabulary.loading import load_vocabularies
 from cohortloom.vocabulary.rules import Vocabulary
@@ -200,6 +200,7 @@ def harmonise_treatments(
     return TableStore.open(spark, data_dir, store_dir).write("harmonise_treatments", answers)
 
 
+@released_scratch()
 def treatment_table(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -209,6 +210,7 @@ def treatment_table(
     return fold_flags(TableStore.open(spark, data_dir, store_dir).write("treatment_table", table))
 
 
+@released_scratch()
 def icu_treatment_table(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,15 +1,8 @@
-"""Using typed text, whatever it holds, as a column name or an SQL constant."""
+"""Using typed text, whatever it holds, as a column name."""
 
 from __future__ import annotations
 
-import re
-
 
 def quoted(column: str) -> str:
     """A column name in a form that Spark takes literally, dots and backticks included."""
     return f"`{column.replace('`', '``')}`"
-
-
-def sql_text(text: str) -> str:
-    """An SQL string constant. All signs are escaped, so neither quotes nor ``${...}`` can act."""
-    return "'" + re.sub(r"\W", lambda sign: f"\\U{ord(sign[0]):08X}", text) + "'"

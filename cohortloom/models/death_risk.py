@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.domains.outcomes import DEATH, is_resolved
-from cohortloom.operators.flags import COMORBIDITIES, flag_names, flag_values
+from cohortloom.operators.flags import COMORBIDITIES, Flags
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.literal import literal_table
@@ -44,21 +44,22 @@ _LOSS_NOISE = 1e-10
 Weights = dict[str, float]
 
 
-def examples_of(subjects: DataFrame, trained_before: date = TRAINED_BEFORE) -> DataFrame:
+def examples_of(
+    subjects: DataFrame, flags: Flags, trained_before: date = TRAINED_BEFORE
+) -> DataFrame:
     """Each preprocessed subject's values ``x`` of the model's terms, and whether they ``died``.
 
     Subjects whose stay has ended are ``in_training`` or ``in_test`` by their date of admission.
     """
-    comorbidities = flag_values(flag_names(subjects, COMORBIDITIES))
-    findings = {
-        "male": (F.col("slider_sex") == "Male").cast("int"),
-        "n_comorbidities": F.size(F.filter(comorbidities, lambda present: present)),
-    }
+    present = flags.of_family(COMORBIDITIES).values.where("value")
+    comorbidities = present.groupBy("usubjid").agg(F.count("*").alias("n_comorbidities"))
+    male = (F.col("slider_sex") == "Male").cast("int")
+    findings = subjects.withColumn("male", male).join(comorbidities, "usubjid", "left")
     scaled = (
         F.zeroifnull((F.col(name) - typical) / unit) for name, (typical, unit) in FEATURES.items()
     )
     early = F.col("date_admit") < trained_before
-    return subjects.withColumns(findings).select(
+    return findings.select(
         "usubjid",
         F.coalesce(is_resolved() & early, F.lit(False)).alias("in_training"),
         F.coalesce(is_resolved() & ~early, F.lit(False)).alias("in_test"),
@@ -135,8 +136,8 @@ def report_on(scored: DataFrame, weights: Weights) -> DataFrame:
     later = scored.where("in_test")
     area = None
     if weights and _has_both_outcomes(later):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died")
-        area = evaluator.evaluate(later)
+        exact = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="died", numBins=0)
+        area = exact.evaluate(later)
     measures = {f"weight_{term}": weight for term, weight in weights.items()} | {"later_auc": area}
     return literal_table(scored.sparkSession, measures.items(), "measure string, value double")
 
@@ -146,8 +147,8 @@ def death_risk_model(
 ) -> DataFrame:
     """Train on admissions before 2022, store the model and its report, and score every subject."""
     cohort = Cohort.open(spark, data_dir, settings)
-    parts = (cohort.outcomes, cohort.vitals, cohort.labs)
-    examples = materialise(examples_of(cohort.preprocessed(*parts, flags=[COMORBIDITIES])))
+    subjects = cohort.preprocessed(cohort.outcomes, cohort.vitals, cohort.labs)
+    examples = materialise(examples_of(subjects, cohort.flags([COMORBIDITIES])))
 
     store = TableStore.open(spark, data_dir, store_dir)
     store.write(MODEL, literal_table(spark, fit(examples).items(), "term string, weight double"))

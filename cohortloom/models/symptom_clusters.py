@@ -14,10 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators.flags import SYMPTOMS, flag_names, flag_values
+from cohortloom.operators.flags import SYMPTOMS, Flags
+from cohortloom.operators.joins import Lookup
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
-from cohortloom.sources.literal import literal_table
+from cohortloom.sources.literal import literal_array, literal_table
 from cohortloom.sources.locations import materialise
 from cohortloom.sources.store import TableStore
 
@@ -60,16 +61,19 @@ class Clustering:
 
 def _squared_distance(mean: np.ndarray) -> Column:
     """Starts from the distance of no symptoms at all, so it costs one step per symptom present."""
-    change = F.lit((1 - 2 * mean).tolist())
+    change = literal_array(1 - 2 * mean, "double")
     return F.aggregate("symptoms", F.lit(float(mean @ mean)), lambda total, no: total + change[no])
 
 
-def symptom_sets(subjects: DataFrame) -> DataFrame:
-    """The subjects with any symptom, each with the places of its ``symptoms`` among the flags."""
-    values = flag_values(flag_names(subjects, SYMPTOMS))
-    places = F.array_compact(F.transform(values, lambda present, place: F.when(present, place)))
-    with_symptoms = subjects.where(F.array_contains(values, True))
-    return with_symptoms.select("usubjid", places.alias("symptoms"))
+def symptom_sets(flags: Flags, names: list[str]) -> DataFrame:
+    """The subjects with any of the named flags, each with the places of those as ``symptoms``."""
+    places = literal_table(flags.values.sparkSession, enumerate(names), "place int, flag string")
+    return (
+        Lookup(places, ["flag"])
+        .join_to(flags.values.where("value"), "inner", spread_by="usubjid")
+        .groupBy("usubjid")
+        .agg(F.sort_array(F.collect_list("place")).alias("symptoms"))
+    )
 
 
 def find_clusters(sets: DataFrame, n_symptoms: int) -> Clustering:
@@ -87,7 +91,7 @@ def find_clusters(sets: DataFrame, n_symptoms: int) -> Clustering:
             misfits = placed.where(F.col("squared_distance") > _NEGLIGIBLE)
             if worst := misfits.orderBy(F.desc("squared_distance"), "symptoms").first():
                 vacant = int(clustering.sizes.argmin())
-                is_worst = F.col("symptoms") == F.lit(worst.symptoms)
+                is_worst = F.col("symptoms") == literal_array(worst.symptoms, "int")
                 cluster_no = F.when(is_worst, vacant).otherwise(cluster_no)
                 continue
         gain = F.col("squared_distance") - F.array_min("distances")
@@ -128,8 +132,9 @@ def symptom_clusters(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Group subjects into four clinical pictures, and store what each picture looks like."""
-    flags = Cohort.open(spark, data_dir, settings).flags([SYMPTOMS]).table()
-    names, sets = flag_names(flags), materialise(symptom_sets(flags))
+    flags = Cohort.open(spark, data_dir, settings).flags([SYMPTOMS])
+    names = sorted(row.flag for row in flags.names.collect())
+    sets = materialise(symptom_sets(flags, names))
     clustering = find_clusters(sets, len(names))
     store = TableStore.open(spark, data_dir, store_dir)
     store.write("symptom_cluster_profiles", cluster_profiles(spark, clustering, names))

@@ -1,45 +1,87 @@
-"""Two-by-two tables for all pairs of flags, without listing each subject's pairs.
+"""Two-by-two tables for the flags that occur together, without listing each subject's pairs.
 
-Each task multiplies its subjects' 0/1 matrix by its transpose, block by block. Only one set of
-counts per pair leaves the task, and Spark adds them up.
+Flags are dealt into blocks of a few hundred, and a subject has one row for every two blocks that it
+has values in. A task multiplies the 0/1 matrices of two blocks at a time, over just the flags that
+its subjects have. So memory does not depend on the number of flags, and blocks that no subject
+joins cost nothing. Only counts leave the task, and Spark adds them up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.flags import flag_values
+from cohortloom.operators.flags import Flags
+from cohortloom.workers import ship_package
 
 CELLS = ("n_both", "n_only_a", "n_only_b", "n_neither")
+FLAGS_PER_BLOCK = 512
 
+_SUBJECTS_AT_ONCE = 4096
 
-def pair_counts(subjects: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The four counts of each ``flag_a`` before ``flag_b`` that some subject has values for."""
-
-    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, only_a, neither = np.zeros((3, len(names), len(names)))
-        for batch in batches:
-            values = batch["values"].flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
-            matrix = values.reshape(batch.num_rows, len(names))
-            yes, no = (matrix == 1).astype(float), (matrix == 0).astype(float)
-            both += yes.T @ yes
-            only_a += yes.T @ no
-            neither += no.T @ no
-        cells = (both, only_a, only_a.T, neither)
-        a, b = np.nonzero(np.triu(sum(cells), 1))
-        pairs = (pa.array(names, pa.string()).take(places) for places in (a, b))
-        counts = (cell[a, b].astype(np.int64) for cell in cells)
-        yield pa.record_batch([*pairs, *counts], names=["flag_a", "flag_b", *CELLS])
 
+def pair_counts(flags: Flags, subjects: DataFrame) -> DataFrame:
+    """The four counts of each ``flag_a`` before ``flag_b`` that a subject has values for."""
+    spark = subjects.sparkSession
+    ship_package(spark)
+    n_blocks = max(1, math.ceil(flags.names.count() / FLAGS_PER_BLOCK))
+    blocks = (
+        flags.values.repartition("usubjid")
+        .join(subjects.select("usubjid"), "usubjid", "left_semi")
+        .groupBy("usubjid", F.pmod(F.xxhash64("flag"), n_blocks).alias("no"))
+        .agg(F.collect_list(F.struct("flag", "value")).alias("values"))
+        .groupBy("usubjid")
+        .agg(F.collect_list(F.struct("no", "values")).alias("blocks"))
+    )
+    tiles = (
+        blocks.select("blocks", F.explode("blocks").alias("a"))
+        .select("a", F.explode(F.filter("blocks", lambda b: b["no"] >= F.col("a.no"))).alias("b"))
+        .select((F.col("a.no") * n_blocks + F.col("b.no")).alias("tile"), "a.values", "b.values")
+        .toDF("tile", "a", "b")
+    )
+    if n_blocks > 1:
+        # One subject with most of the flags is too much work for one task.
+        tiles = tiles.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = ", ".join(["flag_a string", "flag_b string", *(f"{cell} bigint" for cell in CELLS)])
     return (
-        subjects.select(flag_values(names).alias("values"))
-        .mapInArrow(count_task, schema)
+        tiles.mapInArrow(_count_task, schema)
         .groupBy("flag_a", "flag_b")
         .agg(*(F.sum(cell).alias(cell) for cell in CELLS))
     )
+
+
+def _count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _SUBJECTS_AT_ONCE):
+            rows = batch.slice(first, _SUBJECTS_AT_ONCE).sort_by("tile")
+            _, starts, sizes = np.unique(rows["tile"], return_index=True, return_counts=True)
+            yield from map(_count_tile, map(rows.slice, starts, sizes))
+
+
+def _count_tile(rows: pa.RecordBatch) -> pa.RecordBatch:
+    (names_a, matrix_a), (names_b, matrix_b) = map(_indicators, (rows["a"], rows["b"]))
+    counts = (matrix_a.T @ matrix_b).astype(np.int64).reshape(len(names_a), 2, len(names_b), 2)
+    is_found = counts.any(axis=(1, 3))
+    # Within one block, every pair is there twice and every flag with itself.
+    a, b = np.nonzero(np.triu(is_found, 1) if names_a[0] == names_b[0] else is_found)
+    (neither, only_b), (only_a, both) = counts[a, :, b].transpose(1, 2, 0)
+    a, b = names_a[a], names_b[b]
+    in_order = a < b
+    flags, singles = (np.where(in_order, pair, pair[::-1]) for pair in ((a, b), (only_a, only_b)))
+    names = (pa.array(column, pa.string()) for column in flags)
+    return pa.record_batch([*names, both, *singles, neither], ["flag_a", "flag_b", *CELLS])
+
+
+def _indicators(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The flags that occur, and per subject a column for each one's no and one for its yes."""
+    flags, values = lists.flatten().flatten()
+    numbered = flags.dictionary_encode()
+    matrix = np.zeros((len(lists), 2 * len(numbered.dictionary)), np.float32)
+    columns = 2 * numbered.indices.to_numpy() + values.to_numpy(zero_copy_only=False)
+    matrix[np.repeat(np.arange(len(lists)), lists.value_lengths()), columns] = 1
+    return numbered.dictionary.to_numpy(zero_copy_only=False), matrix

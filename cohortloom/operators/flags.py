@@ -1,7 +1,9 @@
 """Yes/no flags whose set depends on the data: gating, pivoting, counting and folding them.
 
 Flags start as *answers*, a long table with a row per subject and flag. Those that pass the
-frequency gate become boolean columns, which the prefix of their family tells from other columns.
+frequency gate are ``Flags``, still long, and reports and models work on those however many there
+are. Only a table that is stored has them as boolean columns, which the prefix of their family tells
+from other columns.
 
 Flag names come from typed text and may hold dots, quotes and backticks, and a table has hundreds of
 them. So expressions over all flags are declared in bulk, as SQL over numbered columns.
@@ -9,15 +11,15 @@ them. So expressions over all flags are declared in bulk, as SQL over numbered c
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.quoting import quoted, sql_text
-from cohortloom.operators.joins import join_all
-from cohortloom.sources.literal import literal_table
+from cohortloom.functions.quoting import quoted
+from cohortloom.operators.joins import Lookup, join_all, join_unique
+from cohortloom.sources.literal import literal_array, literal_table
 from cohortloom.sources.locations import materialise
 
 COMORBIDITIES = "comorbid_"
@@ -26,16 +28,10 @@ TREATMENTS = "treat_"
 ICU_TREATMENTS = "icu_treat_"
 FAMILIES = (COMORBIDITIES, SYMPTOMS, TREATMENTS, ICU_TREATMENTS)
 
-MAX_FLAGS = 20_000
-
 # Two bits for each flag, clear of the sign bit.
 _FLAGS_PER_WORD = 31
 
 
-class TooManyFlagsError(ValueError):
-    """More terms reach the minimum than a table can have columns."""
-
-
 def flag_answers(
     rows: DataFrame,
     family: str,
@@ -58,14 +54,69 @@ def flag_answers(
     )
 
 
-def common_flags(answers: DataFrame, standing: Collection[str] = ()) -> list[str]:
-    """The frequency gate: flags that reach their minimum and have a value, plus ``standing``."""
+def _gate(answers: DataFrame) -> DataFrame:
+    """The frequency gate: each ``flag`` that reaches its minimum and has a value."""
     passes = (F.sum("n_rows") >= F.min("minimum")) & (F.count("value") > 0)
-    gated = answers.groupBy("flag").agg(passes.alias("passes")).where("passes")
-    found = gated.select("flag").orderBy("flag").take(MAX_FLAGS + 1)
-    if len(found) > MAX_FLAGS:
-        raise TooManyFlagsError(f"over {MAX_FLAGS} terms would become columns; raise the minimum")
-    return sorted({row.flag for row in found}.union(standing))
+    return answers.groupBy("flag").agg(passes.alias("passes")).where("passes").select("flag")
+
+
+def common_flags(answers: DataFrame, standing: Collection[str] = ()) -> list[str]:
+    """The columns of a wide table: the flags that pass the gate, plus the ``standing`` ones."""
+    return sorted({row.flag for row in _gate(answers).collect()}.union(standing))
+
+
+@dataclass(frozen=True)
+class Flags:
+    """Flags in long form.
+
+    ``names`` lists every ``flag``, even one that nobody has a value for. ``values`` has a row of
+    ``usubjid``, ``flag`` and ``value`` wherever the value is not null.
+    """
+
+    names: DataFrame
+    values: DataFrame
+
+    @classmethod
+    def of_common(cls, answers: DataFrame, standing: Collection[str] = ()) -> Flags:
+        """The flags that pass the gate, plus the ``standing`` ones."""
+        always = literal_table(answers.sparkSession, zip(standing), "flag string")
+        names = materialise(_gate(answers).where(~F.col("flag").isin(*standing)).union(always))
+        known = answers.where(F.col("value").isNotNull()).select("usubjid", "flag", "value")
+        return cls(names, known).among(names)
+
+    @classmethod
+    def of_table(cls, subjects: DataFrame) -> Flags:
+        """The flags that a wide table has as columns."""
+        names = flag_names(subjects)
+        name = literal_array(names, "string")[F.col("place")]
+        values = (
+            _packed(subjects, ["usubjid"], names, "values")
+            .select("usubjid", F.posexplode_outer("values").alias("place", "value"))
+            .where(F.col("value").isNotNull())
+            .select("usubjid", name.alias("flag"), "value")
+        )
+        return cls(literal_table(subjects.sparkSession, zip(names), "flag string"), values)
+
+    def among(self, names: DataFrame) -> Flags:
+        """Just the flags in a table of some of the names, which is read more than once."""
+        kept = Lookup(names, ["flag"]).join_to(self.values, "left_semi", spread_by="usubjid")
+        return Flags(names, kept)
+
+    def where(self, condition: Column) -> Flags:
+        """Just the flags whose name, ``flag``, meets a condition."""
+        return Flags(self.names.where(condition), self.values.where(condition))
+
+    def of_family(self, *families: str) -> Flags:
+        """Just the flags of these families."""
+        return self.where(F.col("flag").rlike(f"^({'|'.join(families)})"))
+
+    def counts(self, subjects: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Per flag and group of subjects with a value: ``variable``, ``n_answered``, ``n_true``."""
+        return (
+            self.values.join(subjects.select("usubjid", *by), "usubjid")
+            .groupBy(F.col("flag").alias("variable"), *by)
+            .agg(F.count("*").alias("n_answered"), F.count_if("value").alias("n_true"))
+        )
 
 
 @dataclass(frozen=True)
@@ -120,7 +171,8 @@ class Pivot:
             f"IF(_word{word} & {bit} = 0, NULL, _word{word} & {2 * bit} <> 0) AS _flag{no}"
             for no, (word, bit) in enumerate(map(_word_and_bit, range(len(self.names))))
         )
-        return rows.select(*map(quoted, kept), *map(F.expr, values)).toDF(*kept, *self.names)
+        numbered, numbers = _numbered(rows, kept)
+        return numbered.selectExpr(*numbers, *values).toDF(*kept, *self.names)
 
 
 def _word_and_bit(flag_no: int) -> tuple[int, int]:
@@ -154,32 +206,20 @@ def flag_value(subjects: DataFrame, name: str) -> Column:
     return F.col(quoted(name)) if name in subjects.columns else F.lit(None).cast("boolean")
 
 
-def flag_values(names: Sequence[str]) -> Column:
-    """The values of the named flags as an array."""
-    return F.array(*map(quoted, names)).cast("array<boolean>")
-
-
-def _numbered(subjects: DataFrame, kept: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The kept columns, and the named flags as ``_flag0``, ``_flag1`` and so on."""
-    numbers = (f"_flag{no}" for no in range(len(names)))
-    return subjects.select(*kept, *map(quoted, names)).toDF(*kept, *numbers)
-
+def join_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``join_unique`` for subject tables, with all flags sorted after the other columns.
 
-def flag_counts(subjects: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group and flag with any value in it: ``variable``, ``n_answered`` and ``n_true``."""
-    # Most flags are null. Only the others become rows, coded as twice their place plus their value.
-    codes = ", ".join(f"{2 * no} + int(_flag{no})" for no in range(len(names)))
-    listed = ", ".join(map(sql_text, names))
-    return (
-        _numbered(subjects, by, names)
-        .selectExpr(*by, f"array_compact(CAST(array({codes}) AS array<int>)) AS codes")
-        .select(*by, F.explode_outer("codes").alias("code"))
-        .where(F.col("code").isNotNull())
-        .groupBy(F.shiftright("code", 1).alias("place"), *by)
-        .agg(F.count("*").alias("n_answered"), F.sum(F.col("code").bitwiseAND(1)).alias("n_true"))
-        .withColumn("variable", F.expr(f"CAST(array({listed}) AS array<string>)[place]"))
-        .select("variable", *by, "n_answered", "n_true")
-    )
+    A table's flags cross the shuffle as one array, at a byte each where a column would take eight.
+    """
+    packed, places = dict(tables), {}
+    for no, (title, table) in enumerate(tables.items()):
+        names = flag_names(table)
+        places |= {name: f"get(_flags{no}, {place})" for place, name in enumerate(names)}
+        if names:
+            packed[title] = _packed(table, fixed_columns(table), names, f"_flags{no}")
+    joined, names = join_unique(packed, "usubjid"), sorted(places)
+    fixed = [column for column in joined.columns if not column.startswith("_flags")]
+    return joined.selectExpr(*fixed, *map(places.get, names)).toDF(*fixed, *names)
 
 
 def fold_flags(subjects: DataFrame) -> DataFrame:
@@ -188,10 +228,24 @@ def fold_flags(subjects: DataFrame) -> DataFrame:
     ``flags_true`` and ``flags_false`` replace the flags and list their names, separated by ``;``.
     """
     fixed, names = fixed_columns(subjects), flag_names(subjects)
+    all_names, values = literal_array(names, "string"), F.col("_values")
+
+    def listing(value: bool) -> Column:
+        return F.array_join(F.filter(all_names, lambda _, place: values[place] == value), ";")
+
+    return _packed(subjects, fixed, names, "_values").select(
+        *fixed, listing(True).alias("flags_true"), listing(False).alias("flags_false")
+    )
+
+
+def _packed(subjects: DataFrame, kept: Sequence[str], names: Sequence[str], into: str) -> DataFrame:
+    """The kept columns, and the values of the named flags as one array."""
+    numbered, numbers = _numbered(subjects, names)
+    values = f"CAST(array({', '.join(numbers)}) AS array<boolean>) AS {into}"
+    return numbered.selectExpr(*kept, values)
 
-    def listing(value: str) -> str:
-        texts = enumerate(map(sql_text, names))
-        cases = (f"IF(_flag{no} = {value}, {text}, NULL)" for no, text in texts)
-        return f"concat_ws({', '.join([sql_text(';'), *cases])}) AS flags_{value}"
 
-    return _numbered(subjects, fixed, names).selectExpr(*fixed, listing("true"), listing("false"))
+def _numbered(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The table with the named columns renamed so that SQL can refer to them, and the new names."""
+    numbers = {name: f"_column{no}" for no, name in enumerate(names)}
+    return rows.toDF(*(numbers.get(name, name) for name in rows.columns)), list(numbers.values())

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property, reduce
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import cached_property, partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.quoting import quoted
+from cohortloom.operators.ordering import stored_position
 from cohortloom.sources.locations import materialise
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -17,6 +22,7 @@ HOT_KEYS = 1_000
 FILTER_WORDS = 1 << 21
 
 _BYTES_PER_FIELD = 16
+_FILTER_KEYS_PER_WORD = 2
 
 
 class RepeatedKeyError(ValueError):
@@ -44,15 +50,43 @@ def join_all(base: DataFrame, parts: Iterable[DataFrame], key: str, how: str = "
     return joined.select(*unpacked)
 
 
-def require_unique(tables: Mapping[str, DataFrame], key: str) -> None:
-    """Fail, naming a table and a key, if any of the tables holds a key twice."""
-    keys = union_all(rows.select(F.lit(name).alias("table"), key) for name, rows in tables.items())
-    repeats = keys.groupBy("table", key).count().where(F.col("count") > 1)
-    # Without an order, Spark would search the partitions a few at a time.
-    if repeat := repeats.orderBy("table", key).first():
-        raise RepeatedKeyError(
-            f"{repeat['table']} holds {key} {repeat[key]!r} {repeat['count']} times"
+def join_unique(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Add the columns of the other tables to the first, making sure that none holds a key twice.
+
+    This is for tables that are not partitioned yet, such as stored ones. All their rows go through
+    one shuffle and one sort, where each key's rows are both counted and put side by side. The check
+    is made as the result is computed; do that inside ``repeated_keys_named``.
+    """
+    parts = {f"_part{no}": rows for no, rows in enumerate(tables.values())}
+    slots = (
+        rows.select(key, F.struct(*(quoted(c) for c in rows.columns if c != key)).alias(part))
+        for part, rows in parts.items()
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), slots)
+    gathered = (
+        stacked.repartition(key)
+        .groupBy(key)
+        .agg(
+            *(F.first(part, ignorenulls=True).alias(part) for part in parts),
+            F.array(*map(F.count, parts)).alias("_counts"),
         )
+    )
+    most = F.array_max("_counts")
+    title = F.element_at(F.lit(list(tables)), F.array_position("_counts", most).cast("int"))
+    complaint = F.format_string(f"<repeat>%s holds {key} '%s' %d times</repeat>", title, key, most)
+    is_kept = F.when(most > 1, F.raise_error(complaint)).otherwise(F.col("_part0").isNotNull())
+    return gathered.where(is_kept).select(key, *(f"{part}.*" for part in parts))
+
+
+@contextmanager
+def repeated_keys_named() -> Iterator[None]:
+    """Turn the failure of a job that ``join_unique`` stopped into a ``RepeatedKeyError``."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if complaint := re.search("<repeat>(.*?)</repeat>", str(failure), re.DOTALL):
+            raise RepeatedKeyError(complaint[1]) from failure
+        raise
 
 
 class Lookup:
@@ -122,23 +156,28 @@ def salted_join(
 
 
 class KeyFilter:
-    """Splits tables into the rows of certain keys and the rest, without a shuffle.
+    """Splits tables into the rows of certain distinct keys and the rest.
 
-    The keys are kept as a bitmap of their hashes, at most ``FILTER_WORDS`` rows, which can always
-    be broadcast. The price is that some other keys count as inside too, with all their rows.
+    Up to a few million keys are kept as a bitmap of their hashes, at most ``FILTER_WORDS`` rows,
+    which can always be broadcast. No row is shuffled then, at the price that up to 3% of the other
+    keys count as inside too, with all their rows. More keys would crowd the bitmap, and are joined
+    exactly.
     """
 
     def __init__(self, keys: DataFrame, key: str):
+        self._key, self._keys = key, materialise(keys.select(key))
+        self._n_keys = self._keys.count()
         place = F.pmod(F.xxhash64(key), FILTER_WORDS * 64)
         self._word = F.shiftright(place, 6)
         self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
-        self._words = materialise(
-            keys.groupBy(self._word.alias("_word")).agg(F.bit_or(self._bit).alias("_bits"))
-        )
+        self._words = None
+        if self._n_keys <= FILTER_WORDS * _FILTER_KEYS_PER_WORD:
+            by_word = self._keys.groupBy(self._word.alias("_word"))
+            self._words = materialise(by_word.agg(F.bit_or(self._bit).alias("_bits")))
 
     def is_empty(self) -> bool:
         """Whether there are no keys."""
-        return self._words.isEmpty()
+        return not self._n_keys
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows of all the keys, and perhaps of some others."""
@@ -149,5 +188,14 @@ class KeyFilter:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._words is None:
+            return self._exact_join(rows, how)
         is_set = (F.col("_word") == self._word) & (F.col("_bits").bitwiseAND(self._bit) != 0)
         return rows.join(F.broadcast(self._words), is_set, how)
+
+    def _exact_join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Inside a struct, null is a key like any other. Copies differ only in their position."""
+        key = F.struct(self._key).alias("_key")
+        marked = rows.select("*", key, F.xxhash64(stored_position(rows)).alias("_position"))
+        found = Lookup(self._keys.select(key), ["_key"]).join_to(marked, how, spread_by="_position")
+        return found.drop("_key", "_position")

@@ -7,31 +7,63 @@ between.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators.flags import FAMILIES, flags_last, fold_flags
+from cohortloom.operators.flags import FAMILIES, Pivot, flags_last, fold_flags, keep_flags
 from cohortloom.plans.cohort import Cohort
-from cohortloom.preparation.sparse import without_sparse_flags
+from cohortloom.preparation.sparse import kept_and_sparse
+from cohortloom.preparation.variables import (
+    SLIDERS,
+    UPPER_RESPIRATORY_SYMPTOMS,
+    with_analysis_variables,
+)
+from cohortloom.session import side_by_side
 from cohortloom.settings import DEFAULTS, Settings
+from cohortloom.sources.locations import materialise, released_scratch
 from cohortloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 
-def _all_domains(cohort: Cohort) -> DataFrame:
-    return cohort.preprocessed(*cohort.all_parts, flags=FAMILIES, countries=True)
+def analysis_table(cohort: Cohort) -> tuple[DataFrame, list[str]]:
+    """The preprocessed subjects without the sparse flags, and the names of those.
 
+    Flags are counted in long form, so the sparse ones never become columns, and the wide table is
+    joined only when it is written.
+    """
+    spark = cohort.delivery.spark
+
+    def who_is_measured() -> DataFrame:
+        subjects = cohort.assembled(cohort.icu).select("usubjid", "ever_icu")
+        return materialise(subjects.withColumnsRenamed(SLIDERS))
+
+    def surviving_flags() -> tuple[Pivot, list[str], list[str]]:
+        subjects, flags = side_by_side(spark, [who_is_measured, cohort.flags])
+        kept, sparse = kept_and_sparse(subjects, flags)
+        # These feed an analysis variable even if they are too sparse to stay.
+        feeding = [name for name in sparse if name in UPPER_RESPIRATORY_SYMPTOMS]
+        return Pivot.of(flags.values, kept + feeding), kept, sparse
 
+    cleaning = partial(cohort.cleaned, *cohort.all_parts, countries=True)
+    cleaned, (pivot, kept, sparse) = side_by_side(spark, [cleaning, surviving_flags])
+    table = with_analysis_variables(pivot.added_to(cleaned), cohort.settings)
+    return keep_flags(table, kept), sparse
+
+
+@released_scratch()
 def preprocess_subjects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the wide subject table with outliers blanked and all analysis variables derived."""
-    table = flags_last(_all_domains(Cohort.open(spark, data_dir, settings)))
+    cohort = Cohort.open(spark, data_dir, settings)
+    table = flags_last(cohort.preprocessed(*cohort.all_parts, flags=FAMILIES, countries=True))
     store = TableStore.open(spark, data_dir, store_dir)
     return fold_flags(store.write("preprocess_subjects", table))
 
 
+@released_scratch()
 def drop_sparse_columns(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -39,7 +71,7 @@ def drop_sparse_columns(
 
     The names of the dropped columns are logged, and ``dropped_columns`` reads them back.
     """
-    table, dropped = without_sparse_flags(_all_domains(Cohort.open(spark, data_dir, settings)))
+    table, dropped = analysis_table(Cohort.open(spark, data_dir, settings))
     log.info("dropped %d sparse columns: %s", len(dropped), ", ".join(dropped))
     store = TableStore.open(spark, data_dir, store_dir)
     stored = store.write("drop_sparse_columns", table, dropped_columns=dropped)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.domains import symptoms, treatments
 from cohortloom.domains.pregnancy import PREGNANCY_FLAG
-from cohortloom.operators.flags import flags_last, fold_flags
-from cohortloom.operators.joins import join_all, require_unique, union_all
+from cohortloom.operators.flags import flags_last, fold_flags, join_wide
+from cohortloom.operators.joins import repeated_keys_named, union_all
 from cohortloom.plans.cohort import Cohort
 from cohortloom.preparation.outliers import clean
 from cohortloom.preparation.sparse import without_sparse_flags
@@ -22,7 +22,7 @@ from cohortloom.session import once, side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.literal import literal_table
-from cohortloom.sources.locations import materialise
+from cohortloom.sources.locations import materialise, released_scratch
 from cohortloom.sources.store import TableStore, Version
 
 log = logging.getLogger(__name__)
@@ -117,7 +117,8 @@ class CohortBuild:
             return earlier.rows()
         rows = recipe()
         notes = {"run_no": self.run_no, "source": self._source(), **self._notes.get(stage, {})}
-        stored = self.store.write(stage, rows, PARTITIONED_BY.get(stage, ()), **notes)
+        with repeated_keys_named():
+            stored = self.store.write(stage, rows, PARTITIONED_BY.get(stage, ()), **notes)
         log.info("%s: built in run %s", stage, self.run_no)
         return stored
 
@@ -168,11 +169,9 @@ class CohortBuild:
 
     def _assemble(self) -> DataFrame:
         tables = self.run(SUBJECT_TABLES)
-        require_unique(tables, "usubjid")
         # Pregnancy comes from its own domain, even where it is a common history term too.
         tables["comorbidity_table"] = tables["comorbidity_table"].drop(PREGNANCY_FLAG)
-        subjects, *parts = tables.values()
-        return flags_last(join_all(subjects, parts, "usubjid"))
+        return join_wide(tables)
 
     def _preprocess(self) -> DataFrame:
         cleaned = clean(self.table("assemble_subjects"), self.settings)
@@ -184,6 +183,7 @@ class CohortBuild:
         return table
 
 
+@released_scratch()
 def build_cohort(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -194,6 +194,7 @@ def build_cohort(
     return build.report()
 
 
+@released_scratch()
 def assemble_subjects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from cohortloom.operators.flags import (
     ICU_TREATMENTS,
     SYMPTOMS,
     TREATMENTS,
+    Flags,
     Pivot,
 )
 from cohortloom.operators.joins import join_all, union_all
@@ -119,10 +120,9 @@ class Cohort:
         }
         return union_all(side_by_side(self.delivery.spark, map(answers_to.get, families)))
 
-    def flags(self, families: Collection[str] = FAMILIES) -> Pivot:
-        """The common flags of the given families, for all subjects who have a value for any."""
-        standing = [name for name in STANDING_FLAGS if name.startswith(tuple(families))]
-        return Pivot.of_common(self.flag_answers(families), standing)
+    def flags(self, families: Collection[str] = FAMILIES) -> Flags:
+        """The common flags of the given families in long form, of all subjects, enrolled or not."""
+        return Flags.of_common(self.flag_answers(families), _standing(families))
 
     def assembled(
         self, *parts: Part, flags: Collection[str] = (), countries: bool = False
@@ -130,16 +130,17 @@ class Cohort:
         """The enrolled subjects with the columns of the given parts and families of flags."""
         return self._joined([partial(self.subjects, countries), *parts], flags)
 
+    def cleaned(self, *parts: Part, countries: bool = False) -> DataFrame:
+        """The enrolled subjects with the given parts, less impossible values and outliers."""
+        subjects = self.assembled(*parts, countries=countries)
+        is_read_twice = bool(trimmed_columns(subjects))
+        return clean(materialise(subjects) if is_read_twice else subjects, self.settings)
+
     def preprocessed(
         self, *parts: Part, flags: Collection[str] = (), countries: bool = False
     ) -> DataFrame:
-        """The same, cleaned and with the analysis variables."""
-
-        def cleaned() -> DataFrame:
-            subjects = self.assembled(*parts, countries=countries)
-            is_read_twice = bool(trimmed_columns(subjects))
-            return clean(materialise(subjects) if is_read_twice else subjects, self.settings)
-
+        """The cleaned subjects with the given families of flags, and the analysis variables."""
+        cleaned = partial(self.cleaned, *parts, countries=countries)
         return with_analysis_variables(self._joined([cleaned], flags), self.settings)
 
     def _joined(self, parts: Sequence[Part], families: Collection[str]) -> DataFrame:
@@ -149,9 +150,12 @@ class Cohort:
             subjects, *others = side_by_side(spark, parts)
             return join_all(subjects, others, "usubjid")
 
+        def pivot() -> Pivot:
+            return Pivot.of_common(self.flag_answers(families), _standing(families))
+
         if not families:
             return join_parts()
-        subjects, flags = side_by_side(spark, [join_parts, partial(self.flags, families)])
+        subjects, flags = side_by_side(spark, [join_parts, pivot])
         return flags.added_to(subjects)
 
     def _harmonise_symptoms(self) -> DataFrame:
@@ -178,3 +182,7 @@ class Cohort:
     def _on_icu_treatments(self) -> DataFrame:
         icu = self.icu()
         return treatments.icu_treatment_answers(self._treatment_courses(), icu, self.settings)
+
+
+def _standing(families: Collection[str]) -> list[str]:
+    return [name for name in STANDING_FLAGS if name.startswith(tuple(families))]

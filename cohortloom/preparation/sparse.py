@@ -5,30 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.operators.flags import ICU_TREATMENTS, flag_counts, flag_names, keep_flags
-from cohortloom.sources.literal import literal_table
+from cohortloom.operators.flags import ICU_TREATMENTS, Flags, keep_flags
 
 # The lowest share that is 90% when given to two decimal places.
 SPARSE_SHARE = 0.895
 
 
-def flag_profile(subjects: DataFrame) -> DataFrame:
-    """Per flag of a preprocessed table: its yes, no and missing counts, and whether it is dropped.
+def flag_profile(subjects: DataFrame, flags: Flags) -> DataFrame:
+    """Per flag its yes, no and missing counts among preprocessed subjects, and if it is dropped.
 
-    Intensive care flags are measured on the subjects who were in intensive care. The table is read
-    twice.
+    Intensive care flags are measured on the subjects who were in intensive care. The subjects are
+    read twice.
     """
-    in_icu = F.col("slider_icu_ever")
+    in_icu, is_icu_flag = F.col("slider_icu_ever"), F.col("variable").startswith(ICU_TREATMENTS)
     n_all, n_icu = subjects.agg(F.count("*"), F.count_if(in_icu)).first()
-    names = flag_names(subjects)
-    measured = literal_table(
-        subjects.sparkSession,
-        ((name, n_icu if name.startswith(ICU_TREATMENTS) else n_all) for name in names),
-        "variable string, n_measured bigint",
-    )
+    n_measured = F.when(is_icu_flag, n_icu).otherwise(n_all).cast("bigint")
+    measured = flags.names.toDF("variable").withColumn("n_measured", n_measured)
     answered = (
-        flag_counts(subjects, names, by=["slider_icu_ever"])
-        .where(in_icu | ~F.col("variable").startswith(ICU_TREATMENTS))
+        flags.counts(subjects, by=["slider_icu_ever"])
+        .where(in_icu | ~is_icu_flag)
         .groupBy("variable")
         .agg(F.sum("n_answered").alias("n_answered"), F.sum("n_true").alias("n_true"))
     )
@@ -48,8 +43,14 @@ def flag_profile(subjects: DataFrame) -> DataFrame:
     )
 
 
+def kept_and_sparse(subjects: DataFrame, flags: Flags) -> tuple[list[str], list[str]]:
+    """The names of the flags that stay in the analysis table, and of those that are dropped."""
+    verdicts = sorted(flag_profile(subjects, flags).select("variable", "dropped").collect())
+    kept = [name for name, is_dropped in verdicts if not is_dropped]
+    return kept, [name for name, is_dropped in verdicts if is_dropped]
+
+
 def without_sparse_flags(subjects: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A preprocessed table without its sparse flags, and the names of those."""
-    sparse = {row.variable for row in flag_profile(subjects).where("dropped").collect()}
-    kept = [name for name in flag_names(subjects) if name not in sparse]
-    return keep_flags(subjects, kept), sorted(sparse)
+    """A stored preprocessed table without its sparse flags, and the names of those."""
+    kept, sparse = kept_and_sparse(subjects, Flags.of_table(subjects))
+    return keep_flags(subjects, kept), sparse

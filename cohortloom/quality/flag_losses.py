@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.domains import symptoms, treatments
-from cohortloom.operators.flags import FAMILIES
 from cohortloom.operators.joins import union_all
 from cohortloom.plans.cohort import Cohort
 from cohortloom.preparation.sparse import flag_profile
@@ -74,7 +73,7 @@ def flag_missingness(
 ) -> DataFrame:
     """Count yes, no and missing for every flag, and tell which are too sparse to keep."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return flag_profile(cohort.preprocessed(cohort.icu, flags=FAMILIES))
+    return flag_profile(cohort.preprocessed(cohort.icu), cohort.flags())
 
 
 def follow_up_counts(

@@ -7,38 +7,42 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.statistics import phi_coefficient
 from cohortloom.operators.cooccurrence import CELLS, pair_counts
-from cohortloom.operators.flags import FAMILIES, SYMPTOMS, flag_counts, flag_names, flag_value
+from cohortloom.operators.flags import SYMPTOMS, Flags
 from cohortloom.plans.cohort import Cohort
-from cohortloom.preparation.sparse import without_sparse_flags
+from cohortloom.preparation.sparse import flag_profile
 from cohortloom.settings import DEFAULTS, Settings
+from cohortloom.sources.locations import materialise
 
 COMBINED_SYMPTOMS = 5
 NOT_A_SYMPTOM = "symptoms_asymptomatic"
 
 
-def prevalence_by_age(subjects: DataFrame) -> DataFrame:
-    """Per flag and ten-year band, the share of yes among the subjects who answered."""
-    counts = flag_counts(subjects, flag_names(subjects), by=["slider_agegp10"])
+def prevalence_by_age(subjects: DataFrame, flags: Flags) -> DataFrame:
+    """Per flag that is not sparse and ten-year band, the share of yes among those who answered."""
+    subjects = materialise(subjects.select("usubjid", "slider_icu_ever", "slider_agegp10"))
+    kept = flag_profile(subjects, flags).where(~F.col("dropped")).select("variable").toDF("flag")
+    counts = flags.among(materialise(kept)).counts(subjects, by=["slider_agegp10"])
     return counts.withColumn("prevalence", F.col("n_true") / F.col("n_answered"))
 
 
-def commonest_symptoms(subjects: DataFrame, how_many: int) -> list[str]:
+def commonest_symptoms(subjects: DataFrame, flags: Flags, how_many: int) -> list[str]:
     """The symptom flags that are true for most subjects, ties going by name."""
-    names = [name for name in flag_names(subjects, SYMPTOMS) if name != NOT_A_SYMPTOM]
-    n_true = {row.variable: row.n_true for row in flag_counts(subjects, names, by=[]).collect()}
-    return sorted(names, key=lambda name: (-n_true.get(name, 0), name))[:how_many]
+    symptoms = flags.of_family(SYMPTOMS).where(F.col("flag") != NOT_A_SYMPTOM)
+    counted = symptoms.names.toDF("variable").join(symptoms.counts(subjects), "variable", "left")
+    commonest = counted.orderBy(F.zeroifnull("n_true").desc(), "variable").take(how_many)
+    return [row.variable for row in commonest]
 
 
-def combination_counts(subjects: DataFrame, names: list[str]) -> DataFrame:
+def combination_counts(subjects: DataFrame, flags: Flags, names: list[str]) -> DataFrame:
     """Among the subjects who answered all named flags, how many have each exact set of them."""
-    values = {name: flag_value(subjects, name) for name in sorted(names)}
-    answered_all = F.lit(bool(names))
-    for value in values.values():
-        answered_all &= value.isNotNull()
-    combination = F.concat_ws(";", *(F.when(value, name) for name, value in values.items()))
+    present = F.sort_array(F.collect_list(F.when(F.col("value"), F.col("flag"))))
     counts = (
-        subjects.where(answered_all)
-        .groupBy(combination.alias("combination"))
+        flags.values.where(F.col("flag").isin(names))
+        .groupBy("usubjid")
+        .agg(F.count("*").alias("n_answered"), F.array_join(present, ";").alias("combination"))
+        .where(F.col("n_answered") == len(names))
+        .join(subjects.select("usubjid"), "usubjid", "left_semi")
+        .groupBy("combination")
         .agg(F.count("*").alias("n_subjects"))
     )
     # The window sees one row per subset of the names.
@@ -46,9 +50,9 @@ def combination_counts(subjects: DataFrame, names: list[str]) -> DataFrame:
     return counts.withColumn("share", F.col("n_subjects") / total)
 
 
-def symptom_correlations(subjects: DataFrame) -> DataFrame:
+def symptom_correlations(subjects: DataFrame, flags: Flags) -> DataFrame:
     """The two-by-two table and phi coefficient of every pair of symptoms."""
-    counts = pair_counts(subjects, flag_names(subjects, SYMPTOMS))
+    counts = pair_counts(flags.of_family(SYMPTOMS), subjects)
     return counts.withColumn("phi", phi_coefficient(*map(F.col, CELLS)))
 
 
@@ -57,9 +61,7 @@ def flag_prevalence_by_age(
 ) -> DataFrame:
     """Report how common each flag of the analysis table is in every ten-year age band."""
     cohort = Cohort.open(spark, data_dir, settings)
-    subjects = cohort.preprocessed(cohort.icu, flags=FAMILIES)
-    analysis_table, _ = without_sparse_flags(subjects)
-    return prevalence_by_age(analysis_table)
+    return prevalence_by_age(cohort.preprocessed(cohort.icu), cohort.flags())
 
 
 def symptom_combinations(
@@ -67,11 +69,12 @@ def symptom_combinations(
 ) -> DataFrame:
     """Count the exact combinations in which the five commonest admission symptoms occur."""
     cohort = Cohort.open(spark, data_dir, settings)
-    subjects = cohort.assembled(flags=[SYMPTOMS])
-    return combination_counts(subjects, commonest_symptoms(subjects, COMBINED_SYMPTOMS))
+    subjects, flags = cohort.assembled(), cohort.flags([SYMPTOMS])
+    names = commonest_symptoms(subjects, flags, COMBINED_SYMPTOMS)
+    return combination_counts(subjects, flags, names)
 
 
 def symptom_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how strongly every two admission symptoms go together, for a heat map."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return symptom_correlations(cohort.assembled(flags=[SYMPTOMS]))
+    return symptom_correlations(cohort.assembled(), cohort.flags([SYMPTOMS]))

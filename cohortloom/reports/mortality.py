@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from cohortloom.domains.outcomes import DEATH, DISCHARGE, is_resolved
 from cohortloom.functions.statistics import wilson_interval
-from cohortloom.operators.flags import COMORBIDITIES, flag_counts, flag_names
+from cohortloom.operators.flags import COMORBIDITIES, Flags
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
 
 STRATA = ["slider_agegp10", "slider_sex"]
 
 
-def death_odds(subjects: DataFrame) -> DataFrame:
+def death_odds(subjects: DataFrame, flags: Flags) -> DataFrame:
     """Per comorbidity the crude odds ratio of death, and the Mantel-Haenszel one by age and sex."""
     resolved = subjects.where(is_resolved()).dropna(subset=STRATA)
     exposed, unexposed = F.col("n_true"), F.col("n_answered") - F.col("n_true")
     died = (F.col("outcome") == DEATH).cast("double")
     strata = (
-        flag_counts(resolved, flag_names(subjects, COMORBIDITIES), by=[*STRATA, "outcome"])
+        flags.of_family(COMORBIDITIES)
+        .counts(resolved, by=[*STRATA, "outcome"])
         .groupBy("variable", *STRATA)
         .agg(
             F.sum("n_answered").alias("n"),
@@ -109,7 +110,7 @@ def comorbidity_death_odds(
 ) -> DataFrame:
     """Estimate each comorbidity's odds ratio for death, crude and adjusted for age and sex."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return death_odds(cohort.preprocessed(cohort.outcomes, flags=[COMORBIDITIES]))
+    return death_odds(cohort.preprocessed(cohort.outcomes), cohort.flags([COMORBIDITIES]))
 
 
 def case_fatality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,7 +12,7 @@ from cohortloom.domains.treatments import (
     is_oxygen,
     load_harmonised_treatments,
 )
-from cohortloom.operators.flags import ICU_TREATMENTS, TREATMENTS, flag_counts, flag_names
+from cohortloom.operators.flags import ICU_TREATMENTS, TREATMENTS, Flags
 from cohortloom.operators.selection import first_per_key, yes_first
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
@@ -22,7 +22,7 @@ from cohortloom.sources.delivery import Delivery
 BRIDGED_DAYS = 1
 
 
-def monthly_use(subjects: DataFrame) -> DataFrame:
+def monthly_use(subjects: DataFrame, flags: Flags) -> DataFrame:
     """Per treatment flag and month of admission the share treated, and that of the month before."""
     by_month = Window.partitionBy("variable").orderBy("month_start")
     follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
@@ -30,7 +30,8 @@ def monthly_use(subjects: DataFrame) -> DataFrame:
         "month_start", F.trunc("date_admit", "month")
     )
     return (
-        flag_counts(dated, flag_names(subjects, TREATMENTS, ICU_TREATMENTS), by=["month_start"])
+        flags.of_family(TREATMENTS, ICU_TREATMENTS)
+        .counts(dated, by=["month_start"])
         .withColumnRenamed("n_true", "n_treated")
         .withColumn("share", F.col("n_treated") / F.col("n_answered"))
         .withColumn("previous_share", F.when(follows_on, F.lag("share").over(by_month)))
@@ -82,7 +83,7 @@ def treatment_use_by_month(
 ) -> DataFrame:
     """Follow the use of each treatment, on wards and in intensive care, by month of admission."""
     cohort = Cohort.open(spark, data_dir, settings)
-    return monthly_use(cohort.assembled(flags=[TREATMENTS, ICU_TREATMENTS]))
+    return monthly_use(cohort.assembled(), cohort.flags([TREATMENTS, ICU_TREATMENTS]))
 
 
 def early_oxygen_timing(

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from cohortloom.operators.flags import flag_names, fold_flags
+from cohortloom.operators.flags import Flags, flag_names, fold_flags
 from cohortloom.operators.joins import RepeatedKeyError
 from cohortloom.plans.analysis_table import dropped_columns
 from cohortloom.plans.build import CohortBuild, build_cohort
@@ -80,7 +80,8 @@ def test_nothing_more_is_sparse_in_the_analysis_table(report, store):
 
 
 def test_reports_run_on_the_stored_analysis_table(report, store, awkward_expected):
-    prevalence = prevalence_by_age(store.read("drop_sparse_columns"))
+    stored = store.read("drop_sparse_columns")
+    prevalence = prevalence_by_age(stored, Flags.of_table(stored))
     awkward_expected.check("flag_prevalence_by_age", prevalence)
 
 

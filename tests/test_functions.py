@@ -12,12 +12,11 @@ from cohortloom.domains.outcomes import outcome_of
 from cohortloom.functions.age import age_band_columns, age_in_years
 from cohortloom.functions.calendar import admission_calendar_columns
 from cohortloom.functions.nutrition import body_mass_index, nutrition_class
-from cohortloom.functions.quoting import sql_text
 from cohortloom.functions.statistics import phi_coefficient, wilson_interval
 from cohortloom.functions.text import ascii_fold
 from cohortloom.functions.values import map_values, number_within, numeral, yes_no
 from cohortloom.settings import DEFAULTS
-from cohortloom.sources.literal import literal_table
+from cohortloom.sources.literal import literal_array, literal_table
 from cohortloom.vocabulary.terms import SYMPTOM_TERMS, TREATMENT_TERMS
 
 
@@ -170,5 +169,5 @@ def test_phi_does_not_overflow(check):
 
 
 @pytest.mark.parametrize("text", ["", "it's", "a\\b\n", "${spark.master}", "%_é山😷"])
-def test_sql_text_is_taken_literally(spark, text):
-    assert spark.range(1).select(F.expr(sql_text(text))).first()[0] == text
+def test_a_constant_array_takes_text_literally(spark, text):
+    assert spark.range(1).select(literal_array([text], "string")).first()[0] == [text]

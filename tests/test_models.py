@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortloom.models import death_risk, term_coder
+from cohortloom.models import death_risk, imputation, term_coder
 from cohortloom.models.imputation import IMPUTED_COLUMNS, N_IMPUTATIONS, impute, impute_measurements
 from cohortloom.models.symptom_clusters import find_clusters, symptom_clusters
 from cohortloom.sources.literal import literal_table
@@ -55,6 +55,17 @@ class TestDeathRisk:
         assert report["weight_age"] == pytest.approx(weights[1], abs=1e-7)
         assert report["later_auc"] > (0.7 if cohort == "sample" else 0)
 
+    def test_the_area_under_the_curve_is_exact_for_many_subjects(self, spark):
+        chance = np.random.default_rng(0)
+        risks = chance.random(20_000).round(4)
+        died = chance.random(20_000) < risks
+        scored = literal_table(spark, zip(risks, died * 1.0), "risk double, died double")
+        report = death_risk.report_on(scored.withColumn("in_test", F.lit(True)), {"age": 1.0})
+        survivors = np.sort(risks[~died])
+        ranks = [survivors.searchsorted(risks[died], side) for side in ("left", "right")]
+        exact = np.mean(ranks) / len(survivors)
+        assert dict(report.collect())["later_auc"] == pytest.approx(exact, abs=1e-12)
+
     def test_no_risk_without_both_outcomes_in_training(self, spark, tmp_path):
         stays = {"early": (date(2021, 12, 31), "Died"), "late": (date(2022, 1, 1), "Alive")}
         data_dir = write_delivery(
@@ -179,6 +190,31 @@ class TestImputation:
         assert drawn[hidden].var(axis=1, ddof=1).mean() == pytest.approx(3**2, rel=0.3)
         assert draws(subjects.repartition(3)) == pytest.approx(drawn, rel=1e-9)
 
+    def test_the_pooled_error_is_what_the_observed_values_support(self, spark):
+        chance = np.random.default_rng(0)
+        girths = [*chance.normal(30, 10, 400), *[None] * 3_600]
+        rows = zip(map(str, range(4_000)), chance.normal(60, 15, 4_000), girths)
+        subjects = literal_table(spark, rows, "usubjid string, age double, vs_muarmcir double")
+        imputed = impute(subjects, ["vs_muarmcir"], [F.col("age")], n_imputations=200)
+        estimates = imputed.groupBy("imputation_no").agg(
+            F.avg("vs_muarmcir"), F.variance("vs_muarmcir") / 4_000
+        )
+        _, means, variances = np.array(estimates.collect()).T
+        pooled = np.sqrt(variances.mean() + (1 + 1 / 200) * means.var(ddof=1))
+        assert pooled == pytest.approx(np.std(girths[:400], ddof=1) / 20, rel=0.15)
+
+    def test_the_fit_takes_as_many_passes_as_it_needs(self, spark, monkeypatch, caplog):
+        monkeypatch.setattr(imputation, "TOLERANCE", 0.002)
+        chance = np.random.default_rng(0)
+        ages = np.sort(chance.normal(60, 15, 2_000))
+        pulses = [*(ages[:400] + chance.normal(0, 2, 400)), *[None] * 1_600]
+        rows = zip(map(str, range(2_000)), ages, pulses)
+        subjects = literal_table(spark, rows, "usubjid string, age double, vs_pulse double")
+        with caplog.at_level("INFO", imputation.__name__):
+            impute(subjects, ["vs_pulse"], [F.col("age")], n_imputations=1)
+        ((n_passes, last_move),) = (record.args for record in caplog.records)
+        assert n_passes > 12 and last_move < 0.002
+
     def test_every_subject_is_completed(self, spark, awkward_dir, awkward_expected):
         measured = f"SELECT usubjid, {', '.join(IMPUTED_COLUMNS)} FROM preprocess_subjects"
         subjects = sorted(awkward_expected.query(measured, "preprocess_subjects").fetchall())

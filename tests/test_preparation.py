@@ -65,10 +65,10 @@ def test_sparse_flags(spark, n_in_icu, sparse):
         "symptomatic": range(0),
     }
     rows = [
-        (no < n_in_icu, *(False if no in who else None for who in answered.values()))
+        (no, no < n_in_icu, *(False if no in who else None for who in answered.values()))
         for no in range(200)
     ]
     ddl = ", ".join(f"{column} boolean" for column in ("slider_icu_ever", *answered))
-    table, dropped = without_sparse_flags(literal_table(spark, rows, ddl))
+    table, dropped = without_sparse_flags(literal_table(spark, rows, f"usubjid int, {ddl}"))
     assert dropped == sparse
-    assert set(table.columns) == {"slider_icu_ever", *answered} - set(sparse)
+    assert set(table.columns) == {"usubjid", "slider_icu_ever", *answered} - set(sparse)

@@ -9,27 +9,19 @@ from pyspark.sql import functions as F
 
 from cohortloom.domains.symptoms import load_harmonised_answers
 from cohortloom.domains.treatments import load_harmonised_treatments
+from cohortloom.operators.flags import Pivot, flag_names
 from cohortloom.operators.joins import Lookup
+from cohortloom.plans.analysis_table import drop_sparse_columns
+from cohortloom.plans.build import assemble_subjects
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS
+from cohortloom.sources.locations import shared_folder
+from cohortloom.sources.store import TableStore
 from cohortloom.vocabulary.loading import load_vocabularies
 from cohortloom.vocabulary.terms import SYMPTOM_TERMS
 from cohortloom.vocabulary.unknown_terms import unknown_terms
 
-
-@pytest.fixture(autouse=True)
-def nothing_is_small(spark):
-    """Keep Spark from broadcasting or merging anything just because the test data is small."""
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.maxMetadataStringLength": "1000",
-    }
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    yield
-    for key in conf:
-        spark.conf.unset(key)
+pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
 
 @pytest.fixture
@@ -67,6 +59,42 @@ def test_assembly_adds_no_shuffle(cohort, plan_of):
     assert shuffle_keys(plan).count(["usubjid"]) == 5
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is stored during the test."""
+    plans, write = {}, TableStore.write
+
+    def spy(store, table, rows, *layout, **notes):
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans[table] = explain(rows._jdf.queryExecution(), "formatted")
+        return write(store, table, rows, *layout, **notes)
+
+    monkeypatch.setattr(TableStore, "write", spy)
+    return plans
+
+
+def test_stored_stages_are_checked_and_joined_in_one_shuffle(spark, awkward_dir, written_plans):
+    scratch = shared_folder(spark) / "scratch"
+    before = scratch.names()
+    assemble_subjects(spark, awkward_dir)
+    plan = written_plans["assemble_subjects"]
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["usubjid", *(f"_part{no}" for no in range(11))]
+    assert len(re.findall(r"\) Sort\n", plan)) == 1 and "raise_error" in plan
+    assert len(re.findall(r"_flags\d+, array\(", plan)) == 5
+    assert not re.search(r"(struct\(|, )(comorbid|symptoms|treat|icu_treat)_\w*, ", plan)
+    assert scratch.names() == before
+
+
+def test_only_surviving_flags_are_pivoted_and_joined(spark, awkward_dir, tmp_path, monkeypatch):
+    joined, added_to = [], Pivot.added_to
+    monkeypatch.setattr(Pivot, "added_to", lambda *both: joined.append(both[0]) or added_to(*both))
+    drop_sparse_columns(spark, awkward_dir, tmp_path)
+    stored = TableStore.open(spark, awkward_dir, tmp_path).current("drop_sparse_columns")
+    assert [pivot.names for pivot in joined] == [flag_names(stored.rows())]
+    assert stored.notes["dropped_columns"]
+
+
 def test_recoding_shuffles_term_counts_but_not_rows(cohort, plan_of):
     treatments = plan_of(load_harmonised_treatments(cohort.delivery, DEFAULTS))
     assert shuffle_keys(treatments) == [["_start_term", "incat"]]
