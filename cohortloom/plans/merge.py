@@ -5,7 +5,7 @@ own records, so only subjects whose records differ from the last pull are import
 exception is which flags exist, since that depends on counts over everybody. Two tables are stored
 beside the subject table for this:
 
-* a digest of each subject's records, which finds new, late and withdrawn records alike;
+* a digest of each subject's records, which finds new, late, corrected and withdrawn records alike;
 * all flag answers before the frequency gate, so that a term that newly reaches its minimum can be
   filled in for the other subjects without recoding their records.
 
@@ -27,7 +27,7 @@ from cohortloom.plans.cohort import STANDING_FLAGS, Cohort
 from cohortloom.session import side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
-from cohortloom.sources.locations import materialise
+from cohortloom.sources.locations import materialise, released_scratch
 from cohortloom.sources.schemas import DOMAINS, LOOKUPS
 from cohortloom.sources.store import TableStore, Version
 
@@ -48,13 +48,15 @@ class _Earlier(NamedTuple):
 
 
 def record_digests(delivery: Delivery) -> DataFrame:
-    """Per subject a digest of which records there are, a record being its number and entry time."""
-    records = union_all(
-        delivery[table].select(
-            "usubjid", F.xxhash64(F.lit(table), "rec_id", "entered_at").alias("record")
-        )
-        for table in DOMAINS
-    )
+    """Per subject a digest of all declared columns of all records."""
+
+    def hashed(table: str) -> DataFrame:
+        # A hash skips nulls, so it must be told where they are.
+        columns = (f"{column}, {column} IS NULL" for column in DOMAINS[table])
+        record = f"xxhash64('{table}', {', '.join(columns)}) AS record"
+        return delivery[table].selectExpr("usubjid", record)
+
+    records = union_all(map(hashed, DOMAINS))
     # Copies cancel out in the exclusive or. The sum sees them, on too few bits to overflow.
     digest = F.xxhash64(F.count("*"), F.bit_xor("record"), F.sum(F.pmod("record", 1 << 20)))
     return records.groupBy("usubjid").agg(digest.alias("digest"))
@@ -162,6 +164,7 @@ def subject_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+@released_scratch()
 def update_subjects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -172,6 +175,7 @@ def update_subjects(
     return subject_changes(before.rows() if before else after.where(F.lit(False)), after)
 
 
+@released_scratch()
 def merge_new_pull(
     spark: SparkSession,
     data_dir: str,

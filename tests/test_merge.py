@@ -20,6 +20,7 @@ from cohortloom.sources.schemas import DOMAINS
 from cohortloom.sources.store import TableStore
 from tests.expected import Expected, assert_same_rows
 from tests.made_up import awkward_tables, write_delivery
+from tests.worked import symptom_records
 
 
 def subjects_by_id(expected):
@@ -106,3 +107,25 @@ def test_a_series_of_pulls(spark, tmp_path):
     merged = store.current(SUBJECTS)
     assert flag_names(merged.rows(), "treat_") == ["treat_oxygen_therapy", "treat_zinc"]
     assert merge_pull(Delivery(spark, second), store, settings).name == merged.name
+
+
+@pytest.mark.parametrize(
+    "table, correction",
+    [("dispositions", {"dsterm": "Died"}), ("symptom_history", {"samodify": None})],
+)
+def test_a_corrected_record_updates_its_subject(spark, tmp_path, table, correction):
+    subjects = [{"usubjid": f"S{no}"} for no in range(101)]
+    tables = {
+        "demographics": subjects,
+        "dispositions": [subject | {"dsterm": "Alive"} for subject in subjects],
+        "symptom_history": symptom_records("usubjid", *map(dict.values, subjects), saterm="cough"),
+    }
+    store_dir = tmp_path / "store"
+    update_subjects(spark, write_delivery(tmp_path / "first", **tables), store_dir)
+    tables[table][0] |= correction
+    second = write_delivery(tmp_path / "second", **tables)
+
+    changes = update_subjects(spark, second, store_dir)
+    changed = changes.where("change_kind <> 'unchanged'").select("usubjid", "change_kind")
+    assert changed.collect() == [("S0", "updated")]
+    Expected(second).check("assemble_subjects", changes.drop("change_kind"))
