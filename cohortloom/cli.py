@@ -44,14 +44,8 @@ def _tables(options: argparse.Namespace) -> None:
 
 
 def _land(options: argparse.Namespace) -> None:
-    land_extract(
-        open_session(),
-        options.extract,
-        options.table,
-        options.data_dir,
-        options.settings.pull_date,
-        line_breaks=not options.single_line,
-    )
+    pull_date = options.settings.pull_date
+    land_extract(open_session(), options.extract, options.table, options.data_dir, pull_date)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -93,7 +87,6 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("table", choices=SCHEMAS)
     land.add_argument("extract", help="a CSV file or a folder of them")
     land.add_argument("data_dir", help="the folder of the delivery's tables")
-    land.add_argument("--single-line", action="store_true", help="no field holds a line break")
     land.set_defaults(command=_land)
 
     stream = commands.add_parser("stream", parents=[shared], help="process files as they arrive")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import union_all
+from cohortloom.session import side_by_side
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.literal import literal_table
 from cohortloom.sources.schemas import DOMAINS
@@ -46,7 +49,7 @@ def column_profile(delivery: Delivery) -> DataFrame:
     n = F.col("count")
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("fraction").isNull()
     measured = (
-        union_all(map(cells, DOMAINS))
+        union_all(side_by_side(delivery.spark, (partial(cells, table) for table in DOMAINS)))
         .groupBy("column_no", "text", "whole", "fraction")
         .count()
         .groupBy("column_no")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.values import NO, YES, is_numeral
 from cohortloom.operators.joins import Lookup, union_all
+from cohortloom.operators.ordering import stored_position
 from cohortloom.session import side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
@@ -57,6 +58,8 @@ def faulty_records(delivery: Delivery, settings: Settings) -> DataFrame:
             "rec_id",
             "usubjid",
             *(found.get(problem, F.lit(False)).alias(problem) for problem in RECORD_PROBLEMS),
+            # Copies of a record differ only in where they lie in the files.
+            F.xxhash64(stored_position(delivery[table])).alias("position"),
         )
 
     rows = union_all(map(verdicts, DOMAINS))
@@ -66,11 +69,10 @@ def faulty_records(delivery: Delivery, settings: Settings) -> DataFrame:
         .where("unknown_subject")
     )
     problems = F.array_compact(F.array(*(F.when(F.col(name), name) for name in PROBLEMS)))
-    # Copies of a record differ only in where they lie in the files.
     return (
         Lookup(unknown, ["usubjid"])
-        .join_to(rows, "left", spread_by=F.monotonically_increasing_id())
-        .groupBy(*rows.columns, "unknown_subject")
+        .join_to(rows, "left", spread_by="position")
+        .groupBy("table_name", "rec_id", "usubjid", *RECORD_PROBLEMS, "unknown_subject")
         .agg((F.count("*") > 1).alias("sent_twice"))
         .where(F.greatest(*PROBLEMS))
         .select("table_name", "rec_id", "usubjid", problems.alias("problems"))

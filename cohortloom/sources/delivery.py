@@ -9,15 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.session import once
-from cohortloom.sources.extracts import READ_OPTIONS, read_extract, typed_extract
-from cohortloom.sources.locations import Location
+from cohortloom.sources.csv_files import read_fields
+from cohortloom.sources.extracts import read_extract, typed_extract
+from cohortloom.sources.file_checks import require_sound_files, stream_guard
+from cohortloom.sources.locations import Location, materialise
 from cohortloom.sources.schemas import DOMAINS, SCHEMAS, conform, ddl
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Delivery:
     """Tables named ``<table>.parquet`` or ``<table>.csv``, each a file or a folder of files.
 
-    Whatever its format, a table comes back with exactly its declared columns and types.
+    Whatever its format, a table comes back with exactly its declared columns and types, and every
+    one of its files is checked for them. A CSV table is parsed once, into scratch, on its first
+    use.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,18 +38,27 @@ class Delivery:
         return self._tables[table]()
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of the files that are in its folder or arrive there later."""
-        found = self._require(table)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        """The table as a stream of the files that are in its folder or arrive there later.
+
+        Each new file is checked in the batch that first sees it, and a faulty one stops the stream.
+        """
+        found, columns = self._require(table), list(SCHEMAS[table])
         # As a glob pattern the path may also be a single file, which is refused otherwise.
         pattern = f"{found.path[:-1]}[{found.path[-1]}]"
-        if found.path.endswith(".parquet"):
-            # A stream would fill a missing column with nulls; reading a file complains of it.
-            self.preview(table, n_files=1)
-            return reader.schema(ddl(table)).parquet(pattern)
-        headers = self.spark.read.options(**READ_OPTIONS).csv(found.path).schema
-        fields = reader.options(**READ_OPTIONS).schema(headers).csv(pattern)
-        return typed_extract(fields, table, found.path)
+        # Files may arrive in folders of any name, unless the names stand for a column.
+        is_flat = not any("=" in name for name in found.names())
+
+        def arriving(file_format: str, schema: str, **options: int) -> DataFrame:
+            reader = self.spark.readStream.options(recursiveFileLookup=is_flat, **options)
+            return reader.load(pattern, file_format, schema)
+
+        if _format_of(found) == "parquet":
+            rows = arriving("parquet", ddl(table), maxFilesPerTrigger=files_per_batch)
+        else:
+            files = arriving("binaryFile", _FILE_LISTING, maxFilesPerTrigger=files_per_batch)
+            rows = typed_extract(read_fields(files, columns), table)
+        guard = stream_guard(arriving("binaryFile", _FILE_LISTING), table, _format_of(found))
+        return rows.select(*columns).union(guard)
 
     def preview(self, table: str, n_files: int) -> DataFrame | None:
         """A look at what a stream will bring: its last files so far, if there are any."""
@@ -76,9 +91,15 @@ class Delivery:
 
     def _read(self, table: str, found: Location, *only: Location) -> DataFrame:
         paths = [location.path for location in only or [found]]
-        if found.path.endswith(".parquet"):
-            return conform(self.spark.read.parquet(*paths), table, found.path)
-        return read_extract(self.spark, table, *paths)
+        if _format_of(found) == "csv":
+            return materialise(read_extract(self.spark, table, *paths))
+        if found.is_folder():
+            require_sound_files(self.spark.read.load(paths, "binaryFile"), table, "parquet")
+        return conform(self.spark.read.parquet(*paths), table, found.path)
+
+
+def _format_of(table: Location) -> str:
+    return "parquet" if table.path.endswith(".parquet") else "csv"
 
 
 class _RestrictedDelivery(Delivery):

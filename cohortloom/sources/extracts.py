@@ -1,68 +1,55 @@
 """CSV extracts, in which ``NA`` is a missing value and an empty field is empty text.
 
 The difference matters: a blank coded term leaves the typed term in force, a missing one does not.
-Spark's own ``nullValue`` option would turn both into null, so extracts are read as plain text and
-given their types afterwards.
+So extracts are read as plain text and given their types afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.sources.schemas import SCHEMAS, require_columns
+from cohortloom.sources.csv_files import read_fields
+from cohortloom.sources.file_checks import require_sound_files
+from cohortloom.sources.schemas import SCHEMAS
 
 MISSING = "NA"
 
-_DIALECT = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
-
-
-def read_extract(spark: SparkSession, table: str, *paths: str) -> DataFrame:
+def read_extract(
+    spark: SparkSession, table: str, *paths: str, stand_ins: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Load CSV files, or folders of them, under the table's declared schema.
 
-    Headers may come in any case and order, and undeclared columns are ignored. A file whose fields
-    may hold line breaks can only be read from its start, by one task; so a large extract should
-    come as many files, and is best converted by ``land_extract`` before jobs read it repeatedly.
+    Each file's headers may come in any case and order, and undeclared columns are ignored. A file
+    may lack a declared column only if it is among the ``stand_ins``. A large file is read by many
+    tasks unless it is compressed.
     """
-    return typed_extract(spark.read.options(**READ_OPTIONS).csv(list(paths)), table, paths[0])
+    stand_ins = stand_ins or {}
+    files = spark.read.load(list(paths), "binaryFile")
+    require_sound_files(files, table, "csv", optional=list(stand_ins))
+    completed = {name: F.coalesce(name, value.cast("string")) for name, value in stand_ins.items()}
+    return typed_extract(read_fields(files, list(SCHEMAS[table])).withColumns(completed), table)
 
 
 def land_extract(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    data_dir: str,
-    pull_date: date,
-    *,
-    line_breaks: bool = True,
+    spark: SparkSession, path: str, table: str, data_dir: str, pull_date: date
 ) -> None:
     """Convert a CSV extract of any name into a new Parquet table of the delivery in ``data_dir``.
 
     A plain CDISC export has neither ``rec_id`` nor ``entered_at``. Its records are then numbered in
-    file order and taken as entered on the day of the pull. Without ``line_breaks`` inside fields,
-    Spark can split a single large file over many tasks.
+    file order and taken as entered on the day of the pull.
     """
-    fields = spark.read.options(**READ_OPTIONS).option("multiLine", line_breaks).csv(path)
     stand_ins = {"rec_id": F.monotonically_increasing_id(), "entered_at": F.lit(pull_date)}
-    absent = stand_ins.keys() - {header.lower() for header in fields.columns}
-    fields = fields.withColumns({column: stand_ins[column].cast("string") for column in absent})
-    typed_extract(fields, table, path).write.parquet(f"{data_dir}/{table}.parquet")
+    records = read_extract(spark, table, path, stand_ins=stand_ins)
+    records.write.parquet(f"{data_dir}/{table}.parquet")
 
 
-def typed_extract(fields: DataFrame, table: str, source: str) -> DataFrame:
+def typed_extract(fields: DataFrame, table: str) -> DataFrame:
     """Turn the text fields of an extract into the table's declared columns."""
-    fields = fields.toDF(*(header.lower() for header in fields.columns))
-    require_columns(table, fields.columns, source)
     return fields.select(
         *(_typed(table, column, kind).alias(column) for column, kind in SCHEMAS[table].items())
     )
@@ -71,7 +58,7 @@ def typed_extract(fields: DataFrame, table: str, source: str) -> DataFrame:
 def _typed(table: str, column: str, kind: str) -> Column:
     field = F.col(column)
     if kind == "string":
-        return F.when(field.isNull(), "").when(field != MISSING, field)
+        return F.when(field != MISSING, field)
     complaint = F.concat(F.lit(f"in the {table} extract, {column} is not a {kind}: "), field)
     return F.when(
         ~F.trim(field).isin("", MISSING),
@@ -82,7 +69,10 @@ def _typed(table: str, column: str, kind: str) -> Column:
 def write_extract(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of CSV files in the form that ``read_extract`` loads."""
     rows.toDF(*(column.upper() for column in rows.columns)).write.options(
-        **_DIALECT,
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         nullValue=MISSING,
         emptyValue="",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

@@ -51,9 +51,13 @@ class Location:
         """Whether anything is stored under this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Whether this is a folder, and not a file or nothing."""
+        return self._file_system.isDirectory(self._hadoop_path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if there is no such folder."""
-        if not self._file_system.isDirectory(self._hadoop_path):
+        if not self.is_folder():
             return []
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)

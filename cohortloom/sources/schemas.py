@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -125,9 +125,8 @@ def require_columns(table: str, present: Collection[str], source: str) -> None:
         raise SchemaError(f"the {table} extract at {source} lacks column {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, table: str, source: str) -> DataFrame:
-    """Check typed rows against the declared schema and return just the declared columns."""
-    found = {column.lower(): kind for column, kind in rows.dtypes}
+def require_types(table: str, found: Mapping[str, str], source: str) -> None:
+    """Fail likewise unless every declared column is there with its type, or one as good."""
     require_columns(table, found, source)
     wrong = [
         f"{column} is {found[column]} instead of {kind}"
@@ -136,6 +135,11 @@ def conform(rows: DataFrame, table: str, source: str) -> DataFrame:
     ]
     if wrong:
         raise SchemaError(f"in the {table} extract at {source}, {'; '.join(wrong)}")
+
+
+def conform(rows: DataFrame, table: str, source: str) -> DataFrame:
+    """Check typed rows against the declared schema and return just the declared columns."""
+    require_types(table, {column.lower(): kind for column, kind in rows.dtypes}, source)
     return rows.toDF(*(column.lower() for column in rows.columns)).selectExpr(
         *(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[table].items())
     )

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
+import io
+import random
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortloom.domains.symptoms import harmonise_symptom_history
+from cohortloom.domains.vital_signs import import_vital_signs
+from cohortloom.quality.validation import validate_extracts
+from cohortloom.sources import csv_files
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.extracts import land_extract, read_extract, write_extract
 from cohortloom.sources.literal import literal_table
-from cohortloom.sources.locations import Location, materialise, shared_folder
+from cohortloom.sources.locations import Location, materialise, materialise_outcome, shared_folder
 from cohortloom.sources.schemas import SchemaError, ddl
 from cohortloom.sources.store import TableStore
+from cohortloom.streaming.vitals import AdmissionVitals
 from tests.expected import assert_same_rows
+from tests.made_up import write_table
 
 HEADER = "REC_ID,USUBJID,RPTESTCD,RPSTRESC,ENTERED_AT\n"
 
@@ -40,6 +51,46 @@ class TestExtracts:
         loaded = read_extract(spark, "demographics", str(tmp_path / "out"))
         assert_same_rows(loaded.collect(), [(*row[:2], None, *row[3:]) for row in rows])
 
+    def test_one_file_is_read_by_many_tasks(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(csv_files, "RANGE_BYTES", 1_000)
+        texts = [*HOSTILE_TEXTS, '9,"looks,like","a",record,\n' * 150, *HOSTILE_TEXTS[:-1] * 5]
+        rows = [(no, text, "", text[:9], None) for no, text in enumerate(texts)]
+        with (tmp_path / "one.csv").open("w", encoding="utf-8", newline="") as file:
+            file.write(HEADER)
+            csv.writer(file).writerows(rows)
+        loaded = read_extract(spark, "reproductive", str(tmp_path / "one.csv"))
+        found = loaded.withColumn("task", F.spark_partition_id()).collect()
+        assert [row[:-1] for row in found] == rows and len({row.task for row in found}) > 4
+
+    def test_a_cut_at_any_byte_loses_and_doubles_nothing(self):
+        chance = random.Random(0)
+        fields = ["", "a", '5" tall', '""', '"a\nb"', '"\n""\n,"', '""""', '",\r\n"', 'x""']
+        for _ in range(30):
+            lines = [",".join(chance.choices(fields, k=3)) + "\n" for _ in range(5)]
+            content = "".join(lines).encode()
+            starts = [len("".join(lines[:no])) for no in range(6)]
+            for cut in range(1, len(content)):
+                is_inside = content.index(b"\n", cut - 1) + 1 not in starts
+                end = min(start for start in starts if start >= cut)
+                assert csv_files.records_in(io.BytesIO(content), 0, cut, False) == content[:end]
+                rest = csv_files.records_in(io.BytesIO(content), cut, len(content), is_inside)
+                assert rest == content[end:]
+
+    def test_files_may_differ_in_column_order_and_compression(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(csv_files, "RANGE_BYTES", 30)
+        (tmp_path / "a.csv").write_text(HEADER + '1,5" tall,x,y,\n2,"b\nb",x,y,')
+        (tmp_path / "b.csv").write_text(HEADER)
+        reordered = "entered_at,rpstresc,rptestcd,usubjid,rec_id\n,y,x,c,3\n"
+        (tmp_path / "c.csv.gz").write_bytes(gzip.compress(reordered.encode()))
+        loaded = read_extract(spark, "reproductive", str(tmp_path)).collect()
+        subjects = enumerate(['5" tall', "b\nb", "c"], 1)
+        assert loaded == [(no, subject, "x", "y", None) for no, subject in subjects]
+
+    def test_a_record_with_too_few_fields_is_an_error(self, spark, tmp_path):
+        (tmp_path / "short.csv").write_text(HEADER + "1,S1\n")
+        with pytest.raises(PySparkException, match="short.csv is not sound CSV"):
+            read_extract(spark, "reproductive", str(tmp_path)).collect()
+
     def test_written_form(self, spark, tmp_path):
         row = (1, 'a,"b"', None, "", datetime(2021, 1, 1))
         write_extract(literal_table(spark, [row], ddl("reproductive")), str(tmp_path / "out"))
@@ -62,12 +113,13 @@ class TestExtracts:
         with pytest.raises(PySparkException, match="rec_id is not a bigint: seven"):
             read_extract(spark, "reproductive", str(tmp_path / "extract.csv")).collect()
 
-    @pytest.mark.parametrize("line_breaks", [True, False])
-    def test_landing_numbers_a_plain_export_in_file_order(self, spark, tmp_path, line_breaks):
+    @pytest.mark.parametrize("range_bytes", [9, 1 << 20])
+    def test_landing_numbers_records_in_file_order(self, spark, tmp_path, monkeypatch, range_bytes):
+        monkeypatch.setattr(csv_files, "RANGE_BYTES", range_bytes)
         export = tmp_path / "RP.csv"
         export.write_text("USUBJID,RPTESTCD,RPSTRESC\nZ,PREGIND,Y\nA,PREGIND,\nM,NA,N\n")
         pulled = date(2023, 1, 10)
-        land_extract(spark, str(export), "reproductive", tmp_path, pulled, line_breaks=line_breaks)
+        land_extract(spark, str(export), "reproductive", tmp_path, pulled)
         landed = Delivery(spark, tmp_path)["reproductive"].orderBy("rec_id").collect()
         assert [row.usubjid + row.rpstresc for row in landed] == ["ZY", "A", "MN"]
         assert {row.entered_at for row in landed} == {datetime(2023, 1, 10)}
@@ -86,6 +138,37 @@ class TestDelivery:
         with pytest.raises(SchemaError, match="vsdy is string instead of double"):
             Delivery(spark, tmp_path)["vital_signs"]
 
+    @pytest.mark.parametrize("faulty", range(3))
+    def test_every_file_is_checked(self, spark, awkward_dir, tmp_path, faulty):
+        inbox = tmp_path / "inbox"
+        files = [inbox / "vital_signs.parquet" / f"{no}.parquet" for no in range(3)]
+        for file in files:
+            write_table(file, "vital_signs", [{"usubjid": "S1"}])
+        pq.write_table(pq.read_table(files[faulty]).drop_columns("vsstresn"), files[faulty])
+        for table in Path(awkward_dir).iterdir():
+            if table.stem != "vital_signs":
+                (inbox / table.name).symlink_to(table)
+
+        complaint = f"vital_signs extract at .*/{faulty}.parquet lacks column vsstresn"
+        for job in (import_vital_signs, validate_extracts):
+            with pytest.raises(SchemaError, match=complaint):
+                job(spark, inbox, tmp_path / "store")
+        stream = AdmissionVitals(Delivery(spark, inbox), tmp_path / "job")
+        with pytest.raises(StreamingQueryException, match=complaint):
+            stream.catch_up()
+
+    def test_a_partition_column_counts_as_present(self, spark, awkward_dir, tmp_path):
+        rows = Delivery(spark, awkward_dir)["reproductive"]
+        rows.write.parquet(str(tmp_path / "reproductive.parquet"), partitionBy="rptestcd")
+        assert_same_rows(Delivery(spark, tmp_path)["reproductive"].collect(), rows.collect())
+
+    def test_csv_is_parsed_only_once(self, spark, tmp_path):
+        (tmp_path / "reproductive.csv").write_text(HEADER + "1,S1,PREGIND,Y,\n")
+        delivery = Delivery(spark, tmp_path)
+        assert delivery["reproductive"].count() == 1
+        (tmp_path / "reproductive.csv").write_text("unreadable now")
+        assert delivery["reproductive"].collect() == [(1, "S1", "PREGIND", "Y", None)]
+
     def test_an_absent_table_is_named(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="encounters"):
             Delivery(spark, tmp_path)["encounters"]
@@ -126,6 +209,16 @@ class TestSharedFolder:
         files = materialise(spark.range(3)).inputFiles()
         assert files and all(shared_folder(spark).path.removeprefix("file:") in f for f in files)
 
+    def test_only_the_steps_to_an_outcome_are_released(self, spark):
+        earlier, steps = materialise(spark.range(3)), []
+
+        def doubled():
+            steps.append(materialise(earlier.union(earlier)))
+            return steps[0]
+
+        assert materialise_outcome(spark, doubled).count() == 6 and earlier.count() == 3
+        assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
+
     def test_a_cluster_must_name_one(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
