@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortloom.functions.calendar import week_start
+from cohortloom.sources.locations import materialise, released_scratch
 from cohortloom.streaming.job import StreamJob
 from cohortloom.streaming.tables import KeyedTable
 
 WEEK = ["studyid", "week_start"]
 
+_PLACE = "studyid string, week string"
+_NOWHERE = (None, None)
+
 
 class WeeklyAdmissions(StreamJob):
-    """Admissions per study and week. A second registration takes a subject back out for good."""
+    """Admissions per study and week. A second registration takes a subject back out for good.
 
-    @cached_property
-    def counted_subjects(self) -> KeyedTable:
-        """Where each subject is counted, so that the count can be taken back."""
-        return KeyedTable(
-            self.folder / "counted_subjects",
-            "usubjid string, studyid string, week_start date",
-            keys=["usubjid"],
-        )
+    Each subject's state says where it is counted, so a batch looks up only its own subjects.
+    """
+
+    output_mode = "append"
 
     @cached_property
     def weekly_counts(self) -> KeyedTable:
@@ -36,23 +40,50 @@ class WeeklyAdmissions(StreamJob):
         )
 
     def changes(self) -> DataFrame:
+        week = week_start(F.col("rfstdtc")).cast("string").alias("week")
         return (
             self.arrivals("demographics")
+            .select("usubjid", "studyid", week)
+            .mapInArrow(_one_row_per_subject, f"usubjid string, {_PLACE}, n bigint")
             .groupBy("usubjid")
-            .agg(
-                F.count("*").alias("n_registrations"),
-                F.min("studyid").alias("studyid"),
-                F.min(week_start(F.col("rfstdtc"))).alias("week_start"),
+            .applyInPandasWithState(
+                _count_or_take_back,
+                f"{_PLACE}, change bigint",
+                _PLACE,
+                self.output_mode,
+                GroupStateTimeout.NoTimeout,
             )
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        uncounted = (F.col("n_registrations") > 1) | F.col("week_start").isNull()
-        changed = self.counted_subjects.upsert(batch_id, batch, delete=uncounted)
-        before = self.counted_subjects.read(batch_id, among=changed.select("usubjid"))
-        taken_back = before.select(*WEEK, F.lit(-1).alias("n_admitted"))
-        added = changed.where(~F.col("_deleted")).select(*WEEK, F.lit(1).alias("n_admitted"))
-        self.weekly_counts.add(batch_id, added.unionByName(taken_back))
+        weeks = batch.groupBy("studyid", F.col("week").cast("date").alias("week_start"))
+        with released_scratch():
+            amounts = materialise(weeks.agg(F.sum("change").alias("n_admitted")))
+            self.weekly_counts.add(batch_id, amounts)
 
     def result(self) -> DataFrame:
         return self.weekly_counts.read()
+
+
+def _one_row_per_subject(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each block before the shuffle, so that no subject can swamp a task."""
+    for block in blocks:
+        summaries = [("studyid", "min"), ("week", "min"), ([], "count_all")]
+        reduced = pa.table(block).group_by("usubjid", use_threads=False).aggregate(summaries)
+        columns = reduced.select(["usubjid", "studyid_min", "week_min", "count_all"])
+        yield from columns.rename_columns([*block.column_names, "n"]).to_batches()
+
+
+def _count_or_take_back(
+    _: tuple, registrations: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    n_new = 0
+    for rows in registrations:
+        n_new += rows["n"].to_numpy().sum()
+        newest = rows["studyid"].iat[0], rows["week"].iat[0]
+    before = state.get if state.exists else _NOWHERE
+    after = newest if n_new == 1 and not state.exists else _NOWHERE
+    state.update(after)
+    for (studyid, week), change in ((before, -1), (after, 1)):
+        if week:
+            yield pd.DataFrame({"studyid": [studyid], "week": [week], "change": [change]})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -46,7 +45,8 @@ class RecordIntake(StreamJob):
         return _thin_out_copies(self.arrivals("symptom_history")).dropDuplicates(["rec_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.daily_counts.add(batch_id, _entry_counts(self.landed.append(batch_id, batch)))
+        stored = self.landed.scan([self.landed.append(batch_id, batch)])
+        self.daily_counts.add(batch_id, _entry_counts(stored))
 
     def result(self) -> DataFrame:
         return self.daily_counts.read()
@@ -56,15 +56,15 @@ def _thin_out_copies(records: DataFrame) -> DataFrame:
     """Drop the copies within each block of rows, before any shuffle.
 
     Streaming de-duplication has no such step of its own, so a record that was sent over and over
-    would otherwise swamp one task.
+    would otherwise swamp one task. Only the record numbers pass through Python.
     """
 
-    def thin_task(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            _, firsts = np.unique(block["rec_id"].to_numpy(), return_index=True)
-            yield block.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first(numbers: pa.Array) -> pa.Array:
+        codes = numbers.dictionary_encode("encode").indices.to_numpy()
+        return pa.array(np.diff(np.maximum.accumulate(codes), prepend=-1) > 0)
 
-    return records.mapInArrow(thin_task, records.schema)
+    return records.where(is_first.asNondeterministic()("rec_id"))
 
 
 def _entry_counts(records: DataFrame) -> DataFrame:

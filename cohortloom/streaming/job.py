@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.locations import Location
+from cohortloom.workers import ship_package
 
 # Without a watermark the state grows with the cohort, so it is kept on disk and not on the heap.
 # The session's own settings take precedence.
@@ -77,6 +78,7 @@ class StreamJob(ABC):
             .foreachBatch(self.apply)
         )
         spark = self.inbox.spark
+        ship_package(spark)
         conf = {key: spark.conf.get(key, None) or value for key, value in STATE_CONF.items()}
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)

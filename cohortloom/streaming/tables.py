@@ -14,7 +14,7 @@ from cohortloom.operators.selection import first_per_key
 from cohortloom.sources.literal import literal_table
 from cohortloom.sources.locations import Location
 
-COMPACT_AFTER = 16
+MERGED_AT_ONCE = 16
 
 _COMPLETE = "_COMPLETE"
 
@@ -28,13 +28,13 @@ class BatchLog:
     def __init__(self, folder: Location, ddl: str):
         self.folder, self.ddl = folder, ddl
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows of a batch and return them as stored."""
+    def append(self, batch_id: int, rows: DataFrame) -> Location:
+        """Store the rows of a batch and return their folder."""
         batch = self._batch_folder(batch_id)
         target = batch / f"{len(batch.names()):04d}"
         rows.write.parquet(target.path)
         (target / _COMPLETE).write_text("")
-        return self.scan([target])
+        return target
 
     def find(self, batch_id: int) -> Location | None:
         """The folder of a batch, if it is complete."""
@@ -65,26 +65,30 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, into which each batch inserts, updates and deletes.
 
-    A batch writes only its changed rows, and readers take each key's latest change. Every
-    ``COMPACT_AFTER`` batches the changes are folded into a snapshot. A batch reads the table as it
-    was ``before`` that batch, and so does the same again when it is repeated after a stop.
+    A batch writes only its changed rows, and readers take each key's latest change, or its first by
+    ``precedence`` if that is given. Every ``MERGED_AT_ONCE`` writes are merged into one, and those
+    likewise, so the times a row is rewritten grow only with the logarithm of the batches. A batch
+    reads the table as it was ``before`` that batch, and so does the same when it is repeated.
     """
 
-    def __init__(self, folder: Location, ddl: str, keys: Sequence[str]):
+    def __init__(
+        self, folder: Location, ddl: str, keys: Sequence[str], precedence: Sequence[Column] = ()
+    ):
         self.keys = list(keys)
         self.columns = StructType.fromDDL(ddl).names
-        stored = f"{ddl}, _batch bigint, _deleted boolean"
-        self._changes = BatchLog(folder / "changes", stored)
-        self._snapshots = BatchLog(folder / "snapshots", stored)
-
-    def upsert(self, batch_id: int, rows: DataFrame, delete: Column | bool = False) -> DataFrame:
-        """Apply one change per key: ``delete`` the key, or set its row.
-
-        Returns the changes as stored, with their ``_deleted`` mark.
-        """
-        if len(self._layers(before=batch_id)) > COMPACT_AFTER:
-            self._snapshots.append(batch_id - 1, self._stamped(self.read(batch_id), batch_id - 1))
-        return self._changes.append(batch_id, self._stamped(rows, batch_id, delete))
+        self._folder, self._stored = folder, f"{ddl}, _batch bigint, _deleted boolean"
+        self._order = [*precedence, -F.col("_batch")]
+
+    def upsert(self, batch_id: int, rows: DataFrame, delete: Column | bool = False) -> None:
+        """Apply one change per key: ``delete`` the key, or set its row."""
+        level, n_writes = 0, batch_id
+        while n_writes and n_writes % MERGED_AT_ONCE == 0:
+            log = self._log(level)
+            changes = log.scan(log.since(n_writes - MERGED_AT_ONCE, n_writes))
+            level, n_writes = level + 1, n_writes // MERGED_AT_ONCE
+            self._log(level).append(n_writes - 1, first_per_key(changes, self.keys, self._order))
+        marks = F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(delete).alias("_deleted")
+        self._log(0).append(batch_id, rows.select(*self.columns, *marks))
 
     def add(self, batch_id: int, amounts: DataFrame) -> None:
         """Add amounts to a table of counts. A row whose counts all fall to 0 is deleted."""
@@ -100,23 +104,23 @@ class KeyedTable:
     def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match it in its key columns."""
         layers = self._layers(before)
-        rows = self._changes.scan(layers)
+        rows = self._log(0).scan(layers)
         if among is not None:
             rows = rows.join(among.distinct(), among.columns, "left_semi")
         if len(layers) > 1:
-            rows = first_per_key(rows, self.keys, [-F.col("_batch")])
+            rows = first_per_key(rows, self.keys, self._order)
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
+    def _log(self, level: int) -> BatchLog:
+        """The writes that stand for ``MERGED_AT_ONCE ** level`` batches each."""
+        return BatchLog(self._folder / f"level-{level}", self._stored)
+
     def _layers(self, before: float) -> list[Location]:
-        """The latest snapshot and the changes since."""
-        for batch_id in map(int, reversed(self._snapshots.folder.names())):
-            if batch_id < before and (snapshot := self._snapshots.find(batch_id)):
-                return [snapshot, *self._changes.since(batch_id + 1, before)]
-        return self._changes.since(0, before)
-
-    def _stamped(self, rows: DataFrame, batch_id: int, delete: Column | bool = False) -> DataFrame:
-        return rows.select(
-            *self.columns,
-            F.lit(batch_id).cast("bigint").alias("_batch"),
-            F.lit(delete).alias("_deleted"),
-        )
+        """The fewest writes that hold all earlier batches."""
+        layers, n_covered = [], 0
+        for level in reversed(range(len(self._folder.names()))):
+            span = MERGED_AT_ONCE**level
+            writes = self._log(level).since(n_covered // span, (before + 1) / span - 1)
+            layers += writes
+            n_covered += len(writes) * span
+        return layers

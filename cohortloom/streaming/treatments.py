@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortloom.domains.encounters import icu_answers
 from cohortloom.domains.treatments import (
@@ -14,9 +20,7 @@ from cohortloom.domains.treatments import (
     has_own_column,
     is_oxygen,
 )
-from cohortloom.operators.joins import Lookup
 from cohortloom.operators.selection import latest_first, ranked
-from cohortloom.session import side_by_side
 from cohortloom.streaming.job import StreamJob
 from cohortloom.streaming.tables import KeyedTable
 from cohortloom.vocabulary.loading import load_vocabularies
@@ -24,6 +28,9 @@ from cohortloom.vocabulary.terms import TREATMENT_TERMS
 
 COURSE = ["usubjid", "treatment"]
 
+_FLAG = "usubjid string, treatment string, treated boolean"
+_GATE = -1
+
 
 def _harmonised_arrivals(job: StreamJob) -> DataFrame:
     vocabulary = load_vocabularies(job.inbox, job.settings)[TREATMENT_TERMS]
@@ -34,72 +41,69 @@ def _harmonised_arrivals(job: StreamJob) -> DataFrame:
 class TreatmentFlags(StreamJob):
     """Whether each subject was given each common treatment.
 
-    Answers on a treatment wait until it reaches the minimum and are then released together. The
-    state is keyed by subject and treatment, never by treatment alone, since a single treatment may
-    be a third of the stream.
+    Answers on a treatment wait in its state, fewer than the minimum of them, and leave it together
+    when the minimum is reached. So a batch looks up only its own treatments, and reads no table. A
+    treatment may be a third of the stream, but of each block of rows only as many as the minimum
+    have to pass through its state: they prove that the others are common.
     """
 
-    @cached_property
-    def flags(self) -> KeyedTable:
-        """The flags of the released treatments."""
-        ddl = "usubjid string, treatment string, treated boolean"
-        return KeyedTable(self.folder / "flags", ddl, COURSE)
-
-    @cached_property
-    def waiting(self) -> KeyedTable:
-        """The answers given before their treatment's release: fewer than the minimum for each."""
-        ddl = "usubjid string, treatment string, treated boolean, n_rows bigint"
-        return KeyedTable(self.folder / "waiting", ddl, COURSE)
+    output_mode = "append"
 
     @cached_property
-    def released(self) -> KeyedTable:
-        """The treatments that have reached the minimum."""
-        return KeyedTable(self.folder / "released", "treatment string", ["treatment"])
+    def flags(self) -> KeyedTable:
+        """The flags of the released treatments. A yes is never replaced by a no."""
+        return KeyedTable(self.folder / "flags", _FLAG, COURSE, precedence=[~F.col("treated")])
 
     def changes(self) -> DataFrame:
+        minimum = self.settings.treatment_minimum
         return (
             _harmonised_arrivals(self)
             .where(has_own_column())
-            .groupBy(*COURSE)
-            .agg(F.max("inoccur").alias("treated"), F.count("*").alias("n_rows"))
+            .select(*COURSE, F.col("inoccur").alias("treated"))
+            .mapInArrow(partial(_choose_lanes, minimum=minimum), f"{_FLAG}, lane bigint")
+            .groupBy("treatment", "lane")
+            .applyInPandasWithState(
+                partial(_hold_or_release, minimum=minimum),
+                _FLAG,
+                "is_common boolean, usubjid array<string>, treated array<boolean>",
+                self.output_mode,
+                GroupStateTimeout.NoTimeout,
+            )
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._release_and_hold(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _release_and_hold(self, changed: DataFrame, batch_id: int) -> None:
-        common = Lookup(self.released.read(batch_id), ["treatment"])
-        rare = common.join_to(changed, "left_anti", spread_by="usubjid")
-        # Both values only ever rise, so the greater of two is the newer.
-        undecided = (
-            self.waiting.read(batch_id, among=rare.select("treatment"))
-            .unionByName(rare)
-            .groupBy(*COURSE)
-            .agg(F.max("treated").alias("treated"), F.max("n_rows").alias("n_rows"))
-        )
-        totals = undecided.groupBy("treatment").agg(F.sum("n_rows").alias("total"))
-        reached = totals.where(F.col("total") >= self.settings.treatment_minimum)
-        newly_common = Lookup(self.released.upsert(batch_id, reached), ["treatment"])
-
-        updated = common.join_to(changed, "left_semi", spread_by="usubjid")
-        released = newly_common.join_to(undecided, "left_semi", spread_by="usubjid")
-        still_rare = newly_common.join_to(rare, "left_anti", spread_by="usubjid")
-        side_by_side(
-            changed.sparkSession,
-            [
-                lambda: self.flags.upsert(batch_id, updated.unionByName(released)),
-                lambda: self.waiting.upsert(batch_id, still_rare),
-            ],
-        )
+        self.flags.upsert(batch_id, batch.groupBy(*COURSE).agg(F.max("treated").alias("treated")))
 
     def result(self) -> DataFrame:
         return self.flags.read()
 
 
+def _choose_lanes(blocks: Iterator[pa.RecordBatch], minimum: int) -> Iterator[pa.RecordBatch]:
+    """Send a treatment's first answers in a block to the gate, the rest by this task's lane."""
+    for block in blocks:
+        treatments = block["treatment"].dictionary_encode().indices.to_pandas()
+        is_proof = treatments.groupby(treatments).cumcount() < minimum
+        lanes = np.where(is_proof, _GATE, TaskContext.get().partitionId())
+        yield block.append_column("lane", pa.array(lanes, pa.int64()))
+
+
+def _hold_or_release(
+    key: tuple[str, int], answers: Iterator[pd.DataFrame], state: GroupState, minimum: int
+) -> Iterator[pd.DataFrame]:
+    treatment, lane = key
+    is_common, subjects, values = state.get if state.exists else (lane != _GATE, [], [])
+    for rows in answers:
+        if is_common:
+            yield rows.drop(columns="lane")
+            continue
+        subjects = [*subjects, *rows["usubjid"].tolist()]
+        values = [*values, *rows["treated"].tolist()]
+        if len(subjects) >= minimum:
+            yield pd.DataFrame({"usubjid": subjects, "treatment": treatment, "treated": values})
+            is_common, subjects, values = True, [], []
+        state.update((is_common, subjects, values))
+
+
 class IcuOxygen(StreamJob):
     """Whether each intensive care subject was given oxygen from the day of entry on.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,6 +22,7 @@ from cohortloom.streaming.treatments import IcuOxygen, TreatmentFlags
 from cohortloom.streaming.vitals import AdmissionVitals
 from tests.expected import assert_matches
 from tests.made_up import AWKWARD_RULES, awkward_tables, write_table
+from tests.worked import records, treatment_records
 
 # Per job: the tables it streams, its final result in SQL, and the specifications that this uses.
 CASES = {
@@ -125,6 +128,66 @@ def test_an_inbox_may_hold_single_files_or_csv(spark, awkward_dir, awkward_expec
         assert_matches(result, awkward_expected.query(final_result, *uses))
 
 
+def test_a_csv_inbox_may_start_empty(spark, tmp_path):
+    folder = tmp_path / "inbox" / "demographics.csv"
+    folder.mkdir(parents=True)
+    job = WeeklyAdmissions(Delivery(spark, folder.parent), tmp_path / "job")
+    assert job.catch_up().collect() == []
+    headers = "USUBJID,STUDYID,RFSTDTC,REC_ID,AGE,AGEU,SEX,ETHNIC,COUNTRY,ENTERED_AT"
+    (folder / "first.csv").write_text(f"{headers}\nS1,A,2021-06-01,1,,,,,,\n")
+    assert job.catch_up().collect() == [("A", date(2021, 5, 30), 1)]
+
+
+def run_batch(job, table, rows):
+    """Deliver one more file, and return how many keys of the state its batch wrote."""
+    folder = Path(job.inbox.folder.path) / f"{table}.parquet"
+    write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+    query = job.start()
+    query.awaitTermination()
+    return query.recentProgress[0].stateOperators[0].numRowsUpdated
+
+
+@pytest.fixture
+def scanned(monkeypatch):
+    """The names of the stored tables that have been scanned during the test."""
+    names, scan = set(), BatchLog.scan
+
+    def spy(log, folders):
+        names.add(Path(log.folder.path).parent.name)
+        return scan(log, folders)
+
+    monkeypatch.setattr(BatchLog, "scan", spy)
+    return names
+
+
+def test_a_second_registration_touches_only_its_own_subject(spark, tmp_path, scanned):
+    job = WeeklyAdmissions(Delivery(spark, tmp_path / "inbox"), tmp_path / "job")
+    subjects = records("usubjid", *zip(map(str, range(300))), studyid="A", rfstdtc=date(2021, 6, 1))
+    assert run_batch(job, "demographics", subjects) == 300
+    for _ in range(2):
+        assert run_batch(job, "demographics", subjects[:1]) == 1
+        assert job.result().collect() == [("A", date(2021, 5, 30), 299)]
+    assert scanned == {"weekly_counts"}
+
+
+def test_released_answers_leave_the_state_and_no_table_is_scanned(spark, tmp_path, scanned):
+    def deliver(*answers):
+        return run_batch(job, "interventions", treatment_records("usubjid intrt inoccur", *answers))
+
+    def waiting():
+        state = spark.read.format("statestore").load(str(tmp_path / "job" / "checkpoint"))
+        return dict(state.select("key.treatment", F.size("value.groupState.usubjid")).collect())
+
+    write_table(tmp_path / "inbox" / "term_rules.parquet", "term_rules", [])
+    job = TreatmentFlags(Delivery(spark, tmp_path / "inbox"), tmp_path / "job")
+    one_offs = [("S1", f"rarity{no}", "Y") for no in range(100)]
+    deliver(*one_offs, *[("S1", "zinc", "Y")] * 9)
+    assert waiting()["zinc"] == 9
+    assert [deliver(("S2", "zinc", "N")), deliver(("S1", "zinc", "N"))] == [1, 0]
+    assert waiting()["zinc"] == 0 and sum(waiting().values()) == 100 and not scanned
+    assert sorted(job.result().collect()) == [("S1", "zinc", True), ("S2", "zinc", False)]
+
+
 def test_a_batch_log_ignores_unfinished_and_superseded_attempts(spark, tmp_path):
     log = BatchLog(Location(spark, str(tmp_path)), "id bigint")
     log.append(0, spark.range(0, 1))
@@ -135,8 +198,8 @@ def test_a_batch_log_ignores_unfinished_and_superseded_attempts(spark, tmp_path)
     assert sorted(log.read().collect()) == [(0,), (1,)]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+def test_a_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 2)
     table = KeyedTable(Location(spark, str(tmp_path)), "k string, v int", ["k"])
     chance, model = random.Random(0), {}
     for batch_id in range(7):
@@ -147,4 +210,4 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path,
         assert dict(table.read(before=batch_id).collect()) == model
         model = {k: v for k, v in (model | changes).items() if v is not None}
     assert dict(table.read().collect()) == model
-    assert any((tmp_path / "snapshots").iterdir())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
