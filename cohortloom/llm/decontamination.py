@@ -1,10 +1,10 @@
 """Finding and removing benchmark text in training documents, with Spark's own functions alone.
 
 Texts are compared as words: runs of ASCII letters and digits and of anything beyond ASCII, with A
-to Z in lower case. The benchmark's windows are broadcast under their hashes. Every position of
-every document probes that set where the document lies, and each hit is verified word by word. Only
-the hits are shuffled. A benchmark too large for one broadcast is taken in several parts, one scan
-each.
+to Z in lower case. The hashes of the benchmark's windows are broadcast, and every position of every
+document probes that set where the document lies. Only the hits move on, to be verified word by word
+against the windows themselves. A benchmark with more windows than one broadcast may have is taken
+in several parts, one scan each.
 """
 
 from __future__ import annotations
@@ -16,22 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.corpus import Corpus
-from cohortloom.operators.joins import union_all
+from cohortloom.operators.joins import Lookup, union_all
 from cohortloom.sources.locations import materialise
 
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 128 << 20
+# About 50 bytes each, in every executor.
+BROADCAST_HASHES = 2_000_000
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _STRETCH_WORDS = 256
-_BYTES_PER_ENTRY = 16
 
 
 def with_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_hashes: int = BROADCAST_HASHES,
 ) -> DataFrame:
     """Say for every row how much of it stands in the ``item_id`` and ``text`` of a benchmark.
 
@@ -43,7 +43,7 @@ def with_contamination(
     listed, and a repeated id is listed once.
     """
     corpus = Corpus(docs)
-    findings = _findings(corpus, benchmark, window, broadcast_bytes)
+    findings = _findings(corpus, benchmark, window, broadcast_hashes)
     return corpus.restore(
         corpus.rows.join(findings, "doc"),
         n_words=F.col("n_words").cast("bigint"),
@@ -58,11 +58,11 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_hashes: int = BROADCAST_HASHES,
 ) -> DataFrame:
     """The rows in which ``with_contamination`` finds no hit, unchanged."""
     corpus = Corpus(docs)
-    hit = _findings(corpus, benchmark, window, broadcast_bytes).where(F.size("hit_words") > 0)
+    hit = _findings(corpus, benchmark, window, broadcast_hashes).where(F.size("hit_words") > 0)
     return corpus.restore(corpus.rows.join(materialise(hit.select("doc")), "doc", "left_anti"))
 
 
@@ -70,11 +70,11 @@ def remove_contaminated_spans(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_WORDS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_hashes: int = BROADCAST_HASHES,
 ) -> DataFrame:
     """All rows, less the words that ``with_contamination`` finds hit and the signs after them."""
     corpus = Corpus(docs)
-    hit = _findings(corpus, benchmark, window, broadcast_bytes).where(F.size("hit_words") > 0)
+    hit = _findings(corpus, benchmark, window, broadcast_hashes).where(F.size("hit_words") > 0)
     rows = corpus.rows.join(materialise(hit.select("doc", "hit_words")), "doc", "left")
     is_hit, pieces = F.col("hit_words").isNotNull(), F.col("pieces")
     piece = F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*")
@@ -87,24 +87,30 @@ def remove_contaminated_spans(
     return corpus.restore(rows, text=F.when(is_hit, remainder).otherwise(F.col("text")))
 
 
-def _findings(corpus: Corpus, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
+def _findings(
+    corpus: Corpus, benchmark: DataFrame, window: int, broadcast_hashes: int
+) -> DataFrame:
     """Per document ``n_words``, ``hit_words`` and ``item_ids``."""
     windows = materialise(_benchmark_windows(benchmark, window))
-    entries = F.size("window") + F.size("item_ids") + len(windows.columns)
-    n_bytes, lengths = windows.agg(
-        F.sum(F.octet_length(F.array_join("window", "")) + entries * _BYTES_PER_ENTRY),
-        F.collect_set(F.size("window")),
-    ).first()
-    n_parts = math.ceil((n_bytes or 1) / broadcast_bytes)
-
-    hashes = (_hash_of_words_from_here(length) for length in sorted(lengths or [window]))
-    probes = _positions(corpus.rows, "doc", window).withColumn("probe", F.explode(F.array(*hashes)))
-    parts = [
-        _verified_hits(probes, windows.where(F.pmod("hash", n_parts) == part))
+    n_windows, lengths = windows.agg(F.count("*"), F.collect_set(F.size("window"))).first()
+    n_parts = max(1, math.ceil(n_windows / broadcast_hashes))
+
+    tries = (F.struct(_hash_of_words_from_here(n), F.lit(n)) for n in sorted(lengths or [window]))
+    probes = _positions(corpus.rows, "doc", window).select(
+        "*", F.inline(F.array(*tries)).alias("probe", "length")
+    )
+    # The parts run one after another, so that only one broadcast is needed at a time.
+    suspects = union_all(
+        materialise(_suspects(probes, windows.where(F.pmod("hash", n_parts) == part)))
         for part in range(n_parts)
-    ]
-    # Several parts run one after another, so that only one broadcast is needed at a time.
-    hits = parts[0] if n_parts == 1 else union_all(map(materialise, parts))
+    )
+    verified = Lookup(windows.drop("hash"), ["window"]).join_to(
+        suspects.where(F.col("window").isNotNull()), "inner", spread_by=F.struct("doc", "place")
+    )
+    covered = F.sequence("place", F.col("place") + F.size("window") - 1)
+    hits = verified.withColumn("hit_words", covered).unionByName(
+        suspects.where(F.col("place") == 0), allowMissingColumns=True
+    )
 
     def merged(arrays: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
@@ -159,16 +165,13 @@ def _hash_of_words_from_here(length: int) -> Column:
     return F.xxhash64(*(F.get("words", F.col("here") + step) for step in range(length)))
 
 
-def _verified_hits(probes: DataFrame, windows: DataFrame) -> DataFrame:
-    """The positions at which a window occurs, and each text's first for its word count."""
-    place, length = F.col("place"), F.size("window")
-    occurs = (F.col("probe") == F.col("hash")) & (
-        F.slice("words", F.col("here") + 1, length) == F.col("window")
-    )
-    is_hit = F.col("hash").isNotNull()
-    covered = F.when(is_hit, F.sequence(place, place + length - 1))
+def _suspects(probes: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``window`` of words wherever a hash is known, and each text's start for its length."""
+    hashes = windows.select("hash")
+    is_known = F.col("hash").isNotNull()
+    words = F.when(is_known, F.slice("words", F.col("here") + 1, F.col("length")))
     return (
-        probes.join(F.broadcast(windows), occurs, "left")
-        .where(is_hit | (place == 0))
-        .select("doc", "n_words", "item_ids", covered.alias("hit_words"))
+        probes.join(F.broadcast(hashes), F.col("probe") == F.col("hash"), "left")
+        .where(is_known | (F.col("place") == 0))
+        .select("doc", "n_words", "place", words.alias("window"))
     )

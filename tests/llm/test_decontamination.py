@@ -40,8 +40,10 @@ def brute_force(rows, items):
         yield doc_id, len(words), len(hit), tuple(sorted(hit)), tuple(sorted(found)), bool(hit)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 4_000], ids=["whole", "in parts"])
-def test_long_short_and_odd_items(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_hashes", [1_000, 10], ids=["whole", "in parts"])
+def test_long_short_and_odd_items(spark, request, broadcast_hashes):
+    if broadcast_hashes == 10:
+        request.getfixturevalue("as_if_huge")
     chance = random.Random(0)
     question = prose(chance, 30)
     words = question.split()
@@ -53,7 +55,7 @@ def test_long_short_and_odd_items(spark, broadcast_bytes):
     rows += [(28, "a nameless item here"), (28, "a nameless item here"), (29, "nameless item")]
     rows += ODD_DOCUMENTS
     found = with_contamination(
-        documents(spark, rows), documents(spark, items, ITEMS), broadcast_bytes=broadcast_bytes
+        documents(spark, rows), documents(spark, items, ITEMS), broadcast_hashes=broadcast_hashes
     )
     columns = ("doc_id", "n_words", "n_hit", "hit_words", "item_ids", "contaminated")
     assert rows_of(found, *columns) == Counter(brute_force(rows, items))
