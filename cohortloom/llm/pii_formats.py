@@ -169,13 +169,9 @@ class Phone(Format):
     kind = "phone"
     pattern = (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+[1-9]\d{7,14}"
-        r"|\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]\d{1,8}){1,5}"
+        r"|\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"
     )
 
-    def is_valid(self, value: Column) -> Column:
-        return F.size(_digits(value)).between(8, 15)
-
     def symbols(self, value: Column) -> Column:
         return F.slice(_decimal_symbols(value), self._n_kept(value) + 1, 15)
 
