@@ -41,8 +41,6 @@ ALL_DETAILS = (
     "sadur",
     "satpt",
 )
-# All that the comorbidity and symptom tables need.
-TABLE_DETAILS = ("rec_id", "sacat", "sapresp", "saoccur", "sastdy")
 
 
 def recoded_answers(symptom_history: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -71,6 +69,34 @@ def harmonised_answers(
     return first_per_key(answers, keys, yes_first("saoccur"))
 
 
+def table_answers(symptom_history: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same answers with only what the comorbidity and symptom tables need.
+
+    Of ``sapresp`` that is whether it is null. With the category as a number too, everything carried
+    has a fixed width, so Spark chooses the answers by hashing instead of sorting them twice.
+    """
+    category_no = F.array_position(F.lit(list(CATEGORIES)), F.col("sacat")).cast("int")
+    details = {
+        "rec_id": F.col("rec_id"),
+        "sacat": category_no,
+        "sapresp": F.col("sapresp").isNotNull(),
+        "sastdy": F.col("sastdy"),
+    }
+
+    def chosen(value: Column) -> Column:
+        first_yes = F.min_by(value, F.when(F.col("saoccur"), F.col("rec_id")))
+        return F.when(F.max("saoccur"), first_yes).otherwise(F.min_by(value, "rec_id"))
+
+    return (
+        recoded_answers(symptom_history, vocabulary)
+        .withColumns(details)
+        .groupBy("usubjid", "saterm")
+        .agg(F.max("saoccur").alias("saoccur"), *(chosen(F.col(d)).alias(d) for d in details))
+        .withColumn("sacat", F.element_at(F.lit(list(CATEGORIES)), F.col("sacat")))
+        .withColumn("sapresp", F.when(F.col("sapresp"), ""))
+    )
+
+
 def with_follow_up(harmonised: DataFrame, encounters: DataFrame, follow_up_study: str) -> DataFrame:
     """Mark the follow-up study's later visits, and the subjects hospitalised by their own account.
 
@@ -161,6 +187,12 @@ def load_harmonised_answers(
     return harmonised_answers(delivery["symptom_history"], vocabulary, details)
 
 
+def load_table_answers(delivery: Delivery, settings: Settings) -> DataFrame:
+    """The same in the lean form of ``table_answers``."""
+    vocabulary = load_vocabularies(delivery, settings)[SYMPTOM_TERMS]
+    return table_answers(delivery["symptom_history"], vocabulary)
+
+
 def harmonise_symptom_history(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -186,7 +218,7 @@ def comorbidity_table(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the wide table of earlier illnesses; return it with its flags folded."""
-    answers = load_harmonised_answers(Delivery(spark, data_dir), settings, TABLE_DETAILS)
+    answers = load_table_answers(Delivery(spark, data_dir), settings)
     table = comorbidity_columns(materialise(answers.where(F.col("sacat") == HISTORY)), settings)
     return fold_flags(TableStore.open(spark, data_dir, store_dir).write("comorbidity_table", table))
 
@@ -197,7 +229,7 @@ def symptom_table(
 ) -> DataFrame:
     """Store the wide table of admission symptoms; return it with its flags folded."""
     delivery = Delivery(spark, data_dir)
-    answers = load_harmonised_answers(delivery, settings, TABLE_DETAILS)
+    answers = load_table_answers(delivery, settings)
     on_symptoms = materialise(answers.where(F.col("sacat") != HISTORY), BY_CATEGORY)
     table = symptom_columns(on_symptoms, delivery["encounters"], settings)
     return fold_flags(TableStore.open(spark, data_dir, store_dir).write("symptom_table", table))

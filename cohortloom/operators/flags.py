@@ -193,7 +193,8 @@ def fixed_columns(subjects: DataFrame) -> list[str]:
 
 def keep_flags(subjects: DataFrame, names: Sequence[str]) -> DataFrame:
     """The table's other columns, followed by just the named flags."""
-    return subjects.select(*fixed_columns(subjects), *map(quoted, names))
+    columns = [*fixed_columns(subjects), *names]
+    return subjects if columns == subjects.columns else subjects.select(*map(quoted, columns))
 
 
 def flags_last(subjects: DataFrame) -> DataFrame:

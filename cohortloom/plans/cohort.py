@@ -131,10 +131,34 @@ class Cohort:
         return self._joined([partial(self.subjects, countries), *parts], flags)
 
     def cleaned(self, *parts: Part, countries: bool = False) -> DataFrame:
-        """The enrolled subjects with the given parts, less impossible values and outliers."""
-        subjects = self.assembled(*parts, countries=countries)
-        is_read_twice = bool(trimmed_columns(subjects))
-        return clean(materialise(subjects) if is_read_twice else subjects, self.settings)
+        """The enrolled subjects with the given parts, less impossible values and outliers.
+
+        A column's limits depend only on itself and on age. So the small domains are cleaned while
+        the two large ones are still being recoded, and the durations afterwards on their own.
+        """
+        recoded = [part for part in parts if part in (self.presentation, self.respiratory_support)]
+        direct = {part: once(part) for part in parts if part not in recoded}
+
+        @once
+        def base() -> DataFrame:
+            subjects = self.assembled(*direct.values(), countries=countries)
+            return materialise(subjects) if trimmed_columns(subjects) else subjects
+
+        def clean_part(part: Part) -> DataFrame:
+            rows = part()
+            if not trimmed_columns(rows):
+                return rows
+            enrolled = base().select("usubjid", "age").join(rows, "usubjid")
+            return clean(materialise(enrolled), self.settings).drop("age")
+
+        jobs = [lambda: clean(base(), self.settings), *(partial(clean_part, p) for p in recoded)]
+        subjects, *others = side_by_side(self.delivery.spark, jobs)
+        if not others:
+            return subjects
+        tables = dict(zip(recoded, others)) | {part: made() for part, made in direct.items()}
+        in_order = [column for part in parts for column in tables[part].columns[1:]]
+        first = [column for column in subjects.columns if column not in in_order]
+        return join_all(subjects, others, "usubjid").selectExpr(*first, *in_order)
 
     def preprocessed(
         self, *parts: Part, flags: Collection[str] = (), countries: bool = False
@@ -159,8 +183,7 @@ class Cohort:
         return flags.added_to(subjects)
 
     def _harmonise_symptoms(self) -> DataFrame:
-        details = symptoms.TABLE_DETAILS
-        answers = symptoms.load_harmonised_answers(self.delivery, self.settings, details)
+        answers = symptoms.load_table_answers(self.delivery, self.settings)
         return materialise(answers, symptoms.BY_CATEGORY)
 
     def _summarise_treatments(self) -> DataFrame:
