@@ -7,6 +7,7 @@ its ids from memory. That gives the same ids several times faster. Other tokeniz
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 from array import array
@@ -19,23 +20,23 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-REMEMBERED_PIECES = 600_000
+from cohortloom.llm.piece_cache import PieceCache, binary_array
 
-_REMEMBERED_PIECE_BYTES = 48
 _BLANKS, _STOPS = " \n", ".,"
 
 _IS_BLANK = np.isin(np.arange(256), list(_BLANKS.encode()))
 _IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
 _IS_ALPHANUMERIC = np.array([bytes([code]).isalnum() for code in range(256)])
+_ENDS_LATIN_LETTER = np.array([chr(0xC0 + code % 64).isalpha() for code in range(256)])
 
 # ASCII and Latin-1 letters in UTF-8, which the pattern never splits: they can go straight to BPE.
 _ONE_WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
 
 # Byte-level vocabularies spell the bytes that Latin-1 cannot show as the signs from U+0100 on.
 _UNSHOWN_BYTES = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
-_SIGN_OF_BYTE = [
-    0x100 + _UNSHOWN_BYTES.index(code) if code in _UNSHOWN_BYTES else code for code in range(256)
-]
+_SIGN_OF_BYTE = "".join(map(chr, range(256))).translate(
+    {code: 0x100 + no for no, code in enumerate(_UNSHOWN_BYTES)}
+)
 
 
 class TextEncoder:
@@ -50,7 +51,7 @@ class TextEncoder:
         self._model = self._tokenizer.model
         self._end = self._pack([end_id])
         self._may_cut = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._cache = PieceCache(self._piece)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, followed by the end id. A null text is empty."""
@@ -68,33 +69,17 @@ class TextEncoder:
         is_cut = _sure_splits(joined)
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._recall(distinct), pa.large_binary()).take(pieces.indices)
+        pieces = binary_array(cuts, joined).dictionary_encode()
+        encoded = self._cache.values_of(pieces.dictionary).take(pieces.indices)
         _, offsets, ids = encoded.buffers()
         bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_starts)]
         return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
 
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        remembered = map(self._known.get, pieces)
-        found = [ids or self._learn(piece) for piece, ids in zip(pieces, remembered)]
-        if len(self._known) > REMEMBERED_PIECES:
-            # Common words turn up early, so the oldest are the ones worth keeping.
-            for _ in range(len(self._known) - REMEMBERED_PIECES * 3 // 4):
-                self._known.popitem()
-        return found
-
-    def _learn(self, piece: bytes) -> bytes:
-        if _ONE_WORD.fullmatch(piece):
-            spelled = piece.decode("latin-1").translate(_SIGN_OF_BYTE)
-            ids = self._pack([token.id for token in self._model.tokenize(spelled)])
-        else:
-            ids = self._whole(piece)
-        if len(piece) <= _REMEMBERED_PIECE_BYTES:
-            self._known[piece] = ids
-        return ids
+    def _piece(self, piece: bytes) -> bytes:
+        if not _ONE_WORD.fullmatch(piece):
+            return self._whole(piece)
+        spelled, _ = codecs.charmap_decode(piece, "strict", _SIGN_OF_BYTE)
+        return self._pack([token.id for token in self._model.tokenize(spelled)])
 
     def _pack(self, ids: list[int]) -> bytes:
         return array(self.id_type.char, ids).tobytes()
@@ -135,6 +120,7 @@ def _sure_splits(text: bytes) -> np.ndarray:
     may_follow_blank = (
         (last <= 0x20) | (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
     )
+    follows_word = _IS_ALPHANUMERIC[last] | ((second_last == 0xC3) & _ENDS_LATIN_LETTER[last])
     is_split = np.zeros(len(text) + 1, bool)
-    is_split[places] = np.where(_IS_BLANK[here], ~may_follow_blank, _IS_ALPHANUMERIC[last])
+    is_split[places] = np.where(_IS_BLANK[here], ~may_follow_blank, follows_word)
     return is_split

@@ -16,7 +16,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortloom.llm import jobs, stream_vbyte, tokenising
+from cohortloom.llm import jobs, piece_cache, stream_vbyte, tokenising
 from cohortloom.llm.token_files import read_tokens, write_tokens
 from tests.llm.made_up import ODD_DOCUMENTS, documents, in_order, prose, sample_rows
 
@@ -45,7 +45,7 @@ def test_stream_vbyte_round_trip(n_values):
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "word_bpe_49k.json"])
 def test_remembering_pieces_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(tokenising, "REMEMBERED_PIECES", 300)
+    monkeypatch.setattr(piece_cache, "SLOTS", 300)
     chance = random.Random(0)
     parts = [*"ab Z7.,'\n\n  \t\r\x00\x1f\x7f\x85\xa0\xad×÷éÿßµ   　山😷", "'s", "'ll"]
     parts += ["<|endoftext|>", " the", "é"]
