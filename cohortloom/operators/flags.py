@@ -28,8 +28,16 @@ TREATMENTS = "treat_"
 ICU_TREATMENTS = "icu_treat_"
 FAMILIES = (COMORBIDITIES, SYMPTOMS, TREATMENTS, ICU_TREATMENTS)
 
-# Two bits for each flag, clear of the sign bit.
-_FLAGS_PER_WORD = 31
+# Spreads sorted codes out into an array with every flag's value in its place. Of two codes for one
+# flag only the first counts.
+_VALUES_OF_CODES = """
+    flatten(transform(_codes, (code, no) -> IF(
+        code DIV 2 = get(_codes, no - 1) DIV 2,
+        array(),
+        array_append(
+            array_repeat(boolean(NULL), int(code DIV 2 - nvl(get(_codes, no - 1) DIV 2 + 1, 0))),
+            code % 2 = 0))))
+"""
 
 
 def flag_answers(
@@ -121,35 +129,29 @@ class Flags:
 
 @dataclass(frozen=True)
 class Pivot:
-    """The named flags of every subject with a value for any, stored as two bits per flag.
+    """The named flags of every subject with a value for any, packed into one array of ``_codes``.
 
-    Each flag has an "answered" and a "yes" bit in one of a few integer words. So an answer updates
-    a word instead of hundreds of columns, and shuffles and joins carry some bytes per subject. The
-    words become columns last, and only for the flags that are used. ``GroupedData.pivot`` would
-    shuffle twice, the second time with eight bytes per flag.
+    A code is twice the flag's place among the names, plus one for a no. So shuffles and joins carry
+    four bytes per value and nothing for a null, and their plans are the same for any number of
+    flags. The codes become columns last. ``GroupedData.pivot`` would shuffle twice, the second time
+    with eight bytes for every flag.
     """
 
     names: Sequence[str]
-    words: DataFrame
+    packed: DataFrame
 
     @classmethod
     def of(cls, answers: DataFrame, names: Sequence[str]) -> Pivot:
         """Pivot the answers to the named flags. A yes outweighs a no."""
-        layout = literal_table(
-            answers.sparkSession,
-            ((name, *_word_and_bit(no)) for no, name in enumerate(names)),
-            "flag string, word int, answered bigint",
-        )
-        words = (
-            F.expr(f"bit_or(IF(word = {word}, bits, 0)) AS _word{word}")
-            for word in range(len(names) // _FLAGS_PER_WORD + 1)
-        )
+        places = literal_table(answers.sparkSession, enumerate(names), "place int, flag string")
+        # A subject has one answer per flag at most, so combining before the shuffle gains nothing.
         per_subject = (
             answers.where(F.col("value").isNotNull())
-            .join(F.broadcast(layout), "flag")
-            .withColumn("bits", F.expr("IF(value, answered | shiftleft(answered, 1), answered)"))
+            .join(F.broadcast(places), "flag")
+            .selectExpr("usubjid", "2 * place + int(NOT value) AS code")
+            .repartition("usubjid")
             .groupBy("usubjid")
-            .agg(*words)
+            .agg(F.sort_array(F.collect_list("code")).alias("_codes"))
         )
         return cls(names, materialise(per_subject))
 
@@ -160,25 +162,20 @@ class Pivot:
 
     def table(self) -> DataFrame:
         """``usubjid`` and a boolean column per flag."""
-        return self._unpacked(self.words, ["usubjid"])
+        return self._unpacked(self.packed, ["usubjid"])
 
     def added_to(self, subjects: DataFrame, how: str = "left") -> DataFrame:
         """A one-row-per-subject table with a boolean column per flag after its own."""
-        return self._unpacked(join_all(subjects, [self.words], "usubjid", how), subjects.columns)
+        return self._unpacked(join_all(subjects, [self.packed], "usubjid", how), subjects.columns)
 
     def _unpacked(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
-        values = (
-            f"IF(_word{word} & {bit} = 0, NULL, _word{word} & {2 * bit} <> 0) AS _flag{no}"
-            for no, (word, bit) in enumerate(map(_word_and_bit, range(len(self.names))))
-        )
         numbered, numbers = _numbered(rows, kept)
-        return numbered.selectExpr(*numbers, *values).toDF(*kept, *self.names)
-
-
-def _word_and_bit(flag_no: int) -> tuple[int, int]:
-    """Where a flag's "answered" bit is; its "yes" bit is the next higher."""
-    word, place = divmod(flag_no, _FLAGS_PER_WORD)
-    return word, 1 << 2 * place
+        values = (f"get(_values, {place}) AS _flag{place}" for place in range(len(self.names)))
+        return (
+            numbered.withColumn("_values", F.expr(_VALUES_OF_CODES))
+            .selectExpr(*numbers, *values)
+            .toDF(*kept, *self.names)
+        )
 
 
 def flag_names(subjects: DataFrame, *families: str) -> list[str]:
@@ -215,7 +212,7 @@ def join_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     packed, places = dict(tables), {}
     for no, (title, table) in enumerate(tables.items()):
         names = flag_names(table)
-        places |= {name: f"get(_flags{no}, {place})" for place, name in enumerate(names)}
+        places |= {name: f"get(_flags{no}, {place}) AS _flag" for place, name in enumerate(names)}
         if names:
             packed[title] = _packed(table, fixed_columns(table), names, f"_flags{no}")
     joined, names = join_unique(packed, "usubjid"), sorted(places)
@@ -242,8 +239,9 @@ def fold_flags(subjects: DataFrame) -> DataFrame:
 def _packed(subjects: DataFrame, kept: Sequence[str], names: Sequence[str], into: str) -> DataFrame:
     """The kept columns, and the values of the named flags as one array."""
     numbered, numbers = _numbered(subjects, names)
-    values = f"CAST(array({', '.join(numbers)}) AS array<boolean>) AS {into}"
-    return numbered.selectExpr(*kept, values)
+    values = f"CAST(array({', '.join(numbers)}) AS array<boolean>)"
+    # The transform changes nothing, but keeps Spark from compiling all flags into one huge method.
+    return numbered.selectExpr(*kept, f"transform({values}, value -> value) AS {into}")
 
 
 def _numbered(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -81,7 +81,7 @@ def test_stored_stages_are_checked_and_joined_in_one_shuffle(spark, awkward_dir,
     (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert re.findall(r"(\w+)#", shuffled) == ["usubjid", *(f"_part{no}" for no in range(11))]
     assert len(re.findall(r"\) Sort\n", plan)) == 1 and "raise_error" in plan
-    assert len(re.findall(r"_flags\d+, array\(", plan)) == 5
+    assert len(re.findall(r"_flags\d+, transform\(array\(", plan)) == 5
     assert not re.search(r"(struct\(|, )(comorbid|symptoms|treat|icu_treat)_\w*, ", plan)
     assert scratch.names() == before
 
