@@ -67,8 +67,10 @@ class IndexSettings:
     # A vector is posted to at most so many lists, within this ratio of its least squared distance.
     replicas: int = 4
     replica_ratio: float = 1.25
-    # What one task holds at a time.
+    # What one task holds at a time. Where lists are longer, a shard grows to hold one, but only up
+    # to ``shard_values`` components.
     shard_postings: int = 4096
+    shard_values: int = 1 << 22
     block_queries: int = 4096
 
 
@@ -163,11 +165,12 @@ class VectorIndex:
         entries = posted.select(F.explode("lists").alias("list"), F.size("ids").alias("n"))
         counted = dict(entries.groupBy("list").sum("n").collect())
         sizes = [counted.get(no, 0) for no in range(len(centroids))]
+        roomy = min(2 * sum(sizes) // len(sizes), settings.shard_values // width)
         router = _Router(
             space,
             CentroidGraph.over(centroids),
             np.array(sizes),
-            _pack(sizes, settings.shard_postings),
+            _pack(sizes, max(settings.shard_postings, roomy)),
             min_postings=(settings.max_neighbours + 1) * settings.replicas,
         )
         return cls(settings, posted, router)
@@ -232,7 +235,7 @@ class VectorIndex:
 
         left, right = (rows.drop("n").groupBy("shard", "block") for rows in (visits, postings))
         finds = left.cogroup(right).applyInArrow(search_shard, FINDS)
-        return ranked(finds, k).drop("query_variant", "variant")
+        return ranked(finds, k, self.router.shards[-1].stop).drop("query_variant", "variant")
 
     def _by_id(self) -> DataFrame:
         return self.vectors.withColumn("id", F.explode("ids")).drop("ids")
@@ -334,7 +337,7 @@ def _scan_lists(
             if no in members:
                 products = queries.matrix[rows] @ candidates.matrix[members[no]].T
                 scores[rows[:, None], members[no]] = products
-        yield best_finds(queries, candidates, scores, k)
+        yield best_finds(queries, candidates, scores, k, part["shard"][0].as_py())
 
 
 def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:

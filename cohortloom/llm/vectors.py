@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import map_batches
 
-FINDS = "id bigint, variant bigint, found array<struct<loss: double, id: bigint, variant: bigint>>"
+# A query's best in one part of the vectors, best first.
+FINDS = (
+    "id bigint, variant bigint, part bigint,"
+    " found array<struct<loss: double, id: bigint, variant: bigint>>"
+)
+PARTS_MERGED_AT_ONCE = 256
 SCORES_AT_ONCE = 1 << 21
 
 # Matrix products add in no fixed order, so they may differ from the exact score by this much per
@@ -53,7 +58,9 @@ class Block:
         self.lengths = np.linalg.norm(self.matrix, axis=1)
 
 
-def best_finds(queries: Block, candidates: Block, scores: np.ndarray, k: int) -> dict[str, Any]:
+def best_finds(
+    queries: Block, candidates: Block, scores: np.ndarray, k: int, part: int
+) -> dict[str, Any]:
     """Each query's best ``k`` as ``FINDS``, from a matrix of products that is -inf where untried.
 
     All that come within rounding error of the best ``k`` are scored again, adding in the order of
@@ -75,36 +82,51 @@ def best_finds(queries: Block, candidates: Block, scores: np.ndarray, k: int) ->
         ["loss", "id", "variant"],
     )
     offsets = np.searchsorted(rows[kept], np.arange(len(scores) + 1)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, found)
-    return {"id": queries.ids, "variant": queries.variants, "found": lists}
-
-
-def ranked(finds: DataFrame, k: int) -> DataFrame:
-    """Merge all finds into ``query_id``, ``rank``, ``vec_id``, ``score`` and both variants."""
-    best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("found")))), 1, k)
-    return (
-        finds.groupBy("id", "variant")
-        .agg(best.alias("best"))
-        .select("id", "variant", F.posexplode("best").alias("place", "find"))
-        .select(
-            F.col("id").alias("query_id"),
-            (F.col("place") + 1).alias("rank"),
-            F.col("find.id").alias("vec_id"),
-            (0 - F.col("find.loss")).alias("score"),
-            F.col("variant").alias("query_variant"),
-            "find.variant",
+    return {
+        "id": queries.ids,
+        "variant": queries.variants,
+        "part": np.full(len(scores), part),
+        "found": pa.ListArray.from_arrays(offsets, found),
+    }
+
+
+def ranked(finds: DataFrame, k: int, n_parts: int) -> DataFrame:
+    """Merge all finds into ``query_id``, ``rank``, ``vec_id``, ``score`` and both variants.
+
+    The parts are merged as a tree, so that no group grows with the number of vectors.
+    """
+    # A vector in several lists is found several times. Spark's array_distinct would compare every
+    # struct with every other, so repeats are told by their neighbour in the sorted order.
+    found = F.col("found")
+    distinct = F.filter(found, lambda find, no: ~find.eqNullSafe(F.get(found, no - 1)))
+    while n_parts:
+        finds = (
+            finds.groupBy("id", "variant", F.expr(f"part DIV {PARTS_MERGED_AT_ONCE} AS part"))
+            .agg(F.sort_array(F.flatten(F.collect_list(found))).alias("found"))
+            .withColumn("found", F.slice(distinct, 1, k))
         )
+        n_parts //= PARTS_MERGED_AT_ONCE
+    return finds.select("id", "variant", F.posexplode(found).alias("place", "find")).select(
+        F.col("id").alias("query_id"),
+        (F.col("place") + 1).alias("rank"),
+        F.col("find.id").alias("vec_id"),
+        (0 - F.col("find.loss")).alias("score"),
+        F.col("variant").alias("query_variant"),
+        "find.variant",
     )
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int, width: int) -> DataFrame:
     """Hold a few queries against every vector, block by block, and rank the best ``k`` of each."""
+    step = max(1, SCORES_AT_ONCE // len(queries))
+    n_parts = vectors.count() // step + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
-        asking, step = Block(queries, width), max(1, SCORES_AT_ONCE // len(queries))
+        asking = Block(queries, width)
         for batch in batches:
             for first in range(0, len(batch), step):
                 block = Block(batch[first : first + step], width)
-                yield best_finds(asking, block, asking.matrix @ block.matrix.T, k)
+                scores = asking.matrix @ block.matrix.T
+                yield best_finds(asking, block, scores, k, block.variants[0] % n_parts)
 
-    return ranked(map_batches(vectors.select("id", "variant", "vector"), scan, FINDS), k)
+    return ranked(map_batches(vectors.select("id", "variant", "vector"), scan, FINDS), k, n_parts)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortloom.llm import jobs
+from cohortloom.llm import jobs, vectors
 from cohortloom.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
 from cohortloom.llm.neighbours import IndexSettings, VectorIndex, nearest_neighbours
 from tests.llm.made_up import documents, sample_rows
@@ -33,9 +33,9 @@ def clustered(n_vectors):
     """Forty clusters of unequal lengths, in which every third vector is the same."""
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(40, 12)) * chance.uniform(0.8, 1.2, (40, 1))
-    vectors = centres[chance.integers(40, size=n_vectors)] + chance.normal(0, 0.2, (n_vectors, 12))
-    vectors[::3] = 1.5 * vectors[0]
-    return list(enumerate(vectors.astype(np.float32).tolist()))
+    points = centres[chance.integers(40, size=n_vectors)] + chance.normal(0, 0.2, (n_vectors, 12))
+    points[::3] = 1.5 * points[0]
+    return list(enumerate(points.astype(np.float32).tolist()))
 
 
 def test_recall_with_few_lists_visited(spark):
@@ -55,10 +55,11 @@ def test_recall_with_few_lists_visited(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_split_lists_and_blocks_lose_nothing(spark):
+def test_split_lists_and_blocks_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PARTS_MERGED_AT_ONCE", 4)
     rows = clustered(400)
     table = documents(spark, rows, COLUMNS)
-    settings = IndexSettings(max_neighbours=5, shard_postings=16, block_queries=20)
+    settings = IndexSettings(max_neighbours=5, shard_postings=16, shard_values=0, block_queries=20)
     queries = table.where("vec_id < 60")
     found = nearest_neighbours(table, queries, 5, target_recall=1, settings=settings)
     assert sorted(found.collect()) == list(brute_force(rows, range(60), 5))
