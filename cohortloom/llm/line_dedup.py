@@ -2,8 +2,10 @@
 
 Lines end at a line feed and are compared without the white space around them. A line is *rare* if
 at most ``max_documents`` documents hold it. Each rare line pairs its later holders with its first
-holder only, so the pairs grow with the lines, not with their square. A pair is aligned by patience
-diff on its line hashes, and the aligned blocks go from the later document.
+holder only. A pair is aligned by patience diff, and the aligned blocks go from the later document.
+
+A pair's task gets just the places of the lines that link it, since no other line can be a match. So
+the work grows with the shared lines, even if one long document overlaps thousands of others.
 
 Lines that are not rare, such as boilerplate and the lines of mass copies, say nothing about which
 two documents belong together. They are not passed over: each stays in its first holder, and goes
@@ -12,15 +14,18 @@ from all the others without an alignment.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from functools import partial
+from hashlib import sha256
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import map_batches
+from cohortloom.llm.batches import map_batches, with_text_value
 from cohortloom.llm.corpus import DOC_TYPE, Corpus
 from cohortloom.llm.patience import common_blocks
 from cohortloom.operators.joins import salted_join
@@ -28,99 +33,104 @@ from cohortloom.sources.locations import materialise, materialise_outcome
 
 MAX_DOCUMENTS = 32
 
-_BLANKS = " \t\r\f\v"
+# Eight bytes would collide among the lines of a large corpus.
+_HASH_BYTES = 16
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
+
+# Each distinct line with where it stands: among all lines, and among those with a letter or digit.
+_OUTLINE = "array<struct<line: binary, places: array<int>, ranks: array<int>>>"
 
 
 def remove_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Every row with its new ``text``, its former ``n_lines``, ``n_removed`` and ``removed_lines``.
 
-    A line without any letter or digit, such as an empty one or a lone bracket, links nothing and
-    goes only as part of a block. Rare lines that two documents have in another order stay, apart
-    from the longest choice of them that is in order. Lines repeated only within one document stay.
-    Documents are compared as they came in, and every line with a letter or digit survives in its
-    first holder.
+    A line without any letter or digit, such as an empty one or a lone bracket, neither links
+    documents nor interrupts a block, and goes only from the inside of one. Rare lines that two
+    documents have in another order stay, apart from the longest choice of them that is in order.
+    Lines repeated only within one document stay. Documents are compared as they came in, and every
+    line with a letter or digit survives in its first holder.
 
     A null or empty text has no lines and is unchanged. A repeated row is not later than itself.
     """
     corpus = Corpus(docs)
     doomed = materialise_outcome(docs.sparkSession, partial(_doomed_lines, corpus, max_documents))
-    lines, removed = F.col("lines"), F.col("removed")
+    text, lines, removed = F.col("text"), F.col("lines"), F.col("removed")
     rows = corpus.rows.join(doomed, "doc", "left").withColumns(
-        {"lines": _lines(), "removed": F.coalesce(removed, F.array())}
+        {
+            "lines": F.when(text != "", F.split(text, "\n")).otherwise(F.array()),
+            "removed": F.coalesce(removed, F.array()),
+        }
     )
     spared = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     remainder = F.array_join(F.transform(spared, lambda place: lines[place]), "\n")
     return corpus.restore(
         rows,
-        text=F.when(F.size(removed) > 0, remainder).otherwise(F.col("text")),
+        text=F.when(F.size(removed) > 0, remainder).otherwise(text),
         n_lines=F.size(lines).cast("bigint"),
         n_removed=F.size(removed).cast("bigint"),
         removed_lines=removed,
     )
 
 
-def _lines() -> Column:
-    return F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
-
-
-def _line_hash(line: Column) -> Column:
-    """128 bits, since 64 would collide among the lines of a large corpus."""
-    digest = F.sha2(F.btrim(line, F.lit(_BLANKS)), 256)
-    return F.when(line.rlike(r"[\p{L}\p{N}]"), F.unhex(F.substring(digest, 1, 32)))
-
-
 def _doomed_lines(corpus: Corpus, max_documents: int) -> DataFrame:
     """Each ``doc`` that loses lines, with their sorted places as ``removed``."""
-    outlines = materialise(
-        corpus.rows.select("doc", F.transform(_lines(), _line_hash).alias("hashes")).distinct()
+    outlined = with_text_value(corpus.rows, "outline", _outlines, _OUTLINE)
+    holdings = materialise(
+        outlined.select("doc", "outline").distinct().select("doc", F.inline("outline"))
     )
-    holdings = outlines.select("doc", F.explode(F.array_distinct("hashes")).alias("line")).dropna()
     shared = materialise(
         holdings.groupBy("line")
-        .agg(F.count("*").alias("count"), F.min("doc").alias("first"))
+        .agg(F.count("*").alias("count"), F.min(F.struct("doc", "ranks")).alias("first"))
         .where(F.col("count") > 1)
     )
-    is_rare = F.col("count") <= max_documents
-    borrowers = materialise(
-        salted_join(holdings, shared, ["line"], "inner", counts=shared, spread_by="doc")
-        .where(F.col("doc") != F.col("first"))
-        .groupBy("doc")
-        .agg(
-            F.collect_set(F.when(is_rare, F.col("first"))).alias("partners"),
-            F.collect_set(F.when(~is_rare, F.col("line"))).alias("frequent"),
-        )
-        .join(outlines, "doc")
+    sources = shared.select(
+        "line",
+        F.col("first.doc").alias("partner"),
+        F.when(F.col("count") <= max_documents, F.col("first.ranks")).alias("partner_ranks"),
     )
-    places = _aligned_places(borrowers, outlines).unionByName(_frequent_places(borrowers))
-    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("places"))))
+    traced = salted_join(holdings, sources, ["line"], "inner", counts=shared, spread_by="doc")
+    later = materialise(traced.where(F.col("doc") != F.col("partner")).drop("line"))
+
+    is_rare = F.col("partner_ranks").isNotNull()
+    links = F.collect_list(F.struct("places", "ranks", "partner_ranks")).alias("links")
+    pairs = later.where(is_rare).groupBy("doc", "partner").agg(links)
+    aligned = map_batches(pairs, _align_pairs, f"doc {DOC_TYPE}, places array<int>")
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("places"))))
+    places = aligned.unionByName(later.where(~is_rare).select("doc", "places"))
     return places.groupBy("doc").agg(merged.alias("removed"))
 
 
-def _aligned_places(borrowers: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Per pair, the later document's places in common blocks.
+def _outlines(texts: pa.Array) -> list[list[tuple]]:
+    return [_outline(text or b"") for text in texts.to_pylist()]
 
-    No document is the partner of more than ``max_documents`` others per line that it has.
-    """
-    pairs = borrowers.select("doc", "hashes", F.explode("partners").alias("partner")).join(
-        outlines.toDF("partner", "partner_hashes"), "partner"
-    )
-    return map_batches(pairs.drop("partner"), _align_pairs, f"doc {DOC_TYPE}, places array<int>")
+
+def _outline(text: bytes) -> list[tuple]:
+    lines = enumerate(map(bytes.strip, text.split(b"\n")))
+    telling = (pair for pair in lines if _LETTER_OR_DIGIT.search(pair[1].decode(errors="ignore")))
+    spots = defaultdict(list)
+    for rank, (place, line) in enumerate(telling):
+        spots[line].append((place, rank))
+    return [(sha256(line).digest()[:_HASH_BYTES], *zip(*own)) for line, own in spots.items()]
 
 
 def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
     for batch in batches:
-        places = []
-        for partner_hashes, own_hashes in zip(batch["partner_hashes"], batch["hashes"]):
-            hashes = own_hashes.as_py()
-            blocks = common_blocks(partner_hashes.as_py(), hashes)
-            telling = (block for block in blocks if any(hashes[block.start : block.stop]))
-            places.append([place for block in telling for place in block])
+        places = [_places_in_common_blocks(links.as_py()) for links in batch["links"]]
         yield {"doc": batch["doc"], "places": places}
 
 
-def _frequent_places(borrowers: DataFrame) -> DataFrame:
-    affected = borrowers.where(F.size("frequent") > 0)
-    lines = affected.select("doc", F.posexplode("hashes").alias("place", "line")).dropna()
-    frequent = affected.select("doc", F.explode("frequent").alias("line"))
-    found = lines.join(frequent, ["doc", "line"], "left_semi")
-    return found.select("doc", F.array("place").alias("places"))
+def _places_in_common_blocks(links: Sequence[Mapping[str, list[int]]]) -> list[int]:
+    """Align the two documents of a pair, and give all the later one's lines in the blocks."""
+    old, new = (_sequence(links, side) for side in ("partner_ranks", "ranks"))
+    place_of = {rank: place for link in links for rank, place in zip(link["ranks"], link["places"])}
+    ranks = list(new)
+    blocks = common_blocks(list(old.values()), list(new.values()))
+    ends = ((place_of[ranks[block[0]]], place_of[ranks[block[-1]]]) for block in blocks)
+    return [place for first, last in ends for place in range(first, last + 1)]
+
+
+def _sequence(links: Sequence[Mapping[str, list[int]]], side: str) -> dict[int, Hashable]:
+    """One document's linking lines by rank, with things unlike all else for the lines around."""
+    linking = {rank: no for no, link in enumerate(links) for rank in link[side]}
+    between = {rank + step: object() for rank in linking for step in (-1, 1)}
+    return dict(sorted((between | linking).items()))

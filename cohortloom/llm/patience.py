@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from itertools import groupby, pairwise
 
@@ -23,8 +23,7 @@ def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
     """Pairs of places with equal items, rising in both sequences.
 
     Equal beginnings and ends are matched first. In the rest, the longest ordered choice of unique
-    items is matched, and the gaps between those are treated in the same way. None is an item that
-    says nothing: it is matched beside other matches, but never serves as an anchor.
+    items is matched, and the gaps between those are treated in the same way.
     """
     matches: list[Match] = []
     gaps = [(range(len(old)), range(len(new)))]
@@ -44,15 +43,20 @@ def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
 def _anchor_candidates(
     old: Sequence[Hashable], left: range, new: Sequence[Hashable], right: range
 ) -> list[Match]:
-    """Where the items unique to both gaps are; failing those, the first of each common item."""
+    """Where the items unique to both gaps are; failing those, each item's occurrences in turn."""
     if not (left and right):
         return []
-    in_old = {old[place]: place for place in reversed(left)}
-    in_new = {new[place]: place for place in reversed(right)}
-    common = (in_old.keys() & in_new.keys()) - {None}
-    counts = Counter(old[left.start : left.stop]) + Counter(new[right.start : right.stop])
-    unique = [item for item in common if counts[item] == 2]
-    return sorted((in_old[item], in_new[item]) for item in unique or common)
+    in_old, in_new = _places_by_item(old, left), _places_by_item(new, right)
+    common = in_old.keys() & in_new.keys()
+    unique = [item for item in common if len(in_old[item]) == len(in_new[item]) == 1]
+    return sorted(match for item in unique or common for match in zip(in_old[item], in_new[item]))
+
+
+def _places_by_item(items: Sequence[Hashable], gap: range) -> dict[Hashable, list[int]]:
+    places = defaultdict(list)
+    for place in gap:
+        places[items[place]].append(place)
+    return places
 
 
 def _longest_rising(candidates: list[Match]) -> list[Match]:

@@ -34,9 +34,14 @@ def brute_force(rows, max_documents):
                     removed.add(place)
                 else:
                     partners.add(holders[line][0])
+        places = [place for place, line in enumerate(outline) if line]
         for partner in partners:
-            blocks = common_blocks(outlines[partner], outline)
-            removed.update(*(block for block in blocks if any(outline[place] for place in block)))
+            linking = (
+                line if len(holders[line]) <= max_documents and holders[line][0] == partner else 0
+                for line in filter(None, outline)
+            )
+            for block in common_blocks([*filter(None, outlines[partner])], [0, *linking, 0]):
+                removed.update(range(places[block[0] - 1], places[block[-1] - 1] + 1))
         kept = "\n".join(line for place, line in enumerate(lines[row]) if place not in removed)
         yield row[0], len(outline), len(removed), tuple(sorted(removed)), row[1] and kept
 
@@ -47,7 +52,7 @@ def test_unique_lines_lead_the_alignment():
     assert align("1...u2", "3u...4") == [(4, 1)]
     assert common_blocks("ab.cd", "xab.cdy") == [range(1, 6)]
     assert common_blocks("1aa2", "3aa4") == [range(1, 3)]
-    assert align([1, None, 2], [3, None, 4]) == align("", "a") == []
+    assert align("ab", "cd") == align("", "a") == []
 
 
 def test_alignments_are_ordered_and_longest_among_unique_items():
@@ -65,6 +70,11 @@ def test_alignments_are_ordered_and_longest_among_unique_items():
         assert len(align(range(7), shuffled)) == longest
 
 
+def test_a_line_that_recurs_throughout_two_long_texts():
+    old, new = ([item for no in range(30_000) for item in (0, (side, no))] for side in "ab")
+    assert align(old, new) == [(place, place) for place in range(0, 60_000, 2)]
+
+
 def test_blocks_go_from_the_later_document(spark):
     rows = [
         (1, "title\nfirst\n\nsecond\n}\nthird\nfooter"),
@@ -94,6 +104,17 @@ def test_mass_copies_shuffled_lines_and_odd_rows(spark):
     assert rows_of(cleaned, *COLUMNS) == Counter(brute_force(rows, 5))
 
 
+def test_one_document_may_overlap_thousands(spark):
+    entries = [f"entry {no}" for no in range(20_000)]
+    anthology = "\n".join(entries)
+    rows = [(no, entry) for no, entry in enumerate(entries) if no != 10_000] + [(10_000, anthology)]
+    cleaned = remove_shared_lines(documents(spark, rows))
+    assert sorted(rows_of(cleaned.where("text <> ''"), "doc_id", "text")) == [
+        *rows[:10_000],
+        (10_000, "\n".join(entries[10_000:])),
+    ]
+
+
 def test_no_documents(spark):
     assert remove_shared_lines(documents(spark, [])).collect() == []
 
