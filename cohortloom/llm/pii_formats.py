@@ -38,7 +38,7 @@ class Format(ABC):
 
 
 class Email(Format):
-    """The letters and digits before the ``@`` change; case, signs and domain stay."""
+    """The ASCII letters and digits before the ``@`` change; case, other signs and domain stay."""
 
     kind = "email"
     pattern = r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"

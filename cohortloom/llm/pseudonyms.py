@@ -32,8 +32,9 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     By default those are e-mail addresses, IBANs, payment cards, social security numbers, IPv4
     addresses, phone numbers and dates; see ``pii_formats``. What fails its format's validation
-    stays, as does all other text. A date with slashes is read month first if it can be. A null text
-    stays null, and a row's result depends on nothing but its own text.
+    stays whole and is not searched further, and all other text stays too. A date with slashes is
+    read month first if it can be. A null text stays null, and a row's result depends on nothing but
+    its own text.
     """
     return _substituted(docs, key, formats, direction=1)
 
