@@ -154,7 +154,8 @@ def _positions(texts: DataFrame, key: str, window: int) -> DataFrame:
     places = F.sequence(F.lit(0), F.least(last, F.lit(_STRETCH_WORDS - 1)))
     return (
         texts.select(key, words.alias("words"))
-        .select(key, F.size("words").alias("n_words"), F.posexplode(stretches).alias("no", "words"))
+        .select(key, F.size("words").alias("n_words"), stretches.alias("stretches"))
+        .select(key, "n_words", F.posexplode_outer("stretches").alias("no", "words"))
         .withColumn("here", F.explode(places))
         .withColumn("place", F.col("no") * _STRETCH_WORDS + F.col("here"))
     )
