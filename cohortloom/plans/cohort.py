@@ -137,11 +137,11 @@ class Cohort:
         the two large ones are still being recoded, and the durations afterwards on their own.
         """
         recoded = [part for part in parts if part in (self.presentation, self.respiratory_support)]
-        direct = {part: once(part) for part in parts if part not in recoded}
+        direct = [part for part in parts if part not in recoded]
 
         @once
         def base() -> DataFrame:
-            subjects = self.assembled(*direct.values(), countries=countries)
+            subjects = self.assembled(*direct, countries=countries)
             return materialise(subjects) if trimmed_columns(subjects) else subjects
 
         def clean_part(part: Part) -> DataFrame:
@@ -153,12 +153,7 @@ class Cohort:
 
         jobs = [lambda: clean(base(), self.settings), *(partial(clean_part, p) for p in recoded)]
         subjects, *others = side_by_side(self.delivery.spark, jobs)
-        if not others:
-            return subjects
-        tables = dict(zip(recoded, others)) | {part: made() for part, made in direct.items()}
-        in_order = [column for part in parts for column in tables[part].columns[1:]]
-        first = [column for column in subjects.columns if column not in in_order]
-        return join_all(subjects, others, "usubjid").selectExpr(*first, *in_order)
+        return join_all(subjects, others, "usubjid")
 
     def preprocessed(
         self, *parts: Part, flags: Collection[str] = (), countries: bool = False
