@@ -1,7 +1,7 @@
 """Running array code over texts inside tasks, a bounded number of bytes at a time.
 
-Spark sizes its Arrow batches for transport. Arrays with an entry per word take many times the room
-of the text, so each batch is cut up further. A text is never cut, and arrives as UTF-8 bytes.
+Arrays with an entry per word take many times the room of the text, so each Arrow batch is cut into
+chunks. A text is never cut, and arrives as UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -22,6 +22,8 @@ from cohortloom.workers import ship_package
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def chunk_slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive stretches of binary values, each about ``CHUNK_BYTES`` long."""
@@ -41,7 +43,7 @@ def map_batches(
     ddl: str,
 ) -> DataFrame:
     """Give each partition's batches to ``task``, which yields the columns of ``ddl`` by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +70,7 @@ def with_text_value(
     rows: DataFrame, name: str, kernel: Callable[..., Any], ddl_type: str, *further: str
 ) -> DataFrame:
     """Add a column that ``kernel`` computes from chunks of ``text`` and of ``further`` columns."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     kind = DataType.fromDDL(ddl_type)
     arrow_kind = to_arrow_type(kind)
 
@@ -78,3 +80,14 @@ def with_text_value(
         return pa.chunked_array(list(parts), arrow_kind).combine_chunks()
 
     return rows.withColumn(name, value(F.col("text").cast("binary"), *further))
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and ask for small batches unless the session has chosen their size.
+
+    A batch is held several times over outside the heap, on both sides. No result depends on its
+    size.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
