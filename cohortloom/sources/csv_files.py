@@ -54,25 +54,29 @@ def read_fields(files: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _ranges(files: DataFrame) -> DataFrame:
-    """In order and about one per partition: ``path``, ``start``, ``stop`` and ``is_inside``.
+    """In order, and spread over tasks by size: ``path``, ``start``, ``stop`` and ``is_inside``.
 
     A file that is not cut has no ``stop``.
     """
     is_cut = (F.col("length") > RANGE_BYTES) & ~F.col("path").rlike(_COMPRESSED)
     last_start = F.when(is_cut, F.col("length") - 1).otherwise(0)
     starts = F.sequence(F.lit(0), last_start, F.lit(RANGE_BYTES))
-    ranges = files.select("path", "length", F.explode(starts).alias("start")).select(
-        "path", "start", F.when(is_cut, F.col("start") + RANGE_BYTES).alias("stop")
+    ranges = files.select("path", "length", F.explode(starts).alias("start")).withColumn(
+        "stop", F.when(is_cut, F.col("start") + RANGE_BYTES)
     )
-    n_ranges, n_cut = ranges.agg(F.greatest(F.count("*"), F.lit(1)), F.count("stop")).first()
+    # Small files share a task, as long as that leaves no core idle.
+    n_full = F.ceil(F.sum(F.least("length", F.lit(RANGE_BYTES))) / RANGE_BYTES)
+    n_busy = F.least(F.count("*"), F.lit(files.sparkSession.sparkContext.defaultParallelism))
+    n_tasks, n_cut = ranges.agg(F.greatest(n_full, n_busy, F.lit(1)), F.count("stop")).first()
+    ranges = ranges.drop("length")
     if n_cut:
         ddl = "path string, start bigint, stop bigint, forgets boolean, toggles boolean"
-        surveyed = ranges.repartition(n_ranges).mapInArrow(_survey_task, ddl)
+        surveyed = ranges.repartition(n_tasks).mapInArrow(_survey_task, ddl)
         ranges = materialise(_with_start_state(surveyed))
     else:
         ranges = ranges.withColumn("is_inside", F.lit(False))
     order = ("path", "start")
-    return ranges.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
+    return ranges.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
 
 
 def _with_start_state(surveyed: DataFrame) -> DataFrame:

@@ -26,13 +26,12 @@ def require_sound_files(
     files: DataFrame, table: str, file_format: str, optional: Collection[str] = ()
 ) -> None:
     """Fail, naming table, file and column, if any file of a listing is faulty."""
-    ship_package(files.sparkSession)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for problem in _problems(batches, table, file_format, optional):
             yield pa.record_batch({"problem": [str(problem)]})
 
-    problems = files.select("path").mapInArrow(report, "problem string")
+    problems = _paths(files).mapInArrow(report, "problem string")
     first, n_faulty = problems.agg(F.min("problem"), F.count("*")).first()
     if n_faulty:
         raise SchemaError(first if n_faulty == 1 else f"{first} ({n_faulty} files are faulty)")
@@ -40,14 +39,19 @@ def require_sound_files(
 
 def stream_guard(files: DataFrame, table: str, file_format: str) -> DataFrame:
     """A stream with the table's columns but never a row, which fails when a faulty file arrives."""
-    ship_package(files.sparkSession)
 
     def refuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if problem := next(_problems(batches, table, file_format, optional=()), None):
             raise problem
         return iter(())
 
-    return files.select("path").mapInArrow(refuse, ddl(table))
+    return _paths(files).mapInArrow(refuse, ddl(table))
+
+
+def _paths(files: DataFrame) -> DataFrame:
+    """The paths in one task per core, since a file's size says nothing about the work here."""
+    ship_package(files.sparkSession)
+    return files.select("path").coalesce(files.sparkSession.sparkContext.defaultParallelism)
 
 
 def _problems(
