@@ -162,13 +162,26 @@ class Pivot:
 
     def table(self) -> DataFrame:
         """``usubjid`` and a boolean column per flag."""
-        return self._unpacked(self.packed, ["usubjid"])
+        return self.unpacked(self.packed)
 
     def added_to(self, subjects: DataFrame, how: str = "left") -> DataFrame:
         """A one-row-per-subject table with a boolean column per flag after its own."""
-        return self._unpacked(join_all(subjects, [self.packed], "usubjid", how), subjects.columns)
-
-    def _unpacked(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        return self.unpacked(self.joined_to(subjects, how))
+
+    def joined_to(self, subjects: DataFrame, how: str = "left") -> DataFrame:
+        """The same with the flags still packed, for further steps to work on narrow rows."""
+        return join_all(subjects, [self.packed], "usubjid", how)
+
+    def value_of(self, name: str) -> Column:
+        """The value of one flag while it is packed; null for everyone if there is no such flag."""
+        if name not in self.names:
+            return F.lit(None).cast("boolean")
+        yes, no = (F.array_contains("_codes", 2 * self.names.index(name) + bit) for bit in (0, 1))
+        return F.when(yes, True).when(no, False)
+
+    def unpacked(self, rows: DataFrame) -> DataFrame:
+        """The rows with a boolean column per flag in place of their codes, after all others."""
+        kept = [column for column in rows.columns if column != "_codes"]
         numbered, numbers = _numbered(rows, kept)
         values = (f"get(_values, {place}) AS _flag{place}" for place in range(len(self.names)))
         return (

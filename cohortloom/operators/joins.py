@@ -42,12 +42,12 @@ def join_all(base: DataFrame, parts: Iterable[DataFrame], key: str, how: str = "
     files would tempt Spark to, at a hundred times that size in memory. Each table travels as one
     struct, which a join copies in one piece instead of column by column.
     """
-    joined, unpacked = base, [*map(quoted, base.columns)]
+    joined, packed = base, []
     for no, part in enumerate(parts):
         columns = F.struct(*(quoted(column) for column in part.columns if column != key))
         joined = joined.join(part.select(key, columns.alias(f"_part{no}")).hint("merge"), key, how)
-        unpacked.append(f"_part{no}.*")
-    return joined.select(*unpacked)
+        packed.append(f"_part{no}")
+    return joined.selectExpr("*", *(f"{part}.*" for part in packed)).drop(*packed)
 
 
 def join_unique(tables: Mapping[str, DataFrame], key: str) -> DataFrame:

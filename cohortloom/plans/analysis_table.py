@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.operators.flags import FAMILIES, Pivot, flags_last, fold_flags, keep_flags
+from cohortloom.operators.flags import FAMILIES, Pivot, fold_flags, keep_flags
 from cohortloom.plans.cohort import Cohort
 from cohortloom.preparation.sparse import kept_and_sparse
 from cohortloom.preparation.variables import (
@@ -48,8 +48,7 @@ def analysis_table(cohort: Cohort) -> tuple[DataFrame, list[str]]:
 
     cleaning = partial(cohort.cleaned, *cohort.all_parts, countries=True)
     cleaned, (pivot, kept, sparse) = side_by_side(spark, [cleaning, surviving_flags])
-    table = with_analysis_variables(pivot.added_to(cleaned), cohort.settings)
-    return keep_flags(table, kept), sparse
+    return keep_flags(with_analysis_variables(cleaned, cohort.settings, pivot), kept), sparse
 
 
 @released_scratch()
@@ -58,7 +57,7 @@ def preprocess_subjects(
 ) -> DataFrame:
     """Store the wide subject table with outliers blanked and all analysis variables derived."""
     cohort = Cohort.open(spark, data_dir, settings)
-    table = flags_last(cohort.preprocessed(*cohort.all_parts, flags=FAMILIES, countries=True))
+    table = cohort.preprocessed(*cohort.all_parts, flags=FAMILIES, countries=True)
     store = TableStore.open(spark, data_dir, store_dir)
     return fold_flags(store.write("preprocess_subjects", table))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,11 +124,11 @@ class Cohort:
         """The common flags of the given families in long form, of all subjects, enrolled or not."""
         return Flags.of_common(self.flag_answers(families), _standing(families))
 
-    def assembled(
-        self, *parts: Part, flags: Collection[str] = (), countries: bool = False
-    ) -> DataFrame:
-        """The enrolled subjects with the columns of the given parts and families of flags."""
-        return self._joined([partial(self.subjects, countries), *parts], flags)
+    def assembled(self, *parts: Part, countries: bool = False) -> DataFrame:
+        """The enrolled subjects with the columns of the given parts."""
+        jobs = [partial(self.subjects, countries), *parts]
+        subjects, *others = side_by_side(self.delivery.spark, jobs)
+        return join_all(subjects, others, "usubjid")
 
     def cleaned(self, *parts: Part, countries: bool = False) -> DataFrame:
         """The enrolled subjects with the given parts, less impossible values and outliers.
@@ -160,22 +160,12 @@ class Cohort:
     ) -> DataFrame:
         """The cleaned subjects with the given families of flags, and the analysis variables."""
         cleaned = partial(self.cleaned, *parts, countries=countries)
-        return with_analysis_variables(self._joined([cleaned], flags), self.settings)
-
-    def _joined(self, parts: Sequence[Part], families: Collection[str]) -> DataFrame:
-        spark = self.delivery.spark
-
-        def join_parts() -> DataFrame:
-            subjects, *others = side_by_side(spark, parts)
-            return join_all(subjects, others, "usubjid")
 
-        def pivot() -> Pivot:
-            return Pivot.of_common(self.flag_answers(families), _standing(families))
+        def pivot() -> Pivot | None:
+            return Pivot.of_common(self.flag_answers(flags), _standing(flags)) if flags else None
 
-        if not families:
-            return join_parts()
-        subjects, flags = side_by_side(spark, [join_parts, pivot])
-        return flags.added_to(subjects)
+        subjects, pivoted = side_by_side(self.delivery.spark, [cleaned, pivot])
+        return with_analysis_variables(subjects, self.settings, pivoted)
 
     def _harmonise_symptoms(self) -> DataFrame:
         answers = symptoms.load_table_answers(self.delivery, self.settings)

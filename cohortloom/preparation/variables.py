@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.age import age_band_columns
 from cohortloom.functions.calendar import admission_calendar_columns
 from cohortloom.functions.nutrition import body_mass_index, nutrition_class
-from cohortloom.operators.flags import flag_value
+from cohortloom.operators.flags import Pivot, flag_value
 from cohortloom.preparation.outliers import CHILD_AGE
 from cohortloom.settings import Settings
 
@@ -28,13 +31,22 @@ UPPER_RESPIRATORY_SYMPTOMS = (
 )
 
 
-def with_analysis_variables(subjects: DataFrame, settings: Settings) -> DataFrame:
+def with_analysis_variables(
+    subjects: DataFrame, settings: Settings, flags: Pivot | None = None
+) -> DataFrame:
     """Add the analysis variables to a cleaned subject table, and mark the dashboard's filters.
 
     The table needs the demographic columns and may hold any of the other domains. Cleaning comes
     first so that body-mass index is calculated from the weights and heights that survive it.
+    Flags that the table does not have as columns can be given apart, and become columns last.
     """
-    upper_respiratory = (flag_value(subjects, name) for name in UPPER_RESPIRATORY_SYMPTOMS)
+    if flags:
+        return flags.unpacked(_derived(flags.joined_to(subjects), settings, flags.value_of))
+    return _derived(subjects, settings, partial(flag_value, subjects))
+
+
+def _derived(subjects: DataFrame, settings: Settings, flag: Callable[[str], Column]) -> DataFrame:
+    upper_respiratory = map(flag, UPPER_RESPIRATORY_SYMPTOMS)
     derived = subjects.withColumns(
         {
             "symptrcd_upper_respiratory_tract_symptoms": F.greatest(*upper_respiratory),

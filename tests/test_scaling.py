@@ -87,8 +87,8 @@ def test_stored_stages_are_checked_and_joined_in_one_shuffle(spark, awkward_dir,
 
 
 def test_only_surviving_flags_are_pivoted_and_joined(spark, awkward_dir, tmp_path, monkeypatch):
-    joined, added_to = [], Pivot.added_to
-    monkeypatch.setattr(Pivot, "added_to", lambda *both: joined.append(both[0]) or added_to(*both))
+    joined, join = [], Pivot.joined_to
+    monkeypatch.setattr(Pivot, "joined_to", lambda *both: joined.append(both[0]) or join(*both))
     drop_sparse_columns(spark, awkward_dir, tmp_path)
     stored = TableStore.open(spark, awkward_dir, tmp_path).current("drop_sparse_columns")
     assert [pivot.names for pivot in joined] == [flag_names(stored.rows())]
