@@ -75,9 +75,9 @@ def remove_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) ->
 def _doomed_lines(corpus: Corpus, max_documents: int) -> DataFrame:
     """Each ``doc`` that loses lines, with their sorted places as ``removed``."""
     outlined = with_text_value(corpus.rows, "outline", _outlines, _OUTLINE)
-    holdings = materialise(
-        outlined.select("doc", "outline").distinct().select("doc", F.inline("outline"))
-    )
+    outlines = outlined.select("doc", "outline").distinct()
+    # For a plain inline, Spark would outline every text a second time just to skip the empty ones.
+    holdings = materialise(outlines.select("doc", F.inline_outer("outline")).dropna())
     shared = materialise(
         holdings.groupBy("line")
         .agg(F.count("*").alias("count"), F.min(F.struct("doc", "ranks")).alias("first"))
