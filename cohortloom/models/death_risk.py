@@ -1,21 +1,15 @@
-"""The risk of death in hospital, learnt from findings at admission.
-
-The model is a ridge logistic regression. With six features, Newton's method reaches the optimum to
-full precision in about seven passes, each one aggregate of 36 sums. Spark ML's quasi-Newton solver
-needs more passes and stops short of the optimum, by up to 1e-7 in the weights.
-"""
+"""The risk of death in hospital: a ridge logistic regression on findings at admission."""
 
 from __future__ import annotations
 
 from datetime import date
-from itertools import combinations_with_replacement
 
-import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.domains.outcomes import DEATH, is_resolved
+from cohortloom.models.logistic import dot, fit_each
 from cohortloom.operators.flags import COMORBIDITIES, Flags
 from cohortloom.plans.cohort import Cohort
 from cohortloom.settings import DEFAULTS, Settings
@@ -37,20 +31,11 @@ FEATURES = {
 }
 TERMS = ("intercept", *FEATURES)
 
-# Near the optimum each step squares the error, so after a step this small none is left.
-_LAST_STEP = 1e-7
-_LOSS_NOISE = 1e-10
-
 Weights = dict[str, float]
 
 
-def examples_of(
-    subjects: DataFrame, flags: Flags, trained_before: date = TRAINED_BEFORE
-) -> DataFrame:
-    """Each preprocessed subject's values ``x`` of the model's terms, and whether they ``died``.
-
-    Subjects whose stay has ended are ``in_training`` or ``in_test`` by their date of admission.
-    """
+def with_terms(subjects: DataFrame, flags: Flags) -> DataFrame:
+    """The preprocessed subjects with the array ``x`` of their values of the model's terms."""
     present = flags.of_family(COMORBIDITIES).values.where("value")
     comorbidities = present.groupBy("usubjid").agg(F.count("*").alias("n_comorbidities"))
     male = (F.col("slider_sex") == "Male").cast("int")
@@ -58,65 +43,40 @@ def examples_of(
     scaled = (
         F.zeroifnull((F.col(name) - typical) / unit) for name, (typical, unit) in FEATURES.items()
     )
+    return findings.withColumn("x", F.array(F.lit(1.0), *scaled))
+
+
+def examples_of(
+    subjects: DataFrame, flags: Flags, trained_before: date = TRAINED_BEFORE
+) -> DataFrame:
+    """Each preprocessed subject's values ``x`` of the model's terms, and whether they ``died``.
+
+    Subjects whose stay has ended are ``in_training`` or ``in_test`` by their date of admission.
+    """
     early = F.col("date_admit") < trained_before
-    return findings.select(
+    return with_terms(subjects, flags).select(
         "usubjid",
         F.coalesce(is_resolved() & early, F.lit(False)).alias("in_training"),
         F.coalesce(is_resolved() & ~early, F.lit(False)).alias("in_test"),
         (F.col("outcome") == DEATH).cast("double").alias("died"),
-        F.array(F.lit(1.0), *scaled).alias("x"),
+        "x",
     )
 
 
-def _with_risk(examples: DataFrame, weights: list[float]) -> DataFrame:
-    products = F.zip_with("x", F.lit(weights), lambda value, weight: value * weight)
-    log_odds = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    risk = 1 / (1 + F.exp(-F.col("log_odds")))
-    return examples.withColumn("log_odds", log_odds).withColumn("risk", risk)
-
-
 def _has_both_outcomes(examples: DataFrame) -> bool:
     return bool(examples.agg(F.min("died") < F.max("died")).first()[0])
 
 
-def _loss_and_step(training: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """One pass: the penalised loss at these weights, and the Newton step away from them."""
-    terms = range(len(TERMS))
-    pairs = combinations_with_replacement(terms, 2)
-    log_loss, *sums = (
-        _with_risk(training, weights.tolist())
-        .selectExpr(
-            "sum(greatest(log_odds, 0) + log1p(exp(-abs(log_odds))) - died * log_odds)",
-            *(f"sum((risk - died) * x[{i}])" for i in terms),
-            *(f"sum(risk * (1 - risk) * x[{i}] * x[{j}])" for i, j in pairs),
-        )
-        .first()
-    )
-    upper = np.zeros((len(TERMS), len(TERMS)))
-    upper[np.triu_indices(len(TERMS))] = sums[len(TERMS) :]
-    penalty = np.diag([0.0, *(1.0 for _ in FEATURES)])
-    slope = sums[: len(TERMS)] + penalty @ weights
-    curvature = upper + np.triu(upper, 1).T + penalty
-    return log_loss + weights @ penalty @ weights / 2, -np.linalg.solve(curvature, slope)
-
-
 def fit(examples: DataFrame) -> Weights:
     """Minimise the training subjects' summed log loss plus half the squared feature weights.
 
     There are no weights unless both outcomes occur in training.
     """
-    training = examples.where("in_training")
-    if not _has_both_outcomes(training):
-        return {}
-    weights = np.zeros(len(TERMS))
-    loss, step = _loss_and_step(training, weights)
-    while abs(step).max() > _LAST_STEP:
-        next_loss, next_step = _loss_and_step(training, weights + step)
-        if next_loss <= loss * (1 + _LOSS_NOISE):
-            weights, loss, step = weights + step, next_loss, next_step
-        else:
-            step = step / 2
-    return dict(zip(TERMS, (weights + step).tolist()))
+    training = examples.where("in_training").select(
+        F.lit(MODEL).alias("model"), (F.col("died") == 1).alias("label"), "x"
+    )
+    fitted = fit_each(training, len(TERMS))
+    return dict(zip(TERMS, fitted[MODEL].tolist())) if fitted else {}
 
 
 def stored_weights(store: TableStore) -> Weights:
@@ -128,7 +88,8 @@ def score(examples: DataFrame, weights: Weights) -> DataFrame:
     """The examples with their ``risk`` of death, which is null without weights."""
     if not weights:
         return examples.withColumn("risk", F.lit(None).cast("double"))
-    return _with_risk(examples, [weights[term] for term in TERMS])
+    log_odds = dot(F.col("x"), F.lit([weights[term] for term in TERMS]), len(TERMS))
+    return examples.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def report_on(scored: DataFrame, weights: Weights) -> DataFrame:
