@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.text import study_of
-from cohortloom.functions.values import is_numeral
+from cohortloom.functions.values import is_numeral, limits_of
 from cohortloom.operators.selection import first_per_code
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
@@ -45,6 +45,16 @@ def in_usual_unit(value: Column, code: Column) -> Column:
     return F.when(is_per_microlitre(value, code), value / 1000).otherwise(value)
 
 
+def plausible_results(lab_results: DataFrame) -> DataFrame:
+    """The rows of the ten tests with a result within limits, in the usual unit as ``reading``."""
+    code = F.col("lbtestcd")
+    return (
+        lab_results.where(code.isin(*LAB_LIMITS) & is_numeral(F.col("lborres")))
+        .withColumn("reading", in_usual_unit(F.col("lborres").try_cast("double"), code))
+        .where(F.col("reading").between(*limits_of(code, LAB_LIMITS)))
+    )
+
+
 def admission_labs(lab_results: DataFrame, day_one_studies: Sequence[str]) -> DataFrame:
     """One row per subject with the first numeric admission result of each test.
 

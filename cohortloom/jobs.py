@@ -13,8 +13,15 @@ from cohortloom.domains import (
     treatments,
     vital_signs,
 )
-from cohortloom.models import death_risk, imputation, symptom_clusters, term_coder
-from cohortloom.plans import analysis_table, build, merge
+from cohortloom.models import (
+    death_risk,
+    hazards,
+    imputation,
+    symptom_clusters,
+    term_coder,
+    treatment_effects,
+)
+from cohortloom.plans import analysis_table, build, merge, subject_days
 from cohortloom.quality import coverage, flag_losses, measurements, profile, repeats, validation
 from cohortloom.reports import (
     admissions,
@@ -39,6 +46,7 @@ JOBS_BY_TOPIC = {
         analysis_table.age_bands,
         analysis_table.admission_calendar,
         analysis_table.bmi_nutrition,
+        subject_days.subject_day_table,
         merge.merge_new_pull,
         merge.update_subjects,
     ),
@@ -108,6 +116,8 @@ JOBS_BY_TOPIC = {
     ),
     "Models": (
         death_risk.death_risk_model,
+        hazards.death_hazard_ratios,
+        treatment_effects.treatment_weighted_risks,
         symptom_clusters.symptom_clusters,
         term_coder.term_coder,
         imputation.impute_measurements,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.operators.flags import ICU_TREATMENTS, Flags, keep_flags
+from cohortloom.sources.locations import materialise
 
 # The lowest share that is 90% when given to two decimal places.
 SPARSE_SHARE = 0.895
@@ -50,6 +51,18 @@ def kept_and_sparse(subjects: DataFrame, flags: Flags) -> tuple[list[str], list[
     return kept, [name for name, is_dropped in verdicts if is_dropped]
 
 
+def well_recorded(subjects: DataFrame, flags: Flags) -> Flags:
+    """The flags, other than those of intensive care, that stay in the analysis table.
+
+    Each has a value for over a tenth of the subjects. So there are at most ten times as many as
+    the average subject has values, however many subjects there are.
+    """
+    of_everyone = flags.where(~F.col("flag").startswith(ICU_TREATMENTS))
+    profile = flag_profile(subjects.withColumn("slider_icu_ever", F.lit(False)), of_everyone)
+    kept = profile.where(~F.col("dropped")).select(F.col("variable").alias("flag"))
+    return flags.among(materialise(kept))
+
+
 def without_sparse_flags(subjects: DataFrame) -> tuple[DataFrame, list[str]]:
     """A stored preprocessed table without its sparse flags, and the names of those."""
     kept, sparse = kept_and_sparse(subjects, Flags.of_table(subjects))

@@ -37,6 +37,7 @@ class Settings:
             symptoms are not admission symptoms.
         day_one_lab_studies: Studies that file their admission bloods as daily results of day 1.
         further_vital_signs: Test codes that get a column besides the usual twelve, without limits.
+        carry_days: For how many further days a reading stands in the day-by-day table.
         short_country_names: Display names for formal country names that are too long.
         oxygen_treatments: The treatments that the pooled oxygen flags stand for.
         whole_words: Let vocabulary patterns of up to three letters match whole words only.
@@ -53,6 +54,7 @@ class Settings:
     follow_up_study: str = "STDELVO"
     day_one_lab_studies: Sequence[str] = ("STBOMIK", "STCUDRA", "STGALPE", "STKORVA")
     further_vital_signs: Sequence[str] = ()
+    carry_days: int = 2
     short_country_names: Mapping[str, str] = field(
         default_factory=lambda: {"Tavu People's Maritime Republic": "Tavu PMR"}
     )
