@@ -17,6 +17,15 @@ MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
+# The countries whose IBANs fill their last group of four signs, by the number of groups.
+_WHOLE_GROUP_IBANS = {
+    4: "BE",
+    5: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    6: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    7: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    8: "LC",
+}
+
 
 class Format(ABC):
     """One kind of value. Each method takes a text that wholly matches ``pattern``."""
@@ -66,10 +75,21 @@ class Email(Format):
 
 
 class Iban(Format):
-    """Validated modulo 97. Country and letters stay; the check digits are redone."""
+    """Validated modulo 97. Country and letters stay; the check digits are redone.
+
+    Written in groups, it ends with a short group or at its country's length, whatever follows.
+    """
 
     kind = "iban"
-    pattern = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+    pattern = "|".join(
+        [
+            *(
+                rf"(?:{countries})\d{{2}}(?: [A-Z\d]{{4}}){{{n_groups - 1}}}"
+                for n_groups, countries in _WHOLE_GROUP_IBANS.items()
+            ),
+            r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+        ]
+    )
 
     def is_valid(self, value: Column) -> Column:
         return F.substring(value, 3, 2) == self._check_digits(value)
@@ -94,19 +114,25 @@ class Iban(Format):
 
 
 class PaymentCard(Format):
-    """Validated by Luhn's check. The first digit stays and the last is redone."""
+    """Validated by Luhn's check. Two leading digits keep the card's network; the last is redone.
+
+    A year that stands before four groups of digits is not taken for the first of them.
+    """
 
     kind = "card"
-    pattern = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    pattern = (
+        r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+        r"|(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}"
+    )
 
     def is_valid(self, value: Column) -> Column:
         return self._luhn_sum(_digits(value)) % 10 == 0
 
     def symbols(self, value: Column) -> Column:
-        return _decimal_symbols(F.substring(value, 2, F.length(value) - 2))
+        return _decimal_symbols(F.substring(value, 3, F.length(value) - 3))
 
     def render(self, value: Column, symbols: Column) -> Column:
-        body = F.concat(F.slice(_digits(value), 1, 1), symbols)
+        body = F.concat(F.slice(_digits(value), 1, 2), symbols)
         check = F.pmod(-self._luhn_sum(F.array_append(body, 0)), 10)
         return _with_digits(value, F.array_append(body, check))
 

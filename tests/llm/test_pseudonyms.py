@@ -69,7 +69,7 @@ def test_the_format_stays_and_notations_stay_linked(pseudonyms, kind):
 
 def test_pseudonyms_are_valid_values(pseudonyms):
     card, iban, address = (pseudonyms[kind][0] for kind in ("card", "iban", "ip"))
-    assert card.startswith("4") and passes_luhn(card)
+    assert card.startswith("41") and passes_luhn(card)
     assert int("".join(str(int(sign, 36)) for sign in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.IPv4Address(address) and pseudonyms["email"][0].endswith("@mail.example.com")
     (day,) = set(map(datetime.strptime, pseudonyms["date"], DATE_LAYOUTS))
@@ -95,6 +95,21 @@ def test_a_whole_small_format_is_permuted_and_the_key_matters(spark):
     assert sum(a == b for a, b in zip(one.split(), other.split())) < 10
 
 
+def test_neighbouring_words_and_numbers_do_not_hide_a_grouped_value(spark):
+    settings = [
+        ("IBAN {} BIC GEBABEBB", "BE68 5390 0754 7034"),
+        ("{} 1500 EUR", "ES91 2100 0418 4502 0005 1332"),
+        ("{} EUR", "PL61 1090 1014 0000 0712 1981 2874"),
+        ("{} BIC", "GB82 WEST 1234 5698 7654 32"),
+        ("since 2020 {}", "4111 1111 1111 1111"),
+        ("{} 1225 123", "4111 1111 1111 1111"),
+    ]
+    alone = masked(spark, [value for _, value in settings])
+    within = masked(spark, [setting.format(value) for setting, value in settings])
+    for (setting, value), (pseudonym, _), (text, _) in zip(settings, alone, within):
+        assert pseudonym != value and text == setting.format(pseudonym)
+
+
 def test_round_trip_with_odd_rows(spark):
     everything = "; ".join(value for values in VALUES.values() for value in values)
     days = (date(1900, 1, 1) + timedelta(no) for no in range(0, 73_049, 184))
