@@ -212,18 +212,22 @@ class Phone(Format):
 
 
 class Date(Format):
-    """A day of the calendar from 1900 to 2099, in one notation.
+    """A day of the calendar from 1900 to 2100, in one notation.
 
     ``order`` says which of the numbers in the text are the day, the month and the year; a month
     that is not among them is there by name. ``layout`` is the notation as Spark's ``date_format``
     has it.
+
+    The *early* days, up to the twelfth of a month, are permuted apart from the *late* ones. So a
+    date that can only be read day first gets a pseudonym that can only be read day first.
     """
 
     kind = "date"
 
-    _FIRST, _LAST = date(1900, 1, 1), date(2099, 12, 31)
-    # The factors of the 73,049 days from the first to the last.
-    _ROWS, _COLUMNS = 17, 4297
+    _FIRST, _LAST = date(1900, 1, 1), date(2100, 12, 31)
+    _N_MONTHS, _N_EARLY = 201 * 12, 12
+    # The factors of the 44,470 late days from the first to the last.
+    _ROWS, _COLUMNS = 10, 4447
 
     def __init__(self, pattern: str, order: str, layout: str):
         self.pattern, self._order, self._layout = pattern, order, layout
@@ -232,14 +236,37 @@ class Date(Format):
         return self._day(value).between(self._FIRST, self._LAST)
 
     def symbols(self, value: Column) -> Column:
-        days = F.datediff(self._day(value), F.lit(self._FIRST))
-        row = F.floor(days / self._COLUMNS)
-        return F.array(_symbol(row, self._ROWS), _symbol(days % self._COLUMNS, self._COLUMNS))
+        # The transform only keeps the text from being parsed again for every use of the day.
+        return F.transform(F.array(self._day(value)), self._symbols_of)[0]
 
     def render(self, value: Column, symbols: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST), symbols[0] * self._COLUMNS + symbols[1])
+        early = F.date_add(self._start_of(symbols[0]), symbols[1])
+        late = self._late_day(symbols[0] * self._COLUMNS + symbols[1])
+        day = F.when(F.day(self._day(value)) <= self._N_EARLY, early).otherwise(late)
         return F.date_format(day, self._layout)
 
+    def _symbols_of(self, day: Column) -> Column:
+        month = 12 * (F.year(day) - self._FIRST.year) + F.month(day) - 1
+        no = F.datediff(day, F.lit(self._FIRST)) - self._N_EARLY * (month + 1)
+        row, column = F.floor(no / self._COLUMNS), no % self._COLUMNS
+        early = F.array(_symbol(month, self._N_MONTHS), _symbol(F.day(day) - 1, self._N_EARLY))
+        late = F.array(_symbol(row, self._ROWS), _symbol(column, self._COLUMNS))
+        return F.when(F.day(day) <= self._N_EARLY, early).otherwise(late)
+
+    def _late_day(self, no: Column) -> Column:
+        """The late day with so many before it. The average month gives its month to within one."""
+
+        def has_begun(month: Column) -> Column:
+            days_before = F.datediff(self._start_of(month), F.lit(self._FIRST))
+            return days_before - self._N_EARLY * month <= no
+
+        guess = (no * self._N_MONTHS / (self._ROWS * self._COLUMNS)).cast("int")
+        month = F.array_max(F.filter(F.sequence(guess - 1, guess + 1), has_begun))
+        return F.date_add(F.lit(self._FIRST), no + self._N_EARLY * (month + 1))
+
+    def _start_of(self, month: Column) -> Column:
+        return F.add_months(F.lit(self._FIRST), month)
+
     def _day(self, value: Column) -> Column:
         names = F.lit([month[:3] for month in MONTHS])
         parts = {"m": F.array_position(names, F.regexp_extract(value, "[A-Za-z]{3}", 0))}
@@ -259,8 +286,11 @@ FORMATS = (
     IpAddress(),
     Phone(),
     Date(r"\d{4}-\d\d-\d\d", "ymd", "yyyy-MM-dd"),
+    Date(r"\d{4}/\d\d/\d\d", "ymd", "yyyy/MM/dd"),
     Date(r"\d\d?/\d\d?/\d{4}", "mdy", "MM/dd/yyyy"),
     Date(r"\d\d?/\d\d?/\d{4}", "dmy", "dd/MM/yyyy"),
+    Date(r"\d\d-\d\d-\d{4}", "mdy", "MM-dd-yyyy"),
+    Date(r"\d\d-\d\d-\d{4}", "dmy", "dd-MM-yyyy"),
     Date(r"\d\d?\.\d\d?\.\d{4}", "dmy", "dd.MM.yyyy"),
     Date(rf"{_MONTH} \d\d?, \d{{4}}", "dy", "MMMM d, yyyy"),
     Date(rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "dy", "MMM d, yyyy"),

@@ -32,9 +32,9 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     By default those are e-mail addresses, IBANs, payment cards, social security numbers, IPv4
     addresses, phone numbers and dates; see ``pii_formats``. What fails its format's validation
-    stays whole and is not searched further, and all other text stays too. A date with slashes is
-    read month first if it can be. A null text stays null, and a row's result depends on nothing but
-    its own text.
+    stays whole and is not searched further, and all other text stays too. A date with slashes or
+    hyphens before its year is read month first if it can be. A null text stays null, and a row's
+    result depends on nothing but its own text.
     """
     return _substituted(docs, key, formats, direction=1)
 
@@ -42,8 +42,7 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo ``pseudonymise``, given the same key.
 
-    Dates come back in their notation's standard layout, such as 03/05/2020 for 3/5/2020. A slashed
-    date that could only be read day first is lost if its pseudonym can be read month first.
+    Dates come back in their notation's standard layout, such as 03/05/2020 for 3/5/2020.
     """
     return _substituted(docs, key, formats, direction=-1)
 

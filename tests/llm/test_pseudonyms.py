@@ -95,6 +95,24 @@ def test_a_whole_small_format_is_permuted_and_the_key_matters(spark):
     assert sum(a == b for a, b in zip(one.split(), other.split())) < 10
 
 
+def test_the_whole_calendar_is_permuted_where_day_and_month_can_be_confused(spark):
+    days = [f"{date(1900, 1, 1) + timedelta(no):%d/%m/%Y}" for no in range(73_414)]
+    texts = [" ".join(days[first : first + 1_000]) for first in range(0, len(days), 1_000)]
+    changed = " ".join(text for text, _ in masked(spark, texts)).split()
+    assert days[-1] == "31/12/2100" and sorted(changed) == sorted(days)
+    assert sum(old == new for old, new in zip(days, changed)) < 10
+
+
+def test_dates_in_figures_stay_linked_and_come_back(spark):
+    layouts = ["%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d/%m/%Y", "%m-%d-%Y", "%d-%m-%Y"]
+    texts = [" ".join(map(date(2020, 3, day).strftime, layouts)) for day in range(13, 32)]
+    changed = [text for text, _ in masked(spark, texts)]
+    assert set(changed).isdisjoint(texts)
+    assert all(len(set(map(datetime.strptime, text.split(), layouts))) == 1 for text in changed)
+    restored = reidentify(documents(spark, list(enumerate(changed))), KEY)
+    assert rows_of(restored, "doc_id", "text") == Counter(enumerate(texts))
+
+
 def test_neighbouring_words_and_numbers_do_not_hide_a_grouped_value(spark):
     settings = [
         ("IBAN {} BIC GEBABEBB", "BE68 5390 0754 7034"),
