@@ -11,6 +11,7 @@ that they were given. Null, empty and repeated rows are treated as each stage's
 from __future__ import annotations
 
 import argparse
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from cohortloom.operators.ordering import stored_position
 from cohortloom.session import open_session
 from cohortloom.sources.locations import materialise_outcome
 
+log = logging.getLogger("cohortloom.llm.pipeline")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, learnt from the folder's labels, scores under 0.3."""
@@ -64,13 +67,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the listing of the token files.
 
-    The files themselves are kept only if ``token_folder`` names a new or empty folder for them.
+    The files themselves are kept only if ``token_folder`` names a new or empty folder for them. A
+    stage's table is released as soon as the next one is written, and its number of rows is logged.
     """
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        options = {"folder": token_folder} if stage is tokenise else {}
-        docs = materialise_outcome(spark, partial(stage, spark, docs, sf_dir, **options))
-    return docs
+
+    def output_of(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return jobs.read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        if stage is tokenise:
+            stage = partial(stage, folder=token_folder)
+        output = materialise_outcome(spark, lambda: stage(spark, output_of(n_stages - 1), sf_dir))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s leaves %d rows", name, output.count())
+        return output
+
+    return output_of(len(STAGES))
 
 
 if __name__ == "__main__":
@@ -78,4 +90,6 @@ if __name__ == "__main__":
     parser.add_argument("corpus", help="the folder of documents, labels and benchmark")
     parser.add_argument("tokens", help="a new folder for the token files")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cohortloom").setLevel(logging.INFO)
     run(open_session(), arguments.corpus, arguments.tokens).show()

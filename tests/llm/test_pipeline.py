@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from cohortloom.llm import jobs
 from cohortloom.operators.ordering import stored_position
-from cohortloom.sources.locations import materialise
+from cohortloom.sources.locations import materialise, shared_folder
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose, rows_of
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -39,7 +39,7 @@ def corpus_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_every_stage_takes_effect(spark, corpus_dir, tmp_path):
+def test_every_stage_takes_effect(spark, corpus_dir, tmp_path, caplog):
     tables = [jobs.read_table(spark, corpus_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialise(stage(spark, tables[-1], corpus_dir)))
@@ -55,8 +55,14 @@ def test_every_stage_takes_effect(spark, corpus_dir, tmp_path):
     listing = sorted(tokens.collect(), key=lambda row: row.start)
     assert [row.doc_id for row in listing] == [row.doc_id for row in reading_order]
 
-    whole_run = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    scratch = shared_folder(spark) / "scratch"
+    n_folders = len(scratch.names())
+    with caplog.at_level("INFO", "cohortloom.llm.pipeline"):
+        whole_run = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
     assert Counter(whole_run.collect()) == Counter(listing) and list(tmp_path.glob("*.tokens"))
+    assert len(scratch.names()) == n_folders + 1
+    sizes = zip(corpus_pipeline.STAGES, (table.count() for table in tables[1:]))
+    assert caplog.messages == [f"{name} leaves {size} rows" for (name, _), size in sizes]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
