@@ -274,6 +274,17 @@ class Date(Format):
         return F.format_string("%04d-%d-%d", *(parts[part] for part in "ymd")).try_cast("date")
 
 
+class OrdinalDate(Date):
+    """A date with a day such as 3rd. The layout gives every day the ending ``th``."""
+
+    def render(self, value: Column, symbols: Column) -> Column:
+        written = super().render(value, symbols)
+        for ordinal in ("1st", "2nd", "3rd"):
+            written = F.regexp_replace(written, f"(?<!1){ordinal[0]}th", ordinal)
+        return written
+
+
+_ORDINAL = r"\d\d?(?:st|nd|rd|th)"
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 _SHORT_MONTH = f"(?:{'|'.join(month[:3] for month in MONTHS)})"
 
@@ -296,6 +307,8 @@ FORMATS = (
     Date(rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "dy", "MMM d, yyyy"),
     Date(rf"\d\d? {_MONTH} \d{{4}}", "dy", "d MMMM yyyy"),
     Date(rf"\d\d? {_SHORT_MONTH} \d{{4}}", "dy", "d MMM yyyy"),
+    OrdinalDate(rf"{_MONTH} {_ORDINAL}, \d{{4}}", "dy", "MMMM d'th', yyyy"),
+    OrdinalDate(rf"{_ORDINAL} {_MONTH} \d{{4}}", "dy", "d'th' MMMM yyyy"),
 )
 
 

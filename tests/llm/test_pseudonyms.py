@@ -113,6 +113,17 @@ def test_dates_in_figures_stay_linked_and_come_back(spark):
     assert rows_of(restored, "doc_id", "text") == Counter(enumerate(texts))
 
 
+def test_ordinal_days_stay_linked_and_get_the_right_ending(spark):
+    def notations(day):
+        endings = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+        nth = f"{day.day}{endings.get(day.day, 'th')}"
+        return f"{day}; {day:%B} {nth}, {day.year}; {nth} {day:%B %Y}"
+
+    texts = [notations(date(1980, 1, 1) + timedelta(no)) for no in range(366)]
+    for text, kinds in masked(spark, texts):
+        assert text == notations(date.fromisoformat(text[:10])) and kinds == ("date",) * 3
+
+
 def test_neighbouring_words_and_numbers_do_not_hide_a_grouped_value(spark):
     settings = [
         ("IBAN {} BIC GEBABEBB", "BE68 5390 0754 7034"),
