@@ -39,7 +39,8 @@ def follow_up_of(subjects: DataFrame, flags: Flags) -> tuple[DataFrame, list[str
 
     The variables are age in decades, male sex, and each well-recorded comorbidity, which counts as
     absent unless it was affirmed. A stay that did not end in death is censored. Subjects under
-    embargo, or without age, sex or a last day from the admission on, take no part.
+    embargo, or without age, sex or a last day from the admission on, take no part. Those without a
+    study are a stratum of their own.
     """
     recorded = well_recorded(subjects, flags.of_family(COMORBIDITIES))
     names = sorted(row.flag for row in recorded.names.collect())
@@ -56,7 +57,7 @@ def follow_up_of(subjects: DataFrame, flags: Flags) -> tuple[DataFrame, list[str
         .join(affirmed, "usubjid", "left")
         .select(
             "usubjid",
-            F.col("studyid").alias("stratum"),
+            F.struct("studyid").alias("stratum"),
             F.col("dsstdy").alias("day"),
             F.col("outcome").eqNullSafe(DEATH).alias("died"),
             F.concat(demographic, indicators).alias("x"),
@@ -70,7 +71,7 @@ def hazard_ratios(follow_up: DataFrame, variables: Sequence[str]) -> DataFrame:
 
     The coefficients minimise the negative log partial likelihood plus half the sum of their
     squares, so a variable that never varies gets a ratio of 1 and a standard error of 1. Without a
-    death there are no rows. The follow-up is read many times.
+    death there are no rows. The follow-up is read many times, and must hold no null.
     """
     spark = follow_up.sparkSession
     if follow_up.where("died").isEmpty():

@@ -50,6 +50,7 @@ def data_dir(tmp_path_factory):
         ("comorbidity_death_odds", "max(crude_odds_ratio)", (N_TERMS, 1)),
         ("treatment_use_by_month", "sum(share)", (N_TERMS, N_TERMS - 0.5)),
         ("death_risk_model", "avg(risk)", (N_SUBJECTS, 1 / 3)),
+        ("treatment_weighted_risks", "max(crude_risk_ratio)", (1, 1)),
         ("symptom_clusters", "count(DISTINCT cluster_no)", (N_SUBJECTS, 4)),
     ],
 )

@@ -14,6 +14,7 @@ from cohortloom.operators.joins import Lookup
 from cohortloom.plans.analysis_table import drop_sparse_columns
 from cohortloom.plans.build import assemble_subjects
 from cohortloom.plans.cohort import Cohort
+from cohortloom.plans.subject_days import subject_day_table
 from cohortloom.settings import DEFAULTS
 from cohortloom.sources.locations import shared_folder
 from cohortloom.sources.store import TableStore
@@ -86,6 +87,15 @@ def test_stored_stages_are_checked_and_joined_in_one_shuffle(spark, awkward_dir,
     assert scratch.names() == before
 
 
+def test_records_are_reduced_to_days_before_one_pass_per_subject(spark, awkward_dir, written_plans):
+    subject_day_table(spark, awkward_dir)
+    plan = written_plans["subject_day_table"]
+    by_day = [keys for keys in shuffle_keys(plan) if keys[0] == "usubjid" and len(keys) > 1]
+    assert by_day == [["usubjid", "hostdy"], *[["usubjid", "day"]] * 3]
+    assert len(re.findall(r"\) Window\n", plan)) == len(re.findall(r"\) SortMergeJoin", plan)) == 1
+    assert "In(lbtestcd" in plan and "In(vstestcd" in plan and "Python" not in plan
+
+
 def test_only_surviving_flags_are_pivoted_and_joined(spark, awkward_dir, tmp_path, monkeypatch):
     joined, join = [], Pivot.joined_to
     monkeypatch.setattr(Pivot, "joined_to", lambda *both: joined.append(both[0]) or join(*both))
