@@ -4,12 +4,13 @@ Lines end at a line feed and are compared without the white space around them. A
 at most ``max_documents`` documents hold it. Each rare line pairs its later holders with its first
 holder only. A pair is aligned by patience diff, and the aligned blocks go from the later document.
 
-A pair's task gets just the places of the lines that link it, since no other line can be a match. So
-the work grows with the shared lines, even if one long document overlaps thousands of others.
+A pair's task gets the places of all the lines that both documents hold, rare or not, and whoever
+held them first. That gives the same alignment as the whole texts would, without sending one long
+document to each of the thousands that it may overlap.
 
 Lines that are not rare, such as boilerplate and the lines of mass copies, say nothing about which
 two documents belong together. They are not passed over: each stays in its first holder, and goes
-from all the others without an alignment.
+from all the others, whether or not it is aligned.
 """
 
 from __future__ import annotations
@@ -33,12 +34,17 @@ from cohortloom.sources.locations import materialise, materialise_outcome
 
 MAX_DOCUMENTS = 32
 
+Link = Mapping[str, list[int]]
+
+_PAIR = ["doc", "partner"]
+
 # Eight bytes would collide among the lines of a large corpus.
 _HASH_BYTES = 16
 _LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 
 # Each distinct line with where it stands: among all lines, and among those with a letter or digit.
-_OUTLINE = "array<struct<line: binary, places: array<int>, ranks: array<int>>>"
+_LINES = "array<struct<line: binary, places: array<int>, ranks: array<int>>>"
+_OUTLINE = f"struct<n_ranks: int, lines: {_LINES}>"
 
 
 def remove_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -77,51 +83,92 @@ def _doomed_lines(corpus: Corpus, max_documents: int) -> DataFrame:
     outlined = with_text_value(corpus.rows, "outline", _outlines, _OUTLINE)
     outlines = outlined.select("doc", "outline").distinct()
     # For a plain inline, Spark would outline every text a second time just to skip the empty ones.
-    holdings = materialise(outlines.select("doc", F.inline_outer("outline")).dropna())
+    lines = F.inline_outer("outline.lines")
+    holdings = materialise(outlines.select("doc", "outline.n_ranks", lines).dropna())
     shared = materialise(
         holdings.groupBy("line")
-        .agg(F.count("*").alias("count"), F.min(F.struct("doc", "ranks")).alias("first"))
+        .agg(F.count("*").alias("count"), F.min("doc").alias("first"))
         .where(F.col("count") > 1)
     )
-    sources = shared.select(
-        "line",
-        F.col("first.doc").alias("partner"),
-        F.when(F.col("count") <= max_documents, F.col("first.ranks")).alias("partner_ranks"),
+    traced = materialise(
+        salted_join(holdings, shared, ["line"], "inner", counts=shared, spread_by="doc")
+    )
+    is_rare = F.col("count") <= max_documents
+    rare, frequent = traced.where(is_rare), traced.where(~is_rare)
+
+    rare_links = materialise(_rare_links(rare))
+    links = rare_links.unionByName(_frequent_links(rare_links.select(*_PAIR).distinct(), frequent))
+    link = F.struct("places", "ranks", "partner_ranks")
+    pairs = links.groupBy(*_PAIR, "n_ranks", "partner_n_ranks").agg(
+        F.collect_list(link).alias("links")
     )
-    traced = salted_join(holdings, sources, ["line"], "inner", counts=shared, spread_by="doc")
-    later = materialise(traced.where(F.col("doc") != F.col("partner")).drop("line"))
-
-    is_rare = F.col("partner_ranks").isNotNull()
-    links = F.collect_list(F.struct("places", "ranks", "partner_ranks")).alias("links")
-    pairs = later.where(is_rare).groupBy("doc", "partner").agg(links)
     aligned = map_batches(pairs, _align_pairs, f"doc {DOC_TYPE}, places array<int>")
+    repeats = frequent.where(F.col("doc") != F.col("first")).select("doc", "places")
     merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("places"))))
-    places = aligned.unionByName(later.where(~is_rare).select("doc", "places"))
-    return places.groupBy("doc").agg(merged.alias("removed"))
+    return aligned.unionByName(repeats).groupBy("doc").agg(merged.alias("removed"))
+
 
+def _rare_links(rare: DataFrame) -> DataFrame:
+    """The pairs to align, with a row for each rare line that both documents hold."""
+    pairs = rare.select("doc", F.col("first").alias("partner"))
+    links = _as_later(rare).join(_as_partner(rare), "line").where(F.col("partner") < F.col("doc"))
+    return links.join(pairs, _PAIR, "left_semi")
+
+
+def _frequent_links(pairs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """A row for each frequent line that both documents of a pair hold.
+
+    The lines of the document that has fewer of them are looked up in the other.
+    """
+    counts = frequent.groupBy("doc").count()
+    smaller = F.when(F.col("count") <= F.col("partner_count"), F.col("doc"))
+    candidates = (
+        pairs.join(counts, "doc")
+        .join(counts.toDF("partner", "partner_count"), "partner")
+        .select(*_PAIR, smaller.otherwise(F.col("partner")).alias("smaller"))
+        .join(frequent.select(F.col("doc").alias("smaller"), "line"), "smaller")
+        .drop("smaller")
+    )
+    in_later = candidates.join(_as_later(frequent), ["doc", "line"])
+    return in_later.join(_as_partner(frequent), ["partner", "line"])
 
-def _outlines(texts: pa.Array) -> list[list[tuple]]:
+
+def _as_later(holdings: DataFrame) -> DataFrame:
+    return holdings.select("line", "doc", "n_ranks", "ranks", "places")
+
+
+def _as_partner(holdings: DataFrame) -> DataFrame:
+    sides = holdings.select("line", "doc", "n_ranks", "ranks")
+    return sides.toDF("line", "partner", "partner_n_ranks", "partner_ranks")
+
+
+def _outlines(texts: pa.Array) -> list[tuple]:
     return [_outline(text or b"") for text in texts.to_pylist()]
 
 
-def _outline(text: bytes) -> list[tuple]:
+def _outline(text: bytes) -> tuple:
     lines = enumerate(map(bytes.strip, text.split(b"\n")))
-    telling = (pair for pair in lines if _LETTER_OR_DIGIT.search(pair[1].decode(errors="ignore")))
+    telling = [pair for pair in lines if _LETTER_OR_DIGIT.search(pair[1].decode(errors="ignore"))]
     spots = defaultdict(list)
     for rank, (place, line) in enumerate(telling):
         spots[line].append((place, rank))
-    return [(sha256(line).digest()[:_HASH_BYTES], *zip(*own)) for line, own in spots.items()]
+    return len(telling), [(_digest(line), *zip(*own)) for line, own in spots.items()]
+
+
+def _digest(content: bytes) -> bytes:
+    return sha256(content).digest()[:_HASH_BYTES]
 
 
 def _align_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, Any]]:
     for batch in batches:
-        places = [_places_in_common_blocks(links.as_py()) for links in batch["links"]]
+        pairs = zip(batch["links"], batch["partner_n_ranks"], batch["n_ranks"])
+        places = [_places_in_common_blocks(*(value.as_py() for value in pair)) for pair in pairs]
         yield {"doc": batch["doc"], "places": places}
 
 
-def _places_in_common_blocks(links: Sequence[Mapping[str, list[int]]]) -> list[int]:
+def _places_in_common_blocks(links: Sequence[Link], n_old: int, n_new: int) -> list[int]:
     """Align the two documents of a pair, and give all the later one's lines in the blocks."""
-    old, new = (_sequence(links, side) for side in ("partner_ranks", "ranks"))
+    old, new = _sequence(links, "partner_ranks", n_old), _sequence(links, "ranks", n_new)
     place_of = {rank: place for link in links for rank, place in zip(link["ranks"], link["places"])}
     ranks = list(new)
     blocks = common_blocks(list(old.values()), list(new.values()))
@@ -129,8 +176,12 @@ def _places_in_common_blocks(links: Sequence[Mapping[str, list[int]]]) -> list[i
     return [place for first, last in ends for place in range(first, last + 1)]
 
 
-def _sequence(links: Sequence[Mapping[str, list[int]]], side: str) -> dict[int, Hashable]:
-    """One document's linking lines by rank, with things unlike all else for the lines around."""
-    linking = {rank: no for no, link in enumerate(links) for rank in link[side]}
-    between = {rank + step: object() for rank in linking for step in (-1, 1)}
-    return dict(sorted((between | linking).items()))
+def _sequence(links: Sequence[Link], side: str, n_ranks: int) -> dict[int, Hashable]:
+    """One document's common lines by rank, with things unlike all else for the lines around.
+
+    Nothing is put beyond its ends, since the alignment matches equal beginnings and ends first.
+    """
+    common = {rank: no for no, link in enumerate(links) for rank in link[side]}
+    around = (rank + step for rank in common for step in (-1, 1))
+    between = {rank: object() for rank in around if 0 <= rank < n_ranks}
+    return dict(sorted((between | common).items()))

@@ -36,12 +36,9 @@ def brute_force(rows, max_documents):
                     partners.add(holders[line][0])
         places = [place for place, line in enumerate(outline) if line]
         for partner in partners:
-            linking = (
-                line if len(holders[line]) <= max_documents and holders[line][0] == partner else 0
-                for line in filter(None, outline)
-            )
-            for block in common_blocks([*filter(None, outlines[partner])], [0, *linking, 0]):
-                removed.update(range(places[block[0] - 1], places[block[-1] - 1] + 1))
+            old, new = ([*filter(None, outlines[side])] for side in (partner, row))
+            for block in common_blocks(old, new):
+                removed.update(range(places[block[0]], places[block[-1]] + 1))
         kept = "\n".join(line for place, line in enumerate(lines[row]) if place not in removed)
         yield row[0], len(outline), len(removed), tuple(sorted(removed)), row[1] and kept
 
@@ -91,6 +88,23 @@ def test_blocks_go_from_the_later_document(spark):
     ]
 
 
+def test_a_copy_is_emptied_although_a_third_document_held_its_repeated_line_first(spark):
+    rows = [(1, "refrain"), (2, "refrain\nverse\nrefrain"), (3, "refrain\nverse\nrefrain")]
+    cleaned = remove_shared_lines(documents(spark, rows))
+    assert sorted(rows_of(cleaned, "doc_id", "text")) == [rows[0], (2, "verse\nrefrain"), (3, "")]
+
+
+def test_a_frequent_line_does_not_interrupt_a_block(spark):
+    text = "head\n---\nnotice\n---\nfoot"
+    rows = [(1, "notice"), (2, text), (3, text)]
+    cleaned = remove_shared_lines(documents(spark, rows), max_documents=2)
+    assert sorted(rows_of(cleaned, "doc_id", "text")) == [
+        rows[0],
+        (2, "head\n---\n---\nfoot"),
+        (3, ""),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_mass_copies_shuffled_lines_and_odd_rows(spark):
     chance = random.Random(1)
