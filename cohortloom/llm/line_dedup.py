@@ -1,8 +1,8 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
 Lines end at a line feed and are compared without the white space around them. A line is *rare* if
-at most ``max_documents`` documents hold it. Each rare line pairs its later holders with its first
-holder only. A pair is aligned by patience diff, and the aligned blocks go from the later document.
+at most ``max_documents`` documents hold it. A document is paired with every earlier one that shares
+a rare line. A pair is aligned by patience diff, and the aligned blocks go from the later document.
 
 A pair's task gets the places of all the lines that both documents hold, rare or not, and whoever
 held them first. That gives the same alignment as the whole texts would, without sending one long
@@ -44,7 +44,8 @@ _LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 
 # Each distinct line with where it stands: among all lines, and among those with a letter or digit.
 _LINES = "array<struct<line: binary, places: array<int>, ranks: array<int>>>"
-_OUTLINE = f"struct<n_ranks: int, lines: {_LINES}>"
+# The shape is a hash of all the ranked lines in their order.
+_OUTLINE = f"struct<shape: binary, n_ranks: int, lines: {_LINES}>"
 
 
 def remove_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -81,10 +82,10 @@ def remove_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) ->
 def _doomed_lines(corpus: Corpus, max_documents: int) -> DataFrame:
     """Each ``doc`` that loses lines, with their sorted places as ``removed``."""
     outlined = with_text_value(corpus.rows, "outline", _outlines, _OUTLINE)
-    outlines = outlined.select("doc", "outline").distinct()
+    outlines = outlined.select("doc", "outline").distinct().select("doc", "outline.*")
     # For a plain inline, Spark would outline every text a second time just to skip the empty ones.
-    lines = F.inline_outer("outline.lines")
-    holdings = materialise(outlines.select("doc", "outline.n_ranks", lines).dropna())
+    lines = F.inline_outer("lines")
+    holdings = materialise(outlines.select("doc", "shape", "n_ranks", lines).dropna())
     shared = materialise(
         holdings.groupBy("line")
         .agg(F.count("*").alias("count"), F.min("doc").alias("first"))
@@ -109,10 +110,13 @@ def _doomed_lines(corpus: Corpus, max_documents: int) -> DataFrame:
 
 
 def _rare_links(rare: DataFrame) -> DataFrame:
-    """The pairs to align, with a row for each rare line that both documents hold."""
-    pairs = rare.select("doc", F.col("first").alias("partner"))
-    links = _as_later(rare).join(_as_partner(rare), "line").where(F.col("partner") < F.col("doc"))
-    return links.join(pairs, _PAIR, "left_semi")
+    """The pairs to align, with a row for each rare line that both documents hold.
+
+    Partners of one shape all give the same alignment, so the earliest stands for the others.
+    """
+    earliest = rare.groupBy("shape").agg(F.min("doc").alias("doc"))
+    partners = _as_partner(rare.join(earliest, "doc", "left_semi"))
+    return _as_later(rare).join(partners, "line").where(F.col("partner") < F.col("doc"))
 
 
 def _frequent_links(pairs: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -152,7 +156,8 @@ def _outline(text: bytes) -> tuple:
     spots = defaultdict(list)
     for rank, (place, line) in enumerate(telling):
         spots[line].append((place, rank))
-    return len(telling), [(_digest(line), *zip(*own)) for line, own in spots.items()]
+    shape = _digest(b"\n".join(line for _, line in telling))
+    return shape, len(telling), [(_digest(line), *zip(*own)) for line, own in spots.items()]
 
 
 def _digest(content: bytes) -> bytes:

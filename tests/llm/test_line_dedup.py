@@ -33,7 +33,7 @@ def brute_force(rows, max_documents):
                 if len(holders[line]) > max_documents:
                     removed.add(place)
                 else:
-                    partners.add(holders[line][0])
+                    partners.update(holders[line][: holders[line].index(row)])
         places = [place for place, line in enumerate(outline) if line]
         for partner in partners:
             old, new = ([*filter(None, outlines[side])] for side in (partner, row))
@@ -105,6 +105,13 @@ def test_a_frequent_line_does_not_interrupt_a_block(spark):
     ]
 
 
+def test_later_holders_of_a_line_are_aligned_with_each_other(spark):
+    x, y = "x1\nx2\nx3", "y1\ny2"
+    rows = [(1, f"{x}\n{y}"), (2, f"{y}\n{x}"), (3, f"{y}\n{x}"), (4, f"mine\n{y}\n\n{x}")]
+    cleaned = remove_shared_lines(documents(spark, rows))
+    assert sorted(rows_of(cleaned, "doc_id", "text")) == [rows[0], (2, y), (3, ""), (4, "mine")]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_mass_copies_shuffled_lines_and_odd_rows(spark):
     chance = random.Random(1)
