@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortloom.session import configured
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.locations import Location
@@ -82,26 +81,11 @@ class StreamJob(ABC):
         conf = {key: spark.conf.get(key, None) or value for key, value in STATE_CONF.items()}
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _configured(spark, conf):
+        # A query copies the session's settings as it starts.
+        with configured(spark, conf):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived so far, stop, and return the result."""
         self.start().awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings just long enough for a starting query to copy them."""
-    earlier = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
