@@ -6,7 +6,7 @@ chunks. A text is never cut, and arrives as UTF-8 bytes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -53,6 +53,19 @@ def map_batches(
     return rows.mapInArrow(run, ddl)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], Mapping[str, Any]], ddl: str
+) -> DataFrame:
+    """Give each key's rows, which must be bounded, to ``task``, which returns columns by name."""
+    _prepare(rows.sparkSession)
+    schema = arrow_schema(ddl)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(task(group), schema)
+
+    return rows.groupBy(*keys).applyInArrow(run, ddl)
+
+
 def map_texts(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Mapping[str, Any]], ddl: str
 ) -> DataFrame:
