@@ -14,12 +14,15 @@ JOBS = (
     jobs.deduplicate_substrings,
     jobs.deduplicate_lines,
     jobs.group_near_duplicates,
+    jobs.group_similar_documents,
+    jobs.group_spellings,
     jobs.find_contamination,
     jobs.score_quality,
     jobs.pseudonymise_documents,
     jobs.mix_to_curriculum,
     jobs.encode_tokens,
     jobs.archive_pages,
+    jobs.verify_documents,
     jobs.search_embeddings,
 )
 

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from cohortloom.llm import nbsvm
 from cohortloom.llm.decontamination import with_contamination
 from cohortloom.llm.line_dedup import remove_shared_lines
+from cohortloom.llm.manifest import Manifest
+from cohortloom.llm.minhash import near_duplicate_classes
 from cohortloom.llm.mixing import plan_mix, rotating_schedules
 from cohortloom.llm.neighbours import nearest_neighbours
 from cohortloom.llm.pseudonyms import pseudonymise
 from cohortloom.llm.quality import train_classifier, with_quality
 from cohortloom.llm.simhash import near_duplicate_groups
+from cohortloom.llm.spelling_variants import MIN_LENGTH, group_variants, letter_runs
 from cohortloom.llm.substring_dedup import remove_repeated_spans
 from cohortloom.llm.token_files import read_tokens, write_tokens
 from cohortloom.llm.warc import read_archives, resolve_revisits, write_archives
@@ -146,5 +149,24 @@ def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str | None =
     return masked.select("doc_id", "text", "n_pseudonyms", kinds)
 
 
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long, recurring word with the far more common word that it is one slip away from."""
+    return group_variants(letter_runs(read_table(spark, data_dir, "documents"), MIN_LENGTH))
+
+
+def verify_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Prove every document against the manifest in a folder, which is written first if absent."""
+    docs = read_table(spark, data_dir, "documents")
+    if folder and Location(spark, str(folder)).names():
+        return Manifest.open(spark, folder).verify(docs)
+    return Manifest.write(docs, folder or scratch_folder(spark).path).verify(docs)
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class at a Jaccard similarity of 0.8 or more on 4-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, shingle_words=4, similarity=0.8)
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
