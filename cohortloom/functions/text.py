@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STUDY_CODE_LENGTH = 7
+SITE_CODE_LENGTH = 11
 
 
 @cache
@@ -42,3 +43,8 @@ def is_blank(text: Column) -> Column:
 def study_of(usubjid: Column) -> Column:
     """The study code with which a subject id begins."""
     return F.substring(usubjid, 1, STUDY_CODE_LENGTH)
+
+
+def site_of(usubjid: Column) -> Column:
+    """The study and site code with which a subject id begins."""
+    return F.substring(usubjid, 1, SITE_CODE_LENGTH)

@@ -1,0 +1,18 @@
+"""Counting each record once, although about one in a hundred was sent again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortloom.operators.joins import KeyFilter
+
+
+def without_copies(records: DataFrame) -> DataFrame:
+    """The same as ``distinct``, for rows that are copies if their ``rec_id`` is equal.
+
+    Only the record numbers are shuffled, and then the few rows whose number repeats. The rows are
+    read twice.
+    """
+    repeated = KeyFilter(records.groupBy("rec_id").count().where(F.col("count") > 1), "rec_id")
+    return repeated.outside(records).union(repeated.inside(records).distinct())

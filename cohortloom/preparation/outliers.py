@@ -57,12 +57,17 @@ def _age_group_no() -> Column:
     return F.coalesce((F.col("age") <= CHILD_AGE).cast("int"), F.lit(2))
 
 
+def age_group() -> Column:
+    """The name of the group that the subject's ``age`` puts it in."""
+    return F.lit(list(AGE_GROUPS))[_age_group_no()]
+
+
 def grouped_values(subjects: DataFrame) -> DataFrame:
     """Every non-null measurement and duration as ``variable``, ``age_group`` and ``value``."""
     columns = trimmed_columns(subjects)
     is_duration = F.col("variable").isin(*(c for c in columns if c.startswith(DURATIONS)))
     return (
-        subjects.withColumn("age_group", F.lit(list(AGE_GROUPS))[_age_group_no()])
+        subjects.withColumn("age_group", age_group())
         .unpivot("age_group", columns, "variable", "value")
         .where(F.col("value").isNotNull())
         .withColumn("age_group", F.when(is_duration, ALL_AGES).otherwise(F.col("age_group")))

@@ -43,6 +43,14 @@ class Settings:
         whole_words: Let vocabulary patterns of up to three letters match whole words only.
         nutrition_at_65: Class well-nourished subjects of exactly 65, who otherwise have no class.
         approximate_trim: Take the outlier limits from sketches instead of exact quantiles.
+        forgive_slips: Let the vocabulary also recognise its terms with one slip of the keyboard.
+        relink_days: How long before an unregistered id's first record a similar id's subject may
+            have been admitted, to be a candidate for it.
+        link_probability: How sure it must be that two registrations are one subject's.
+        session_gap_minutes: The longest pause within one session of data entry.
+        lateness_days: How far a record may lag behind the newest one and still be on time.
+        unit_minimum: Results that a site needs for its unit of a test to be judged.
+        release_group_size: How many released subjects must be alike in place, time, age and sex.
     """
 
     pull_date: date = date(2023, 1, 10)
@@ -62,6 +70,13 @@ class Settings:
     whole_words: bool = False
     nutrition_at_65: bool = False
     approximate_trim: bool = False
+    forgive_slips: bool = False
+    relink_days: int = 30
+    link_probability: float = 0.9
+    session_gap_minutes: int = 30
+    lateness_days: int = 14
+    unit_minimum: int = 5
+    release_group_size: int = 10
 
     @property
     def last_settled_date(self) -> date:
