@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.quoting import quoted
-from cohortloom.operators.joins import Lookup, join_all, join_unique
+from cohortloom.operators.joins import Lookup, join_all, join_copartitioned, join_unique
 from cohortloom.sources.literal import literal_array, literal_table
 from cohortloom.sources.locations import materialise
 
@@ -217,10 +217,10 @@ def flag_value(subjects: DataFrame, name: str) -> Column:
     return F.col(quoted(name)) if name in subjects.columns else F.lit(None).cast("boolean")
 
 
-def join_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``join_unique`` for subject tables, with all flags sorted after the other columns.
+def join_wide(tables: Mapping[str, DataFrame], bucketed: bool = False) -> DataFrame:
+    """Check and join subject tables, with all flags sorted after the other columns.
 
-    A table's flags cross the shuffle as one array, at a byte each where a column would take eight.
+    A table's flags cross the join as one array, at a byte each where a column would take eight.
     """
     packed, places = dict(tables), {}
     for no, (title, table) in enumerate(tables.items()):
@@ -228,7 +228,8 @@ def join_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
         places |= {name: f"get(_flags{no}, {place}) AS _flag" for place, name in enumerate(names)}
         if names:
             packed[title] = _packed(table, fixed_columns(table), names, f"_flags{no}")
-    joined, names = join_unique(packed, "usubjid"), sorted(places)
+    join = join_copartitioned if bucketed else join_unique
+    joined, names = join(packed, "usubjid"), sorted(places)
     fixed = [column for column in joined.columns if not column.startswith("_flags")]
     return joined.selectExpr(*fixed, *map(places.get, names)).toDF(*fixed, *names)
 

@@ -78,6 +78,22 @@ def join_unique(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return gathered.where(is_kept).select(key, *(f"{part}.*" for part in parts))
 
 
+def join_copartitioned(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """The same for tables that are bucketed alike by the key, without any shuffle.
+
+    The check is made at once. It reads only the keys, and counts them where they lie.
+    """
+    repeats = union_all(
+        rows.groupBy(key).count().where(F.col("count") > 1).withColumn("title", F.lit(title))
+        for title, rows in tables.items()
+    )
+    if repeat := repeats.orderBy("title", key).first():
+        value, times, title = repeat
+        raise RepeatedKeyError(f"{title} holds {key} '{value}' {times} times")
+    base, *parts = tables.values()
+    return join_all(base, parts, key)
+
+
 @contextmanager
 def repeated_keys_named() -> Iterator[None]:
     """Turn the failure of a job that ``join_unique`` stopped into a ``RepeatedKeyError``."""

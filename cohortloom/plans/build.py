@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterable
 from functools import partial
 from typing import Any
@@ -18,8 +19,9 @@ from cohortloom.plans.cohort import Cohort
 from cohortloom.preparation.outliers import clean
 from cohortloom.preparation.sparse import without_sparse_flags
 from cohortloom.preparation.variables import with_analysis_variables
-from cohortloom.session import once, side_by_side
+from cohortloom.session import configured, once, side_by_side
 from cohortloom.settings import DEFAULTS, Settings
+from cohortloom.sources.buckets import BUCKET_CONF, Buckets
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.literal import literal_table
 from cohortloom.sources.locations import materialise, released_scratch
@@ -42,6 +44,15 @@ SUBJECT_TABLES = (
     "import_outcomes",
 )
 
+# The long stages are never bucketed: one subject may hold a third of their rows.
+BUCKETED_STAGES = {
+    *SUBJECT_TABLES,
+    "assemble_subjects",
+    "preprocess_subjects",
+    "drop_sparse_columns",
+}
+SUBJECTS_PER_BUCKET = 1_000_000
+
 PARTITIONED_BY = {"harmonise_symptom_history": symptoms.BY_CATEGORY}
 
 Recipe = Callable[[], DataFrame]
@@ -53,6 +64,10 @@ class CohortBuild:
     Asking for a stage builds the stages it needs first, side by side where they are independent.
     Each is stored with a note of the input files and settings it came from. With ``resume``, a
     stage that an earlier run completed from the same files and settings is left untouched.
+
+    With ``n_buckets``, the stages with one row per subject are stored bucketed and sorted by
+    subject. The assembly, and any later join of stored stages, then needs no shuffle. A finished
+    stage with another layout is copied into this one, not built again.
     """
 
     def __init__(
@@ -62,8 +77,10 @@ class CohortBuild:
         settings: Settings = DEFAULTS,
         *,
         resume: bool = True,
+        n_buckets: int | None = None,
     ):
         self.delivery, self.store, self.settings, self.resume = delivery, store, settings, resume
+        self.buckets = None if n_buckets is None else Buckets("usubjid", n_buckets)
         self._stages = {
             stage: once(partial(self._resume_or_build, stage, recipe))
             for stage, recipe in self._recipes().items()
@@ -112,13 +129,19 @@ class CohortBuild:
 
     def _resume_or_build(self, stage: str, recipe: Recipe) -> DataFrame:
         earlier = self._earlier.get(stage)
+        buckets = self.buckets if stage in BUCKETED_STAGES else None
         if self.resume and earlier and earlier.notes.get("source") == self._source():
             log.info("%s: finished in run %s", stage, earlier.notes["run_no"])
-            return earlier.rows()
+            if buckets in (None, earlier.buckets):
+                return earlier.rows()
+            return self.store.rebucket(stage, buckets)
         rows = recipe()
         notes = {"run_no": self.run_no, "source": self._source(), **self._notes.get(stage, {})}
         with repeated_keys_named():
-            stored = self.store.write(stage, rows, PARTITIONED_BY.get(stage, ()), **notes)
+            if buckets:
+                stored = self.store.write_bucketed(stage, rows, buckets, **notes)
+            else:
+                stored = self.store.write(stage, rows, PARTITIONED_BY.get(stage, ()), **notes)
         log.info("%s: built in run %s", stage, self.run_no)
         return stored
 
@@ -171,7 +194,7 @@ class CohortBuild:
         tables = self.run(SUBJECT_TABLES)
         # Pregnancy comes from its own domain, even where it is a common history term too.
         tables["comorbidity_table"] = tables["comorbidity_table"].drop(PREGNANCY_FLAG)
-        return join_wide(tables)
+        return join_wide(tables, bucketed=self.buckets is not None)
 
     def _preprocess(self) -> DataFrame:
         cleaned = clean(self.table("assemble_subjects"), self.settings)
@@ -183,14 +206,25 @@ class CohortBuild:
         return table
 
 
+def suitable_buckets(delivery: Delivery) -> int:
+    """Enough buckets for every core to have one, and for none to hold too many subjects."""
+    needed = math.ceil(delivery["demographics"].count() / SUBJECTS_PER_BUCKET)
+    return max(needed, delivery.spark.sparkContext.defaultParallelism)
+
+
 @released_scratch()
 def build_cohort(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Build every stage up to the analysis table that is not finished yet, and report on all."""
     store = TableStore.open(spark, data_dir, store_dir)
-    build = CohortBuild(Delivery(spark, data_dir), store, settings)
-    build.run()
+    build = CohortBuild(Delivery(spark, data_dir), store, settings, n_buckets=n_buckets)
+    with configured(spark, BUCKET_CONF if n_buckets else {}):
+        build.run()
     return build.report()
 
 
@@ -202,3 +236,19 @@ def assemble_subjects(
     store = TableStore.open(spark, data_dir, store_dir)
     build = CohortBuild(Delivery(spark, data_dir), store, settings, resume=False)
     return fold_flags(build.table("assemble_subjects"))
+
+
+@released_scratch()
+def assemble_bucketed_subjects(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Import all domains into tables bucketed by subject, and join them without a shuffle."""
+    delivery, store = Delivery(spark, data_dir), TableStore.open(spark, data_dir, store_dir)
+    n_buckets = n_buckets or suitable_buckets(delivery)
+    build = CohortBuild(delivery, store, settings, resume=False, n_buckets=n_buckets)
+    with configured(spark, BUCKET_CONF):
+        return fold_flags(build.table("assemble_subjects"))

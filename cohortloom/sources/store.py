@@ -6,13 +6,14 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortloom.sources.buckets import Buckets
 from cohortloom.sources.locations import Location, shared_folder
 
 MANIFEST = "_manifest.json"
@@ -26,9 +27,17 @@ class Version:
     folder: Location
     notes: dict[str, Any]
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the files are bucketed, if they are."""
+        return Buckets(**self.notes["buckets"]) if "buckets" in self.notes else None
+
     def rows(self) -> DataFrame:
         """The rows of this version. Later writes do not affect them."""
-        return self.folder.read_parquet(StructType.fromJson(self.notes["schema"]))
+        schema = StructType.fromJson(self.notes["schema"])
+        if self.buckets:
+            return self.buckets.read(self.folder, schema)
+        return self.folder.read_parquet(schema)
 
 
 class TableStore:
@@ -64,6 +73,19 @@ class TableStore:
         save = partial(rows.write.parquet, partitionBy=list(partition_by))
         return self.publish(table, save, schema=rows.schema.jsonValue(), **notes)
 
+    def write_bucketed(
+        self, table: str, rows: DataFrame, buckets: Buckets, **notes: Any
+    ) -> DataFrame:
+        """Replace a table by a bucketed one and return its rows as stored."""
+        layout = {"schema": rows.schema.jsonValue(), "buckets": asdict(buckets)}
+        return self.publish(table, partial(buckets.save, rows), **layout, **notes).rows()
+
+    def rebucket(self, table: str, buckets: Buckets) -> DataFrame:
+        """Copy a table's current rows and notes into another layout."""
+        version = self.current(table)
+        notes = version.notes | {"buckets": asdict(buckets)}
+        return self.publish(table, partial(buckets.save, version.rows()), **notes).rows()
+
     def publish(self, table: str, save: Callable[[str], None], **notes: Any) -> Version:
         """Let ``save`` fill a new version's folder, then mark the version as complete."""
         earlier = self._version_names(table)
@@ -105,5 +127,15 @@ class TableStore:
             elif self.latest(under + name):
                 yield under + name
 
+    def create_views(self) -> list[str]:
+        """Make every current table a temporary view for SQL, and return their names.
+
+        A slash in a name becomes an underscore. Bucketed tables keep their layout.
+        """
+        views = {table.replace("/", "_"): table for table in self.tables()}
+        for view, table in views.items():
+            self.read(table).createOrReplaceTempView(view)
+        return list(views)
+
     def _version_names(self, table: str) -> list[str]:
         return [name for name in (self.folder / table).names() if name[:8].isdigit()]
