@@ -102,7 +102,10 @@ LOOKUPS = {
     },
 }
 
-SCHEMAS = {**DOMAINS, **LOOKUPS}
+# Terms copied from the ward charts. They are recoded like the domains' but feed no subject table.
+CHARTS = {"chart_terms": _domain(vocabulary="string", category="string", term="string")}
+
+SCHEMAS = {**DOMAINS, **LOOKUPS, **CHARTS}
 
 # Types that other writers use for the same values. Casting them loses nothing, or fails.
 _ALSO_ACCEPTED = {

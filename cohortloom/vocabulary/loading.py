@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame
 
 from cohortloom.settings import Settings
 from cohortloom.sources.delivery import Delivery
+from cohortloom.vocabulary.indexed import IndexedVocabulary
 from cohortloom.vocabulary.rules import Rule, Vocabulary
+from cohortloom.vocabulary.slips import forgiving_slips
 from cohortloom.vocabulary.terms import SYMPTOM_TERMS, TERM_FIELDS, TREATMENT_TERMS, TermField
 
 log = logging.getLogger(__name__)
 
 Vocabularies = Mapping[TermField, Vocabulary]
 
+# Up to so many rules are tried one by one inside the JVM; more are indexed. Results are the same.
+CHAINED_RULES = 500
+
 _BUILTIN_FILES = {SYMPTOM_TERMS: "symptom_rules.csv", TREATMENT_TERMS: "treatment_rules.csv"}
 
 
@@ -31,10 +36,17 @@ def load_vocabularies(delivery: Delivery, settings: Settings) -> Vocabularies:
 
 
 def as_configured(vocabularies: Vocabularies, settings: Settings) -> Vocabularies:
-    """The vocabularies with the corrections that the settings switch on."""
-    if not settings.whole_words:
-        return vocabularies
-    return {field: vocabulary.with_whole_words() for field, vocabulary in vocabularies.items()}
+    """The vocabularies with the corrections that the settings switch on, and indexed if large."""
+
+    def prepared(vocabulary: Vocabulary) -> Vocabulary:
+        if settings.whole_words:
+            vocabulary = vocabulary.with_whole_words()
+        if settings.forgive_slips:
+            vocabulary = forgiving_slips(vocabulary)
+        is_large = len(vocabulary.rules) > CHAINED_RULES
+        return IndexedVocabulary(vocabulary.rules) if is_large else vocabulary
+
+    return {field: prepared(vocabulary) for field, vocabulary in vocabularies.items()}
 
 
 def read_vocabularies(term_rules: DataFrame) -> Vocabularies:

@@ -36,12 +36,17 @@ class Rule:
         if None in (self.rule_id, self.pass_no, self.pattern, self.label):
             raise ValueError(f"{self} is incomplete")
 
+    @property
+    def is_literal(self) -> bool:
+        """Whether the pattern stands for nothing but itself."""
+        return self.match_kind == "exact" or _REGEX_SYNTAX.isdisjoint(self.pattern)
+
     def matches(self, term: Column, category: Column) -> Column:
         """Whether the rule applies. Case and spaces count, and null matches nothing."""
         text = term if self.tested == "term" else category
         if self.match_kind == "exact":
             return text == self.pattern
-        if _REGEX_SYNTAX.isdisjoint(self.pattern):
+        if self.is_literal:
             return text.contains(self.pattern)
         return text.rlike(self.pattern)
 

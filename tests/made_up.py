@@ -219,4 +219,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"iso3c": "ZZZ", "income": "Low income", "region": "South"},
         ],
         "term_rules": AWKWARD_RULES,
+        "chart_terms": table(
+            skewed(300),
+            vocabulary=["SA", "SA", "IN", "IN", "other"],
+            category=["", None, "NSAIDS", "INVASIVE VENTILATION "],
+            term=["Anosmia", "Anosmai", "Remdesivr", "Tuberculossis", "Zinc", *_RARE_TERMS],
+        ),
     }
