@@ -1,189 +1,154 @@
-"""Reading CSV files of any size with many tasks, although fields may hold line breaks.
+"""Reading CSV files whose headers and line endings differ, with Spark's own CSV parser.
 
-A file is cut into byte ranges, each moved on to the start of a line. Such a line either starts a
-record or goes on with a quoted field, and only the text before it can tell which. So a first pass
-finds what each range does to that state, a window over the ranges adds it up, and in the second
-pass each task parses exactly the records that start in its range. A compressed file cannot be cut.
+Files are grouped by their *layout*, and each group goes to Spark's CSV source. That reads a file
+with line breaks in its fields in one task. So large files are first cut into records (see
+``csv_records``), which ``from_csv`` then parses; likewise files that start with mixed line endings.
+A compressed file cannot be cut.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator
-from functools import partial
-from typing import BinaryIO
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.csv
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.sources.files import open_file, open_seekable
-from cohortloom.sources.locations import materialise
+from cohortloom.operators.joins import union_all
+from cohortloom.sources import csv_records
+from cohortloom.sources.files import open_file
+from cohortloom.sources.literal import literal_table
 from cohortloom.workers import ship_package
 
-RANGE_BYTES = 32 << 20
-
-_COMPRESSED = r"\.(gz|bz2|zst|lz4)$"
-_FIELD_ENDS = list(b",\r\n")
-_PARSED_AT_ONCE = 32 << 20
-
-
-def headers_of(path: str) -> list[str]:
-    """The column names of a file, in lower case. This is for use inside a task."""
-    with io.TextIOWrapper(open_file(path, decompress=True), "utf-8-sig", "replace", "") as text:
-        return [header.lower() for header in next(filter(None, csv.reader(text)), [])]
-
-
-def read_fields(files: DataFrame, columns: list[str]) -> DataFrame:
-    """The named columns as text, in file order, of the files listed by ``path`` and ``length``.
-
-    Each file has its own headers, in any case and order. A column that a file lacks is null, and no
-    other field is. In a stream of files, each is read by one task.
-    """
-    ship_package(files.sparkSession)
-    if files.isStreaming:
-        ranges = files.selectExpr("path", "0 AS start", "int(NULL) AS stop", "false AS is_inside")
-    else:
-        ranges = _ranges(files)
-    ddl = ", ".join(f"{column} binary" for column in columns)
-    fields = ranges.mapInArrow(partial(_parse_task, columns=columns), ddl)
-    return fields.selectExpr(*(f"make_valid_utf8(string({c})) AS {c}" for c in columns))
-
-
-def _ranges(files: DataFrame) -> DataFrame:
-    """In order, and spread over tasks by size: ``path``, ``start``, ``stop`` and ``is_inside``.
-
-    A file that is not cut has no ``stop``.
-    """
-    is_cut = (F.col("length") > RANGE_BYTES) & ~F.col("path").rlike(_COMPRESSED)
-    last_start = F.when(is_cut, F.col("length") - 1).otherwise(0)
-    starts = F.sequence(F.lit(0), last_start, F.lit(RANGE_BYTES))
-    ranges = files.select("path", "length", F.explode(starts).alias("start")).withColumn(
-        "stop", F.when(is_cut, F.col("start") + RANGE_BYTES)
-    )
-    # Small files share a task, as long as that leaves no core idle.
-    n_full = F.ceil(F.sum(F.least("length", F.lit(RANGE_BYTES))) / RANGE_BYTES)
-    n_busy = F.least(F.count("*"), F.lit(files.sparkSession.sparkContext.defaultParallelism))
-    n_tasks, n_cut = ranges.agg(F.greatest(n_full, n_busy, F.lit(1)), F.count("stop")).first()
-    ranges = ranges.drop("length")
-    if n_cut:
-        ddl = "path string, start bigint, stop bigint, forgets boolean, toggles boolean"
-        surveyed = ranges.repartition(n_tasks).mapInArrow(_survey_task, ddl)
-        ranges = materialise(_with_start_state(surveyed))
-    else:
-        ranges = ranges.withColumn("is_inside", F.lit(False))
-    order = ("path", "start")
-    return ranges.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-
-
-def _with_start_state(surveyed: DataFrame) -> DataFrame:
-    """A range ends inside quotes after an odd number of toggles since the last one that forgets."""
-
-    def so_far(condition: str, *within: str) -> Column:
-        return F.count_if(condition).over(Window.partitionBy("path", *within).orderBy("start"))
-
-    before = F.lag("ends_inside", default=False).over(Window.partitionBy("path").orderBy("start"))
-    return (
-        surveyed.withColumn("stretch", so_far("forgets"))
-        .withColumn("ends_inside", so_far("toggles", "stretch") % 2 == 1)
-        .select("path", "start", "stop", before.alias("is_inside"))
+_COMPRESSED = (".gz", ".bz2", ".zst", ".lz4")
+_SURVEYED_BYTES = 1 << 16
+
+# The bits of a row's id that count the rows of its partition.
+_ROW_BITS = 33
+
+_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "columnNameOfCorruptRecord": "unsound",
+    # With pruning, a record of too few fields would pass.
+    "columnPruning": "false",
+}
+
+
+class CsvFile(NamedTuple):
+    """A file, as listed and as a URI, its headers, and its line ending if it seems to have one."""
+
+    path: str
+    uri: str
+    length: int
+    headers: tuple[str, ...]
+    ending: str | None
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether the file is split into records before Spark parses it."""
+        needs_it = self.length > csv_records.RANGE_BYTES or self.ending is None
+        return needs_it and not self.path.endswith(_COMPRESSED)
+
+
+def survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:
+    """The non-empty files under some paths, in order. Tasks read the beginning of each."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers, endings = zip(*map(_layout_of, batch["path"].to_pylist()))
+            batch = batch.append_column("headers", pa.array(headers, pa.list_(pa.string())))
+            yield batch.append_column("ending", pa.array(endings, pa.string()))
+
+    ship_package(spark)
+    listed = spark.read.load(list(paths), "binaryFile")
+    files = listed.select("path", F.col("_metadata.file_path").alias("uri"), "length")
+    # A file's size says nothing about the work here.
+    surveyed = files.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(
+        look, "path string, uri string, length bigint, headers array<string>, ending string"
     )
+    return sorted(CsvFile(*row[:3], tuple(row.headers), row.ending) for row in surveyed.collect())
 
 
-class _Quoting:
-    """Where whole lines of CSV are inside a quoted field.
+def read_fields(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
+    """The named columns as text, and a ``_position`` that rises through the files in their order.
 
-    An even run of quotes changes nothing. An odd run closes an open field. Otherwise it opens one
-    at the start of a field, and elsewhere is plain text; so after such a run no field is open,
-    whatever came before.
+    A column that a file lacks is null, and no other field is. A record with too few or too many
+    fields stops the job with the name of its file, and so does a late change of line ending.
     """
-
-    def __init__(self, lines: bytes):
-        self._bytes = np.frombuffer(b"\n" + lines, np.uint8)
-        bounds = np.flatnonzero(np.diff(self._bytes == ord('"'), append=False))
-        self._runs = bounds[0::2][(bounds[1::2] - bounds[0::2]) % 2 == 1]
-        self._closes = ~np.isin(self._bytes[self._runs], _FIELD_ENDS)
-        self.forgets_start = bool(self._closes.any())
-
-    def ends_inside(self, starts_inside: bool) -> bool:
-        return bool(self._states(starts_inside)[-1])
-
-    def end_of_open_record(self) -> int | None:
-        """For lines that start inside a field, how many bytes its record still takes."""
-        breaks = np.flatnonzero(self._bytes == ord("\n"))[1:]
-        ends = breaks[~self._states(True)[np.searchsorted(self._runs, breaks)]]
-        return int(ends[0]) if len(ends) else None
-
-    def _states(self, starts_inside: bool) -> np.ndarray:
-        """Whether a field is open at the start and after each odd run."""
-        n_runs = np.arange(len(self._runs) + 1)
-        last_closed = np.where(np.append(False, self._closes), n_runs, -int(starts_inside))
-        return (n_runs - np.maximum.accumulate(last_closed)) % 2 == 1
-
-
-def _lines_from(file: BinaryIO, start: int, stop: int) -> bytes:
-    """The lines that start in a range, each to its end. The file is left at the line after them."""
-    file.seek(max(start - 1, 0))
-    if start:
-        file.readline()
-    lines = file.read(max(stop - file.tell(), 0))
-    return lines + file.readline() if lines and not lines.endswith(b"\n") else lines
-
-
-def records_in(file: BinaryIO, start: int, stop: int, is_inside: bool) -> bytes:
-    """The records that start in a range, given whether its first line starts inside a field."""
-    lines = _lines_from(file, start, stop)
-    if is_inside:
-        lines = lines[_Quoting(lines).end_of_open_record() or len(lines) :]
-    parts, is_open = [lines], _Quoting(lines).ends_inside(False)
-    while is_open and (further := file.read(1 << 16) + file.readline()):
-        end = _Quoting(further).end_of_open_record()
-        parts.append(further[:end])
-        is_open = end is None
-    return b"".join(parts)
-
-
-def _survey_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        with io.BufferedReader(open_seekable(part["path"])) as file:
-            quoting = _Quoting(_lines_from(file, part["start"], part["stop"] or 0))
-        effect = {"forgets": quoting.forgets_start, "toggles": quoting.ends_inside(False)}
-        yield pa.RecordBatch.from_pylist([part | effect])
-
-
-def _parse_task(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        try:
-            yield from _parse_range(**part, columns=columns)
-        except pa.ArrowInvalid as problem:
-            raise ValueError(f"{part['path']} is not sound CSV: {problem}") from problem
-
-
-def _parse_range(
-    path: str, start: int, stop: int | None, is_inside: bool, columns: list[str]
-) -> Iterator[pa.RecordBatch]:
-    if stop is None:
-        source = open_file(path, decompress=True)
-    else:
-        with io.BufferedReader(open_seekable(path)) as file:
-            # The empty line keeps a first field from being taken for a byte order mark.
-            source = pa.BufferReader(b"\n" + records_in(file, start, stop, is_inside))
-    with source:
-        reader = pyarrow.csv.open_csv(
-            source,
-            pyarrow.csv.ReadOptions(
-                column_names=headers_of(path), use_threads=False, block_size=_PARSED_AT_ONCE
-            ),
-            pyarrow.csv.ParseOptions(newlines_in_values=True),
-            pyarrow.csv.ConvertOptions(
-                column_types=dict.fromkeys(columns, pa.binary()),
-                include_columns=columns,
-                include_missing_columns=True,
-            ),
+    first_pieces = accumulate((csv_records.n_ranges(file.length) for file in files), initial=0)
+    layouts = defaultdict(list)
+    for file, piece in zip(files, first_pieces):
+        layouts[file.headers, None if file.is_cut else file.ending or "\n"].append((file, piece))
+
+    def read(headers: tuple[str, ...], ending: str | None) -> DataFrame:
+        members = layouts[headers, ending]
+        listing = literal_table(
+            spark,
+            ((*file[:3], piece) for file, piece in members),
+            "path string, uri string, length bigint, piece bigint",
         )
-        for no, records in enumerate(reader):
-            has_headers = start == 0 and no == 0
-            yield records[1:] if has_headers else records
+        fields = [f"field{no}" for no in range(len(headers))]
+        if ending:
+            parsed = _whole_files(listing, [file.path for file, _ in members], fields, ending)
+        else:
+            n_ranges = sum(csv_records.n_ranges(file.length) for file, _ in members)
+            parsed = _cut_files(listing, n_ranges, fields)
+
+        def text_of(column: str) -> Column:
+            if column not in headers:
+                return F.lit(None).cast("string").alias(column)
+            return F.coalesce(fields[headers.index(column)], F.lit("")).alias(column)
+
+        complaint = F.format_string("%s is not sound CSV at: %.200s", "path", "unsound")
+        is_sound = F.when(F.col("unsound").isNull(), True).otherwise(F.raise_error(complaint))
+        row_no = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+        position = (F.shiftleft("piece", _ROW_BITS) + row_no).alias("_position")
+        return parsed.where(is_sound).select(*map(text_of, columns), position)
+
+    ddl = ", ".join([*(f"{column} string" for column in columns), "_position bigint"])
+    return union_all([*(read(*layout) for layout in layouts), literal_table(spark, [], ddl)])
+
+
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _layout_of(path: str) -> tuple[list[str], str | None]:
+    with open_file(path, decompress=True) as file:
+        beginning = file.read(_SURVEYED_BYTES)
+    lines = csv.reader(io.StringIO(beginning.decode("utf-8-sig", "replace"), newline=""))
+    endings = csv_records.line_endings(beginning) or {"\n"}
+    headers = [header.lower() for header in next(filter(None, lines), [])]
+    return headers, endings.pop() if len(endings) == 1 else None
+
+
+def _ddl(fields: Sequence[str]) -> str:
+    return ", ".join(f"{field} string" for field in (*fields, "unsound"))
+
+
+def _whole_files(listing: DataFrame, paths: list[str], fields: list[str], ending: str) -> DataFrame:
+    reader = listing.sparkSession.read.options(**_DIALECT, header=True, multiLine=True)
+    records = reader.csv([literal_path(path) for path in paths], _ddl(fields), lineSep=ending)
+    # Another line ending than the file's first would be left on a record's last field.
+    last = F.col(fields[-1])
+    is_mixed = last.endswith("\r" if ending == "\n" else "\n")
+    unsound = F.coalesce("unsound", F.when(is_mixed, F.concat(F.lit("the line ending of "), last)))
+    located = records.withColumns({"unsound": unsound, "uri": F.col("_metadata.file_path")})
+    # The listing is no larger than the one that Spark keeps of the same files.
+    return located.join(F.broadcast(listing), "uri", "left")
+
+
+def _cut_files(listing: DataFrame, n_ranges: int, fields: list[str]) -> DataFrame:
+    parsed = F.from_csv(F.make_valid_utf8(F.col("record").cast("string")), _ddl(fields), _DIALECT)
+    records = csv_records.records_of(listing, n_ranges)
+    # A generator is evaluated once, however many of its fields are used.
+    return records.select("path", "piece", F.inline(F.array(parsed)))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.session import once
-from cohortloom.sources.csv_files import read_fields
-from cohortloom.sources.extracts import read_extract, typed_extract
+from cohortloom.sources.extracts import read_extract
 from cohortloom.sources.file_checks import require_sound_files, stream_guard
 from cohortloom.sources.locations import Location, materialise
 from cohortloom.sources.schemas import DOMAINS, SCHEMAS, conform, ddl
@@ -37,28 +36,23 @@ class Delivery:
     def __getitem__(self, table: str) -> DataFrame:
         return self._tables[table]()
 
+    def is_csv(self, table: str) -> bool:
+        """Whether the table comes as CSV and not as Parquet."""
+        return _format_of(self._require(table)) == "csv"
+
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of the files that are in its folder or arrive there later.
+        """A Parquet table as a stream of the files that are in its folder or arrive there later.
 
         Each new file is checked in the batch that first sees it, and a faulty one stops the stream.
         """
-        found, columns = self._require(table), list(SCHEMAS[table])
-        # As a glob pattern the path may also be a single file, which is refused otherwise.
-        pattern = f"{found.path[:-1]}[{found.path[-1]}]"
-        # Files may arrive in folders of any name, unless the names stand for a column.
-        is_flat = not any("=" in name for name in found.names())
-
-        def arriving(file_format: str, schema: str, **options: int) -> DataFrame:
-            reader = self.spark.readStream.options(recursiveFileLookup=is_flat, **options)
-            return reader.load(pattern, file_format, schema)
+        rows = self._arriving(table, "parquet", ddl(table), maxFilesPerTrigger=files_per_batch)
+        guard = stream_guard(self._arriving(table, "binaryFile", _FILE_LISTING), table)
+        return rows.select(*SCHEMAS[table]).union(guard)
 
-        if _format_of(found) == "parquet":
-            rows = arriving("parquet", ddl(table), maxFilesPerTrigger=files_per_batch)
-        else:
-            files = arriving("binaryFile", _FILE_LISTING, maxFilesPerTrigger=files_per_batch)
-            rows = typed_extract(read_fields(files, columns), table)
-        guard = stream_guard(arriving("binaryFile", _FILE_LISTING), table, _format_of(found))
-        return rows.select(*columns).union(guard)
+    def arriving_files(self, table: str, files_per_batch: int) -> DataFrame:
+        """A stream of the ``path`` of each of a table's files, present or future."""
+        limit = {"maxFilesPerTrigger": files_per_batch}
+        return self._arriving(table, "binaryFile", _FILE_LISTING, **limit).select("path")
 
     def preview(self, table: str, n_files: int) -> DataFrame | None:
         """A look at what a stream will bring: its last files so far, if there are any."""
@@ -76,6 +70,15 @@ class Delivery:
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
+    def _arriving(self, table: str, file_format: str, schema: str, **options: int) -> DataFrame:
+        found = self._require(table)
+        # As a glob pattern the path may also be a single file, which is refused otherwise.
+        pattern = f"{found.path[:-1]}[{found.path[-1]}]"
+        # Files may arrive in folders of any name, unless the names stand for a column.
+        is_flat = not any("=" in name for name in found.names())
+        reader = self.spark.readStream.options(recursiveFileLookup=is_flat, **options)
+        return reader.load(pattern, file_format, schema)
+
     def _locate(self, table: str) -> Location | None:
         candidates = (self.folder / f"{table}.{suffix}" for suffix in ("parquet", "csv", "csv.gz"))
         return next((candidate for candidate in candidates if candidate.exists()), None)
@@ -94,7 +97,7 @@ class Delivery:
         if _format_of(found) == "csv":
             return materialise(read_extract(self.spark, table, *paths))
         if found.is_folder():
-            require_sound_files(self.spark.read.load(paths, "binaryFile"), table, "parquet")
+            require_sound_files(self.spark.read.load(paths, "binaryFile"), table)
         return conform(self.spark.read.parquet(*paths), table, found.path)
 
 

@@ -12,9 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.sources.csv_files import read_fields
-from cohortloom.sources.file_checks import require_sound_files
-from cohortloom.sources.schemas import SCHEMAS
+from cohortloom.sources.csv_files import read_fields, survey
+from cohortloom.sources.schemas import SCHEMAS, require_columns
 
 MISSING = "NA"
 
@@ -29,10 +28,12 @@ def read_extract(
     tasks unless it is compressed.
     """
     stand_ins = stand_ins or {}
-    files = spark.read.load(list(paths), "binaryFile")
-    require_sound_files(files, table, "csv", optional=list(stand_ins))
+    files = survey(spark, paths)
+    for file in files:
+        require_columns(table, [*file.headers, *stand_ins], file.path)
+    fields = read_fields(spark, files, list(SCHEMAS[table]))
     completed = {name: F.coalesce(name, value.cast("string")) for name, value in stand_ins.items()}
-    return typed_extract(read_fields(files, list(SCHEMAS[table])).withColumns(completed), table)
+    return typed_extract(fields.withColumns(completed), table)
 
 
 def land_extract(
@@ -43,7 +44,7 @@ def land_extract(
     A plain CDISC export has neither ``rec_id`` nor ``entered_at``. Its records are then numbered in
     file order and taken as entered on the day of the pull.
     """
-    stand_ins = {"rec_id": F.monotonically_increasing_id(), "entered_at": F.lit(pull_date)}
+    stand_ins = {"rec_id": F.col("_position"), "entered_at": F.lit(pull_date)}
     records = read_extract(spark, table, path, stand_ins=stand_ins)
     records.write.parquet(f"{data_dir}/{table}.parquet")
 

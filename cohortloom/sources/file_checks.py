@@ -1,14 +1,13 @@
-"""Holding every file of a table to the declared schema.
+"""Holding every Parquet file of a table to the declared schema.
 
 Spark takes a table's schema from one file, and reads a column that another file lacks as nulls. The
-imports would then discard those rows without a word. So tasks look at each file's footer or
-headers.
+imports would then discard those rows without a word. So tasks look at each file's footer.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,19 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cohortloom.sources.csv_files import headers_of
 from cohortloom.sources.files import open_seekable
-from cohortloom.sources.schemas import SCHEMAS, SchemaError, ddl, require_columns, require_types
+from cohortloom.sources.schemas import SCHEMAS, SchemaError, ddl, require_types
 from cohortloom.workers import ship_package
 
 
-def require_sound_files(
-    files: DataFrame, table: str, file_format: str, optional: Collection[str] = ()
-) -> None:
+def require_sound_files(files: DataFrame, table: str) -> None:
     """Fail, naming table, file and column, if any file of a listing is faulty."""
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for problem in _problems(batches, table, file_format, optional):
+        for problem in _problems(batches, table):
             yield pa.record_batch({"problem": [str(problem)]})
 
     problems = _paths(files).mapInArrow(report, "problem string")
@@ -37,11 +33,11 @@ def require_sound_files(
         raise SchemaError(first if n_faulty == 1 else f"{first} ({n_faulty} files are faulty)")
 
 
-def stream_guard(files: DataFrame, table: str, file_format: str) -> DataFrame:
+def stream_guard(files: DataFrame, table: str) -> DataFrame:
     """A stream with the table's columns but never a row, which fails when a faulty file arrives."""
 
     def refuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if problem := next(_problems(batches, table, file_format, optional=()), None):
+        if problem := next(_problems(batches, table), None):
             raise problem
         return iter(())
 
@@ -54,15 +50,10 @@ def _paths(files: DataFrame) -> DataFrame:
     return files.select("path").coalesce(files.sparkSession.sparkContext.defaultParallelism)
 
 
-def _problems(
-    batches: Iterator[pa.RecordBatch], table: str, file_format: str, optional: Collection[str]
-) -> Iterator[SchemaError]:
+def _problems(batches: Iterator[pa.RecordBatch], table: str) -> Iterator[SchemaError]:
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         try:
-            if file_format == "csv":
-                require_columns(table, [*headers_of(path), *optional], path)
-            else:
-                require_types(table, _parquet_types(table, path), path)
+            require_types(table, _parquet_types(table, path), path)
         except SchemaError as problem:
             yield problem
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortloom.domains.symptoms import harmonise_symptom_history
 from cohortloom.domains.vital_signs import import_vital_signs
 from cohortloom.quality.validation import validate_extracts
-from cohortloom.sources import csv_files
+from cohortloom.sources import csv_records
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.extracts import land_extract, read_extract, write_extract
 from cohortloom.sources.literal import literal_table
@@ -52,7 +52,7 @@ class TestExtracts:
         assert_same_rows(loaded.collect(), [(*row[:2], None, *row[3:]) for row in rows])
 
     def test_one_file_is_read_by_many_tasks(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(csv_files, "RANGE_BYTES", 1_000)
+        monkeypatch.setattr(csv_records, "RANGE_BYTES", 1_000)
         texts = [*HOSTILE_TEXTS, '9,"looks,like","a",record,\n' * 150, *HOSTILE_TEXTS[:-1] * 5]
         rows = [(no, text, "", text[:9], None) for no, text in enumerate(texts)]
         with (tmp_path / "one.csv").open("w", encoding="utf-8", newline="") as file:
@@ -72,12 +72,12 @@ class TestExtracts:
             for cut in range(1, len(content)):
                 is_inside = content.index(b"\n", cut - 1) + 1 not in starts
                 end = min(start for start in starts if start >= cut)
-                assert csv_files.records_in(io.BytesIO(content), 0, cut, False) == content[:end]
-                rest = csv_files.records_in(io.BytesIO(content), cut, len(content), is_inside)
+                assert csv_records.records_in(io.BytesIO(content), 0, cut, False) == content[:end]
+                rest = csv_records.records_in(io.BytesIO(content), cut, len(content), is_inside)
                 assert rest == content[end:]
 
     def test_files_may_differ_in_column_order_and_compression(self, spark, tmp_path, monkeypatch):
-        monkeypatch.setattr(csv_files, "RANGE_BYTES", 30)
+        monkeypatch.setattr(csv_records, "RANGE_BYTES", 30)
         (tmp_path / "a.csv").write_text(HEADER + '1,5" tall,x,y,\n2,"b\nb",x,y,')
         (tmp_path / "b.csv").write_text(HEADER)
         reordered = "entered_at,rpstresc,rptestcd,usubjid,rec_id\n,y,x,c,3\n"
@@ -86,11 +86,43 @@ class TestExtracts:
         subjects = enumerate(['5" tall', "b\nb", "c"], 1)
         assert loaded == [(no, subject, "x", "y", None) for no, subject in subjects]
 
-    def test_a_record_with_too_few_fields_is_an_error(self, spark, tmp_path):
-        (tmp_path / "short.csv").write_text(HEADER + "1,S1\n")
+    @pytest.mark.parametrize("range_bytes", [30, 1 << 20])
+    @pytest.mark.parametrize("record", ["1,S1", "1,S1,a,b,,c"])
+    def test_too_few_or_many_fields(self, spark, tmp_path, monkeypatch, record, range_bytes):
+        monkeypatch.setattr(csv_records, "RANGE_BYTES", range_bytes)
+        (tmp_path / "short.csv").write_text(f"{HEADER}{record}\n")
         with pytest.raises(PySparkException, match="short.csv is not sound CSV"):
             read_extract(spark, "reproductive", str(tmp_path)).collect()
 
+    def test_ordinary_files_go_to_sparks_source_by_layout(self, spark, tmp_path, capsys):
+        rows = [(no, text, "", text[:9], None) for no, text in enumerate(HOSTILE_TEXTS)]
+        for name, ending in (("a", "\n"), ("b 100%", "\r\n"), ("c [1]", "\n")):
+            with (tmp_path / f"{name}.csv").open("w", encoding="utf-8", newline="") as file:
+                writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
+                writer.writerows([HEADER.strip().split(","), *rows])
+        loaded = read_extract(spark, "reproductive", str(tmp_path))
+        loaded.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("FileScan csv") == 2 and "Arrow" not in plan
+        assert_same_rows(loaded.collect(), rows * 3)
+
+    def test_mixed_line_endings_are_read_exactly(self, spark, tmp_path):
+        header = "REC_ID,USUBJID,RPTESTCD,ENTERED_AT,RPSTRESC"
+        content = f'{header}\n1,S,,,Y\r\n\r\n2,S,,,"N\r"\n3,S,,,"\r\n"\r\n'
+        (tmp_path / "mixed.csv").write_text(content)
+        loaded = read_extract(spark, "reproductive", str(tmp_path))
+        assert [row.rpstresc for row in loaded.collect()] == ["Y", "N\r", "\r\n"]
+
+    def test_a_late_change_of_line_ending_is_read_exactly_or_refused(self, spark, tmp_path):
+        lines = ["REC_ID,USUBJID,RPTESTCD,ENTERED_AT,RPSTRESC", *["1,S,,,Y"] * 10_000]
+        (tmp_path / "late.csv").write_text("\r\n".join(lines) + "\n")
+        loaded = read_extract(spark, "reproductive", str(tmp_path))
+        assert loaded.groupBy("rpstresc").count().collect() == [("Y", 10_000)]
+        for usual, stray in (("\n", "\r\n"), ("\r\n", "\n")):
+            (tmp_path / "late.csv").write_text(usual.join(lines) + f"{stray}2,S,,,Y{usual}")
+            with pytest.raises(PySparkException, match="late.csv is not sound CSV"):
+                read_extract(spark, "reproductive", str(tmp_path)).collect()
+
     def test_written_form(self, spark, tmp_path):
         row = (1, 'a,"b"', None, "", datetime(2021, 1, 1))
         write_extract(literal_table(spark, [row], ddl("reproductive")), str(tmp_path / "out"))
@@ -115,9 +147,11 @@ class TestExtracts:
 
     @pytest.mark.parametrize("range_bytes", [9, 1 << 20])
     def test_landing_numbers_records_in_file_order(self, spark, tmp_path, monkeypatch, range_bytes):
-        monkeypatch.setattr(csv_files, "RANGE_BYTES", range_bytes)
-        export = tmp_path / "RP.csv"
-        export.write_text("USUBJID,RPTESTCD,RPSTRESC\nZ,PREGIND,Y\nA,PREGIND,\nM,NA,N\n")
+        monkeypatch.setattr(csv_records, "RANGE_BYTES", range_bytes)
+        export = tmp_path / "RP"
+        export.mkdir()
+        (export / "1.csv").write_text("USUBJID,RPTESTCD,RPSTRESC\nZ,PREGIND,Y\n")
+        (export / "2.csv").write_text("USUBJID,RPTESTCD,RPSTRESC\nA,PREGIND,\nM,NA,N\n")
         pulled = date(2023, 1, 10)
         land_extract(spark, str(export), "reproductive", tmp_path, pulled)
         landed = Delivery(spark, tmp_path)["reproductive"].orderBy("rec_id").collect()
