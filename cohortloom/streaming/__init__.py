@@ -1,5 +1,5 @@
 """Jobs that keep stored tables current while the sites' files keep arriving.
 
-Sites enter records months after the event, so none of these jobs has a watermark: no row is ever
-too late, and the result does not depend on how the rows fall into batches.
+Sites enter records months after the event, so none of these jobs drops a row for being late, and
+the result does not depend on how the rows fall into batches.
 """

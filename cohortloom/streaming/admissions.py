@@ -2,88 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortloom.functions.calendar import week_start
-from cohortloom.sources.locations import materialise, released_scratch
 from cohortloom.streaming.job import StreamJob
-from cohortloom.streaming.tables import KeyedTable
-
-WEEK = ["studyid", "week_start"]
-
-_PLACE = "studyid string, week string"
-_NOWHERE = (None, None)
+from cohortloom.streaming.tables import Snapshots
 
 
 class WeeklyAdmissions(StreamJob):
     """Admissions per study and week. A second registration takes a subject back out for good.
 
-    Each subject's state says where it is counted, so a batch looks up only its own subjects.
+    The state is a plain aggregate per subject: its first registration, the number of all, and the
+    sum of the batches that they came in. From those a batch can tell whether one of its subjects
+    was counted until now, so it looks up no other subject and reads no history.
     """
 
-    output_mode = "append"
-
     @cached_property
-    def weekly_counts(self) -> KeyedTable:
+    def weekly_counts(self) -> Snapshots:
         """The weeks with at least one counted subject."""
-        return KeyedTable(
-            self.folder / "weekly_counts",
-            "studyid string, week_start date, n_admitted bigint",
-            keys=WEEK,
-        )
+        ddl = "studyid string, week_start date, n_admitted bigint"
+        return Snapshots(self.folder / "weekly_counts", ddl)
 
     def changes(self) -> DataFrame:
-        week = week_start(F.col("rfstdtc")).cast("string").alias("week")
+        week = week_start(F.col("rfstdtc")).alias("week_start")
         return (
             self.arrivals("demographics")
-            .select("usubjid", "studyid", week)
-            .mapInArrow(_one_row_per_subject, f"usubjid string, {_PLACE}, n bigint")
+            .withColumn("batch", _batch_id())
             .groupBy("usubjid")
-            .applyInPandasWithState(
-                _count_or_take_back,
-                f"{_PLACE}, change bigint",
-                _PLACE,
-                self.output_mode,
-                GroupStateTimeout.NoTimeout,
+            .agg(
+                F.min(F.struct("batch", "studyid", week)).alias("first"),
+                F.count("*").alias("n_rows"),
+                F.sum("batch").alias("batch_sum"),
             )
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = batch.groupBy("studyid", F.col("week").cast("date").alias("week_start"))
-        with released_scratch():
-            amounts = materialise(weeks.agg(F.sum("change").alias("n_admitted")))
-            self.weekly_counts.add(batch_id, amounts)
+        first_batch, n_further = F.col("first.batch"), F.col("n_rows") - 1
+        all_further_are_new = F.col("batch_sum") - first_batch == n_further * batch_id
+        was_counted = (first_batch < batch_id) & all_further_are_new
+        change = F.when(n_further == 0, 1).when(was_counted, -1).cast("bigint").alias("n_admitted")
+        amounts = batch.select("first.studyid", "first.week_start", change)
+        dated = amounts.dropna(subset=["week_start", "n_admitted"])
+        self.weekly_counts.add(batch_id, dated, ["studyid", "week_start"])
 
     def result(self) -> DataFrame:
         return self.weekly_counts.read()
 
 
-def _one_row_per_subject(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each block before the shuffle, so that no subject can swamp a task."""
-    for block in blocks:
-        summaries = [("studyid", "min"), ("week", "min"), ([], "count_all")]
-        reduced = pa.table(block).group_by("usubjid", use_threads=False).aggregate(summaries)
-        columns = reduced.select(["usubjid", "studyid_min", "week_min", "count_all"])
-        yield from columns.rename_columns([*block.column_names, "n"]).to_batches()
+def _batch_id() -> Column:
+    """The number of the running micro-batch, which Spark tells to tasks but not to expressions."""
 
+    @F.arrow_udf("bigint")
+    def for_each(values: pa.Array) -> pa.Array:
+        batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return pa.repeat(batch_id, len(values))
 
-def _count_or_take_back(
-    _: tuple, registrations: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    n_new = 0
-    for rows in registrations:
-        n_new += rows["n"].to_numpy().sum()
-        newest = rows["studyid"].iat[0], rows["week"].iat[0]
-    before = state.get if state.exists else _NOWHERE
-    after = newest if n_new == 1 and not state.exists else _NOWHERE
-    state.update(after)
-    for (studyid, week), change in ((before, -1), (after, 1)):
-        if week:
-            yield pd.DataFrame({"studyid": [studyid], "week": [week], "change": [change]})
+    return for_each("rec_id")

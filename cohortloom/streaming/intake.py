@@ -13,7 +13,7 @@ from cohortloom.functions.text import is_blank
 from cohortloom.functions.values import yes_no
 from cohortloom.sources.schemas import ddl
 from cohortloom.streaming.job import StreamJob
-from cohortloom.streaming.tables import BatchLog, KeyedTable
+from cohortloom.streaming.tables import BatchLog, Snapshots
 
 ENTRY_DAY = ["studyid", "entry_date"]
 
@@ -32,31 +32,31 @@ class RecordIntake(StreamJob):
         return BatchLog(self.folder / "landed", ddl("symptom_history"))
 
     @cached_property
-    def daily_counts(self) -> KeyedTable:
+    def daily_counts(self) -> Snapshots:
         """The records entered per study and day, and those lacking a code or an answer."""
-        return KeyedTable(
+        return Snapshots(
             self.folder / "daily_counts",
             "studyid string, entry_date date, n_records bigint, n_uncoded bigint,"
             " n_unanswered bigint",
-            ENTRY_DAY,
         )
 
     def changes(self) -> DataFrame:
-        return _thin_out_copies(self.arrivals("symptom_history")).dropDuplicates(["rec_id"])
+        return first_copies(self.arrivals("symptom_history"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.landed.scan([self.landed.append(batch_id, batch)])
-        self.daily_counts.add(batch_id, _entry_counts(stored))
+        stored = self.landed.write(batch_id, batch)
+        self.daily_counts.add(batch_id, _entry_counts(stored), ENTRY_DAY)
 
     def result(self) -> DataFrame:
         return self.daily_counts.read()
 
 
-def _thin_out_copies(records: DataFrame) -> DataFrame:
-    """Drop the copies within each block of rows, before any shuffle.
+def first_copies(records: DataFrame) -> DataFrame:
+    """Each record of a stream once, in the batch in which it first arrives.
 
-    Streaming de-duplication has no such step of its own, so a record that was sent over and over
-    would otherwise swamp one task. Only the record numbers pass through Python.
+    Copies within a block of rows are dropped before the shuffle. Streaming de-duplication has no
+    such step of its own, so a record that was sent over and over would otherwise swamp one task.
+    Only the record numbers pass through Python.
     """
 
     @F.arrow_udf("boolean")
@@ -64,7 +64,7 @@ def _thin_out_copies(records: DataFrame) -> DataFrame:
         codes = numbers.dictionary_encode("encode").indices.to_numpy()
         return pa.array(np.diff(np.maximum.accumulate(codes), prepend=-1) > 0)
 
-    return records.where(is_first.asNondeterministic()("rec_id"))
+    return records.where(is_first.asNondeterministic()("rec_id")).dropDuplicates(["rec_id"])
 
 
 def _entry_counts(records: DataFrame) -> DataFrame:

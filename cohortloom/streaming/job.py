@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.session import configured
 from cohortloom.settings import DEFAULTS, Settings
+from cohortloom.sources.csv_files import literal_path
 from cohortloom.sources.delivery import Delivery
-from cohortloom.sources.locations import Location
+from cohortloom.sources.extracts import read_extract
+from cohortloom.sources.locations import Location, released_scratch
+from cohortloom.sources.schemas import ddl
+from cohortloom.streaming.tables import BatchLog
 from cohortloom.workers import ship_package
 
 # Without a watermark the state grows with the cohort, so it is kept on disk and not on the heap.
@@ -30,6 +37,9 @@ class StreamJob(ABC):
     Spark's checkpoint lies in the same folder, which must be on shared storage. A job that is
     started on a folder used before goes on where the last one stopped.
 
+    CSV files differ in their headers, while a stream has one schema. So a query of its own lands
+    each CSV table's new files as Parquet, and the job reads those.
+
     Args:
         files_per_batch: The most files of each table that one batch takes.
         state_partitions: Over how many tasks the state is spread, if not the session's shuffle
@@ -49,6 +59,7 @@ class StreamJob(ABC):
         self.inbox, self.settings = inbox, settings
         self.files_per_batch, self.state_partitions = files_per_batch, state_partitions
         self.folder = Location(inbox.spark, str(folder))
+        self._landings: dict[str, BatchLog] = {}
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -64,28 +75,51 @@ class StreamJob(ABC):
 
     def arrivals(self, table: str) -> DataFrame:
         """The stream of a table's rows."""
-        return self.inbox.stream(table, self.files_per_batch)
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new files ``every`` so often, such as ``"5 minutes"``, or else just once."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.changes()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .trigger(**trigger)
-            .foreachBatch(self.apply)
-        )
-        spark = self.inbox.spark
+        if not self.inbox.is_csv(table):
+            return self.inbox.stream(table, self.files_per_batch)
+        landed = self._landings[table] = BatchLog(self.folder / "from_csv" / table, ddl(table))
+        if not landed.folder.exists():
+            landed.folder.claim_folder()
+        reader = self.inbox.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(landed.folder.path, "parquet", landed.ddl, recursiveFileLookup=True)
+
+    def run(self, every: str | None = None) -> StreamingQuery:
+        """Look for new files ``every`` so often, such as ``"5 minutes"``, or else just once.
+
+        This returns the job's query when it has ended. If that or a landing fails or is stopped,
+        all of them stop.
+        """
+        spark, changes = self.inbox.spark, self.changes()
         ship_package(spark)
         conf = {key: spark.conf.get(key, None) or value for key, value in STATE_CONF.items()}
         if self.state_partitions:
             conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        # A query copies the session's settings as it starts.
-        with configured(spark, conf):
-            return writer.start()
+        trigger, running = {"processingTime": every} if every else {"availableNow": True}, []
+
+        def start(rows: DataFrame, mode: str, name: str, apply: Callable) -> None:
+            writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply)
+            # A query copies the session's settings as it starts.
+            with configured(spark, conf):
+                running.append(writer.start(checkpointLocation=(self.folder / name).path))
+            stopping.callback(running[-1].stop)
+            if not every:
+                running[-1].awaitTermination()
+
+        with ExitStack() as stopping:
+            for table in self._landings:
+                files = self.inbox.arriving_files(table, self.files_per_batch)
+                start(files, "append", f"checkpoint_of_{table}", partial(self._land, table))
+            start(changes, self.output_mode, "checkpoint", self.apply)
+            while not any(query.awaitTermination(1) for query in running):
+                pass
+        return running[-1]
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived so far, stop, and return the result."""
-        self.start().awaitTermination()
+        self.run()
         return self.result()
+
+    @released_scratch()
+    def _land(self, table: str, files: DataFrame, batch_id: int) -> None:
+        if paths := [literal_path(file.path) for file in files.collect()]:
+            self._landings[table].write(batch_id, read_extract(self.inbox.spark, table, *paths))

@@ -1,126 +1,105 @@
-"""Parquet tables that take one micro-batch at a time, and take a repeated batch only once."""
+"""Parquet tables with one partition per micro-batch, and three ways to read them.
+
+A batch that reads a table asks for it as it was ``before`` that batch. So it does the same when it
+is repeated after a stop.
+"""
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Sequence
-from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.operators.selection import first_per_key
 from cohortloom.sources.literal import literal_table
 from cohortloom.sources.locations import Location
 
-MERGED_AT_ONCE = 16
-
-_COMPLETE = "_COMPLETE"
+_EVER = 2**62
 
 
 class BatchLog:
-    """An append-only table with a folder ``<batch id>/<attempt>`` per write.
-
-    A folder counts once it is marked complete, and of several attempts at a batch only the last.
-    """
+    """A table to which every batch adds its rows, as the partition ``batch=<id>``."""
 
     def __init__(self, folder: Location, ddl: str):
-        self.folder, self.ddl = folder, ddl
-
-    def append(self, batch_id: int, rows: DataFrame) -> Location:
-        """Store the rows of a batch and return their folder."""
-        batch = self._batch_folder(batch_id)
-        target = batch / f"{len(batch.names()):04d}"
-        rows.write.parquet(target.path)
-        (target / _COMPLETE).write_text("")
-        return target
-
-    def find(self, batch_id: int) -> Location | None:
-        """The folder of a batch, if it is complete."""
-        batch = self._batch_folder(batch_id)
-        attempts = (batch / name for name in reversed(batch.names()))
-        return next((attempt for attempt in attempts if (attempt / _COMPLETE).exists()), None)
-
-    def since(self, first: int, before: float = math.inf) -> list[Location]:
-        """The folders of the consecutive complete batches from ``first`` on."""
-        batch_ids = takewhile(lambda batch_id: batch_id < before, count(first))
-        return list(takewhile(bool, map(self.find, batch_ids)))
-
-    def scan(self, folders: Sequence[Location]) -> DataFrame:
-        """The rows in the given batch folders."""
-        spark = self.folder.spark
-        if not folders:
-            return literal_table(spark, [], self.ddl)
-        return spark.read.schema(self.ddl).parquet(*(folder.path for folder in folders))
-
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self.scan(self.since(0))
-
-    def _batch_folder(self, batch_id: int) -> Location:
-        return self.folder / f"{batch_id:012d}"
+        self.folder, self.ddl, self.columns = folder, ddl, StructType.fromDDL(ddl).names
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows of a batch, unless that was done before a stop, and return them as stored.
+
+        A partition gets its name when it is complete, by a rename, as Spark's checkpoints do.
+        """
+        partition = self.folder / f"batch={batch_id}"
+        if partition.exists():
+            # Spark saves its state only as a batch's rows are consumed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+            rows.select(*self.columns).write.parquet(draft.path)
+            draft.rename(partition)
+        return partition.read_parquet(StructType.fromDDL(self.ddl))
+
+    def read(self, before: int = _EVER) -> DataFrame:
+        """The rows of all batches."""
+        return self.with_batches(before).drop("batch")
+
+    def with_batches(self, before: int = _EVER) -> DataFrame:
+        """Every row that was written, with its ``batch``."""
+        spark, ddl = self.folder.spark, f"{self.ddl}, batch bigint"
+        if not self.folder.exists():
+            return literal_table(spark, [], ddl)
+        return spark.read.schema(ddl).parquet(self.folder.path).where(F.col("batch") < before)
+
+
+class Snapshots(BatchLog):
+    """A small table that every batch writes whole."""
+
+    def read(self, before: int = _EVER) -> DataFrame:
+        """The rows of the last batch."""
+        written = (int(name[6:]) for name in self.folder.names() if name.startswith("batch="))
+        last = max((batch_id for batch_id in written if batch_id < before), default=None)
+        if last is None:
+            return literal_table(self.folder.spark, [], self.ddl)
+        return (self.folder / f"batch={last}").read_parquet(StructType.fromDDL(self.ddl))
+
+    def add(self, batch_id: int, amounts: DataFrame, keys: Sequence[str]) -> None:
+        """Add amounts to a table of counts. A row whose counts all fall to 0 is deleted."""
+        counts = [column for column in self.columns if column not in keys]
+        totals = (
+            self.read(before=batch_id)
+            .unionByName(amounts)
+            .groupBy(*keys)
+            .agg(*(F.sum(column).alias(column) for column in counts))
+        )
+        self.write(batch_id, totals.where(F.exists(F.array(*counts), lambda total: total != 0)))
 
 
 class KeyedTable:
-    """A table with one row per key, into which each batch inserts, updates and deletes.
+    """A large table with one row per key, of which every batch writes only what it changes.
 
-    A batch writes only its changed rows, and readers take each key's latest change, or its first by
-    ``precedence`` if that is given. Every ``MERGED_AT_ONCE`` writes are merged into one, and those
-    likewise, so the times a row is rewritten grow only with the logarithm of the batches. A batch
-    reads the table as it was ``before`` that batch, and so does the same when it is repeated.
+    Readers take each key's last change, or its greatest by ``precedence`` if that is given.
     """
 
     def __init__(
-        self, folder: Location, ddl: str, keys: Sequence[str], precedence: Sequence[Column] = ()
+        self, folder: Location, ddl: str, keys: Sequence[str], precedence: Sequence[str] = ()
     ):
-        self.keys = list(keys)
-        self.columns = StructType.fromDDL(ddl).names
-        self._folder, self._stored = folder, f"{ddl}, _batch bigint, _deleted boolean"
-        self._order = [*precedence, -F.col("_batch")]
+        self.changes = BatchLog(folder, f"{ddl}, is_deleted boolean")
+        self.keys, self.columns = list(keys), self.changes.columns[:-1]
+        self._order = [*precedence, "batch"]
 
     def upsert(self, batch_id: int, rows: DataFrame, delete: Column | bool = False) -> None:
         """Apply one change per key: ``delete`` the key, or set its row."""
-        level, n_writes = 0, batch_id
-        while n_writes and n_writes % MERGED_AT_ONCE == 0:
-            log = self._log(level)
-            changes = log.scan(log.since(n_writes - MERGED_AT_ONCE, n_writes))
-            level, n_writes = level + 1, n_writes // MERGED_AT_ONCE
-            self._log(level).append(n_writes - 1, first_per_key(changes, self.keys, self._order))
-        marks = F.lit(batch_id).cast("bigint").alias("_batch"), F.lit(delete).alias("_deleted")
-        self._log(0).append(batch_id, rows.select(*self.columns, *marks))
-
-    def add(self, batch_id: int, amounts: DataFrame) -> None:
-        """Add amounts to a table of counts. A row whose counts all fall to 0 is deleted."""
-        counts = [column for column in self.columns if column not in self.keys]
-        totals = (
-            self.read(batch_id, among=amounts.select(*self.keys))
-            .unionByName(amounts)
+        self.changes.write(batch_id, rows.withColumn("is_deleted", F.lit(delete)))
+
+    def read(self, before: int = _EVER) -> DataFrame:
+        """The current rows."""
+        values = F.struct(*(column for column in self.changes.columns if column not in self.keys))
+        return (
+            self.changes.with_batches(before)
             .groupBy(*self.keys)
-            .agg(*(F.sum(column).alias(column) for column in counts))
+            .agg(F.max_by(values, F.struct(*self._order)).alias("_current"))
+            .where(~F.col("_current.is_deleted"))
+            .select(*self.keys, "_current.*")
+            .select(*self.columns)
         )
-        self.upsert(batch_id, totals, delete=F.forall(F.array(*counts), lambda total: total == 0))
-
-    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match it in its key columns."""
-        layers = self._layers(before)
-        rows = self._log(0).scan(layers)
-        if among is not None:
-            rows = rows.join(among.distinct(), among.columns, "left_semi")
-        if len(layers) > 1:
-            rows = first_per_key(rows, self.keys, self._order)
-        return rows.where(~F.col("_deleted")).select(*self.columns)
-
-    def _log(self, level: int) -> BatchLog:
-        """The writes that stand for ``MERGED_AT_ONCE ** level`` batches each."""
-        return BatchLog(self._folder / f"level-{level}", self._stored)
-
-    def _layers(self, before: float) -> list[Location]:
-        """The fewest writes that hold all earlier batches."""
-        layers, n_covered = [], 0
-        for level in reversed(range(len(self._folder.names()))):
-            span = MERGED_AT_ONCE**level
-            writes = self._log(level).since(n_covered // span, (before + 1) / span - 1)
-            layers += writes
-            n_covered += len(writes) * span
-        return layers

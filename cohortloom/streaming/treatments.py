@@ -52,7 +52,7 @@ class TreatmentFlags(StreamJob):
     @cached_property
     def flags(self) -> KeyedTable:
         """The flags of the released treatments. A yes is never replaced by a no."""
-        return KeyedTable(self.folder / "flags", _FLAG, COURSE, precedence=[~F.col("treated")])
+        return KeyedTable(self.folder / "flags", _FLAG, COURSE, precedence=["treated"])
 
     def changes(self) -> DataFrame:
         minimum = self.settings.treatment_minimum

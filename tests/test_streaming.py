@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from cohortloom.session import configured
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.extracts import write_extract
 from cohortloom.sources.literal import literal_table
 from cohortloom.sources.locations import Location
-from cohortloom.streaming import tables
 from cohortloom.streaming.admissions import WeeklyAdmissions
 from cohortloom.streaming.intake import RecordIntake
-from cohortloom.streaming.tables import BatchLog, KeyedTable
+from cohortloom.streaming.sessions import EntrySessions
+from cohortloom.streaming.tables import BatchLog, KeyedTable, Snapshots
 from cohortloom.streaming.treatments import IcuOxygen, TreatmentFlags
 from cohortloom.streaming.vitals import AdmissionVitals
-from tests.expected import assert_matches
-from tests.made_up import AWKWARD_RULES, awkward_tables, write_table
+from tests.expected import Expected, assert_matches
+from tests.made_up import AWKWARD_RULES, awkward_tables, write_delivery, write_table
 from tests.worked import records, treatment_records
 
 # Per job: the tables it streams, its final result in SQL, and the specifications that this uses.
@@ -61,6 +64,7 @@ CASES = {
            FROM (SELECT DISTINCT * FROM symptom_history) GROUP BY ALL""",
         [],
     ),
+    EntrySessions: (["symptom_history"], "FROM entry_sessions", ["entry_sessions"]),
 }
 
 
@@ -138,25 +142,40 @@ def test_a_csv_inbox_may_start_empty(spark, tmp_path):
     assert job.catch_up().collect() == [("A", date(2021, 5, 30), 1)]
 
 
+def test_a_faulty_csv_file_stops_a_job_that_keeps_running(spark, tmp_path):
+    folder = tmp_path / "inbox" / "demographics.csv"
+    folder.mkdir(parents=True)
+    headers = "USUBJID,STUDYID,RFSTDTC,REC_ID,AGE,AGEU,SEX,ETHNIC,COUNTRY,ENTERED_AT"
+    (folder / "first [1].csv").write_text(f"{headers}\r\nS1,A,2021-06-01,1,,,,,,\r\n")
+    job = WeeklyAdmissions(Delivery(spark, folder.parent), tmp_path / "job", state_partitions=1)
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(job.run, "1 second"), time.monotonic() + 120
+        while not running.done() and time.monotonic() < deadline and job.result().isEmpty():
+            time.sleep(0.2)
+        (folder / ".draft").write_text("USUBJID\nS2\n")
+        (folder / ".draft").rename(folder / "second.csv")
+        with pytest.raises(StreamingQueryException, match="second.csv lacks column rec_id"):
+            running.result()
+    assert job.result().collect() == [("A", date(2021, 5, 30), 1)] and not spark.streams.active
+
+
 def run_batch(job, table, rows):
     """Deliver one more file, and return how many keys of the state its batch wrote."""
     folder = Path(job.inbox.folder.path) / f"{table}.parquet"
     write_table(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
-    query = job.start()
-    query.awaitTermination()
-    return query.recentProgress[0].stateOperators[0].numRowsUpdated
+    return job.run().recentProgress[0].stateOperators[0].numRowsUpdated
 
 
 @pytest.fixture
 def scanned(monkeypatch):
-    """The names of the stored tables that have been scanned during the test."""
-    names, scan = set(), BatchLog.scan
+    """The names of the stored tables whose history has been scanned during the test."""
+    names, scan = set(), BatchLog.with_batches
 
-    def spy(log, folders):
-        names.add(Path(log.folder.path).parent.name)
-        return scan(log, folders)
+    def spy(log, *before):
+        names.add(Path(log.folder.path).name)
+        return scan(log, *before)
 
-    monkeypatch.setattr(BatchLog, "scan", spy)
+    monkeypatch.setattr(BatchLog, "with_batches", spy)
     return names
 
 
@@ -167,7 +186,7 @@ def test_a_second_registration_touches_only_its_own_subject(spark, tmp_path, sca
     for _ in range(2):
         assert run_batch(job, "demographics", subjects[:1]) == 1
         assert job.result().collect() == [("A", date(2021, 5, 30), 299)]
-    assert scanned == {"weekly_counts"}
+    assert not scanned
 
 
 def test_released_answers_leave_the_state_and_no_table_is_scanned(spark, tmp_path, scanned):
@@ -188,18 +207,78 @@ def test_released_answers_leave_the_state_and_no_table_is_scanned(spark, tmp_pat
     assert sorted(job.result().collect()) == [("S1", "zinc", True), ("S2", "zinc", False)]
 
 
-def test_a_batch_log_ignores_unfinished_and_superseded_attempts(spark, tmp_path):
-    log = BatchLog(Location(spark, str(tmp_path)), "id bigint")
-    log.append(0, spark.range(0, 1))
-    spark.range(90, 99).write.parquet(str(tmp_path / "000000000001" / "0000"))
+class TestEntrySessions:
+    # This time is skipped in the session's time zone, which must make no difference.
+    START = datetime(2021, 3, 28, 2, 10)
+
+    @pytest.fixture
+    def job(self, spark, tmp_path):
+        with configured(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+            inbox = Delivery(spark, tmp_path / "inbox")
+            yield EntrySessions(inbox, tmp_path / "job", files_per_batch=1, state_partitions=2)
+
+    def entries(self, *rows):
+        timed = ((no, subject, self.START + timedelta(minutes=at)) for no, subject, at in rows)
+        return records("rec_id usubjid entered_at", *timed)
+
+    def test_sessions_close_and_late_records_mend_them(self, job, scanned):
+        a, b, other, fortnight = "STARVEL-001-A", "STARVEL-001-B", "STARVEL-002-C", 14 * 1440
+        early = self.entries((1, a, 0), (2, b, 30), (3, a, 90), (4, a, 200), (5, other, 0))
+        run_batch(job, "symptom_history", early + self.entries((6, other, fortnight + 230)))
+        assert scanned == {"batches"}
+        assert job.closed.read().count() == 3
+        assert sorted(row.usubjid for row in job.running.read().collect()) == [a, other]
+
+        bridge, on_the_watermark, long_ago = (7, b, 60), (8, b, 230), (9, other, -0.001)
+        later = self.entries(bridge, on_the_watermark, long_ago, (10, other, 3 * fortnight))
+        run_batch(job, "symptom_history", early[:2] + later)
+        assert sorted(job.result().collect()) == [
+            ("STARVEL-001", "2021-03-28 02:10:00", "2021-03-28 03:40:00", 4, 2),
+            ("STARVEL-001", "2021-03-28 05:30:00", "2021-03-28 06:00:00", 2, 2),
+            ("STARVEL-002", "2021-03-28 02:09:59", "2021-03-28 02:10:00", 2, 1),
+            ("STARVEL-002", "2021-04-11 06:00:00", "2021-04-11 06:00:00", 1, 1),
+            ("STARVEL-002", "2021-05-09 02:10:00", "2021-05-09 02:10:00", 1, 1),
+        ]
+        assert job.running.read().count() == 1
+        assert sorted(row.rec_id for row in job.late_records.read().collect()) == [7, 9]
+        counted = job.batches.with_batches().select("batch", "n_records", "n_late")
+        assert sorted(counted.collect()) == [(0, 6, 0), (1, 4, 2)]
+
+    @pytest.mark.usefixtures("as_if_huge")
+    def test_dense_entry_that_is_joined_up_across_the_watermark(self, job, tmp_path):
+        chance = random.Random(0)
+        subjects = [f"STARVEL-00{site}-{no}" for site in (1, 1, 1, 2) for no in range(9)]
+        unbroken = [(chance.choice(subjects[:9]), at) for at in range(0, 30_000, 25)]
+        strewn = [(chance.choice(subjects), chance.uniform(-9_000, 40_000)) for _ in range(900)]
+        rows = [(no, *entry) for no, entry in enumerate(unbroken + strewn)]
+        entries = self.entries(*chance.sample(rows + rows[::9], len(rows) + len(rows[::9])))
+        for no in range(3):
+            file = tmp_path / "inbox" / "symptom_history.parquet" / f"{no}.parquet"
+            write_table(file, "symptom_history", entries[no::3])
+        expected = Expected(write_delivery(tmp_path / "whole", symptom_history=entries))
+        expected.check("entry_sessions", job.catch_up())
+
+
+def test_a_batch_counts_once_and_only_when_it_is_whole(spark, tmp_path):
+    log = BatchLog(Location(spark, str(tmp_path / "log")), "id bigint")
+    assert log.read().collect() == []
+    log.write(0, spark.range(0, 1))
+    with pytest.raises(PySparkException, match="killed"):
+        log.write(1, spark.range(90, 99).where("id < 98 OR raise_error('killed')"))
     assert log.read().collect() == [(0,)]
-    log.append(1, spark.range(1, 2))
-    log.append(1, spark.range(1, 2))
-    assert sorted(log.read().collect()) == [(0,), (1,)]
+    log.write(1, spark.range(1, 2))
+    log.write(1, spark.range(1, 2))
+    assert sorted(spark.read.parquet(str(tmp_path / "log")).collect()) == [(0, 0), (1, 1)]
+
+
+def test_counts_are_written_whole_and_may_fall_to_nothing(spark, tmp_path):
+    counts = Snapshots(Location(spark, str(tmp_path)), "k string, n bigint")
+    for batch_id, amount in ((0, 2), (1, 3), (1, 3), (2, -5)):
+        counts.add(batch_id, literal_table(spark, [(None, amount)], counts.ddl), ["k"])
+    assert counts.read(before=2).collect() == [(None, 5)] and counts.read().collect() == []
 
 
-def test_a_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MERGED_AT_ONCE", 2)
+def test_a_keyed_table_follows_a_dictionary(spark, tmp_path):
     table = KeyedTable(Location(spark, str(tmp_path)), "k string, v int", ["k"])
     chance, model = random.Random(0), {}
     for batch_id in range(7):
@@ -210,4 +289,3 @@ def test_a_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path, monk
         assert dict(table.read(before=batch_id).collect()) == model
         model = {k: v for k, v in (model | changes).items() if v is not None}
     assert dict(table.read().collect()) == model
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
