@@ -1,16 +1,17 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Lines end at a line feed and are compared without the white space around them. A line is *rare* if
-at most ``max_documents`` documents hold it. A document is paired with every earlier one that shares
-a rare line. A pair is aligned by patience diff, and the aligned blocks go from the later document.
-
-A pair's task gets the places of all the lines that both documents hold, rare or not, and whoever
-held them first. That gives the same alignment as the whole texts would, without sending one long
-document to each of the thousands that it may overlap.
-
-Lines that are not rare, such as boilerplate and the lines of mass copies, say nothing about which
-two documents belong together. They are not passed over: each stays in its first holder, and goes
-from all the others, whether or not it is aligned.
+Lines end at a line feed and are compared without the white space around them. Shared line hashes
+pair a document with earlier ones. Each pair is aligned by patience diff, and the aligned blocks go
+from the later document. Nothing is deleted in any other way.
+
+A document's first partners are the first holders of its lines; or, if an earlier document has just
+the same lines, that one alone. An alignment keeps to one order, so some shared lines may be left
+over. Each of those brings further partners: the first document in which it was left over too, and,
+if it is *rare* enough to say that two documents overlap, all its other earlier holders.
+
+A pair's task gets the places of all the lines that both documents hold, whichever line paired them.
+That gives the same alignment as the whole texts would, without sending one long document to each of
+the thousands that it may overlap.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from hashlib import sha256
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import map_batches, with_text_value
@@ -44,18 +45,19 @@ _LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 
 # Each distinct line with where it stands: among all lines, and among those with a letter or digit.
 _LINES = "array<struct<line: binary, places: array<int>, ranks: array<int>>>"
-# The shape is a hash of all the ranked lines in their order.
-_OUTLINE = f"struct<shape: binary, n_ranks: int, lines: {_LINES}>"
+# One more entry, without places, is the document's *shape*: a hash of all ranked lines in order.
+_OUTLINE = f"struct<n_ranks: int, lines: {_LINES}>"
 
 
 def remove_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Every row with its new ``text``, its former ``n_lines``, ``n_removed`` and ``removed_lines``.
 
     A line without any letter or digit, such as an empty one or a lone bracket, neither links
-    documents nor interrupts a block, and goes only from the inside of one. Rare lines that two
-    documents have in another order stay, apart from the longest choice of them that is in order.
-    Lines repeated only within one document stay. Documents are compared as they came in, and every
-    line with a letter or digit survives in its first holder.
+    documents nor interrupts a block, and goes only from the inside of one. Lines that two documents
+    have in another order stay, apart from the longest choice of them that is in order. Lines
+    repeated only within one document stay. Documents are compared as they came in, and every line
+    with a letter or digit survives in its first holder. A line is rare if at most
+    ``max_documents`` documents hold it.
 
     A null or empty text has no lines and is unchanged. A repeated row is not later than itself.
     """
@@ -81,69 +83,89 @@ def remove_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) ->
 
 def _doomed_lines(corpus: Corpus, max_documents: int) -> DataFrame:
     """Each ``doc`` that loses lines, with their sorted places as ``removed``."""
+    spark = corpus.rows.sparkSession
+    traced = materialise_outcome(spark, partial(_shared_holdings, corpus))
+    is_shape, earlier = F.size("places") == 0, F.when(F.col("first") < F.col("doc"), F.col("first"))
+    lines = traced.where(~is_shape)
+    docs = materialise(
+        traced.groupBy("doc").agg(
+            F.count("*").alias("n_shared"),
+            F.collect_set(earlier).alias("holders"),
+            F.collect_set(F.when(is_shape, earlier)).alias("original"),
+        )
+    )
+    partners = F.when(F.size("original") > 0, F.col("original")).otherwise(F.col("holders"))
+    pairs = docs.select("doc", F.explode(partners).alias("partner"), "n_shared")
+    removed = materialise_outcome(spark, partial(_aligned_places, pairs, lines, docs))
+
+    further = _further_pairs(lines, removed, max_documents).join(pairs, _PAIR, "left_anti")
+    further = materialise(further.join(docs.select("doc", "n_shared"), "doc"))
+    if not further.isEmpty():
+        removed = removed.union(_aligned_places(further, lines, docs))
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("places"))))
+    return removed.groupBy("doc").agg(merged.alias("removed"))
+
+
+def _shared_holdings(corpus: Corpus) -> DataFrame:
+    """Each document's lines and shape that others hold too, with the holders' count and first."""
     outlined = with_text_value(corpus.rows, "outline", _outlines, _OUTLINE)
     outlines = outlined.select("doc", "outline").distinct().select("doc", "outline.*")
     # For a plain inline, Spark would outline every text a second time just to skip the empty ones.
-    lines = F.inline_outer("lines")
-    holdings = materialise(outlines.select("doc", "shape", "n_ranks", lines).dropna())
+    holdings = materialise(outlines.select("doc", "n_ranks", F.inline_outer("lines")).dropna())
     shared = materialise(
         holdings.groupBy("line")
         .agg(F.count("*").alias("count"), F.min("doc").alias("first"))
         .where(F.col("count") > 1)
     )
-    traced = materialise(
-        salted_join(holdings, shared, ["line"], "inner", counts=shared, spread_by="doc")
-    )
-    is_rare = F.col("count") <= max_documents
-    rare, frequent = traced.where(is_rare), traced.where(~is_rare)
-
-    rare_links = materialise(_rare_links(rare))
-    links = rare_links.unionByName(_frequent_links(rare_links.select(*_PAIR).distinct(), frequent))
-    link = F.struct("places", "ranks", "partner_ranks")
-    pairs = links.groupBy(*_PAIR, "n_ranks", "partner_n_ranks").agg(
-        F.collect_list(link).alias("links")
-    )
-    aligned = map_batches(pairs, _align_pairs, f"doc {DOC_TYPE}, places array<int>")
-    repeats = frequent.where(F.col("doc") != F.col("first")).select("doc", "places")
-    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("places"))))
-    return aligned.unionByName(repeats).groupBy("doc").agg(merged.alias("removed"))
+    return salted_join(holdings, shared, ["line"], "inner", counts=shared, spread_by="doc")
 
 
-def _rare_links(rare: DataFrame) -> DataFrame:
-    """The pairs to align, with a row for each rare line that both documents hold.
+def _further_pairs(lines: DataFrame, removed: DataFrame, max_documents: int) -> DataFrame:
+    """The pairs that the lines left over from the first alignments call for."""
+    place = F.explode("places").alias("place")
+    later = lines.where(F.col("first") < F.col("doc")).select("doc", "line", "count", place)
+    left = later.join(removed.select("doc", place), ["doc", "place"], "left_anti")
+    left = materialise(left.drop("place").distinct())
 
-    Partners of one shape all give the same alignment, so the earliest stands for the others.
-    """
-    earliest = rare.groupBy("shape").agg(F.min("doc").alias("doc"))
-    partners = _as_partner(rare.join(earliest, "doc", "left_semi"))
-    return _as_later(rare).join(partners, "line").where(F.col("partner") < F.col("doc"))
+    firsts = left.groupBy("line").agg(F.count("*").alias("count"), F.min("doc").alias("partner"))
+    with_first = salted_join(left, firsts, ["line"], "inner", counts=firsts, spread_by="doc")
+    is_rare = F.col("count") <= max_documents
+    holders = lines.where(is_rare).select("line", F.col("doc").alias("partner"))
+    with_holders = left.where(is_rare).join(holders, "line")
+    pairs = with_first.select(*_PAIR).union(with_holders.select(*_PAIR))
+    return pairs.where(F.col("partner") < F.col("doc")).distinct()
 
 
-def _frequent_links(pairs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """A row for each frequent line that both documents of a pair hold.
+def _aligned_places(pairs: DataFrame, lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each pair, the ``places`` of its later ``doc`` that lie in their common blocks.
 
-    The lines of the document that has fewer of them are looked up in the other.
+    The shared lines of the document that has fewer of them are looked up in the other. The first
+    holder of a frequent line is everybody's partner, so all joins on the partner are salted.
     """
-    counts = frequent.groupBy("doc").count()
-    smaller = F.when(F.col("count") <= F.col("partner_count"), F.col("doc"))
-    candidates = (
-        pairs.join(counts, "doc")
-        .join(counts.toDF("partner", "partner_count"), "partner")
-        .select(*_PAIR, smaller.otherwise(F.col("partner")).alias("smaller"))
-        .join(frequent.select(F.col("doc").alias("smaller"), "line"), "smaller")
-        .drop("smaller")
+    popularity = materialise(pairs.groupBy("partner").count())
+
+    def with_partner(rows: DataFrame, details: DataFrame, *further_keys: str) -> DataFrame:
+        keys = ["partner", *further_keys]
+        counts = details.join(popularity, "partner") if further_keys else popularity
+        return salted_join(rows, details, keys, "inner", counts=counts, spread_by="doc")
+
+    def of_partner(*columns: str) -> list[Column]:
+        renamed = (F.col(column).alias(f"partner_{column}") for column in columns)
+        return [F.col("doc").alias("partner"), *renamed]
+
+    own = lines.select("doc", "line", "n_ranks", "ranks", "places")
+    other = lines.select("line", *of_partner("n_ranks", "ranks"))
+    other = materialise(other.join(popularity, "partner", "left_semi"))
+    sized = materialise(with_partner(pairs, docs.select(*of_partner("n_shared"))))
+    has_fewer = F.col("n_shared") <= F.col("partner_n_shared")
+    fewer, more = (sized.where(side).select(*_PAIR) for side in (has_fewer, ~has_fewer))
+    links = with_partner(fewer.join(own, "doc"), other, "line").unionByName(
+        with_partner(more, other).join(own, ["doc", "line"])
     )
-    in_later = candidates.join(_as_later(frequent), ["doc", "line"])
-    return in_later.join(_as_partner(frequent), ["partner", "line"])
-
-
-def _as_later(holdings: DataFrame) -> DataFrame:
-    return holdings.select("line", "doc", "n_ranks", "ranks", "places")
-
-
-def _as_partner(holdings: DataFrame) -> DataFrame:
-    sides = holdings.select("line", "doc", "n_ranks", "ranks")
-    return sides.toDF("line", "partner", "partner_n_ranks", "partner_ranks")
+    gathered = links.groupBy(*_PAIR, "n_ranks", "partner_n_ranks").agg(
+        F.collect_list(F.struct("places", "ranks", "partner_ranks")).alias("links")
+    )
+    return map_batches(gathered, _align_pairs, f"doc {DOC_TYPE}, places array<int>")
 
 
 def _outlines(texts: pa.Array) -> list[tuple]:
@@ -156,8 +178,9 @@ def _outline(text: bytes) -> tuple:
     spots = defaultdict(list)
     for rank, (place, line) in enumerate(telling):
         spots[line].append((place, rank))
-    shape = _digest(b"\n".join(line for _, line in telling))
-    return shape, len(telling), [(_digest(line), *zip(*own)) for line, own in spots.items()]
+    entries = [(_digest(line), *zip(*own)) for line, own in spots.items()]
+    shape = _digest(b"".join(line + b"\n" for _, line in telling))
+    return len(telling), [*entries, (shape, [], [])] if entries else []
 
 
 def _digest(content: bytes) -> bytes:

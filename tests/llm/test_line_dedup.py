@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product, takewhile
 
 import pytest
 
-from cohortloom.llm import jobs
+from cohortloom.llm import jobs, line_dedup
 from cohortloom.llm.line_dedup import remove_shared_lines
 from cohortloom.llm.patience import align, common_blocks
 from tests.llm.made_up import ODD_DOCUMENTS, documents, in_order, rows_of, sample_rows
@@ -16,31 +16,61 @@ from tests.llm.made_up import ODD_DOCUMENTS, documents, in_order, rows_of, sampl
 COLUMNS = ("doc_id", "n_lines", "n_removed", "removed_lines", "text")
 
 
+def plain_patience(old, new):
+    """The matches of two lists of (place, line), by recursion and a quadratic search for order."""
+    for _ in ("beginnings", "ends"):
+        equal = list(takewhile(lambda pair: pair[0][1] == pair[1][1], zip(old, new)))
+        yield from ((a[0], b[0]) for a, b in equal)
+        old, new = old[len(equal) :][::-1], new[len(equal) :][::-1]
+    in_old, in_new = defaultdict(list), defaultdict(list)
+    for spots, side in ((in_old, old), (in_new, new)):
+        for no, (_, line) in enumerate(side):
+            spots[line].append(no)
+    common = [line for line in in_old if line in in_new]
+    unique = [line for line in common if len(in_old[line] + in_new[line]) == 2]
+    in_turn = (zip(in_old[line], in_new[line]) for line in unique or common)
+    candidates = sorted(pair for pairs in in_turn for pair in pairs)
+    chains = [[]]
+    for candidate in candidates:
+        fitting = (chain for chain in reversed(chains) if not chain or chain[-1][1] < candidate[1])
+        chains.append([*max(fitting, key=len), candidate])
+    if anchors := max(reversed(chains), key=len):
+        yield from ((old[a][0], new[b][0]) for a, b in anchors)
+        for (a, b), (c, d) in pairwise([(-1, -1), *anchors, (len(old), len(new))]):
+            yield from plain_patience(old[a + 1 : c], new[b + 1 : d])
+
+
 def brute_force(rows, max_documents):
     def content(line):
         return line.strip(" \t\r\f\v") if any(map(str.isalnum, line)) else None
 
+    def aligned_places(row, partners):
+        for partner in partners - {row}:
+            old, new = ([*enumerate(outlines[side].values())] for side in (partner, row))
+            matches, places = set(plain_patience(old, new)), list(outlines[row])
+            for a, b in matches:
+                yield from range(places[b - 1 if (a - 1, b - 1) in matches else b], places[b] + 1)
+
     lines = {row: row[1].split("\n") if row[1] else [] for row in in_order(rows)}
-    outlines = {row: [*map(content, own)] for row, own in lines.items()}
-    holders = defaultdict(list)
-    for row, outline in outlines.items():
-        for line in set(outline) - {None}:
+    outlines, originals, results, holders, first_left = {}, {}, {}, defaultdict(list), {}
+    for row, own in lines.items():
+        outline = outlines[row] = {no: line for no, line in enumerate(map(content, own)) if line}
+        originals.setdefault(tuple(outline.values()), row)
+        for line in set(outline.values()):
             holders[line].append(row)
-    for row in rows:
-        outline, removed, partners = outlines[row], set(), set()
-        for place, line in enumerate(outline):
-            if line and holders[line][0] != row:
-                if len(holders[line]) > max_documents:
-                    removed.add(place)
-                else:
+    for row, outline in outlines.items():
+        shape = tuple(outline.values())
+        partners = {originals[shape], *(holders[line][0] for line in shape)}
+        removed = set(aligned_places(row, partners))
+        for place, line in outline.items():
+            if place not in removed and holders[line][0] != row:
+                partners.add(first_left.setdefault(line, row))
+                if len(holders[line]) <= max_documents:
                     partners.update(holders[line][: holders[line].index(row)])
-        places = [place for place, line in enumerate(outline) if line]
-        for partner in partners:
-            old, new = ([*filter(None, outlines[side])] for side in (partner, row))
-            for block in common_blocks(old, new):
-                removed.update(range(places[block[0]], places[block[-1]] + 1))
+        removed = set(aligned_places(row, partners))
         kept = "\n".join(line for place, line in enumerate(lines[row]) if place not in removed)
-        yield row[0], len(outline), len(removed), tuple(sorted(removed)), row[1] and kept
+        results[row] = len(lines[row]), len(removed), tuple(sorted(removed)), row[1] and kept
+    return [(row[0], *results[row]) for row in rows]
 
 
 def test_unique_lines_lead_the_alignment():
@@ -112,6 +142,36 @@ def test_later_holders_of_a_line_are_aligned_with_each_other(spark):
     assert sorted(rows_of(cleaned, "doc_id", "text")) == [rows[0], (2, y), (3, ""), (4, "mine")]
 
 
+def test_the_number_of_holders_does_not_choose_what_is_deleted(spark):
+    cases = [
+        (["head L"], "L mid L end L", "L mid L end"),
+        (["X Y"], "Y own X", "own X"),
+        (["P Q", "Q P"], "mine Q P", "mine"),
+    ]
+    rows, wanted = [], {}
+    for n_holders, (earlier, last, kept) in product((3, 32, 33, 200), cases):
+        texts = [*earlier, *earlier[-1:] * (n_holders - 1 - len(earlier)), last, kept]
+        *texts, wanted[len(rows) + n_holders - 1] = (
+            "\n".join(f"{word} of {n_holders}" for word in text.split()) for text in texts
+        )
+        rows += enumerate(texts, len(rows))
+    found = dict(remove_shared_lines(documents(spark, rows)).select("doc_id", "text").collect())
+    assert {doc_id: found[doc_id] for doc_id in wanted} == wanted
+
+
+@pytest.mark.parametrize("n_copies", [32, 33])
+def test_near_copies_take_one_alignment_each(spark, monkeypatch, n_copies):
+    n_pairs, aligned = [], line_dedup._aligned_places
+    monkeypatch.setattr(
+        line_dedup, "_aligned_places", lambda *a: n_pairs.append(a[0].count()) or aligned(*a)
+    )
+    text = "\n".join(f"entry {no}." for no in range(500))
+    rows = [(no, text.replace(f"entry {no + 1}.", f"own {no}")) for no in range(1, n_copies)]
+    cleaned = remove_shared_lines(documents(spark, [(0, text), *rows]))
+    assert sorted(rows_of(cleaned, "doc_id", "text"))[1:] == [(no, f"own {no}") for no, _ in rows]
+    assert n_pairs == [n_copies - 1]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_mass_copies_shuffled_lines_and_odd_rows(spark):
     chance = random.Random(1)
