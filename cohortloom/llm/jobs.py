@@ -7,7 +7,6 @@ can be audited and compared.
 
 from __future__ import annotations
 
-import logging
 import os
 from pathlib import Path
 
@@ -30,8 +29,6 @@ from cohortloom.llm.token_files import read_tokens, write_tokens
 from cohortloom.llm.warc import read_archives, resolve_revisits, write_archives
 from cohortloom.sources.locations import Location, scratch_folder
 
-log = logging.getLogger(__name__)
-
 # Weights at the start, middle and end of training, with means of 5, 2 and 1. The heaviest sources
 # lead early on, and the lightest gain towards the end.
 CURRICULUM = ((6.0, 5.0, 4.0), (2.0, 2.0, 2.0), (0.5, 1.0, 1.5))
@@ -39,7 +36,6 @@ CURRICULUM = ((6.0, 5.0, 4.0), (2.0, 2.0, 2.0), (0.5, 1.0, 1.5))
 TOKENIZER = "byte_bpe_50k.json"
 
 KEY_SETTING = "spark.cohortloom.pseudonym.secret"
-_TRIAL_KEY = "a public key for trial runs"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -143,8 +139,8 @@ def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str | None =
     """Every text with pseudonyms for its personal data, by the given or configured key."""
     key = key or spark.conf.get(KEY_SETTING, None)
     if not key:
-        log.warning("%s is not set, so anyone can reverse these pseudonyms", KEY_SETTING)
-    masked = pseudonymise(read_table(spark, data_dir, "documents"), key or _TRIAL_KEY)
+        raise ValueError(f"pseudonyms need a key: set {KEY_SETTING}")
+    masked = pseudonymise(read_table(spark, data_dir, "documents"), key)
     kinds = F.array_join("kinds", ",").alias("kinds")
     return masked.select("doc_id", "text", "n_pseudonyms", kinds)
 

@@ -7,24 +7,53 @@ symbols makes another valid value in the same notation. Everything here is a col
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
+from collections import defaultdict
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortloom.llm import alphabets
+from cohortloom.sources.literal import literal_array
+
 # The English month names, as dates are written.
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
-# The countries whose IBANs fill their last group of four signs, by the number of groups.
-_WHOLE_GROUP_IBANS = {
-    4: "BE",
-    5: "AT|BA|EE|KZ|LT|LU|MN|XK",
-    6: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
-    7: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
-    8: "LC",
+# The countries that have IBANs, by their number of signs.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+# The first digits of calling codes, by the fewest digits that their usual numbers have with them.
+CALLING_CODES = {
+    11: "1|7|27|31|33|34|40|41|48|49|61|63|81|84|94",
+    12: "30|39|44|52|54|55|57|58|86|90|91|92|98",
 }
+# The same for all other codes.
+FEWEST_PHONE_DIGITS = 10
+
+# Scripts that are written without spaces, so that the word before an address may run into it.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 
 
 class Format(ABC):
@@ -47,49 +76,60 @@ class Format(ABC):
 
 
 class Email(Format):
-    """The ASCII letters and digits before the ``@`` change; case, other signs and domain stay."""
+    """Each letter and digit before the ``@`` becomes another of its script and case.
+
+    Other signs and the domain stay.
+    """
 
     kind = "email"
-    pattern = r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
+    pattern = (
+        r"[\p{L}\d][\p{L}\p{M}\d._%+-]{0,63}+"
+        r"@(?:[\p{L}\p{M}\d-]{1,63}+\.){1,8}(?:[A-Za-z]{2,24}|[\p{L}\p{M}]{2,24})"
+    )
+
+    _SIGN = "[^._%+-]"
+
+    def is_valid(self, value: Column) -> Column:
+        runs_on = value.rlike(f"^[^@]*{_UNSPACED}[0-9A-Za-z]")
+        return ~runs_on & F.exists(self.symbols(value), lambda part: part["radix"] > 1)
 
     def symbols(self, value: Column) -> Column:
         def symbol_of(sign: Column) -> Column:
-            code = F.ascii(sign)
-            return F.when(code <= ord("9"), _symbol(code - ord("0"), 10)).otherwise(
-                _symbol(code % 32 - 1, 26)
-            )
+            first = self._first_in_ascii(sign)
+            plain = _symbol(F.ascii(sign) - first, F.when(first == ord("0"), 10).otherwise(26))
+            other = alphabets.located(sign).dropFields("alphabet")
+            return F.when(first.isNotNull(), plain).otherwise(other)
 
         return F.transform(self._signs(value), symbol_of)
 
     def render(self, value: Column, symbols: Column) -> Column:
         def sign_of(old: Column, symbol: Column) -> Column:
-            first = F.when(old <= "9", ord("0")).when(old <= "Z", ord("A")).otherwise(ord("a"))
-            return F.char(first + symbol)
+            plain = F.char(self._first_in_ascii(old) + symbol)
+            return F.coalesce(plain, alphabets.moved(old, symbol))
 
-        gaps = F.split(value, "[0-9A-Za-z]", F.size(symbols) + 1)
+        gaps = F.split(value, self._SIGN, F.size(symbols) + 1)
         return interleaved(gaps, F.zip_with(self._signs(value), symbols, sign_of))
 
+    def _signs(self, value: Column) -> Column:
+        return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit(self._SIGN), 0)
+
     @staticmethod
-    def _signs(value: Column) -> Column:
-        return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("[0-9A-Za-z]"), 0)
+    def _first_in_ascii(sign: Column) -> Column:
+        """Where an ASCII sign's alphabet starts, which saves looking it up."""
+        return F.when(sign <= "9", ord("0")).when(sign <= "Z", ord("A")).when(sign <= "z", ord("a"))
 
 
 class Iban(Format):
     """Validated modulo 97. Country and letters stay; the check digits are redone.
 
-    Written in groups, it ends with a short group or at its country's length, whatever follows.
+    Written in groups, it ends at its country's length, whatever follows.
     """
 
     kind = "iban"
-    pattern = "|".join(
-        [
-            *(
-                rf"(?:{countries})\d{{2}}(?: [A-Z\d]{{4}}){{{n_groups - 1}}}"
-                for n_groups, countries in _WHOLE_GROUP_IBANS.items()
-            ),
-            r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
-        ]
+    _GROUPED = "|".join(
+        rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{n - 4}}}" for n, countries in IBAN_LENGTHS.items()
     )
+    pattern = rf"(?=[A-Z]{{2}}\d\d)(?:[A-Z\d]{{15,34}}|{_GROUPED})"
 
     def is_valid(self, value: Column) -> Column:
         return F.substring(value, 3, 2) == self._check_digits(value)
@@ -189,13 +229,25 @@ class IpAddress(Format):
         return F.when(octet < 10, 0).when(octet < 100, 10).otherwise(100)
 
 
+def _international(codes: str, fewest_digits: int) -> str:
+    """The pattern of a number that ends with the first group that gives it enough digits."""
+    further = rf"(?:(?:[ .-]| ?\(|\) ?)?\d){{{fewest_digits - 1},14}}?"
+    return rf"\+(?={codes})\d{further}(?!/\d\d?/\d{{4}})"
+
+
 class Phone(Format):
-    """A North American number, or 8 to 15 digits after a plus. The country code's start stays."""
+    """A North American number, or 8 to 15 digits after a plus. The calling code's start stays.
+
+    A number ends at the length that is usual for its code, whatever digits follow it.
+    """
 
     kind = "phone"
-    pattern = (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"
+    pattern = "|".join(
+        [
+            r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+            *(_international(codes, fewest) for fewest, codes in CALLING_CODES.items()),
+            *(_international("[1-9]", fewest) for fewest in (FEWEST_PHONE_DIGITS, 8)),
+        ]
     )
 
     def symbols(self, value: Column) -> Column:
@@ -211,82 +263,109 @@ class Phone(Format):
         return F.when(value.startswith("+"), with_plus).otherwise(without_plus)
 
 
+def _days_by_look() -> list[list[int]]:
+    """The days of a common year as 100 * month + day, in classes of days that are written alike."""
+    classes = defaultdict(list)
+    for day in (date(2001, 1, 1) + timedelta(no) for no in range(365)):
+        look = day.month > 9, day.month == 5, day.day > 9, day.day > 12
+        classes[look].append(100 * day.month + day.day)
+    return list(classes.values())
+
+
 class Date(Format):
-    """A day of the calendar from 1900 to 2100, in one notation.
+    """A day of the calendar from 1900 to 2100, in the notations with one order of its numbers.
 
     ``order`` says which of the numbers in the text are the day, the month and the year; a month
-    that is not among them is there by name. ``layout`` is the notation as Spark's ``date_format``
-    has it.
+    that is not among them is there by name.
 
-    The *early* days, up to the twelfth of a month, are permuted apart from the *late* ones. So a
-    date that can only be read day first gets a pseudonym that can only be read day first.
+    A day is permuted only among those that are written alike. Its day and month keep their number
+    of digits, so padding can stay as it is. A day after the twelfth stays so, and a date that can
+    only be read day first can still only be read so. May, which has no short name, stays May.
     """
 
     kind = "date"
 
-    _FIRST, _LAST = date(1900, 1, 1), date(2100, 12, 31)
-    _N_MONTHS, _N_EARLY = 201 * 12, 12
-    # The factors of the 44,470 late days from the first to the last.
-    _ROWS, _COLUMNS = 10, 4447
+    _FIRST_YEAR, _N_YEARS = 1900, 201
+    _CLASSES = _days_by_look()
+    # The 49 leap days come after all the others of their class. That makes 5 times 5,879.
+    _LEAP_DAY, _N_LEAP_DAYS, _LEAP_COLUMNS = 229, 49, 5
 
-    def __init__(self, pattern: str, order: str, layout: str):
-        self.pattern, self._order, self._layout = pattern, order, layout
+    def __init__(self, order: str, *patterns: str):
+        self.pattern, self._order = "|".join(patterns), order
 
     def is_valid(self, value: Column) -> Column:
-        return self._day(value).between(self._FIRST, self._LAST)
+        return (F.year(self._day(value)) - self._FIRST_YEAR).between(0, self._N_YEARS - 1)
 
     def symbols(self, value: Column) -> Column:
-        # The transform only keeps the text from being parsed again for every use of the day.
-        return F.transform(F.array(self._day(value)), self._symbols_of)[0]
-
-    def render(self, value: Column, symbols: Column) -> Column:
-        early = F.date_add(self._start_of(symbols[0]), symbols[1])
-        late = self._late_day(symbols[0] * self._COLUMNS + symbols[1])
-        day = F.when(F.day(self._day(value)) <= self._N_EARLY, early).otherwise(late)
-        return F.date_format(day, self._layout)
-
-    def _symbols_of(self, day: Column) -> Column:
-        month = 12 * (F.year(day) - self._FIRST.year) + F.month(day) - 1
-        no = F.datediff(day, F.lit(self._FIRST)) - self._N_EARLY * (month + 1)
-        row, column = F.floor(no / self._COLUMNS), no % self._COLUMNS
-        early = F.array(_symbol(month, self._N_MONTHS), _symbol(F.day(day) - 1, self._N_EARLY))
-        late = F.array(_symbol(row, self._ROWS), _symbol(column, self._COLUMNS))
-        return F.when(F.day(day) <= self._N_EARLY, early).otherwise(late)
-
-    def _late_day(self, no: Column) -> Column:
-        """The late day with so many before it. The average month gives its month to within one."""
+        def take_apart(day: Column, alike: Column) -> Column:
+            year, n_alike = F.year(day) - self._FIRST_YEAR, F.size(alike)
+            place = F.array_position(alike, 100 * F.month(day) + F.day(day))
+            leap_no = self._N_YEARS * n_alike + F.floor(year / 4)
+            no = F.when(place > 0, year * n_alike + place).otherwise(leap_no) - 1
+            rows, columns = self._factors(alike)
+            return F.array(_symbol(F.floor(no / columns), rows), _symbol(no % columns, columns))
 
-        def has_begun(month: Column) -> Column:
-            days_before = F.datediff(self._start_of(month), F.lit(self._FIRST))
-            return days_before - self._N_EARLY * month <= no
+        return self._with_class(value, take_apart)
 
-        guess = (no * self._N_MONTHS / (self._ROWS * self._COLUMNS)).cast("int")
-        month = F.array_max(F.filter(F.sequence(guess - 1, guess + 1), has_begun))
-        return F.date_add(F.lit(self._FIRST), no + self._N_EARLY * (month + 1))
+    def render(self, value: Column, symbols: Column) -> Column:
+        def put_together(_: Column, alike: Column) -> Column:
+            no, n_alike = symbols[0] * self._factors(alike)[1] + symbols[1], F.size(alike)
+            leap_no = no - self._N_YEARS * n_alike + 1
+            year = F.when(leap_no > 0, 4 * leap_no).otherwise(F.floor(no / n_alike))
+            in_year = F.when(leap_no > 0, self._LEAP_DAY).otherwise(alike[no % n_alike])
+            return F.make_date(self._FIRST_YEAR + year, F.floor(in_year / 100), in_year % 100)
+
+        return using(self._with_class(value, put_together), lambda day: self._written(day, value))
+
+    def _with_class(self, value: Column, use: Callable[[Column, Column], Column]) -> Column:
+        """Apply a function to the day that a text stands for, and to the days written alike."""
+
+        def with_day(day: Column) -> Column:
+            in_year = 100 * F.month(day) + F.least(F.day(day), F.lit(28))
+            classes = literal_array(self._CLASSES, "array<int>")
+            own = F.filter(classes, lambda alike: F.array_contains(alike, in_year))[0]
+            return using(own, lambda alike: use(day, alike))
+
+        return using(self._day(value), with_day)
+
+    def _factors(self, alike: Column) -> tuple[Column, Column]:
+        """Two numbers whose product is the number of a class's days in all years."""
+        has_leap_days, n_alike = F.array_contains(alike, self._LEAP_DAY - 1), F.size(alike)
+        leap_rows = (self._N_YEARS * n_alike + self._N_LEAP_DAYS) / self._LEAP_COLUMNS
+        return (
+            F.when(has_leap_days, leap_rows.cast("int")).otherwise(self._N_YEARS),
+            F.when(has_leap_days, self._LEAP_COLUMNS).otherwise(n_alike),
+        )
 
-    def _start_of(self, month: Column) -> Column:
-        return F.add_months(F.lit(self._FIRST), month)
+    def _written(self, day: Column, value: Column) -> Column:
+        """A day in just the notation of another."""
+        parts = {"y": F.year(day), "m": F.month(day), "d": F.day(day)}
+        numbers = F.zip_with(
+            F.regexp_extract_all(value, F.lit(r"\d+"), 0),
+            F.array(*(parts[part] for part in self._order)),
+            lambda old, new: F.lpad(new.cast("string"), F.length(old), "0"),
+        )
+        text = interleaved(F.split(value, r"\d+"), numbers)
+        if "m" in self._order:
+            return text
+        name = F.element_at(literal_array(MONTHS, "string"), parts["m"])
+        name = F.when(value.rlike(_LONG_MONTH), name).otherwise(F.substring(name, 1, 3))
+        endings = literal_array(["th", "st", "nd", "rd"], "string")
+        ending = F.when(~parts["d"].between(11, 13), F.get(endings, parts["d"] % 10))
+        text = F.regexp_replace(text, F.lit("[A-Z][a-z]+"), name)
+        return F.regexp_replace(text, F.lit(r"(?<=\d)[a-z]+"), F.coalesce(ending, F.lit("th")))
 
     def _day(self, value: Column) -> Column:
-        names = F.lit([month[:3] for month in MONTHS])
-        parts = {"m": F.array_position(names, F.regexp_extract(value, "[A-Za-z]{3}", 0))}
+        names = literal_array((month[:3] for month in MONTHS), "string")
+        parts = {"m": F.array_position(names, F.regexp_extract(value, "[A-Z][a-z]{2}", 0))}
         parts |= {part: _numbers(value)[no] for no, part in enumerate(self._order)}
         return F.format_string("%04d-%d-%d", *(parts[part] for part in "ymd")).try_cast("date")
 
 
-class OrdinalDate(Date):
-    """A date with a day such as 3rd. The layout gives every day the ending ``th``."""
-
-    def render(self, value: Column, symbols: Column) -> Column:
-        written = super().render(value, symbols)
-        for ordinal in ("1st", "2nd", "3rd"):
-            written = F.regexp_replace(written, f"(?<!1){ordinal[0]}th", ordinal)
-        return written
-
-
-_ORDINAL = r"\d\d?(?:st|nd|rd|th)"
-_MONTH = f"(?:{'|'.join(MONTHS)})"
-_SHORT_MONTH = f"(?:{'|'.join(month[:3] for month in MONTHS)})"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_LONG_MONTH = "|".join(MONTHS)
+_MONTH = f"(?:{_LONG_MONTH}|{'|'.join(month[:3] for month in MONTHS)})"
+_EITHER_FIRST = r"\d\d?/\d\d?/\d{4}", r"\d\d-\d\d-\d{4}"
 
 # A text is of the first format that it matches and is valid in.
 FORMATS = (
@@ -296,19 +375,10 @@ FORMATS = (
     SocialSecurityNumber(),
     IpAddress(),
     Phone(),
-    Date(r"\d{4}-\d\d-\d\d", "ymd", "yyyy-MM-dd"),
-    Date(r"\d{4}/\d\d/\d\d", "ymd", "yyyy/MM/dd"),
-    Date(r"\d\d?/\d\d?/\d{4}", "mdy", "MM/dd/yyyy"),
-    Date(r"\d\d?/\d\d?/\d{4}", "dmy", "dd/MM/yyyy"),
-    Date(r"\d\d-\d\d-\d{4}", "mdy", "MM-dd-yyyy"),
-    Date(r"\d\d-\d\d-\d{4}", "dmy", "dd-MM-yyyy"),
-    Date(r"\d\d?\.\d\d?\.\d{4}", "dmy", "dd.MM.yyyy"),
-    Date(rf"{_MONTH} \d\d?, \d{{4}}", "dy", "MMMM d, yyyy"),
-    Date(rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "dy", "MMM d, yyyy"),
-    Date(rf"\d\d? {_MONTH} \d{{4}}", "dy", "d MMMM yyyy"),
-    Date(rf"\d\d? {_SHORT_MONTH} \d{{4}}", "dy", "d MMM yyyy"),
-    OrdinalDate(rf"{_MONTH} {_ORDINAL}, \d{{4}}", "dy", "MMMM d'th', yyyy"),
-    OrdinalDate(rf"{_ORDINAL} {_MONTH} \d{{4}}", "dy", "d'th' MMMM yyyy"),
+    Date("ymd", r"\d{4}-\d\d-\d\d", r"\d{4}/\d\d/\d\d"),
+    Date("mdy", *_EITHER_FIRST),
+    Date("dmy", *_EITHER_FIRST, r"\d\d?\.\d\d?\.\d{4}"),
+    Date("dy", rf"{_MONTH} {_DAY}, \d{{4}}", rf"{_DAY} {_MONTH} \d{{4}}"),
 )
 
 
@@ -317,6 +387,11 @@ def interleaved(gaps: Column, fillings: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fillings, lambda a, b: F.concat_ws("", a, b)), "")
 
 
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def _symbol(symbol: Column, radix: Column | int) -> Column:
     return F.struct(symbol.cast("int").alias("symbol"), F.lit(radix).alias("radix"))
 

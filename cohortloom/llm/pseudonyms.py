@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.corpus import Corpus
-from cohortloom.llm.pii_formats import FORMATS, Format, interleaved
+from cohortloom.llm.pii_formats import FORMATS, Format, using
 
 FEISTEL_STEPS = 10
 
@@ -26,15 +26,19 @@ FEISTEL_STEPS = 10
 _BEFORE = r"(?<![0-9A-Za-z])(?<!\d\.)"
 _AFTER = r"(?:(?![0-9A-Za-z])(?!\.\d)|(?=T\d\d:))"
 
+# No value has as many signs, with the few after it that show where it ends.
+_LONGEST_VALUE = 610
+
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Every row with its new ``text``, ``n_pseudonyms`` and the ``kinds`` replaced, in text order.
 
     By default those are e-mail addresses, IBANs, payment cards, social security numbers, IPv4
-    addresses, phone numbers and dates; see ``pii_formats``. What fails its format's validation
-    stays whole and is not searched further, and all other text stays too. A date with slashes or
-    hyphens before its year is read month first if it can be. A null text stays null, and a row's
-    result depends on nothing but its own text.
+    addresses, phone numbers and dates; see ``pii_formats``. Every place where a value could start
+    is tried, so a lookalike that fails its validation hides nothing. Of valid values that overlap,
+    the first is taken. All other text stays. A date with slashes or hyphens before its year is read
+    month first if it can be. A null text stays null, and a row's result depends on nothing but its
+    own text.
     """
     return _substituted(docs, key, formats, direction=1)
 
@@ -42,7 +46,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo ``pseudonymise``, given the same key.
 
-    Dates come back in their notation's standard layout, such as 03/05/2020 for 3/5/2020.
+    This can fail only where a number stands right before a value in groups, and by chance makes a
+    valid value with the first groups of its pseudonym.
     """
     return _substituted(docs, key, formats, direction=-1)
 
@@ -51,20 +56,22 @@ def _substituted(docs: DataFrame, key: str, formats: Sequence[Format], direction
     if not key:
         raise ValueError("pseudonyms need a key")
     secret = f"secret:{sha256(key.encode()).hexdigest()}"
-    patterns = dict.fromkeys(form.pattern for form in formats)
-    candidate = f"{_BEFORE}(?:{'|'.join(patterns)}){_AFTER}"
+    start = f"{_BEFORE}(?=(?:{'|'.join(form.pattern for form in formats)}){_AFTER})"
 
     def by_format(match: Column, outcome: Callable[[Format], Column]) -> Column:
         return F.coalesce(
             *(F.when(match["format"] == no, outcome(form)) for no, form in enumerate(formats))
         )
 
-    def recognise(value: Column) -> Column:
-        numbers = (
-            F.when(value.rlike(f"^(?:{form.pattern})$"), F.when(form.is_valid(value), no))
-            for no, form in enumerate(formats)
-        )
-        return F.struct(value.alias("value"), F.coalesce(*numbers).alias("format"))
+    def recognise(ahead: Column) -> Column:
+        """The ``value`` at the start of some text and its ``format``, if there is a valid one."""
+
+        def attempt(no: int, form: Format) -> Column:
+            found = F.regexp_extract_all(ahead, F.lit(f"^(?:{form.pattern}){_AFTER}"), 0)
+            valid, number = F.filter(found, form.is_valid), F.lit(no).alias("format")
+            return F.get(F.transform(valid, lambda text: F.struct(text.alias("value"), number)), 0)
+
+        return F.coalesce(*(attempt(*numbered) for numbered in enumerate(formats)))
 
     def take_apart(match: Column) -> Column:
         kind = by_format(match, lambda form: F.lit(form.kind))
@@ -77,26 +84,64 @@ def _substituted(docs: DataFrame, key: str, formats: Sequence[Format], direction
 
     def put_together(match: Column) -> Column:
         rendered = by_format(match, lambda form: form.render(match["value"], match["permuted"]))
-        return F.coalesce(rendered, match["value"])
+        return F.concat_ws("", rendered, match["after"])
 
     # Every format has a digit or an @, and looking for those is far cheaper than for the formats.
-    matches = F.when(
-        F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(candidate), 0)
-    ).otherwise(F.array())
-    for step in (recognise, take_apart, permute):
+    # The blank gives even a text that starts with a value a piece before it.
+    padded = F.when(F.col("text").rlike("[0-9@]"), F.concat(F.lit(" "), "text"))
+    pieces = F.col("pieces")
+    ahead = F.regexp_extract_all("text", F.lit(f"{start}(?=(.{{1,{_LONGEST_VALUE}}}+))"), 1)
+    matches = _without_overlaps(pieces, F.transform(F.array_prepend(ahead, ""), recognise))
+    for step in (take_apart, permute):
         matches = F.transform(matches, step)
 
     corpus = Corpus(docs)
-    kinds = F.array_compact(F.col("matches.kind"))
-    rewritten = interleaved(F.split("text", candidate), F.transform("matches", put_together))
+    rows = corpus.rows.withColumn("pieces", F.split(padded, start))
+    kinds = F.coalesce(F.array_compact(F.col("matches.kind")), F.array())
+    rewritten = F.substr(F.array_join(F.transform("matches", put_together), ""), F.lit(2))
     return corpus.restore(
-        corpus.rows.withColumn("matches", matches),
+        rows.withColumn("matches", F.when(F.size(pieces) > 1, matches)),
         text=F.when(F.size(kinds) > 0, rewritten).otherwise(F.col("text")),
         n_pseudonyms=F.size(kinds).cast("bigint"),
         kinds=kinds,
     )
 
 
+def _without_overlaps(pieces: Column, found: Column) -> Column:
+    """For a text cut wherever a value could start: each piece's value, and what comes ``after``.
+
+    A piece that starts inside an earlier value gets no ``format``.
+    The fold notes how far an earlier value reaches into each piece. It does so as text, which is
+    far cheaper to extend than an array.
+    """
+
+    def reach(covered: Column, entry: Column) -> Column:
+        own = F.coalesce(F.length(entry["found"]["value"]), F.lit(0))
+        return F.when(covered > 0, covered).otherwise(own)
+
+    def state(covered: Column, notes: Column) -> Column:
+        return F.struct(covered.alias("covered"), notes.alias("notes"))
+
+    def advance(before: Column, entry: Column) -> Column:
+        beyond = F.greatest(reach(before["covered"], entry) - F.length(entry["piece"]), F.lit(0))
+        return state(beyond, F.concat_ws(",", before["notes"], beyond))
+
+    def choose(entries: Column) -> Column:
+        notes = F.aggregate(entries, state(F.lit(0), F.lit("0")), advance)["notes"]
+        return F.zip_with(
+            entries,
+            F.split(notes, ",").cast("array<int>"),
+            lambda entry, covered: F.struct(
+                entry["found"]["value"].alias("value"),
+                F.when(covered == 0, entry["found"]["format"]).alias("format"),
+                F.substr(entry["piece"], reach(covered, entry) + 1).alias("after"),
+            ),
+        )
+
+    entries = F.zip_with(pieces, found, lambda a, b: F.struct(a.alias("piece"), b.alias("found")))
+    return using(entries, choose)
+
+
 def _feistel(parts: Column, secret: str, tweak: Column, direction: int) -> Column:
     """Permute the symbols. Each step shifts those in even or odd places by a hash of the others."""
     radices = parts["radix"]

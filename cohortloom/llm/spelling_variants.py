@@ -17,6 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.llm.alphabets import character
 from cohortloom.llm.partenum import close_pairs
 from cohortloom.operators.joins import Lookup, salted_join
 from cohortloom.sources.locations import materialise, materialise_outcome
@@ -112,8 +113,7 @@ def _edits(anagrams: DataFrame) -> DataFrame:
     """
 
     def letter(side: str) -> Column:
-        code = F.get(side, 0) % (1 << _CODE_BITS)
-        return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return character(F.get(side, 0) % (1 << _CODE_BITS))
 
     # Of two vectors of one length, that with fewer words comes first and is the one to be edited.
     vectors = anagrams.select(F.struct("count", "letters").alias("item"), "ones")

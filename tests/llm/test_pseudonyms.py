@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import hashlib
 import ipaddress
+import random
 import re
+import unicodedata
 from collections import Counter
 from datetime import date, datetime, timedelta
 
@@ -16,6 +18,7 @@ import pytest
 from cohortloom.llm import jobs
 from cohortloom.llm.pseudonyms import pseudonymise, reidentify
 from tests.llm.made_up import ODD_DOCUMENTS, documents, rows_of, sample_rows
+from tests.llm.plain_pseudonyms import passes_luhn, pseudonymised
 
 KEY = "a key for tests"
 
@@ -41,11 +44,6 @@ def shape(text):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", text)))
 
 
-def passes_luhn(number):
-    digits = [int(digit) for digit in reversed(number)]
-    return sum(sum(divmod(digit << place % 2, 10)) for place, digit in enumerate(digits)) % 10 == 0
-
-
 def masked(spark, texts, key=KEY):
     found = pseudonymise(documents(spark, list(enumerate(texts))), key)
     return [row[1:] for row in sorted(rows_of(found, "doc_id", "text", "kinds"))]
@@ -132,6 +130,10 @@ def test_neighbouring_words_and_numbers_do_not_hide_a_grouped_value(spark):
         ("{} BIC", "GB82 WEST 1234 5698 7654 32"),
         ("since 2020 {}", "4111 1111 1111 1111"),
         ("{} 1225 123", "4111 1111 1111 1111"),
+        ("order 1234 {}", "4111 1111 1111 1111"),
+        ("AB12 {}", "4111 1111 1111 1111"),
+        ("{} 12 times", "+44 20 7946 0958"),
+        ("请联系{}谢谢", "jo@example.cn"),
     ]
     alone = masked(spark, [value for _, value in settings])
     within = masked(spark, [setting.format(value) for setting, value in settings])
@@ -139,6 +141,53 @@ def test_neighbouring_words_and_numbers_do_not_hide_a_grouped_value(spark):
         assert pseudonym != value and text == setting.format(pseudonym)
 
 
+def test_a_phone_number_leaves_the_next_value_whole(spark):
+    pairs = [("+33 1 42 68 53 00", "12/03/1985"), ("+44 20 7946 0958", "123-45-6789")]
+    pairs += [("+299 32 10 00", "12/03/1985")]
+    found = masked(spark, [separator.join(pair) for pair in pairs for separator in (" ", "; ")])
+    for (together, kinds), (apart, _) in zip(found[::2], found[1::2]):
+        assert together == apart.replace(";", "") and kinds[0] == "phone" and len(kinds) == 2
+
+
+def test_letters_of_any_script_change_within_it_and_come_back(spark):
+    names = ["иван.петров", "Иван.Петров", "山田", "राम", "ΝΊΚΟΣ", "łukasz9", "𠮷田", "\U00010450"]
+    texts = [f"{name}@example.org" for name in names]
+    *changed, newer = masked(spark, texts)
+    assert newer == (texts[-1], ()) and changed[0][0] == changed[1][0].lower()
+    for old, (new, kinds) in zip(texts, changed):
+        scripts = ([(unicodedata.name(s).split()[0], s.isupper()) for s in t] for t in (old, new))
+        assert kinds == ("email",) and next(scripts) == next(scripts)
+        assert sum(a != b for a, b in zip(old, new)) > old.index("@") / 2
+    restored = reidentify(documents(spark, [(0, text) for text, _ in changed]), KEY)
+    assert rows_of(restored, "text") == Counter(zip(texts[:-1]))
+
+
+def test_dates_come_back_in_their_own_notation(spark):
+    days = [date(2020, 1, 1) + timedelta(no) for no in range(366)]
+    notations = "{0.month}/{0.day}/2020, {0.day}.{0:%m.%Y}, {0:%d %b %Y}, {0:%B} {0.day}, 2020"
+    texts = [*map(notations.format, days)]
+    changed = [text for text, _ in masked(spark, texts)]
+    assert [shape(text[:18]) for text in changed] == [shape(text[:18]) for text in texts]
+    restored = reidentify(documents(spark, list(enumerate(changed))), KEY)
+    assert rows_of(restored, "doc_id", "text") == Counter(enumerate(texts))
+
+
+def test_adjacent_values_against_a_plain_scanner(spark):
+    chance = random.Random(0)
+    shapes = ["#### #### #### ####", "4111 1111 1111 1111", "#" * 16, "####", "##", "AB12", "and"]
+    shapes += ["###-##-####", "1##.#.##.2##", "+44 ## #### ####", "+33 # ## ## ## ##"]
+    shapes += ["+1 (###) ###-####", "###-###-####", "19##-0#-2#", "#/#/20##", "1#/0#/19##"]
+    shapes += ["2#.#.20##", "2020-02-29", "Jo.##@example.org", "BE68 5390 0754 7034"]
+    shapes += ["GB82WEST12345698765432", "BE## #### #### ####", "+47########"]
+
+    def text():
+        parts = (chance.choice(shapes) + chance.choice("    ,\n") for _ in range(8))
+        return re.sub("#", lambda _: chance.choice("0123456789"), "".join(parts))
+
+    texts = [text() for _ in range(400)]
+    assert masked(spark, texts) == [pseudonymised(text, KEY) for text in texts]
+
+
 def test_round_trip_with_odd_rows(spark):
     everything = "; ".join(value for values in VALUES.values() for value in values)
     days = (date(1900, 1, 1) + timedelta(no) for no in range(0, 73_049, 184))
@@ -155,10 +204,12 @@ def test_round_trip_with_odd_rows(spark):
     assert rows_of(reidentify(documents(spark, changed), KEY), "doc_id", "text") == Counter(rows)
 
 
-def test_no_documents_and_no_key(spark):
+def test_no_documents_and_no_key(spark, sample_dir):
     assert pseudonymise(documents(spark, []), KEY).collect() == []
     with pytest.raises(ValueError, match="need a key"):
         pseudonymise(documents(spark, []), "")
+    with pytest.raises(ValueError, match=jobs.KEY_SETTING):
+        jobs.pseudonymise_documents(spark, sample_dir)
 
 
 def test_job_changes_personal_data_and_nothing_else_without_python(spark, sample_dir, capsys):
