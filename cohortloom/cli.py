@@ -28,7 +28,12 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
-    offered = {"store_dir": options.store, "settings": options.settings}
+    offered = {
+        "store_dir": options.store,
+        "settings": options.settings,
+        "n_buckets": options.buckets,
+        "key_dir": options.key_store,
+    }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     result = job(open_session(), options.data_dir, **taken)
     if options.output:
@@ -53,7 +58,7 @@ def _stream(options: argparse.Namespace) -> None:
     job = STREAMS[options.stream](
         inbox, options.folder, options.settings, options.files_per_batch, options.state_partitions
     )
-    job.start(options.every).awaitTermination()
+    job.run(options.every)
     job.result().show(truncate=40)
 
 
@@ -77,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder of the delivery's tables")
     run.add_argument("--store", help="the folder for the tables that the job stores")
     run.add_argument("--output", help="a new folder for the result, which is otherwise previewed")
+    run.add_argument("--buckets", type=int, help="bucket a build's subject tables into so many")
+    run.add_argument("--key-store", help="the folder for the table that undoes a release's ids")
     run.set_defaults(command=_run)
 
     tables = commands.add_parser("tables", help="say where each stored table's current files are")

@@ -13,6 +13,7 @@ from cohortloom.domains import (
     treatments,
     vital_signs,
 )
+from cohortloom.linkage import orphans, registrations
 from cohortloom.models import (
     death_risk,
     hazards,
@@ -22,7 +23,17 @@ from cohortloom.models import (
     treatment_effects,
 )
 from cohortloom.plans import analysis_table, build, merge, subject_days
-from cohortloom.quality import coverage, flag_losses, measurements, profile, repeats, validation
+from cohortloom.quality import (
+    coverage,
+    durations,
+    flag_losses,
+    joint_outliers,
+    measurements,
+    profile,
+    repeats,
+    units,
+    validation,
+)
 from cohortloom.reports import (
     admissions,
     distributions,
@@ -31,15 +42,18 @@ from cohortloom.reports import (
     mortality,
     treatment_use,
 )
+from cohortloom.sharing import documents, release
 from cohortloom.streaming.admissions import WeeklyAdmissions
 from cohortloom.streaming.intake import RecordIntake
+from cohortloom.streaming.sessions import EntrySessions
 from cohortloom.streaming.treatments import IcuOxygen, TreatmentFlags
 from cohortloom.streaming.vitals import AdmissionVitals
-from cohortloom.vocabulary import dictionary, rule_audit, sketches, synonyms, unknown_terms
+from cohortloom.vocabulary import charts, dictionary, rule_audit, sketches, synonyms, unknown_terms
 
 JOBS_BY_TOPIC = {
     "Whole runs": (
         build.assemble_subjects,
+        build.assemble_bucketed_subjects,
         build.build_cohort,
         analysis_table.preprocess_subjects,
         analysis_table.drop_sparse_columns,
@@ -72,6 +86,9 @@ JOBS_BY_TOPIC = {
         measurements.trim_limits,
         measurements.measurement_rejects,
         measurements.approx_trim_limits,
+        units.site_unit_factors,
+        joint_outliers.joint_vital_outliers,
+        durations.recorded_durations,
         flag_losses.flag_missingness,
         flag_losses.frequency_gate_report,
         flag_losses.follow_up_counts,
@@ -82,8 +99,13 @@ JOBS_BY_TOPIC = {
         coverage.cohort_attrition,
         profile.profile_extracts,
     ),
+    "Record linkage": (
+        orphans.relink_subject_ids,
+        registrations.link_registrations,
+    ),
     "Vocabulary curation": (
         dictionary.builtin_vocabulary_recode,
+        charts.recode_chart_terms,
         dictionary.term_dictionary,
         dictionary.settle_terms,
         rule_audit.rule_hit_counts,
@@ -122,6 +144,10 @@ JOBS_BY_TOPIC = {
         term_coder.term_coder,
         imputation.impute_measurements,
     ),
+    "Sharing": (
+        release.release_cohort,
+        documents.subject_documents,
+    ),
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}
@@ -132,4 +158,5 @@ STREAMS = {
     "weekly_admissions": WeeklyAdmissions,
     "icu_oxygen": IcuOxygen,
     "record_intake": RecordIntake,
+    "entry_sessions": EntrySessions,
 }
