@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
@@ -38,10 +39,10 @@ def nearest_centroids(
     n_nearest = min(n_nearest, len(centroids))
     numbers = np.empty((len(points), n_nearest), np.int32)
     distances = np.empty(numbers.shape)
-    lengths, step = _squared_lengths(centroids), max(1, _DISTANCES_AT_ONCE // len(centroids))
+    lengths, step = squared_lengths(centroids), max(1, _DISTANCES_AT_ONCE // len(centroids))
     for first in range(0, len(points), step):
         block = points[first : first + step]
-        all_distances = lengths - 2 * block @ centroids.T + _squared_lengths(block)[:, None]
+        all_distances = lengths - 2 * block @ centroids.T + squared_lengths(block)[:, None]
         chosen = np.argpartition(all_distances, n_nearest - 1)[:, :n_nearest]
         found = np.take_along_axis(all_distances, chosen, 1).clip(0)
         order = np.argsort(found)
@@ -50,6 +51,18 @@ def nearest_centroids(
     return numbers, distances
 
 
+def on_other_sides(centroids: np.ndarray, nearest: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """Which of each point's nearest centroids are nearer to it than to any of the nearer ones.
+
+    A query that reaches one of the others would mostly reach the nearer centroid beside it too.
+    """
+    is_apart = np.ones(nearest.shape, bool)
+    for nearer, further in combinations(range(nearest.shape[1]), 2):
+        between = squared_lengths(centroids[nearest[:, nearer]] - centroids[nearest[:, further]])
+        is_apart[:, further] &= between >= distances[:, further]
+    return is_apart
+
+
 @dataclass(frozen=True, eq=False)
 class CentroidGraph:
     """Centroids linked both ways with their nearest, and in a ring so that none is cut off."""
@@ -81,7 +94,7 @@ class CentroidGraph:
         while True:
             is_seen[fresh] = True
             seen = np.append(seen, fresh)
-            distances = np.append(distances, _squared_lengths(self.centroids[fresh] - point))
+            distances = np.append(distances, squared_lengths(self.centroids[fresh] - point))
             best = np.sort(distances)[:_BEAM]
             limit = ratio * max(best[:2][-1], np.finfo(np.float32).tiny)
             frontier = seen[(distances <= max(limit, best[-1])) & ~is_expanded[seen]]
@@ -106,5 +119,6 @@ def _bisect(points: np.ndarray, n_clusters: int) -> Iterator[np.ndarray]:
     yield from _bisect(right, n_clusters - n_left)
 
 
-def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+def squared_lengths(rows: np.ndarray) -> np.ndarray:
+    """The squared length of each row."""
     return np.einsum("ij,ij->i", rows, rows)

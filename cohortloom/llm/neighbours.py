@@ -11,6 +11,10 @@ the largest inner product into the smallest distance (Bachrach et al., 2014). Sc
 Neighbouring lists are packed into *shards* of bounded size, and a list that has outgrown one is
 dealt over several, all of which are visited. A task holds one shard and a bounded block of its
 queries.
+
+The sample bounds the number of centroids, so beyond some size the lists grow with the table. Tasks
+then cluster each long list again, into *sublists* of the usual length. A query scans only those
+within a second ratio, and scores a vector once however many of a shard's lists hold it.
 """
 
 from __future__ import annotations
@@ -21,21 +25,27 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import arrow_schema, map_batches
-from cohortloom.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
+from cohortloom.llm.batches import arrow_schema, map_batches, map_groups
+from cohortloom.llm.centroids import (
+    CentroidGraph,
+    balanced_centroids,
+    nearest_centroids,
+    on_other_sides,
+    squared_lengths,
+)
 from cohortloom.llm.vectors import (
     FINDS,
-    SCORES_AT_ONCE,
     Block,
     as_matrix,
     best_finds,
+    contenders,
     exact_neighbours,
     ranked,
     usable_vectors,
@@ -48,8 +58,10 @@ from cohortloom.workers import ship_package
 log = logging.getLogger(__name__)
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
+_POSTING = ("id", "variant", "vector", "list", "shard")
 _FIRST_RATIO = 1.1
 _RATIO_HALVINGS = 5
+_ROUNDING = 1.001
 _QUERIES_AT_ONCE = 256
 
 
@@ -64,8 +76,12 @@ class IndexSettings:
     # One list for so many vectors, as long as the sample has ``sample_per_list`` for each.
     vectors_per_list: int = 32
     sample_per_list: int = 8
-    # A vector is posted to at most so many lists, within this ratio of its least squared distance.
+    # A list with more postings than this is divided into sublists.
+    longest_list: int = 256
+    # A vector is posted to at most so many lists: to all within the border ratio of its least
+    # squared distance, and within the replica ratio to those that lie on another side of it.
     replicas: int = 4
+    border_ratio: float = 1.02
     replica_ratio: float = 1.25
     # What one task holds at a time. Where lists are longer, a shard grows to hold one, but only up
     # to ``shard_values`` components.
@@ -74,6 +90,13 @@ class IndexSettings:
     block_queries: int = 4096
 
 
+class Pruning(NamedTuple):
+    """How far a query looks, in ratios of its squared distance to the second nearest centroid."""
+
+    lists: float
+    sublists: float = math.inf
+
+
 @dataclass(frozen=True, eq=False)
 class _Space:
     """The unit sphere on which vectors and queries are routed."""
@@ -111,26 +134,40 @@ class _Router:
                 return lists.tolist()
             ratio = max(ratio * ratio, _FIRST_RATIO)
 
-    def route(self, batches: Iterator[pa.RecordBatch], ratio: float) -> Iterator[Mapping[str, Any]]:
+    def yardstick(self, direction: np.ndarray, lists: list[int]) -> float:
+        """The squared distance to the second nearest centroid, given the lists that are near."""
+        distances = np.sort(squared_lengths(self.graph.centroids[lists] - direction))
+        return max(float(distances[:2][-1]), float(np.finfo(np.float32).tiny))
+
+    def route(
+        self, batches: Iterator[pa.RecordBatch], pruning: Pruning
+    ) -> Iterator[Mapping[str, Any]]:
         """One row for each query and shard that it visits, with the lists that it wants there."""
         for batch in batches:
             for first in range(0, len(batch), _QUERIES_AT_ONCE):
-                queries, wanted = batch[first : first + _QUERIES_AT_ONCE], defaultdict(list)
+                queries = batch[first : first + _QUERIES_AT_ONCE]
+                wanted, reaches = defaultdict(list), np.empty(len(queries))
                 for row, direction in enumerate(self.space.directions(queries["vector"])):
-                    for no in self.lists_for(direction, ratio):
+                    lists = self.lists_for(direction, pruning.lists)
+                    reaches[row] = pruning.sublists * self.yardstick(direction, lists)
+                    for no in lists:
                         for shard in self.shards[no]:
                             wanted[row, shard].append(no)
-                rows, shards = zip(*wanted)
-                columns = dict(zip(queries.column_names, queries.take(list(rows)).columns))
-                yield {**columns, "shard": shards, "lists": list(wanted.values())}
+                rows, shards = map(list, zip(*wanted))
+                columns = dict(zip(queries.column_names, queries.take(rows).columns))
+                yield dict(columns, shard=shards, lists=[*wanted.values()], reach=reaches[rows])
 
 
 @dataclass(frozen=True, eq=False)
 class VectorIndex:
-    """Distinct ``vectors``, each with its ``ids`` and ``lists``, and what leads queries to them."""
+    """Distinct ``vectors`` with their ``ids`` and ``lists``, their postings, and a way to them.
+
+    A posting in a divided list has its ``sublist`` and that sublist's ``centre``.
+    """
 
     settings: IndexSettings
     vectors: DataFrame
+    postings: DataFrame
     router: _Router
 
     @classmethod
@@ -156,7 +193,9 @@ class VectorIndex:
         def lists_of(vectors: pa.Array) -> pa.Array:
             points = space.points(vectors)
             lists, distances = nearest_centroids(points, centroids, settings.replicas)
-            is_near = distances <= settings.replica_ratio * distances[:, :1]
+            is_apart = on_other_sides(centroids, lists, distances)
+            ratios = np.where(is_apart, settings.replica_ratio, settings.border_ratio)
+            is_near = distances <= ratios * distances[:, :1]
             offsets = np.append(0, is_near.sum(axis=1).cumsum()).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, lists[is_near])
 
@@ -173,86 +212,133 @@ class VectorIndex:
             _pack(sizes, max(settings.shard_postings, roomy)),
             min_postings=(settings.max_neighbours + 1) * settings.replicas,
         )
-        return cls(settings, posted, router)
+        return cls(settings, posted, _postings(posted, router, settings), router)
 
     def calibrate(
         self, queries: DataFrame, k: int, target_recall: float, n_trials: int
-    ) -> tuple[float, float]:
-        """The least pruning ratio that reaches the target, and the recall measured with it.
+    ) -> tuple[Pruning, float]:
+        """The tightest pruning that reaches the target, and the recall measured with it.
 
         Up to ``n_trials`` distinct queries are answered by brute force over all vectors. A true
         neighbour is found exactly if one of its lists is visited, so ratios can be tried in memory.
+        Where neighbours lie in sublists, half of the allowed misses are left for pruning those.
         """
         distinct = usable_vectors(queries).groupBy("variant", "vector").agg(F.min("id").alias("id"))
         trials = distinct.orderBy("variant").limit(n_trials).toArrow()
         if not len(trials):
-            return 1.0, 1.0
-        truth = exact_neighbours(self._by_id(), trials, k, self.router.space.width)
-        homes = {variant: [] for variant in trials["variant"].to_pylist()}
-        listed = self.vectors.join(F.broadcast(truth), "variant").select("query_variant", "lists")
-        for variant, lists in listed.collect():
-            homes[variant].append(lists)
+            return Pruning(1.0), 1.0
+        truth = exact_neighbours(_by_id(self.vectors), trials, k, self.router.space.width)
+        homes = {variant: defaultdict(list) for variant in trials["variant"].to_pylist()}
+        sought = truth.select("query_variant", F.col("vec_id").alias("id"), "variant")
+        listed = self.postings.join(F.broadcast(sought), ["id", "variant"])
+        for home in listed.drop("vector").collect():
+            homes[home.query_variant][home.id, home.variant].append(home)
         directions = self.router.space.directions(trials["vector"])
 
-        def recall(ratio: float) -> float:
+        def needs(ratio: float) -> np.ndarray:
+            """For each true neighbour, the least sublist ratio that finds it at this one."""
             found = []
-            for direction, wanted in zip(directions, homes.values()):
-                visited = set(self.router.lists_for(direction, ratio))
-                found += [not visited.isdisjoint(lists) for lists in wanted]
-            return float(np.mean(found or [True]))
+            for direction, neighbours in zip(directions, homes.values()):
+                lists = self.router.lists_for(direction, ratio)
+                visited, yardstick = set(lists), self.router.yardstick(direction, lists)
+                for own in neighbours.values():
+                    centres = [home.centre or direction for home in own if home.list in visited]
+                    gaps = (np.square(centre - direction).sum() for centre in centres)
+                    found.append(min(gaps, default=math.inf) / yardstick)
+            return np.sort(found or [0.0])
+
+        def recall(ratio: float) -> float:
+            return np.isfinite(needs(ratio)).mean()
 
+        is_divided = any(h.centre for n in homes.values() for own in n.values() for h in own)
+        wanted = (1 + target_recall) / 2 if is_divided else target_recall
         low, high = 1.0, _FIRST_RATIO
-        while recall(high) < target_recall:
+        while recall(high) < wanted:
             low, high = high, high * high
         for _ in range(_RATIO_HALVINGS):
             middle = math.sqrt(low * high)
-            low, high = (middle, high) if recall(middle) < target_recall else (low, middle)
-        return high, recall(high)
+            low, high = (middle, high) if recall(middle) < wanted else (low, middle)
+        needed = needs(high)
+        last = math.ceil(target_recall * len(needed)) - 1
+        inner = float(needed[last]) * _ROUNDING if is_divided else math.inf
+        return Pruning(high, inner), float(np.mean(needed <= inner))
+
+    def visits(self, queries: DataFrame, pruning: Pruning) -> DataFrame:
+        """Each query with every ``shard`` that it visits, its ``lists`` there and its ``reach``."""
+        asking = usable_vectors(queries)
+        ddl = f"{asking.schema.toDDL()}, shard int, lists array<int>, reach double"
+        return map_batches(asking, partial(self.router.route, pruning=pruning), ddl)
 
-    def search(self, queries: DataFrame, k: int, ratio: float) -> DataFrame:
-        """Each query's best ``k`` in the lists within ``ratio``; see ``nearest_neighbours``."""
+    def search(self, queries: DataFrame, k: int, pruning: Pruning) -> DataFrame:
+        """Each query's best ``k`` of what the pruning leaves; see ``nearest_neighbours``."""
         if k > self.settings.max_neighbours:
             raise ValueError(f"this index has at most {self.settings.max_neighbours} neighbours")
-        asking = usable_vectors(queries)
-        route = partial(self.router.route, ratio=ratio)
-        visits = materialise(
-            map_batches(asking, route, f"{asking.schema.toDDL()}, shard int, lists array<int>")
-        )
+        visits = materialise(self.visits(queries, pruning))
         n_blocks = F.ceil(F.count("*") / self.settings.block_queries).cast("int")
         blocks = Lookup(materialise(visits.groupBy("shard").agg(n_blocks.alias("n"))), ["shard"])
         visits = blocks.join_to(visits, "inner", spread_by="id").withColumn(
             "block", F.pmod(F.hash("id", "variant"), F.col("n"))
         )
-        postings = blocks.join_to(self._postings(), "inner", spread_by="id").withColumn(
+        postings = blocks.join_to(self.postings.drop("centre"), "inner", spread_by="id").withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.col("n") - 1))
         )
-        width, schema = self.router.space.width, arrow_schema(FINDS)
+        space, enough, schema = self.router.space, self.router.min_postings, arrow_schema(FINDS)
 
         def search_shard(own_visits: pa.Table, own_postings: pa.Table) -> pa.Table:
-            finds = _scan_lists(own_visits, own_postings, k, width)
-            batches = [pa.record_batch(part, schema=schema) for part in finds]
-            return pa.Table.from_batches(batches, schema)
+            if not (len(own_visits) and len(own_postings)):
+                return schema.empty_table()
+            return pa.table(Shard(own_postings, space, enough).search(own_visits, k), schema)
 
         left, right = (rows.drop("n").groupBy("shard", "block") for rows in (visits, postings))
         finds = left.cogroup(right).applyInArrow(search_shard, FINDS)
         return ranked(finds, k, self.router.shards[-1].stop).drop("query_variant", "variant")
 
-    def _by_id(self) -> DataFrame:
-        return self.vectors.withColumn("id", F.explode("ids")).drop("ids")
 
-    def _postings(self) -> DataFrame:
-        layout = literal_table(
-            self.vectors.sparkSession,
-            ((no, shards.start, len(shards)) for no, shards in enumerate(self.router.shards)),
-            "list int, first int, n_shards int",
-        )
-        shard = F.col("first") + F.pmod(F.hash("id", "variant"), F.col("n_shards"))
-        return (
-            self._by_id()
-            .withColumn("list", F.explode("lists"))
-            .join(F.broadcast(layout), "list")
-            .select("id", "variant", "vector", "list", shard.alias("shard"))
-        )
+class Shard:
+    """The postings of one shard, inside a task."""
+
+    def __init__(self, postings: pa.Table, space: _Space, min_postings: int):
+        self._space, self._min_postings = space, min_postings
+        firsts, self._vector_of = _numbered(postings["id"], postings["variant"])
+        self._vectors = Block(postings.take(firsts), space.width)
+        # A list that is not divided counts as its own only sublist.
+        heads, self._sublist_of = _numbered(postings["list"], postings["sublist"].fill_null(0))
+        self._lists = postings["list"].to_numpy()[heads]
+        self._is_whole = postings["sublist"].is_null().to_numpy()[heads]
+        self._sizes = np.bincount(self._sublist_of)
+        self._centres = _means(space.points(postings["vector"]), self._sublist_of)
+
+    def search(self, visits: pa.Table, k: int) -> dict[str, Any]:
+        """Each visiting query's best ``k`` as ``FINDS``."""
+        queries, vectors, found = Block(visits, self._space.width), self._vectors, []
+        lengths = queries.lengths * vectors.lengths.max()
+        for row, tried in enumerate(self.candidates(visits)):
+            tried = tried[vectors.ids[tried] != queries.ids[row]]
+            if len(tried):
+                scores = vectors.matrix[tried] @ queries.matrix[row]
+                tried = tried[contenders(scores, k, lengths[row], self._space.width)]
+            found.append(tried)
+        rows = np.repeat(np.arange(len(found)), [len(own) for own in found])
+        shard = visits["shard"][0].as_py()
+        return best_finds(queries, vectors, rows, np.concatenate(found), k, shard)
+
+    def candidates(self, visits: pa.Table) -> Iterator[np.ndarray]:
+        """For each visit, the numbers of the vectors to score.
+
+        Of its lists' sublists it takes those within reach, and the nearest up to a full answer.
+        """
+        directions, reaches = self._space.directions(visits["vector"]), visits["reach"].to_numpy()
+        for lists, direction, reach in zip(visits["lists"], directions, reaches):
+            is_taken = np.isin(self._lists, lists.values.to_numpy(), kind="table")
+            if len(divided := np.flatnonzero(is_taken & ~self._is_whole)):
+                distances = squared_lengths(self._centres[divided] - direction)
+                order = np.argsort(distances)
+                sizes = self._sizes[divided[order]]
+                is_needed = np.cumsum(sizes) - sizes < self._min_postings
+                is_taken[divided[order]] = is_needed | (distances[order] <= reach)
+            is_tried = np.zeros(len(self._vectors.ids), bool)
+            is_tried[self._vector_of[is_taken[self._sublist_of]]] = True
+            yield np.flatnonzero(is_tried)
 
 
 def nearest_neighbours(
@@ -277,9 +363,9 @@ def nearest_neighbours(
     index = VectorIndex.build(embeddings, settings or IndexSettings(max_neighbours=k))
     if index is None:
         return literal_table(embeddings.sparkSession, [], _RESULT)
-    ratio, recall = index.calibrate(queries, k, target_recall, n_trials)
-    log.info("pruning ratio %.3f gives a recall of %.3f against brute force", ratio, recall)
-    return index.search(queries, k, ratio)
+    pruning, recall = index.calibrate(queries, k, target_recall, n_trials)
+    log.info("ratios %.3f and %.3f give a recall of %.3f against brute force", *pruning, recall)
+    return index.search(queries, k, pruning)
 
 
 def _distinct_vectors(embeddings: DataFrame, max_neighbours: int) -> DataFrame:
@@ -317,30 +403,51 @@ def _pack(sizes: list[int], capacity: int) -> list[range]:
     return shards
 
 
-def _scan_lists(
-    visits: pa.Table, postings: pa.Table, k: int, width: int
-) -> Iterator[Mapping[str, Any]]:
-    """Multiply each list of a shard with the queries that want it, and keep each query's best."""
-    if not (len(visits) and len(postings)):
-        return
-    identities = np.column_stack([postings["id"], postings["variant"]])
-    _, firsts, columns = np.unique(identities, axis=0, return_index=True, return_inverse=True)
-    candidates = Block(postings.take(firsts), width)
-    members = _grouped(postings["list"].to_numpy(), columns.ravel())
-    step = max(1, SCORES_AT_ONCE // len(firsts))
-    for first in range(0, len(visits), step):
-        part = visits[first : first + step]
-        queries, wanted = Block(part, width), part["lists"].combine_chunks()
-        askers = np.repeat(np.arange(len(part)), wanted.value_lengths())
-        scores = np.full((len(part), len(firsts)), -np.inf)
-        for no, rows in _grouped(wanted.flatten().to_numpy(), askers).items():
-            if no in members:
-                products = queries.matrix[rows] @ candidates.matrix[members[no]].T
-                scores[rows[:, None], members[no]] = products
-        yield best_finds(queries, candidates, scores, k, part["shard"][0].as_py())
-
-
-def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(keys)
-    distinct, firsts = np.unique(keys[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(values[order], firsts[1:])))
+def _by_id(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("id", F.explode("ids")).drop("ids")
+
+
+def _postings(vectors: DataFrame, router: _Router, settings: IndexSettings) -> DataFrame:
+    layout = literal_table(
+        vectors.sparkSession,
+        (
+            (no, shards.start, len(shards), size > settings.longest_list)
+            for no, (shards, size) in enumerate(zip(router.shards, router.sizes.tolist()))
+        ),
+        "list int, first int, n_shards int, is_long boolean",
+    )
+    postings = (
+        _by_id(vectors)
+        .withColumn("list", F.explode("lists"))
+        .join(F.broadcast(layout), "list")
+        .withColumn("shard", F.col("first") + F.pmod(F.hash("id", "variant"), F.col("n_shards")))
+    )
+    long, short = (postings.where(side).select(*_POSTING) for side in ("is_long", "NOT is_long"))
+    short = short.selectExpr("*", "int(NULL) AS sublist", "CAST(NULL AS array<float>) AS centre")
+    if router.sizes.max() <= settings.longest_list:
+        return short
+    divide = partial(_divided, space=router.space, length=settings.vectors_per_list)
+    divided = map_groups(long, ["shard", "list"], divide, short.schema.toDDL())
+    return short.union(materialise(divided))
+
+
+def _divided(postings: pa.Table, space: _Space, length: int) -> dict[str, Any]:
+    """One list's postings in one shard, clustered into sublists of about the given length."""
+    postings = postings.sort_by([("variant", "ascending"), ("id", "ascending")])
+    points = space.points(postings["vector"])
+    centroids = balanced_centroids(points, max(1, len(points) // length))
+    _, sublists = _numbered(nearest_centroids(points, centroids, 1)[0][:, 0])
+    centres = list(_means(points, sublists)[sublists])
+    return {name: postings[name] for name in _POSTING} | {"sublist": sublists, "centre": centres}
+
+
+def _numbered(*keys: np.ndarray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct key, and for every row the number of its key."""
+    found = np.unique(np.column_stack(keys), axis=0, return_index=True, return_inverse=True)
+    return found[1], found[2].ravel()
+
+
+def _means(points: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    sizes = np.bincount(groups)
+    sums = np.add.reduceat(points[np.argsort(groups)], np.cumsum(sizes) - sizes)
+    return (sums / sizes[:, None]).astype(points.dtype)

@@ -58,19 +58,24 @@ class Block:
         self.lengths = np.linalg.norm(self.matrix, axis=1)
 
 
+def contenders(scores: np.ndarray, k: int, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Which products come within rounding error of their row's best ``k``; -inf never does.
+
+    ``lengths`` bounds the product of the two vectors' lengths in each row.
+    """
+    place = max(0, scores.shape[-1] - k)
+    bar = np.partition(scores, place)[..., place] - _PRODUCT_ERROR * width * lengths
+    return (scores >= bar[..., None]) & (scores > -np.inf)
+
+
 def best_finds(
-    queries: Block, candidates: Block, scores: np.ndarray, k: int, part: int
+    queries: Block, candidates: Block, rows: np.ndarray, columns: np.ndarray, k: int, part: int
 ) -> dict[str, Any]:
-    """Each query's best ``k`` as ``FINDS``, from a matrix of products that is -inf where untried.
+    """Each query's best ``k`` as ``FINDS``, from its contenders, which are in the order of rows.
 
-    All that come within rounding error of the best ``k`` are scored again, adding in the order of
-    the components. So a pair's score is the same in every task, and equal vectors tie exactly.
+    They are scored again, adding in the order of the components. So a pair's score is the same in
+    every task, and equal vectors tie exactly.
     """
-    scores[queries.ids[:, None] == candidates.ids] = -np.inf
-    place = max(0, scores.shape[1] - k)
-    slack = _PRODUCT_ERROR * queries.matrix.shape[1] * queries.lengths * candidates.lengths.max()
-    bar = np.partition(scores, place)[:, place] - slack
-    rows, columns = np.nonzero((scores >= bar[:, None]) & (scores > -np.inf))
     exact = np.zeros(len(rows))
     for left, right in zip(queries.matrix.T, candidates.matrix.T):
         exact += left[rows] * right[columns]
@@ -81,11 +86,11 @@ def best_finds(
         [-exact[kept], candidates.ids[columns[kept]], candidates.variants[columns[kept]]],
         ["loss", "id", "variant"],
     )
-    offsets = np.searchsorted(rows[kept], np.arange(len(scores) + 1)).astype(np.int32)
+    offsets = np.searchsorted(rows[kept], np.arange(len(queries.ids) + 1)).astype(np.int32)
     return {
         "id": queries.ids,
         "variant": queries.variants,
-        "part": np.full(len(scores), part),
+        "part": np.full(len(queries.ids), part),
         "found": pa.ListArray.from_arrays(offsets, found),
     }
 
@@ -127,6 +132,8 @@ def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int, width: int)
             for first in range(0, len(batch), step):
                 block = Block(batch[first : first + step], width)
                 scores = asking.matrix @ block.matrix.T
-                yield best_finds(asking, block, scores, k, block.variants[0] % n_parts)
+                scores[asking.ids[:, None] == block.ids] = -np.inf
+                best = contenders(scores, k, asking.lengths * block.lengths.max(), width)
+                yield best_finds(asking, block, *np.nonzero(best), k, block.variants[0] % n_parts)
 
     return ranked(map_batches(vectors.select("id", "variant", "vector"), scan, FINDS), k, n_parts)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.llm import jobs, vectors
 from cohortloom.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
-from cohortloom.llm.neighbours import IndexSettings, VectorIndex, nearest_neighbours
+from cohortloom.llm.neighbours import IndexSettings, Shard, VectorIndex, nearest_neighbours
 from tests.llm.made_up import documents, sample_rows
 
 COLUMNS = "vec_id bigint, embedding array<float>"
@@ -43,17 +44,52 @@ def test_recall_with_few_lists_visited(spark):
     table = documents(spark, rows, COLUMNS)
     queries = table.where(F.col("vec_id") % 10 == 0)
     index = VectorIndex.build(table, IndexSettings(max_neighbours=10, sample_values=24_000))
-    ratio, measured = index.calibrate(queries, 10, target_recall=0.96, n_trials=200)
-    found = index.search(queries, 10, ratio).collect()
+    pruning, measured = index.calibrate(queries, 10, target_recall=0.96, n_trials=200)
+    found = index.search(queries, 10, pruning).collect()
     assert measured >= 0.96
     assert recall(found, list(brute_force(rows, range(0, 6_000, 10), 10))) > 0.93
 
     router, lists = index.router, [row.lists for row in index.vectors.collect()]
     directions = router.space.directions(queries.toArrow()["embedding"])
-    assert np.mean([len(router.lists_for(d, ratio)) for d in directions]) < len(router.sizes) / 8
+    n_visited = [len(router.lists_for(direction, pruning.lists)) for direction in directions]
+    assert np.mean(n_visited) < len(router.sizes) / 8
     assert len(lists) == 4_001 and {1, 2} <= set(map(len, lists)) <= {1, 2, 3, 4}
 
 
+def work_of(index, queries, pruning):
+    """The rows that a search shuffles, and the products that it computes."""
+    visits, postings = index.visits(queries, pruning).toArrow(), index.postings.toArrow()
+    n_products = 0
+    for no in pc.unique(visits["shard"]):
+        own_visits, own = (rows.filter(pc.field("shard") == no) for rows in (visits, postings))
+        shard = Shard(own, index.router.space, index.router.min_postings)
+        n_products += sum(map(len, shard.candidates(own_visits)))
+    return len(visits) + len(postings), n_products
+
+
+def test_beyond_the_samples_bound_sublists_grow_in_number_and_not_in_length(spark):
+    settings, figures = IndexSettings(max_neighbours=5, sample_values=768, longest_list=64), []
+    for n_vectors in (3_000, 12_000):
+        table = documents(spark, rows := clustered(n_vectors), COLUMNS)
+        queries, index = table.where("vec_id % 30 = 1"), VectorIndex.build(table, settings)
+        pruning, _ = index.calibrate(queries, 5, target_recall=0.96, n_trials=200)
+        wanted = list(brute_force(rows, range(1, n_vectors, 30), 5))
+        assert recall(index.search(queries, 5, pruning).collect(), wanted) > 0.93
+        assert len(index.router.sizes) == 8
+        n_sublists = index.postings.select("shard", "list", "sublist").distinct().count()
+        figures.append((n_sublists, *work_of(index, queries, pruning)))
+    sublists, shuffled, _ = np.divide(*reversed(figures))
+    assert 3.5 < sublists < 4.8 and shuffled < 4.5
+    assert figures[-1][-1] < work_of(index, queries, pruning._replace(sublists=np.inf))[-1] / 2
+
+
+def test_almost_uniform_vectors_take_fewer_products_than_brute_force(spark, sample_dir):
+    table = jobs.read_table(spark, sample_dir, "embeddings")
+    queries, index = table.where("vec_id % 20 = 0"), VectorIndex.build(table)
+    pruning, _ = index.calibrate(queries, 20, target_recall=0.9, n_trials=256)
+    assert work_of(index, queries, pruning)[1] < 0.85 * table.count() * queries.count()
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_split_lists_and_blocks_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(vectors, "PARTS_MERGED_AT_ONCE", 4)
