@@ -51,13 +51,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group: that of the earliest document, once even if repeated."""
+    """Keep exactly one row of each group: that of the earliest document, once even if repeated.
+
+    Only the keys of the other documents are joined with the texts, and only repeated rows are
+    ranked.
+    """
     corpus = Corpus(docs)
     members = _with_leaders(corpus, shingle_words, max_distance)
-    leaders = members.where(F.col("doc") == F.col("leader")).select("doc")
-    among_repeats = Window.partitionBy("doc").orderBy(F.col("others").cast("string"))
-    distinct = corpus.rows.withColumn("no", F.row_number().over(among_repeats)).where("no = 1")
-    return corpus.restore(distinct.join(leaders, "doc", "left_semi"))
+    counted = members.groupBy("doc", (F.col("doc") == F.col("leader")).alias("leads")).count()
+    doubtful = materialise(counted.where(~F.col("leads") | (F.col("count") > 1)))
+    kept = corpus.rows.join(doubtful.select("doc"), "doc", "left_anti")
+    repeated = doubtful.where("leads").select("doc")
+    if not repeated.isEmpty():
+        among_repeats = Window.partitionBy("doc").orderBy(F.col("others").cast("string"))
+        repeats = corpus.rows.join(repeated, "doc", "left_semi")
+        ranked = repeats.withColumn("no", F.row_number().over(among_repeats))
+        kept = kept.unionByName(ranked.where("no = 1").drop("no"))
+    return corpus.restore(kept)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
