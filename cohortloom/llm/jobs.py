@@ -18,7 +18,7 @@ from cohortloom.llm.decontamination import with_contamination
 from cohortloom.llm.line_dedup import remove_shared_lines
 from cohortloom.llm.manifest import Manifest
 from cohortloom.llm.minhash import near_duplicate_classes
-from cohortloom.llm.mixing import plan_mix, rotating_schedules
+from cohortloom.llm.mixing import report_mix, rotating_schedules
 from cohortloom.llm.neighbours import nearest_neighbours
 from cohortloom.llm.pseudonyms import pseudonymise
 from cohortloom.llm.quality import train_classifier, with_quality
@@ -55,7 +55,7 @@ def deduplicate_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_to_curriculum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by the curriculum; per document what is taken and when, earliest first."""
     docs = read_table(spark, data_dir, "documents")
-    plan = plan_mix(docs, rotating_schedules(docs, CURRICULUM), budget=1.0, max_repeats=3)
+    plan = report_mix(docs, rotating_schedules(docs, CURRICULUM), budget=1.0, max_repeats=3)
     report = plan.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
     return report.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 

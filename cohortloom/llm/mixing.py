@@ -57,37 +57,24 @@ def plan_mix(
     schedule or a text without words. Repeated rows each count and are each placed. The same seed
     gives the same plan, however the rows are partitioned.
     """
-    n_blocks = math.isqrt(docs.count()) + 1
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    corpus = Corpus(
-        docs,
-        origin=_origin(),
-        draw=draw,
-        block=F.pmod(draw, n_blocks),
-        size=F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint"),
-    )
-    blocks = materialise(corpus.rows.groupBy("origin", "block").agg(F.sum("size").alias("size")))
-    sizes = blocks.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    sources = materialise(sizes.join(_integrated(schedules), "origin", "left"))
-    offsets = blocks.select("origin", "block", _words_before(["origin"], "block").alias("offset"))
-    placed = corpus.rows.join(
-        offsets.join(_with_targets(sources, budget, max_repeats), "origin"), ["origin", "block"]
-    )
+    corpus = Corpus(docs, origin=_origin(), **_measures(seed))
+    return _planned(corpus, docs.count(), schedules, budget, max_repeats)
 
-    size, source_size, target = map(F.col, ("size", "source_size", "target"))
-    before = F.col("offset") + _words_before(["origin", "block"], "draw")
-    placed = placed.withColumn("middle", before + size / 2)
-    # A document is read whenever its source's demand passes the document's middle word.
-    due_at = F.array(*(F.col("middle") + epoch * source_size for epoch in range(max_repeats)))
-    placed = placed.withColumn("due_at", F.filter(due_at, lambda due: (due <= target) & (size > 0)))
-    return corpus.restore(
-        placed,
-        size=size,
-        source_size=source_size,
-        target=target,
-        taken=F.size("due_at") * size,
-        positions=F.transform("due_at", lambda due: _moment_of(due / target)),
-    )
+
+def report_mix(
+    docs: DataFrame,
+    schedules: DataFrame,
+    *,
+    budget: float = 1.0,
+    max_repeats: int = MAX_REPEATS,
+    seed: int = 0,
+) -> DataFrame:
+    """The same plan with only ``doc_id`` and ``source`` of each row. The texts are read once."""
+    measures = _measures(seed)
+    sizes = materialise(docs.select("doc_id", "source", *(m.alias(n) for n, m in measures.items())))
+    stored = {name: F.col(name) for name in measures}
+    corpus = Corpus(sizes.withColumn("text", F.lit(None)), origin=_origin(), **stored)
+    return _planned(corpus, sizes.count(), schedules, budget, max_repeats).drop("text", "draw")
 
 
 def mix_sources(
@@ -111,6 +98,42 @@ def mix_sources(
     )
 
 
+def _measures(seed: int) -> dict[str, Column]:
+    """All that a plan needs of a text: its place in the shuffled order, and its words."""
+    return {
+        "draw": F.xxhash64(F.lit(seed), "doc_id", "text"),
+        "size": F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint"),
+    }
+
+
+def _planned(
+    corpus: Corpus, n_rows: int, schedules: DataFrame, budget: float, max_repeats: int
+) -> DataFrame:
+    rows = corpus.rows.withColumn("block", F.pmod("draw", math.isqrt(n_rows) + 1))
+    blocks = materialise(rows.groupBy("origin", "block").agg(F.sum("size").alias("size")))
+    sizes = blocks.groupBy("origin").agg(F.sum("size").alias("source_size"))
+    sources = materialise(sizes.join(_integrated(schedules), "origin", "left"))
+    offsets = blocks.select("origin", "block", _words_before(["origin"], "block").alias("offset"))
+    placed = rows.join(
+        offsets.join(_with_targets(sources, budget, max_repeats), "origin"), ["origin", "block"]
+    )
+
+    size, source_size, target = map(F.col, ("size", "source_size", "target"))
+    before = F.col("offset") + _words_before(["origin", "block"], "draw")
+    placed = placed.withColumn("middle", before + size / 2)
+    # A document is read whenever its source's demand passes the document's middle word.
+    due_at = F.array(*(F.col("middle") + epoch * source_size for epoch in range(max_repeats)))
+    placed = placed.withColumn("due_at", F.filter(due_at, lambda due: (due <= target) & (size > 0)))
+    return corpus.restore(
+        placed,
+        size=size,
+        source_size=source_size,
+        target=target,
+        taken=F.size("due_at") * size,
+        positions=F.transform("due_at", lambda due: _moment_of(due / target)),
+    )
+
+
 def _origin() -> Column:
     """The source as a join key under which null matches null."""
     return F.struct(F.col("source").cast("string").alias("source"))
