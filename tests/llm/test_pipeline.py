@@ -68,3 +68,25 @@ def test_every_stage_takes_effect(spark, corpus_dir, tmp_path, caplog):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_without_documents(spark, corpus_dir, name, stage):
     assert stage(spark, documents(spark, [], COLUMNS), corpus_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def bare_dir(spark, tmp_path_factory):
+    """A corpus folder without any label or benchmark item."""
+    folder = tmp_path_factory.mktemp("bare")
+    tables = {"labels": "doc_id bigint, quality int", "benchmark": "item_id bigint, text string"}
+    for name, ddl in tables.items():
+        documents(spark, [], ddl).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_with_a_very_long_text_and_empty_side_tables(spark, bare_dir, name, stage):
+    chance = random.Random(1)
+    rows = [(1, prose(chance, 200_000), "a"), (2, prose(chance, 9), "a")]
+    result = stage(spark, materialise(documents(spark, rows, COLUMNS)), bare_dir)
+    if "text" in result.columns:
+        assert rows_of(result, "doc_id", "text", "source") == Counter(rows)
+    else:
+        n_tokens = dict(result.select("doc_id", "n_tokens").collect())
+        assert n_tokens[1] > 200_000 and n_tokens[2] > 9

@@ -5,19 +5,23 @@ The good and the junk texts are made up for these tests.
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cohortloom.llm import jobs, nbsvm
 from cohortloom.llm.quality import drop_low_quality, train_classifier, with_quality
 from tests.llm.made_up import ODD_DOCUMENTS, documents, prose, rows_of, sample_rows
 
 LABELS = "doc_id bigint, quality int"
+GOLDEN = 0x9E3779B97F4A7C15
 
 
 def junk(chance, n_words):
@@ -96,3 +100,56 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_dir, tm
     documents(spark, flipped, LABELS).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     assert sorted(jobs.score_quality(spark, str(tmp_path)).collect()) == sorted(scored)
+
+
+def test_scores_against_plain_python(spark):
+    def mixed(value):
+        value %= 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value ^ value >> 31
+
+    def word_hash(word):
+        value = len(word) * GOLDEN % 2**64
+        for first in range(0, len(word), 8):
+            value = mixed(value ^ int.from_bytes(word[first : first + 8], "little"))
+        return value if len(word) <= 32 else xxh64_intdigest(word)
+
+    def shape_hash(word, before):
+        signs = word[:1] + word[-2:][:1] + word[-1:]
+        for pattern, shape in ((rb"[a-z\x80-\xff]", b"a"), (b"[A-Z]", b"A"), (b"[0-9]", b"0")):
+            signs = re.sub(pattern, shape, signs)
+        return mixed(int.from_bytes(bytes([word == before]) + signs, "big"))
+
+    def gram_hash(hashes):
+        if len(hashes) == 1:
+            return hashes[0]
+        half = 1 << (len(hashes) - 1).bit_length() - 1
+        return mixed(gram_hash(hashes[:half]) * GOLDEN + gram_hash(hashes[-half:]))
+
+    def features(text):
+        words = (text or "").encode().split()
+        kinds = (([*map(word_hash, words)], 2), ([*map(shape_hash, words, [None, *words])], 6))
+        return {
+            gram_hash(hashes[first : first + n]) >> 44
+            for hashes, longest in kinds
+            for n in range(1, longest + 1)
+            for first in range(len(hashes) - n + 1)
+        }
+
+    chance = random.Random(5)
+    rows = [(no, (prose if no % 3 else junk)(chance, 12)) for no in range(30)]
+    labels = documents(spark, [(no, int(no % 3 > 0)) for no, _ in rows], LABELS)
+    model = train_classifier(documents(spark, rows), labels)
+    good = Counter(feature for no, text in rows if no % 3 for feature in features(text))
+    bad = Counter(feature for no, text in rows if not no % 3 for feature in features(text))
+
+    def score(text):
+        ratios = {f: math.log((good[f] * 3 / 2 + 2) / (bad[f] * 3 + 2)) for f in features(text)}
+        total = sum(ratio * float(model.weights[feature]) for feature, ratio in ratios.items())
+        margin = total / (math.hypot(*ratios.values()) or 1)
+        return 1 / (1 + math.exp(-model.slope * margin - model.shift))
+
+    unseen = [(100, f"{prose(chance, 9)} so so {junk(chance, 4)} {'x' * 40} 42"), *ODD_DOCUMENTS]
+    for row in with_quality(documents(spark, rows + unseen), model).collect():
+        assert row.score == pytest.approx(score(row.text), abs=1e-5)
