@@ -144,10 +144,10 @@ class Pivot:
     def of(cls, answers: DataFrame, names: Sequence[str]) -> Pivot:
         """Pivot the answers to the named flags. A yes outweighs a no."""
         places = literal_table(answers.sparkSession, enumerate(names), "place int, flag string")
+        lookup = Lookup(places, ["flag"], n_bytes=sum(32 + len(name.encode()) for name in names))
         # A subject has one answer per flag at most, so combining before the shuffle gains nothing.
         per_subject = (
-            answers.where(F.col("value").isNotNull())
-            .join(F.broadcast(places), "flag")
+            lookup.join_to(answers.where(F.col("value").isNotNull()), "inner", spread_by="usubjid")
             .selectExpr("usubjid", "2 * place + int(NOT value) AS code")
             .repartition("usubjid")
             .groupBy("usubjid")

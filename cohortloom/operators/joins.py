@@ -108,17 +108,21 @@ def repeated_keys_named() -> Iterator[None]:
 class Lookup:
     """A table with one row per key, to be joined to rows that may pile up on a few keys.
 
-    It is measured on first use. A small lookup is broadcast, and the other rows stay where they
-    are; a large one takes a salted shuffle join. Either side may be read twice.
+    It is measured on first use, unless ``n_bytes`` is known. A small lookup is broadcast, and the
+    other rows stay where they are; a large one takes a salted shuffle join. Either side may be read
+    twice.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], n_bytes: int | None = None):
         self.rows = rows
         self.keys = list(keys)
+        self._n_bytes = n_bytes
 
     @cached_property
     def fits_broadcast(self) -> bool:
         """Whether the rows are small enough to send to every executor."""
+        if self._n_bytes is not None:
+            return self._n_bytes <= BROADCAST_BYTES
         texts = [
             F.coalesce(F.octet_length(F.col(column).cast("string")), F.lit(0))
             for column, kind in self.rows.dtypes
