@@ -5,7 +5,11 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
 result is written as Parquet to shared storage and read again, so no stage is ever computed twice
 and a lost executor costs only the tasks it was running. All stages but the last return the columns
-that they were given. Null, empty and repeated rows are treated as each stage's operator says.
+that they were given. Texts of any length are processed whole, and no documents give no documents.
+
+A null text is treated as an empty one: it is scored, is one group with all other empty texts, holds
+no benchmark text and is never taken by the mix. Of repeated rows one is left after the second
+stage. Without labels the first stage keeps everything, and so does the third without a benchmark.
 """
 
 from __future__ import annotations
