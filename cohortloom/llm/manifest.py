@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.quoting import quoted
 from cohortloom.llm.merkle_tree import LEFT, RIGHT, ROOT_TILE, tree_nodes
-from cohortloom.operators.joins import salted_join
+from cohortloom.operators.joins import Lookup, salted_join
 from cohortloom.operators.ordering import stored_position
 from cohortloom.session import configured
 from cohortloom.sources.locations import (
@@ -34,10 +34,11 @@ from cohortloom.sources.locations import (
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 LEVELS_PER_STEP = 10
 
-# All rows meet at the root. So a tile is repeated for every so many leaves under it, and each
-# slice of leaves climbs through its own copies.
-LEAVES_PER_SLICE = 1 << 10
+# All rows meet at the root. The tiles above the lowest are few, and are broadcast if they fit. Else
+# each is repeated for every so many leaves under it, and a slice climbs through its own copies.
+LEAVES_PER_SLICE = 1 << 14
 
+_BYTES_PER_NODE = 64
 _SUMMARY = "manifest.json"
 
 # Spark stops a recursion at a million rows or a hundred steps. This one ends at the root.
@@ -59,7 +60,7 @@ _ASCENT = f"""
     FROM (
         SELECT doc_id, leaf, slice, proof, sides, folded, exit,
                coalesce(subroot, get(subroots, slot)) AS subroot, array(%(rungs)s) AS rungs
-        FROM %(climbers)s JOIN %(tiles)s USING (slice, tile)
+        FROM %(climbers)s JOIN %(tiles)s USING (%(keys)s)
     )
 """
 
@@ -152,6 +153,7 @@ class Manifest:
         located = materialise(self._located(_digested(docs, self.fields)))
         starts = located.withColumns({"subroot": F.lit(None).cast("binary"), "sides": F.lit("")})
         tiles = materialise(self._tiles(), ["on_leaves"])
+        upper_tiles, keys = _spread(tiles.where(~F.col("on_leaves") & (F.col("tile") != ROOT_TILE)))
 
         slots = ["slot"]
         while len(slots) < self.levels_per_step:
@@ -160,14 +162,14 @@ class Manifest:
             f"named_struct('side', get(sibling_sides, {slot}), 'sibling', get(siblings, {slot}))"
             for slot in slots
         )
-        from_leaves = _ASCENT % {"rungs": rungs, "climbers": "{starts}", "tiles": "{all_tiles}"}
-        onwards = _ASCENT % {"rungs": rungs, "climbers": "climb", "tiles": "{upper_tiles}"}
+        from_leaves = _ASCENT % dict(rungs=rungs, climbers="{starts}", tiles="{all}", keys="tile")
+        onwards = _ASCENT % dict(rungs=rungs, climbers="climb", tiles="{upper}", keys=keys)
         arrived = docs.sparkSession.sql(
             f"WITH RECURSIVE climb AS ({from_leaves} UNION ALL {onwards})"
             f" SELECT * FROM climb WHERE tile = '{ROOT_TILE}'",
             starts=starts.withColumn("proof", F.array().cast("array<binary>")),
-            all_tiles=tiles,
-            upper_tiles=tiles.where(~F.col("on_leaves") & (F.col("tile") != ROOT_TILE)),
+            all=tiles.hint("merge"),
+            upper=upper_tiles,
         )
         # With only one group, the subroot is the root and no step starts from it.
         subroot = F.coalesce("subroot", F.unhex(F.lit(self.root))).alias("subroot")
@@ -197,7 +199,7 @@ class Manifest:
         )
 
     def _tiles(self) -> DataFrame:
-        """Each tile's nodes as arrays by slot, and its ``exit``, once for each ``slice`` below."""
+        """Each tile's nodes as arrays by slot, its ``exit``, and the range of slices below it."""
         stays = F.col("parent.tile") == F.col("tile")
         node = F.struct(
             "slot",
@@ -220,11 +222,21 @@ class Manifest:
             F.col("nodes.side").alias("sibling_sides"),
             F.col("nodes.sibling").alias("siblings"),
             F.array_compact("nodes.subroot").alias("subroots"),
-            F.explode(F.sequence("first", "last")).alias("slice"),
+            "first",
+            "last",
             "on_leaves",
         )
 
 
+def _spread(tiles: DataFrame) -> tuple[DataFrame, str]:
+    """Tiles that very many rows pass, made ready to be joined without skew; and the join's keys."""
+    n_nodes = tiles.agg(F.sum(F.size("parents"))).first()[0] or 0
+    if Lookup(tiles, ["tile"], n_bytes=n_nodes * _BYTES_PER_NODE).fits_broadcast:
+        return F.broadcast(tiles), "tile"
+    sliced = tiles.withColumn("slice", F.explode(F.sequence("first", "last")))
+    return sliced.hint("merge"), "slice, tile"
+
+
 def _nodes(folder: Location) -> DataFrame:
     return folder.spark.read.parquet((folder / "nodes").path)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortloom.llm import jobs, manifest
 from cohortloom.llm.manifest import FIELDS, Manifest
 from tests.llm.made_up import ODD_DOCUMENTS, documents, rows_of, sample_rows
+from tests.made_up import pretend_huge
 
 DDL = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 COLUMNS = ("doc_id", "leaf", "subroot", "root", "siblings", "sides", "folded_root", "verified")
@@ -84,10 +85,11 @@ def test_three_leaves_by_hand(spark, tmp_path):
     assert written.absent(documents(spark, rows[1:], DDL)).collect() == [(1, a)]
 
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("levels_per_step", [1, 3])
-def test_odd_rows_and_tampering(spark, tmp_path, monkeypatch, levels_per_step):
-    monkeypatch.setattr(manifest, "LEAVES_PER_SLICE", 5)
+@pytest.mark.parametrize("levels_per_step, is_huge", [(1, False), (3, True)])
+def test_odd_rows_and_tampering(spark, tmp_path, monkeypatch, levels_per_step, is_huge):
+    if is_huge:
+        pretend_huge(monkeypatch)
+        monkeypatch.setattr(manifest, "LEAVES_PER_SLICE", 5)
     rows = corpus(**{"en": 17, "de": 8, "": 2, "Z": 9, "é": 1, "😷": 3, "￮": 1, "x": 1})
     rows += [(doc_id, None, None, None, text) for doc_id, text in ODD_DOCUMENTS]
     rows += [(5_000, "long", "en", 1, "word " * 400_000)]
