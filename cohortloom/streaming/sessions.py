@@ -65,9 +65,9 @@ class EntrySessions(StreamJob):
         return BatchLog(self.folder / "late_records", ddl)
 
     @cached_property
-    def batches(self) -> BatchLog:
-        """Per batch its new records, how many of them were late, and the ``newest`` one's time."""
-        return BatchLog(self.folder / "batches", "n_records bigint, n_late bigint, newest bigint")
+    def batches(self) -> Snapshots:
+        """Per batch its new records, how many of them were late, and the ``newest`` time so far."""
+        return Snapshots(self.folder / "batches", "n_records bigint, n_late bigint, newest bigint")
 
     def changes(self) -> DataFrame:
         return first_copies(self.arrivals("symptom_history").select(*self.late_records.columns))
@@ -77,7 +77,8 @@ class EntrySessions(StreamJob):
         records = materialise(batch).withColumn("time", _microseconds(F.col("entered_at")))
         (newest_before,) = self.batches.read(before=batch_id).agg(F.max("newest")).first()
         is_late = F.col("time") < self._watermark(newest_before)
-        counts = records.agg(F.count("*"), F.count_if(is_late), F.max("time")).first()
+        newest_yet = F.greatest(F.max("time"), F.lit(newest_before).cast("bigint"))
+        counts = records.agg(F.count("*"), F.count_if(is_late), newest_yet).first()
         _, n_late, newest = counts
 
         tallies = self.running.read(before=batch_id)
@@ -89,7 +90,7 @@ class EntrySessions(StreamJob):
             tallies = tallies.union(self._recalled(reopened, batch_id))
 
         shares = materialise(self._by_session(tallies))
-        is_closed = F.col("last") + self._gap < self._watermark(newest_before, newest)
+        is_closed = F.col("last") + self._gap < self._watermark(newest)
         self.running.write(batch_id, shares.where(~is_closed))
         # A reopened session that now starts earlier, or is running again, loses its stored row.
         changes = _sessions(shares.where(is_closed)).join(
@@ -100,7 +101,7 @@ class EntrySessions(StreamJob):
 
     def result(self) -> DataFrame:
         # A batch writes its own row last, so all tables are read as of one finished batch.
-        n_finished = self.batches.read().count()
+        n_finished = self.batches.last_batch() + 1
         sessions = self.closed.read(n_finished).union(_sessions(self.running.read(n_finished)))
         ends = (_as_text(F.col(end)).alias(f"{end}_entry") for end in ("first", "last"))
         return sessions.select("site", *ends, "n_records", "n_subjects")
@@ -109,9 +110,8 @@ class EntrySessions(StreamJob):
     def _gap(self) -> int:
         return self.settings.session_gap_minutes * 60 * _SECOND
 
-    def _watermark(self, *newest: int | None) -> Column:
-        latest = max((time for time in newest if time is not None), default=None)
-        return F.lit(latest).cast("bigint") - self.settings.lateness_days * 86_400 * _SECOND
+    def _watermark(self, newest: int | None) -> Column:
+        return F.lit(newest).cast("bigint") - self.settings.lateness_days * 86_400 * _SECOND
 
     def _slot(self, time: str) -> Column:
         width = max(self._gap, 1)

@@ -57,12 +57,16 @@ class Snapshots(BatchLog):
 
     def read(self, before: int = _EVER) -> DataFrame:
         """The rows of the last batch."""
-        written = (int(name[6:]) for name in self.folder.names() if name.startswith("batch="))
-        last = max((batch_id for batch_id in written if batch_id < before), default=None)
-        if last is None:
+        if (last := self.last_batch(before)) < 0:
             return literal_table(self.folder.spark, [], self.ddl)
         return (self.folder / f"batch={last}").read_parquet(StructType.fromDDL(self.ddl))
 
+    def last_batch(self, before: int = _EVER) -> int:
+        """The number of the last batch that was written, or -1."""
+        names = (name.partition("=") for name in self.folder.names())
+        written = (int(number) for column, _, number in names if column == "batch")
+        return max((batch_id for batch_id in written if batch_id < before), default=-1)
+
     def add(self, batch_id: int, amounts: DataFrame, keys: Sequence[str]) -> None:
         """Add amounts to a table of counts. A row whose counts all fall to 0 is deleted."""
         counts = [column for column in self.columns if column not in keys]

@@ -225,7 +225,7 @@ class TestEntrySessions:
         a, b, other, fortnight = "STARVEL-001-A", "STARVEL-001-B", "STARVEL-002-C", 14 * 1440
         early = self.entries((1, a, 0), (2, b, 30), (3, a, 90), (4, a, 200), (5, other, 0))
         run_batch(job, "symptom_history", early + self.entries((6, other, fortnight + 230)))
-        assert scanned == {"batches"}
+        assert not scanned
         assert job.closed.read().count() == 3
         assert sorted(row.usubjid for row in job.running.read().collect()) == [a, other]
 
