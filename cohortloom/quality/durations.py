@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.durations import duration_days
 from cohortloom.functions.values import number_within
-from cohortloom.operators.copies import without_copies
 from cohortloom.operators.joins import union_all
 from cohortloom.sources.delivery import Delivery
 
@@ -25,7 +24,7 @@ def read_durations(rows: DataFrame, column: str) -> DataFrame:
     recorded = rows.select("rec_id", "usubjid", F.col(column).alias("raw_text")).where(text != "")
     agrees = length.eqNullSafe(digits) | (F.abs(length - digits) <= TOLERANCE_DAYS)
     return (
-        without_copies(recorded)
+        recorded.distinct()
         .withColumns({"length_days": duration_days(text), "digits_only": number_within(text)})
         .withColumn("misread", ~F.coalesce(agrees, F.lit(False)))
     )

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortloom.domains.lab_results import LAB_LIMITS, is_per_microlitre
 from cohortloom.functions.text import site_of
 from cohortloom.functions.values import numeral
-from cohortloom.operators.copies import without_copies
 from cohortloom.operators.joins import Lookup
 from cohortloom.operators.quantiles import exact_quantiles, value_counts
 from cohortloom.settings import DEFAULTS, Settings
@@ -34,7 +33,7 @@ def typed_results(lab_results: DataFrame) -> DataFrame:
     records = lab_results.where(F.col("lbtestcd").isin(*LAB_LIMITS)).select(
         "rec_id", "usubjid", "lbtestcd", "lbdy", numeral(F.col("lborres")).alias("value")
     )
-    usable = without_copies(records.where((value > 0) & (value < float("inf"))))
+    usable = records.where((value > 0) & (value < float("inf"))).distinct()
     return usable.withColumn("site", site_of(F.col("usubjid")))
 
 
