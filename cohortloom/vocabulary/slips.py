@@ -14,7 +14,7 @@ SHORTEST_FORGIVEN = 7
 
 
 def forgiving_slips(vocabulary: Vocabulary) -> Vocabulary:
-    """The vocabulary with some fifty more rules for each one that names a term in plain text.
+    """The vocabulary with a few dozen more rules for each one that names a term in plain text.
 
     A slip's rule gives the same label in the same pass, but is tried after all the written ones. A
     slip is left out if it occurs in a term that the vocabulary knows, or if it could be meant for
