@@ -8,13 +8,15 @@
 3. A prefix list is settled if all its sets are in one cell, or in one component by now. In the
    other lists, each set outside the largest component *visits* the cells of the rest.
 
-So a million near copies cost a million probes. Only sets that collide in many coordinates without
-being linked must all be compared with one another, a cell at a time.
+So a million near copies cost a million probes. Sets that collide in many coordinates without being
+linked, like pages of one template, would all visit one another. Where those fill more than a cell,
+each first has to show that it shares enough members with other components to be linked at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -59,7 +61,12 @@ def linked_components(
 
     grouped = housed.join(components, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    unlinked = grouped.groupBy("home").agg(F.count_distinct("component").alias("count"))
+    if not unlinked.where(F.col("count") > SETS_PER_CELL).isEmpty():
+        grouped = materialise_outcome(spark, partial(_still_linkable, grouped, criteria.similarity))
     visits = materialise_outcome(spark, partial(_visits, grouped))
+    if visits.isEmpty():
+        return components
     further = materialise(_links(grouped, visits, criteria, within_cells=False).distinct())
     if further.isEmpty():
         return components
@@ -108,6 +115,22 @@ def _parted(sets: DataFrame, loads: DataFrame, key: str) -> DataFrame:
     return joined.withColumn("part", F.pmod(F.xxhash64(key, "node"), F.col("n_parts")))
 
 
+def _still_linkable(grouped: DataFrame, similarity: Fraction) -> DataFrame:
+    """The sets of which other components hold, between them, as large a share as a link takes."""
+    held = grouped.select("node", "component", F.explode("members").alias("member"))
+    holders = held.groupBy("member").agg(
+        F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("is_shared")
+    )
+    shared = materialise(holders.where("is_shared"))
+    overlaps = (
+        salted_join(held, shared, ["member"], "left_semi", counts=shared, spread_by="node")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_shared"))
+    )
+    is_enough = F.col("n_shared") * similarity.denominator >= F.col("size") * similarity.numerator
+    return grouped.join(overlaps, "node").where(is_enough)
+
+
 def _visits(grouped: DataFrame) -> DataFrame:
     """Which ``node`` must visit which ``cell`` for all prefix lists to be settled."""
     postings = materialise(grouped.select("node", "cell", "component", "prefix"))

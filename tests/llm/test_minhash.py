@@ -93,6 +93,23 @@ def test_groups_that_fill_many_cells_and_odd_rows(spark, monkeypatch):
     assert rows_of(near_duplicate_classes(documents(spark, rows), 4), *COLUMNS) == wanted
 
 
+def test_pages_of_one_template_do_not_visit_one_another(spark, monkeypatch):
+    monkeypatch.setattr(signature_join, "SETS_PER_CELL", 20)
+    n_visits, visits = [], signature_join._visits
+
+    def counted_visits(sets):
+        n_visits.append((found := visits(sets)).count())
+        return found
+
+    monkeypatch.setattr(signature_join, "_visits", counted_visits)
+    chance = random.Random(1)
+    template = prose(chance, 140)
+    pages = [f"{template} {prose(chance, 60)}" for _ in range(300)]
+    rows = list(enumerate(pages + [edited(chance, page, 1) for page in pages[:5]]))
+    assert rows_of(near_duplicate_classes(documents(spark, rows), 4), *COLUMNS) == brute_force(rows)
+    assert n_visits[0] < 60
+
+
 def test_signatures_collide_as_independent_draws_would():
     chance = np.random.default_rng(0)
     unions = [chance.integers(-(2**63), 2**63, size) for size in (10, 500) for _ in range(2_000)]
