@@ -3,7 +3,7 @@
 Files are grouped by their *layout*, and each group goes to Spark's CSV source. That reads a file
 with line breaks in its fields in one task. So large files are first cut into records (see
 ``csv_records``), which ``from_csv`` then parses; likewise files that start with mixed line endings.
-A compressed file cannot be cut.
+A compressed file cannot be cut, nor one whose lines end in a bare carriage return.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ class CsvFile(NamedTuple):
     def is_cut(self) -> bool:
         """Whether the file is split into records before Spark parses it."""
         needs_it = self.length > csv_records.RANGE_BYTES or self.ending is None
-        return needs_it and not self.path.endswith(_COMPRESSED)
+        return needs_it and self.ending != "\r" and not self.path.endswith(_COMPRESSED)
 
 
 def survey(spark: SparkSession, paths: Sequence[str]) -> list[CsvFile]:

@@ -106,6 +106,12 @@ class TestExtracts:
         assert plan.count("FileScan csv") == 2 and "Arrow" not in plan
         assert_same_rows(loaded.collect(), rows * 3)
 
+    def test_a_large_file_with_bare_carriage_returns(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(csv_records, "RANGE_BYTES", 30)
+        (tmp_path / "old.csv").write_text(f'{HEADER.strip()}\r1,"a\nb",x,y,\r2,"c\rd",x,y,\r')
+        loaded = read_extract(spark, "reproductive", str(tmp_path))
+        assert [row.usubjid for row in loaded.collect()] == ["a\nb", "c\rd"]
+
     def test_mixed_line_endings_are_read_exactly(self, spark, tmp_path):
         header = "REC_ID,USUBJID,RPTESTCD,ENTERED_AT,RPSTRESC"
         content = f'{header}\n1,S,,,Y\r\n\r\n2,S,,,"N\r"\n3,S,,,"\r\n"\r\n'
