@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from cohortloom.jobs import JOBS, JOBS_BY_TOPIC, STREAMS
+from cohortloom.linkage.orphans import write_relinked_delivery
 from cohortloom.session import open_session
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
@@ -53,6 +54,10 @@ def _land(options: argparse.Namespace) -> None:
     land_extract(open_session(), options.extract, options.table, options.data_dir, pull_date)
 
 
+def _relink(options: argparse.Namespace) -> None:
+    write_relinked_delivery(Delivery(open_session(), options.data_dir), options.folder)
+
+
 def _stream(options: argparse.Namespace) -> None:
     inbox = Delivery(open_session(), options.inbox)
     job = STREAMS[options.stream](
@@ -96,6 +101,11 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("data_dir", help="the folder of the delivery's tables")
     land.set_defaults(command=_land)
 
+    relink = commands.add_parser("relink", help="copy a delivery with its mistyped ids put right")
+    relink.add_argument("data_dir", help="the folder of the delivery's tables")
+    relink.add_argument("folder", help="a new folder for the mended delivery")
+    relink.set_defaults(command=_relink)
+
     stream = commands.add_parser("stream", parents=[shared], help="process files as they arrive")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("inbox", help="a delivery whose table folders gain files")

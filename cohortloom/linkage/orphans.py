@@ -19,8 +19,8 @@ from cohortloom.operators.joins import Lookup, union_all
 from cohortloom.session import side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
-from cohortloom.sources.locations import materialise, released_scratch
-from cohortloom.sources.schemas import DOMAINS
+from cohortloom.sources.locations import Location, materialise, released_scratch
+from cohortloom.sources.schemas import DOMAINS, SCHEMAS
 from cohortloom.sources.store import TableStore
 
 LINKED, REVIEW, UNKNOWN = "linked", "review", "unknown"
@@ -85,6 +85,11 @@ def verdicts(orphans: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def sure_links(judged: DataFrame) -> Lookup:
+    """The ``best_id`` of each ``usubjid`` that ``verdicts`` has linked."""
+    return Lookup(judged.where(F.col("status") == LINKED).select("usubjid", "best_id"), ["usubjid"])
+
+
 def relinked(rows: DataFrame, links: Lookup) -> DataFrame:
     """All rows, under their ``best_id`` if they have one, and with their ``original_usubjid``."""
     joined = links.join_to(rows, "left", spread_by="rec_id")
@@ -92,6 +97,23 @@ def relinked(rows: DataFrame, links: Lookup) -> DataFrame:
     return joined.withColumns(ids).select(*rows.columns, "original_usubjid")
 
 
+@released_scratch()
+def write_relinked_delivery(delivery: Delivery, folder: str) -> None:
+    """Copy a delivery into a new folder, with the surely mistyped ids put right."""
+    target = Location(delivery.spark, str(folder))
+    target.claim_folder()
+    tables, demographics = {t: delivery[t] for t in RELINKED_TABLES}, delivery["demographics"]
+    orphans = materialise(orphan_ids(tables, demographics))
+    # No sure link depends on the days.
+    links = sure_links(materialise(verdicts(orphans, candidate_ids(orphans, demographics, 0))))
+
+    def copy(table: str) -> None:
+        rows = relinked(tables[table], links) if table in tables else delivery[table]
+        rows.write.parquet((target / f"{table}.parquet").path)
+
+    side_by_side(delivery.spark, (partial(copy, table) for table in SCHEMAS if table in delivery))
+
+
 @released_scratch()
 def relink_subject_ids(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
@@ -107,8 +129,7 @@ def relink_subject_ids(
     candidates = materialise(candidate_ids(orphans, demographics, settings.relink_days))
     result = store.write("relink_subject_ids", verdicts(orphans, candidates))
 
-    sure, doubtful = (result.where(F.col("status") == status) for status in (LINKED, REVIEW))
-    links = Lookup(sure.select("usubjid", "best_id"), ["usubjid"])
+    links, doubtful = sure_links(result), result.where(F.col("status") == REVIEW)
     outputs = {f"relinked/{name}": relinked(rows, links) for name, rows in tables.items()}
     outputs["relink_candidates"] = candidates.join(doubtful, "usubjid", "left_semi")
     side_by_side(spark, (partial(store.write, *output) for output in outputs.items()))

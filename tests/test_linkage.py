@@ -10,10 +10,12 @@ from itertools import product
 import numpy as np
 import pytest
 
+from cohortloom.cli import main
 from cohortloom.linkage.orphans import RELINKED_TABLES, relink_subject_ids
 from cohortloom.linkage.registrations import link_registrations
 from cohortloom.linkage.variants import variant_pairs
 from cohortloom.linkage.weights import LinkModel
+from cohortloom.plans.cohort import Cohort
 from cohortloom.sources.literal import literal_table
 from cohortloom.sources.store import TableStore
 from tests.expected import Expected
@@ -84,6 +86,17 @@ def test_orphans_by_hand(spark, tmp_path):
     )
 
 
+def test_the_assembly_of_a_mended_delivery_recovers_lost_records(spark, tmp_path):
+    answers = records("usubjid", ("a-10 ",), ("A-2",), rptestcd="PREGIND", rpstresc="Y")
+    registered = records("usubjid", ("A-10",), ("A-20",), rfstdtc=date(2021, 1, 1))
+    pull = write_delivery(tmp_path / "pull", demographics=registered, reproductive=answers)
+    main(["relink", pull, str(tmp_path / "mended")])
+    for folder, answer in (("pull", None), ("mended", True)):
+        cohort = Cohort.open(spark, tmp_path / folder)
+        subjects = cohort.assembled(cohort.pregnancy)
+        assert_rows(subjects, "usubjid comorbid_pregnancy", ("A-10", answer), ("A-20", None))
+
+
 def test_the_model_recovers_the_chances_that_made_the_pairs(spark):
     chance = np.random.default_rng(0)
     m, u = np.array([0.7, 0.95, 0.8, 0.99]), np.array([0.02, 0.1, 0.3, 0.5])
