@@ -77,6 +77,7 @@ def bare_dir(spark, tmp_path_factory):
     tables = {"labels": "doc_id bigint, quality int", "benchmark": "item_id bigint, text string"}
     for name, ddl in tables.items():
         documents(spark, [], ddl).write.parquet(str(folder / f"{name}.parquet"))
+    documents(spark, ODD_DOCUMENTS).write.parquet(str(folder / "documents.parquet"))
     return str(folder)
 
 
