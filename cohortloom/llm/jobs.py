@@ -36,6 +36,7 @@ CURRICULUM = ((6.0, 5.0, 4.0), (2.0, 2.0, 2.0), (0.5, 1.0, 1.5))
 TOKENIZER = "byte_bpe_50k.json"
 
 KEY_SETTING = "spark.cohortloom.pseudonym.secret"
+KEY_VARIABLE = "COHORTLOOM_PSEUDONYM_SECRET"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -137,9 +138,9 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymise_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every text with pseudonyms for its personal data, by the given or configured key."""
-    key = key or spark.conf.get(KEY_SETTING, None)
+    key = key or spark.conf.get(KEY_SETTING, None) or os.environ.get(KEY_VARIABLE)
     if not key:
-        raise ValueError(f"pseudonyms need a key: set {KEY_SETTING}")
+        raise ValueError(f"pseudonyms need a key: set {KEY_SETTING} or {KEY_VARIABLE}")
     masked = pseudonymise(read_table(spark, data_dir, "documents"), key)
     kinds = F.array_join("kinds", ",").alias("kinds")
     return masked.select("doc_id", "text", "n_pseudonyms", kinds)

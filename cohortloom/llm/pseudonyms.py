@@ -26,8 +26,8 @@ FEISTEL_STEPS = 10
 _BEFORE = r"(?<![0-9A-Za-z])(?<!\d\.)"
 _AFTER = r"(?:(?![0-9A-Za-z])(?!\.\d)|(?=T\d\d:))"
 
-# No value has as many signs, with the few after it that show where it ends.
-_LONGEST_VALUE = 610
+# Of the values that could start at one place, none ends so many signs after the first format's.
+_FURTHER_SIGNS = 64
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -56,7 +56,8 @@ def _substituted(docs: DataFrame, key: str, formats: Sequence[Format], direction
     if not key:
         raise ValueError("pseudonyms need a key")
     secret = f"secret:{sha256(key.encode()).hexdigest()}"
-    start = f"{_BEFORE}(?=(?:{'|'.join(form.pattern for form in formats)}){_AFTER})"
+    candidate = f"(?:{'|'.join(form.pattern for form in formats)}){_AFTER}"
+    start = f"{_BEFORE}(?=({candidate}.{{0,{_FURTHER_SIGNS}}}+))"
 
     def by_format(match: Column, outcome: Callable[[Format], Column]) -> Column:
         return F.coalesce(
@@ -90,7 +91,7 @@ def _substituted(docs: DataFrame, key: str, formats: Sequence[Format], direction
     # The blank gives even a text that starts with a value a piece before it.
     padded = F.when(F.col("text").rlike("[0-9@]"), F.concat(F.lit(" "), "text"))
     pieces = F.col("pieces")
-    ahead = F.regexp_extract_all("text", F.lit(f"{start}(?=(.{{1,{_LONGEST_VALUE}}}+))"), 1)
+    ahead = F.regexp_extract_all("text", F.lit(start), 1)
     matches = _without_overlaps(pieces, F.transform(F.array_prepend(ahead, ""), recognise))
     for step in (take_apart, permute):
         matches = F.transform(matches, step)

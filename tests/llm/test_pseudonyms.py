@@ -204,7 +204,8 @@ def test_round_trip_with_odd_rows(spark):
     assert rows_of(reidentify(documents(spark, changed), KEY), "doc_id", "text") == Counter(rows)
 
 
-def test_no_documents_and_no_key(spark, sample_dir):
+def test_no_documents_and_no_key(spark, sample_dir, monkeypatch):
+    monkeypatch.delenv(jobs.KEY_VARIABLE, raising=False)
     assert pseudonymise(documents(spark, []), KEY).collect() == []
     with pytest.raises(ValueError, match="need a key"):
         pseudonymise(documents(spark, []), "")
