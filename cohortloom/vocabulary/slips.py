@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import count
+from itertools import combinations, count
 
 from cohortloom.vocabulary.rules import Vocabulary
 
@@ -22,17 +22,20 @@ def forgiving_slips(vocabulary: Vocabulary) -> Vocabulary:
     """
     plain = [rule for rule in vocabulary.rules if rule.tested == "term" and rule.is_literal]
     patterns = {rule.pattern for rule in plain}
-    known, meanings = "\n".join([*patterns, *vocabulary.labels]), defaultdict(set)
+    meanings = defaultdict(set)
     for pattern in patterns:
         for slip in slips_of(pattern):
             meanings[slip].add(pattern)
+    for known in patterns.union(vocabulary.labels):
+        for start, end in combinations(range(len(known) + 1), 2):
+            meanings.pop(known[start:end], None)
 
     new_ids = count(max((rule.rule_id for rule in vocabulary.rules), default=0) + 1)
     added = [
         replace(rule, rule_id=next(new_ids), pattern=slip)
         for rule in plain
         for slip in sorted(set(slips_of(rule.pattern)))
-        if len(meanings[slip]) == 1 and slip not in known
+        if len(meanings[slip]) == 1
     ]
     return Vocabulary([*vocabulary.rules, *added])
 
