@@ -71,7 +71,9 @@ def remove_shared_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) ->
         }
     )
     spared = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    remainder = F.array_join(F.transform(spared, lambda place: lines[place]), "\n")
+    # Unless the lines are bound first, a later filter on the text splits it again for every line.
+    kept = F.transform(F.array(lines), lambda own: F.transform(spared, lambda place: own[place]))
+    remainder = F.array_join(kept[0], "\n")
     return corpus.restore(
         rows,
         text=F.when(F.size(removed) > 0, remainder).otherwise(text),
