@@ -29,6 +29,7 @@ from cohortloom.quality import (
     flag_losses,
     joint_outliers,
     measurements,
+    mixed_units,
     profile,
     repeats,
     units,
@@ -87,6 +88,7 @@ JOBS_BY_TOPIC = {
         measurements.measurement_rejects,
         measurements.approx_trim_limits,
         units.site_unit_factors,
+        mixed_units.site_unit_mixtures,
         joint_outliers.joint_vital_outliers,
         durations.recorded_durations,
         flag_losses.flag_missingness,

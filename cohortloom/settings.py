@@ -50,6 +50,8 @@ class Settings:
         session_gap_minutes: The longest pause within one session of data entry.
         lateness_days: How far a record may lag behind the newest one and still be on time.
         unit_minimum: Results that a site needs for its unit of a test to be judged.
+        mixed_share: The share of a site's results that must be in other units than its main one,
+            and number ``unit_minimum``, for the site to count as using several.
         release_group_size: How many released subjects must be alike in place, time, age and sex.
     """
 
@@ -76,6 +78,7 @@ class Settings:
     session_gap_minutes: int = 30
     lateness_days: int = 14
     unit_minimum: int = 5
+    mixed_share: float = 0.05
     release_group_size: int = 10
 
     @property
