@@ -7,9 +7,14 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cohortloom.functions.quoting import quoted
 from cohortloom.sources.locations import materialise
 
+# A file's offset takes about 50 bytes in every executor.
+BROADCAST_FILES = 2_000_000
+
 
 def stored_position(rows: DataFrame) -> Column:
     """A value that differs for every row, exact copies included, and sorts rows as they are stored.
@@ -26,7 +31,44 @@ def stored_position(rows: DataFrame) -> Column:
         return F.monotonically_increasing_id()
     path = source["file_path"]
     # Spark pads the numbers of its part files to five digits only.
-    return F.struct(F.length(path).alias("length"), path.alias("path"), source["row_index"])
+    return F.struct(
+        F.length(path).alias("length"), path.alias("path"), source["row_index"].alias("row_index")
+    )
+
+
+def with_sorted_place(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """Range-sort the rows, and add numbers that rise with the order, one by one within a task."""
+    return rows.orderBy(order).withColumn(name, F.monotonically_increasing_id())
+
+
+def with_stored_place(rows: DataFrame, name: str) -> DataFrame:
+    """Add numbers that rise with ``stored_position``, and one by one over long stretches of rows.
+
+    Whole Parquet files are numbered where they lie, from the count of rows in the files before
+    them. Any other rows, such as those left by a filter, are range-sorted.
+    """
+    position = stored_position(rows)
+    if not isinstance(rows.select(position).schema[0].dataType, StructType):
+        return with_sorted_place(rows, name, position)
+    n_rows, index = F.col("n_rows"), F.col("row_index")
+    files = materialise(
+        rows.select(position.alias("position"))
+        .select("position.*")
+        .groupBy("length", "path")
+        .agg(F.count("*").alias("n_rows"), F.max(index).alias("last"), F.sum(index).alias("sum"))
+    )
+    is_whole = (F.col("last") == n_rows - 1) & (2 * F.col("sum") == n_rows * (n_rows - 1))
+    n_files, n_whole = files.agg(F.count("*"), F.count_if(is_whole)).first()
+    if n_whole < n_files or n_files > BROADCAST_FILES:
+        return with_sorted_place(rows, name, position)
+    offsets = with_total_before(files, "offset", n_rows, ["length", "path"]).select(
+        F.xxhash64("path").alias("file"), "offset"
+    )
+    joined = rows.join(F.broadcast(offsets), F.xxhash64(position["path"]) == offsets["file"])
+    return joined.select(
+        *(rows[quoted(column)] for column in rows.columns if column.lower() != name.lower()),
+        (offsets["offset"] + position["row_index"]).alias(name),
+    )
 
 
 def with_total_before(

@@ -79,7 +79,8 @@ def test_a_small_site_gets_no_verdict(planted):
 
 def test_equal_lone_and_unusable_results(run_job):
     typed = [("WBC", "5")] * 6 + [("CRP", "1e-320"), ("ALT", "0"), ("ALT", None), (None, "3")]
-    found = run_job("site_unit_mixtures", lab_results=records("lbtestcd lborres", *typed, usubjid=""))
+    results = records("lbtestcd lborres", *typed, usubjid="")
+    found = run_job("site_unit_mixtures", lab_results=results)
     columns = "lbtestcd n_values main_factor n_stray is_mixed"
     assert_rows(found, columns, ("WBC", 6, 1.0, 0, False), ("CRP", 1, None, 0, None))
 
