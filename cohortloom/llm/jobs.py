@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def encode_tokens(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def stored_tokens(
-    docs: DataFrame, folder: str | None = None, order: Column | None = None
+    docs: DataFrame, folder: str | None = None, order: Literal["stored"] | None = None
 ) -> DataFrame:
     """Write token files, in scratch unless a folder is given; per document its place and checksum.
 

@@ -21,7 +21,7 @@ from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
-from typing import Any, BinaryIO
+from typing import Any, BinaryIO, Literal
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ from cohortloom.llm import stream_vbyte
 from cohortloom.llm.batches import chunk_slices, map_batches, with_text_value
 from cohortloom.llm.corpus import document_key
 from cohortloom.llm.tokenising import encoder_for
-from cohortloom.operators.ordering import with_total_before
+from cohortloom.operators.ordering import with_sorted_place, with_stored_place, with_total_before
 from cohortloom.sources.files import open_file, publish_file
 from cohortloom.sources.locations import Location, materialise, released_scratch
 
@@ -52,31 +52,26 @@ def write_tokens(
     tokenizer_file: str | Path,
     *,
     end_id: int = 0,
-    order: Column | None = None,
+    order: Column | Literal["stored"] | None = None,
 ) -> None:
     """Encode every row's whole text, add ``end_id``, and write the ids to a new or empty folder.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, which only this machine needs.
     No other special token is added. Rows are written by ascending ``order``, by default ``doc_id``
-    with null last. A null or empty text is just the end id, a repeated row is written again, and an
-    empty table gives an empty index.
+    with null last. For a table as read from Parquet, "stored" keeps its order and shuffles no text.
+    A null or empty text is just the end id, a repeated row is written again, and an empty table
+    gives an empty index.
     """
     target = Location(docs.sparkSession, folder)
     target.claim_folder()
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = encoder_for(definition, end_id)
-    ordered = docs.select(
-        (document_key() if order is None else order).alias("order"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        "text",
-    ).orderBy("order")
-    encoded = with_text_value(
-        ordered, "ids", lambda texts: encoder_for(definition, end_id).encode(texts), "binary"
-    )
     with released_scratch():
-        # The places rise with the order, and are consecutive within each sorted range.
-        place = F.monotonically_increasing_id().alias("place")
-        rows = materialise(encoded.select(place, "doc_id", "ids"))
+        placed = _placed(docs, order).select("place", F.col("doc_id").cast("bigint"), "text")
+        encoded = with_text_value(
+            placed, "ids", lambda texts: encoder_for(definition, end_id).encode(texts), "binary"
+        )
+        rows = materialise(encoded.drop("text"))
         by_rank = _ids_by_frequency(rows, encoder.id_type, encoder.n_ids)
         (target / _RANKS).write_bytes(by_rank.tobytes())
         task = partial(
@@ -105,6 +100,16 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _placed(docs: DataFrame, order: Column | Literal["stored"] | None) -> DataFrame:
+    """The rows with a ``place`` that rises with the order. Each unbroken run becomes a file."""
+    if isinstance(order, str):
+        if order != "stored":
+            raise ValueError(f'order must be a column or "stored", not {order!r}')
+        return with_stored_place(docs, "place")
+    keyed = docs.select((document_key() if order is None else order).alias("key"), "doc_id", "text")
+    return with_sorted_place(keyed, "place", F.col("key"))
+
+
 def _ids_by_frequency(rows: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     """All ids of the vocabulary, the most frequent first and ties by id."""
 

@@ -92,6 +92,18 @@ def test_another_order_and_damage(spark, tmp_path):
             read_tokens(spark, str(tmp_path)).collect()
 
 
+def test_stored_order_with_clashing_columns(spark, tmp_path):
+    docs = documents(spark, [(no, "some words") for no in [*range(30), 7]])
+    docs = docs.withColumns({name: F.lit("x") for name in ("place", "file", "offset", "ids")})
+    falling = F.desc("doc_id")
+    table = str(tmp_path / "docs")
+    docs.repartitionByRange(4, falling).sortWithinPartitions(falling).write.parquet(table)
+    folder = str(tmp_path / "tokens")
+    write_tokens(spark.read.parquet(table), folder, tokenizer_file(), order="stored")
+    found = sorted(read_tokens(spark, folder).select("start", "doc_id").collect())
+    assert found == [(3 * no, doc_id) for no, doc_id in enumerate(sorted([*range(30), 7])[::-1])]
+
+
 def test_no_documents(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), tokenizer_file())
     assert read_tokens(spark, str(tmp_path)).collect() == []
