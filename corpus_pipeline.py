@@ -25,7 +25,6 @@ from cohortloom.llm.decontamination import drop_contaminated
 from cohortloom.llm.mixing import mix_sources, rotating_schedules
 from cohortloom.llm.quality import drop_low_quality
 from cohortloom.llm.simhash import drop_near_duplicates
-from cohortloom.operators.ordering import stored_position
 from cohortloom.session import open_session
 from cohortloom.sources.locations import materialise_outcome
 
@@ -56,7 +55,7 @@ def tokenise(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write token files in the order in which the rows are stored, and list what the files hold."""
-    return jobs.stored_tokens(docs, folder, order=stored_position(docs))
+    return jobs.stored_tokens(docs, folder, order="stored")
 
 
 STAGES = [
