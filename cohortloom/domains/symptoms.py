@@ -219,7 +219,8 @@ def comorbidity_table(
 ) -> DataFrame:
     """Store the wide table of earlier illnesses; return it with its flags folded."""
     answers = load_table_answers(Delivery(spark, data_dir), settings)
-    table = comorbidity_columns(materialise(answers.where(F.col("sacat") == HISTORY)), settings)
+    history = answers.where(F.col("sacat") == HISTORY).drop("rec_id", "sapresp", "sastdy")
+    table = comorbidity_columns(materialise(history), settings)
     return fold_flags(TableStore.open(spark, data_dir, store_dir).write("comorbidity_table", table))
 
 
