@@ -2,9 +2,10 @@
 
 Texts are compared as words: runs of ASCII letters and digits and of anything beyond ASCII, with A
 to Z in lower case. The hashes of the benchmark's windows are broadcast, and every position of every
-document probes that set where the document lies. Only the hits move on, to be verified word by word
-against the windows themselves. A benchmark with more windows than one broadcast may have is taken
-in several parts, one scan each.
+document probes that set where the document lies: once for a whole window, and for a shorter one
+only if an item of that length begins with the word there. Only the hits move on, to be verified
+word by word against the windows themselves. A benchmark with more windows than one broadcast may
+have is taken in several parts, one scan each.
 """
 
 from __future__ import annotations
@@ -92,18 +93,19 @@ def _findings(
 ) -> DataFrame:
     """Per document ``n_words``, ``hit_words`` and ``item_ids``."""
     windows = materialise(_benchmark_windows(benchmark, window))
-    n_windows, lengths = windows.agg(F.count("*"), F.collect_set(F.size("window"))).first()
-    n_parts = max(1, math.ceil(n_windows / broadcast_hashes))
-
-    tries = (F.struct(_hash_of_words_from_here(n), F.lit(n)) for n in sorted(lengths or [window]))
-    probes = _positions(corpus.rows, "doc", window).select(
-        "*", F.inline(F.array(*tries)).alias("probe", "length")
-    )
-    # The parts run one after another, so that only one broadcast is needed at a time.
-    suspects = union_all(
-        materialise(_suspects(probes, windows.where(F.pmod("hash", n_parts) == part)))
-        for part in range(n_parts)
-    )
+    is_short = F.size("window") < window
+    n_windows, n_short = windows.agg(F.count("*"), F.count_if(is_short)).first()
+    # A short window has the hash of its first word broadcast too.
+    n_parts = max(1, math.ceil((n_windows + n_short) / broadcast_hashes))
+    positions = _positions(corpus.rows, "doc", window)
+
+    def suspects_of(part: int) -> DataFrame:
+        own = windows.where(F.pmod("hash", n_parts) == part)
+        probes = _probes(positions, window, own.where(is_short) if n_short else None)
+        return materialise(_suspects(probes, own))
+
+    # The parts run one after another, so that only one is broadcast at a time.
+    suspects = union_all(map(suspects_of, range(n_parts)))
     verified = Lookup(windows.drop("hash"), ["window"]).join_to(
         suspects.where(F.col("window").isNotNull()), "inner", spread_by=F.struct("doc", "place")
     )
@@ -166,6 +168,23 @@ def _hash_of_words_from_here(length: int) -> Column:
     return F.xxhash64(*(F.get("words", F.col("here") + step) for step in range(length)))
 
 
+def _probes(positions: DataFrame, window: int, short_windows: DataFrame | None) -> DataFrame:
+    """Each position with every ``length`` worth trying there, and that many words' ``probe``."""
+    if short_windows is None:
+        return positions.withColumns(
+            {"length": F.lit(window), "probe": _hash_of_words_from_here(window)}
+        )
+    openers = short_windows.groupBy(F.xxhash64(F.get("window", 0)).alias("opener")).agg(
+        F.array_append(F.collect_set(F.size("window")), window).alias("lengths")
+    )
+    # An array has the same hash as its elements given one by one.
+    return (
+        positions.join(F.broadcast(openers), _hash_of_words_from_here(1) == F.col("opener"), "left")
+        .withColumn("length", F.explode(F.coalesce("lengths", F.lit([window]))))
+        .withColumn("probe", F.xxhash64(F.slice("words", F.col("here") + 1, F.col("length"))))
+    )
+
+
 def _suspects(probes: DataFrame, windows: DataFrame) -> DataFrame:
     """The ``window`` of words wherever a hash is known, and each text's start for its length."""
     hashes = windows.select("hash")

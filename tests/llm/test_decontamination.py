@@ -61,6 +61,19 @@ def test_long_short_and_odd_items(spark, request, broadcast_hashes):
     assert rows_of(found, *columns) == Counter(brute_force(rows, items))
 
 
+def test_items_of_every_length_that_begin_alike(spark):
+    chance = random.Random(2)
+
+    def text(n_words):
+        return " ".join(chance.choices("abc", k=n_words))
+
+    items = [(no, text(no % 12 + 1)) for no in range(30)]
+    rows = [(no, text(no % 14)) for no in range(60)] + [(60, text(3_000)), (61, "d " * 20)]
+    found = with_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    columns = ("doc_id", "n_words", "n_hit", "hit_words", "item_ids", "contaminated")
+    assert rows_of(found, *columns) == Counter(brute_force(rows, items))
+
+
 def test_spans_or_documents_go(spark):
     rows = [(1, "« Keep this: THE secret, answer! And this."), (2, "--the secret answer")]
     docs = documents(spark, [*rows, (3, None), (4, "the secret"), (4, "the secret")])
