@@ -4,6 +4,10 @@ Exact rules are found by hashing the term. Each regex rule is filed under its *a
 of which every match must hold one. An Aho-Corasick automaton finds all anchors in a single reading
 of the term, and only their rules are tried. One index serves all passes.
 
+A *portable* pattern means the same in Python as in Spark, and is tried on the spot. Any other is
+only shortlisted by its anchors, and Spark confirms it: on each row's own term and category, and
+once on every label, which is all that a term can become. So no result depends on the index.
+
 The rows stay where they are: each task recodes the distinct terms of its own Arrow batches.
 """
 
@@ -11,9 +15,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict, deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -21,90 +26,118 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from cohortloom.sources.literal import literal_table
 from cohortloom.vocabulary.rules import Rule, Vocabulary
 from cohortloom.workers import ship_package
 
 _REMEMBERED_TEXTS = 4096
+_SIDES = ("term", "category")
 
 # An escape, a class, the opening of a special group, a counted repeat, or any single character.
 _TOKEN = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\(\?<?[:=!]|\{[\d,]*\}|.", re.DOTALL)
 # Flags and character codes, after which plain text no longer stands for itself.
 _OBSCURE = re.compile(r"\(\?(?!<?[:=!])|\\[^\W_bBdDsSwW]")
+_PORTABLE = re.compile(
+    r"""(?:
+        (?: \\[\W_dDsSwW]                                           # an escaped sign or shorthand,
+          | \[(?!\^?\]) (?:\\\W|(?!&&|--|~~|\|\|)[^\[\]\\])+ \]     # a class of signs and ranges,
+          | [^$\\\[{?*+(|^]                                         # a sign, dot or group's end,
+        ) (?:[?*+]|\{\d+(?:,\d*)?\})?                               # each with at most one repeat
+      | \((?:\?[:=!])?                                              # a group's or lookahead's start
+      | [|^]
+    )*""",
+    re.VERBOSE,
+)
 # What a dot matches in Spark, which knows more line breaks than Python does.
 _ANY = "[^\n\r\x85\u2028\u2029]"
 
 
 class IndexedVocabulary(Vocabulary):
-    """A vocabulary that looks its rules up instead of trying them all.
-
-    Patterns must keep to the syntax that Spark and Python share.
-    """
+    """A vocabulary that looks its rules up instead of trying them all."""
 
     def recode(self, term: Column, category: Column | None = None) -> Column:
-        return self._per_distinct(RuleIndex.label, "string", term, category)
+        return self._answer(RuleIndex.label, "string", term, category)
 
     def trace(self, term: Column, category: Column | None = None) -> Column:
         traced = "struct<label: string, matches: array<array<bigint>>>"
-        return self._per_distinct(RuleIndex.trace, traced, term, category)
+        return self._answer(RuleIndex.trace, traced, term, category)
 
     def knows(self, term: Column) -> Column:
-        return self._per_distinct(RuleIndex.knows, "boolean", term, None)
+        return self._answer(RuleIndex.knows, "boolean", term, None)
+
+    def _answer(self, ask: Callable, ddl: str, term: Column, category: Column | None) -> Column:
+        if category is None or not self.tests_category:
+            category = F.lit(None).cast("string")
+        confirmed = [self._confirmed(term, category)] if self._shortlist else []
+        return _per_distinct(self._index, ask, ddl, term, category, *confirmed)
+
+    def _confirmed(self, term: Column, category: Column) -> Column:
+        """The numbers of the rules that are not portable and match."""
+
+        def verdict(rule: Column, texts: Column) -> Column:
+            return F.when(F.regexp_like(texts[rule["side"]], rule["pattern"]), rule["no"])
+
+        listed = "array<struct<no: int, side: int, pattern: string>>"
+        candidates = _per_distinct(self._shortlist, Shortlist.candidates, listed, term, category)
+        # The texts come as an argument, since a lambda may not refer to anything made in Python.
+        texts = F.array_repeat(F.array(term, category), F.size(candidates))
+        return F.array_compact(F.zip_with(candidates, texts, verdict))
 
     @cached_property
-    def _shared(self) -> Broadcast:
-        """The rules on every executor. Each worker indexes them once, for all its tasks."""
-        spark = SparkSession.active()
-        ship_package(spark)
-        return spark.sparkContext.broadcast(RuleIndex(self.rules))
-
-    def _per_distinct(
-        self, ask: Callable, ddl_type: str, term: Column, category: Column | None
-    ) -> Column:
-        shared, kind = self._shared, DataType.fromDDL(ddl_type)
-        arrow_kind = to_arrow_type(kind)
-
-        @F.arrow_udf(kind)
-        def answer(terms: pa.Array, categories: pa.Array) -> pa.Array:
-            terms, categories = (texts.dictionary_encode("encode") for texts in (terms, categories))
-            texts, kinds = terms.dictionary.to_pylist(), categories.dictionary.to_pylist()
-            numbers = terms.indices.to_numpy().astype("int64") * len(kinds)
-            pairs = pa.array(numbers + categories.indices.to_numpy()).dictionary_encode()
-            asked = (divmod(pair, len(kinds)) for pair in pairs.dictionary.to_pylist())
-            answers = [ask(shared.value, texts[text], kinds[of]) for text, of in asked]
-            return pa.array(answers, arrow_kind).take(pairs.indices)
-
-        is_tested = category is not None and self.tests_category
-        return answer(term, category if is_tested else F.lit(None).cast("string"))
+    def _shortlist(self) -> Broadcast | None:
+        rules = {no: rule for no, rule in enumerate(self.rules) if not is_portable(rule)}
+        return _on_every_executor(Shortlist(rules)) if rules else None
+
+    @cached_property
+    def _index(self) -> Broadcast:
+        on_labels = {}
+        if self._shortlist:
+            labels = literal_table(SparkSession.active(), zip(self.labels), "label string")
+            confirmed = self._confirmed(F.col("label"), F.lit(None).cast("string"))
+            on_labels = dict(labels.select("label", confirmed).collect())
+        return _on_every_executor(RuleIndex(self.rules, on_labels))
 
 
 class RuleIndex:
-    """Rules in the order in which they are tried, as a task applies them to single terms."""
+    """Rules in the order in which they are tried, as a task applies them to single terms.
 
-    def __init__(self, rules: Sequence[Rule]):
-        self._rules = rules
+    Of the rules that are not portable it is told the numbers of those that match: ``on_labels`` for
+    each label, and ``confirmed`` for the term and category that it is asked about.
+    """
+
+    def __init__(self, rules: Sequence[Rule], on_labels: Mapping[str, list[int]] | None = None):
+        self._rules, self._on_labels = rules, on_labels or {}
 
-    def trace(self, term: str | None, category: str | None) -> tuple[str | None, list[list[int]]]:
+    def trace(
+        self, term: str | None, category: str | None, confirmed: Sequence[int] = ()
+    ) -> tuple[str | None, list[list[int]]]:
         """The label, and the ids of the rules that matched in each pass in which any did."""
         matches, last_pass = [], -float("inf")
+        on_category = [no for no in confirmed if self._rules[no].tested == "category"]
         while True:
-            found = (self._rules[no] for no in self._matching(term, category))
+            found = (self._rules[no] for no in self._matching(term, category, confirmed))
             ahead = [rule for rule in found if rule.pass_no > last_pass]
             if not ahead:
                 return term, matches
             term, last_pass = ahead[0].label, ahead[0].pass_no
+            confirmed = [*self._on_labels.get(term, ()), *on_category]
             matches.append([rule.rule_id for rule in ahead if rule.pass_no == last_pass])
 
-    def label(self, term: str | None, category: str | None) -> str | None:
+    def label(
+        self, term: str | None, category: str | None, confirmed: Sequence[int] = ()
+    ) -> str | None:
         """The term after all passes."""
-        return self.trace(term, category)[0]
+        return self.trace(term, category, confirmed)[0]
 
-    def knows(self, term: str | None, category: str | None) -> bool:
+    def knows(self, term: str | None, category: str | None, confirmed: Sequence[int] = ()) -> bool:
         """Whether the term is a label, or any rule matches."""
-        return term in self._labels or bool(self._matching(term, category))
+        return term in self._labels or bool(self._matching(term, category, confirmed))
 
-    def _matching(self, term: str | None, category: str | None) -> list[int]:
+    def _matching(
+        self, term: str | None, category: str | None, confirmed: Sequence[int]
+    ) -> list[int]:
         by_term, by_category = self._finders
-        return sorted(by_term(term) + by_category(category))
+        return sorted([*by_term(term), *by_category(category), *confirmed])
 
     @cached_property
     def _labels(self) -> set[str]:
@@ -112,12 +145,40 @@ class RuleIndex:
 
     @cached_property
     def _finders(self) -> list[Callable[[str | None], list[int]]]:
-        return [_finder(self._rules, tested) for tested in ("term", "category")]
+        portable = {no: rule for no, rule in enumerate(self._rules) if is_portable(rule)}
+        return [_finder(rules) for rules in _by_side(portable)]
+
+
+class Shortlist:
+    """Numbered regex rules, of which a task picks those that are worth trying on a row."""
+
+    def __init__(self, rules: Mapping[int, Rule]):
+        self._rules = rules
+
+    def candidates(self, *texts: str | None) -> list[tuple[int, int, str]]:
+        """For a term and a category: each rule's number, which of them it tests, its pattern."""
+        return [
+            (no, side, self._rules[no].pattern)
+            for side, text in enumerate(texts)
+            if text is not None
+            for no in self._sieves[side](text)
+        ]
+
+    @cached_property
+    def _sieves(self) -> list[Callable[[str], set[int]]]:
+        return [_sieve(rules) for rules in _by_side(self._rules)]
+
+
+def is_portable(rule: Rule) -> bool:
+    """Whether Python is sure to match a rule just as Spark does."""
+    return rule.is_literal or _PORTABLE.fullmatch(rule.pattern) is not None
 
 
 def anchors(pattern: str) -> set[str]:
     """Texts of which every match holds at least one. The empty text says that there are none."""
-    return {""} if _OBSCURE.search(pattern) else _anchors_of_group(deque(_TOKEN.findall(pattern)))
+    tokens = _TOKEN.findall(pattern)
+    nests_classes = any(token.startswith("[") and "[" in token[1:] for token in tokens)
+    return {""} if nests_classes or _OBSCURE.search(pattern) else _anchors_of_group(deque(tokens))
 
 
 def _anchors_of_group(tokens: deque[str]) -> set[str]:
@@ -139,24 +200,40 @@ def _anchors_of_group(tokens: deque[str]) -> set[str]:
             return found
 
 
-def _finder(rules: Sequence[Rule], tested: str) -> Callable[[str | None], list[int]]:
-    """A function from a term, or a category, to the numbers of the rules that match it."""
+def _by_side(rules: Mapping[int, Rule]) -> list[dict[int, Rule]]:
+    return [{no: rule for no, rule in rules.items() if rule.tested == side} for side in _SIDES]
+
+
+def _sieve(rules: Mapping[int, Rule]) -> Callable[[str], set[int]]:
+    """A function from a text to the numbers of the regex rules of which it holds an anchor."""
     # Only large vocabularies need this package.
     import ahocorasick
 
-    exact, anchored, searches = defaultdict(list), defaultdict(list), {}
-    for no, rule in enumerate(rules):
-        if rule.tested == tested and rule.match_kind == "exact":
-            exact[rule.pattern].append(no)
-        elif rule.tested == tested:
-            for anchor in [rule.pattern] if rule.is_literal else anchors(rule.pattern):
-                anchored[anchor].append(no)
+    anchored = defaultdict(list)
+    for no, rule in rules.items():
+        for anchor in [rule.pattern] if rule.is_literal else anchors(rule.pattern):
+            anchored[anchor].append(no)
     always, automaton = anchored.pop("", []), ahocorasick.Automaton()
     for anchor, numbers in anchored.items():
         automaton.add_word(anchor, numbers)
     automaton.make_automaton()
 
-    def is_confirmed(no: int, text: str) -> bool:
+    def sift(text: str) -> set[int]:
+        hits = automaton.iter(text) if anchored else ()
+        return {no for _, numbers in hits for no in numbers}.union(always)
+
+    return sift
+
+
+def _finder(rules: Mapping[int, Rule]) -> Callable[[str | None], list[int]]:
+    """A function from a text to the numbers of the portable rules that match it."""
+    exact, searches = defaultdict(list), {}
+    for no, rule in rules.items():
+        if rule.match_kind == "exact":
+            exact[rule.pattern].append(no)
+    sift = _sieve({no: rule for no, rule in rules.items() if rule.match_kind == "regex"})
+
+    def is_found(no: int, text: str) -> bool:
         if no not in searches:
             tokens = _TOKEN.findall(rules[no].pattern)
             searches[no] = re.compile("".join(_ANY if t == "." else t for t in tokens), re.ASCII)
@@ -166,8 +243,32 @@ def _finder(rules: Sequence[Rule], tested: str) -> Callable[[str | None], list[i
     def find(text: str | None) -> list[int]:
         if text is None:
             return []
-        hits = automaton.iter(text) if anchored else ()
-        candidates = {no for _, numbers in hits for no in numbers}.union(always)
-        return [*exact.get(text, ()), *(no for no in candidates if is_confirmed(no, text))]
+        return [*exact.get(text, ()), *(no for no in sift(text) if is_found(no, text))]
 
     return find
+
+
+def _on_every_executor(index: RuleIndex | Shortlist) -> Broadcast:
+    """Send only the rules. Each worker indexes them once, for all its tasks."""
+    spark = SparkSession.active()
+    ship_package(spark)
+    return spark.sparkContext.broadcast(index)
+
+
+def _per_distinct(
+    index: Broadcast, ask: Callable, ddl: str, term: Column, category: Column, *derived: Column
+) -> Column:
+    """Ask an index once per batch about each term and category, and what is ``derived`` of them."""
+    kind = DataType.fromDDL(ddl)
+    arrow_kind = to_arrow_type(kind)
+
+    @F.arrow_udf(kind)
+    def answer(*columns: pa.Array) -> pa.Array:
+        terms, categories = (texts.dictionary_encode("encode") for texts in columns[:2])
+        pairs = terms.indices.to_numpy().astype(np.int64) * len(categories.dictionary)
+        pairs += categories.indices.to_numpy()
+        _, firsts, places = np.unique(pairs, return_index=True, return_inverse=True)
+        asked = zip(*(column.take(firsts).to_pylist() for column in columns))
+        return pa.array([ask(index.value, *row) for row in asked], arrow_kind).take(places)
+
+    return answer(term, category, *derived)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cohortloom.settings import DEFAULTS
 from cohortloom.sources.literal import literal_table
 from cohortloom.vocabulary import indexed, loading
 from cohortloom.vocabulary.charts import recode_chart_terms
-from cohortloom.vocabulary.indexed import IndexedVocabulary, RuleIndex, anchors
+from cohortloom.vocabulary.indexed import IndexedVocabulary, RuleIndex, Shortlist, anchors
 from cohortloom.vocabulary.loading import builtin_vocabularies
 from cohortloom.vocabulary.rules import Rule, Vocabulary
 from cohortloom.vocabulary.slips import forgiving_slips
@@ -110,6 +111,32 @@ def test_indexed_rules_do_what_chained_ones_do(spark):
     assert applied(spark, IndexedVocabulary(some), pairs) == applied(spark, Vocabulary(some), pairs)
 
 
+def test_patterns_that_python_reads_otherwise_keep_their_meaning(spark):
+    patterns = ["B$", r"B\Z", r"B\z", r"\bB", r"\p{Lu}B", r"\QA.B\E", r"A\hB", r"A\RB", r"A\vB"]
+    patterns += ["(?s)A.B", "(?m)^B", "A(?i)b", "(?iu)é", "(?<twice>B)\\k<twice>", "(?<=A|A )B"]
+    patterns += ["[A-Z&&[^A]]B", "[É[A]]B", "[^][A]]B", "A{1}{2}", "B?+B", r"[\d-B]", "(?<=^.)B"]
+    texts = ["", "B", "AB", "BB", "AA", "A B", "A.B", "A\nB", "A\r\nB", "B\r\n", "B\n", "ÉB", "😷B"]
+    # In the first pass every pattern meets every text, and in the later ones labels and categories.
+    places = [(0, "term"), (1, "term"), (2, "category"), (3, "term")]
+    some = [
+        Rule(no, pass_no, tested, "regex", pattern, texts[no % len(texts)])
+        for no, ((pass_no, tested), pattern) in enumerate(product(places, [*patterns, "A.?B"]))
+    ]
+    pairs = list(product([*texts, "?", None], ["ÉB", "B\r", None]))
+    vocabularies = IndexedVocabulary(some), Vocabulary(some)
+    assert applied(spark, vocabularies[0], pairs) == applied(spark, vocabularies[1], pairs)
+
+    terms = literal_table(spark, zip(texts), "term string")
+    twice = (vocabulary.recode(vocabulary.recode(F.col("term"))) for vocabulary in vocabularies)
+    assert all(found == wanted for found, wanted in terms.select(*twice).collect())
+
+
+def test_spark_confirms_only_the_rules_whose_anchors_a_term_holds():
+    whole_words = (Rule(no, 1, "term", "regex", rf"\bW{no:05d}\b", "HIT") for no in range(20_000))
+    shortlist = Shortlist(dict(enumerate(whole_words)))
+    assert shortlist.candidates("MILD W00042", "W00043") == [(42, 0, r"\bW00042\b")]
+
+
 def test_every_match_holds_an_anchor():
     assert anchors("^FI.VRE|(PYREX|FEBRIL)I?A") == {"VRE", "PYREX", "FEBRIL"}
     assert anchors("(?i)fever") == anchors(r"\x41B") == anchors("(COUGH)?") == {""}
