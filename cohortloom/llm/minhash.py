@@ -28,6 +28,7 @@ from cohortloom.functions.hashing import GOLDEN, mix
 from cohortloom.llm.batches import with_text_value
 from cohortloom.llm.corpus import Corpus, id_of
 from cohortloom.llm.inverted_lists import Criteria
+from cohortloom.llm.leaders import keep_leaders
 from cohortloom.llm.signature_join import linked_components
 from cohortloom.llm.words import Words, window_hashes
 from cohortloom.operators.joins import Lookup, salted_join
@@ -54,12 +55,7 @@ def near_duplicate_classes(
     that is kept. A text without words, or none, has an empty set and is linked with nothing, not
     even with its like.
     """
-    criteria = Criteria(match_threshold(similarity), Fraction(similarity).limit_denominator())
-    corpus = Corpus(docs)
-    classes = materialise_outcome(
-        docs.sparkSession, partial(_with_leaders, corpus.rows, shingle_words, criteria)
-    )
-    return classes.select(
+    return _classes(Corpus(docs), shingle_words, similarity).select(
         id_of(F.col("doc")).alias("doc_id"),
         F.col("size").alias("n_shingles"),
         id_of(F.col("leader")).alias("component_id"),
@@ -67,6 +63,17 @@ def near_duplicate_classes(
     )
 
 
+def drop_similar_documents(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
+) -> DataFrame:
+    """Keep exactly one row of each class: that of the earliest document, once even if repeated.
+
+    The rows keep all their columns. Every document without words is a class of its own, and stays.
+    """
+    corpus = Corpus(docs)
+    return keep_leaders(corpus, _classes(corpus, shingle_words, similarity))
+
+
 def match_threshold(similarity: float) -> int:
     """The most collisions that sets of this similarity fall short of with only ``MISS_CHANCE``."""
     chances = (
@@ -106,6 +113,13 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return (least << 8 | _NUMBERS).view(np.int64)
 
 
+def _classes(corpus: Corpus, shingle_words: int, similarity: float) -> DataFrame:
+    criteria = Criteria(match_threshold(similarity), Fraction(similarity).limit_denominator())
+    return materialise_outcome(
+        corpus.rows.sparkSession, partial(_with_leaders, corpus.rows, shingle_words, criteria)
+    )
+
+
 def _with_leaders(rows: DataFrame, shingle_words: int, criteria: Criteria) -> DataFrame:
     """Every row's ``doc``, the ``size`` of its set and the earliest document of its class."""
     sketch = partial(_sketches, shingle_words=shingle_words)

@@ -15,13 +15,14 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cohortloom.llm.batches import with_text_value
 from cohortloom.llm.corpus import Corpus, id_of
 from cohortloom.llm.hamming import BITS, connecting_links
+from cohortloom.llm.leaders import keep_leaders
 from cohortloom.operators.components import connected_components
 from cohortloom.operators.joins import salted_join
 from cohortloom.sources.locations import materialise, materialise_outcome
@@ -51,23 +52,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group: that of the earliest document, once even if repeated.
-
-    Only the keys of the other documents are joined with the texts, and only repeated rows are
-    ranked.
-    """
+    """Keep exactly one row of each group: that of the earliest document, once even if repeated."""
     corpus = Corpus(docs)
-    members = _with_leaders(corpus, shingle_words, max_distance)
-    counted = members.groupBy("doc", (F.col("doc") == F.col("leader")).alias("leads")).count()
-    doubtful = materialise(counted.where(~F.col("leads") | (F.col("count") > 1)))
-    kept = corpus.rows.join(doubtful.select("doc"), "doc", "left_anti")
-    repeated = doubtful.where("leads").select("doc")
-    if not repeated.isEmpty():
-        among_repeats = Window.partitionBy("doc").orderBy(F.col("others").cast("string"))
-        repeats = corpus.rows.join(repeated, "doc", "left_semi")
-        ranked = repeats.withColumn("no", F.row_number().over(among_repeats))
-        kept = kept.unionByName(ranked.where("no = 1").drop("no"))
-    return corpus.restore(kept)
+    return keep_leaders(corpus, _with_leaders(corpus, shingle_words, max_distance))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -12,7 +12,13 @@ import pytest
 
 from cohortloom.llm import jobs, signature_join
 from cohortloom.llm.inverted_lists import Criteria, SetIndex
-from cohortloom.llm.minhash import COORDINATES, match_threshold, near_duplicate_classes, signatures
+from cohortloom.llm.minhash import (
+    COORDINATES,
+    drop_similar_documents,
+    match_threshold,
+    near_duplicate_classes,
+    signatures,
+)
 from tests.llm.made_up import (
     ODD_DOCUMENTS,
     documents,
@@ -59,6 +65,17 @@ def edited(chance, text, n_edits):
     return " ".join(words)
 
 
+def test_one_whole_row_of_each_class_is_kept(spark):
+    chance = random.Random(5)
+    text, other = prose(chance, 300), prose(chance, 300)
+    rows = [(1, text), (1, text), (2, text), (3, edited(chance, text, 2)), (4, other)]
+    rows += ODD_DOCUMENTS
+    docs = documents(spark, rows)
+    kept = drop_similar_documents(docs)
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == Counter({row for row in rows if row[0] not in (2, 3)})
+
+
 def test_the_boundary_short_texts_and_chains_by_hand(spark):
     words = [f"w{no}" for no in range(30)]
     rows = [(no, " ".join(words[:length])) for no, length in enumerate([19, 23, 28, 15])]
