@@ -47,7 +47,11 @@ IBAN_LENGTHS = {
 # The first digits of calling codes, by the fewest digits that their usual numbers have with them.
 CALLING_CODES = {
     11: "1|7|27|31|33|34|40|41|48|49|61|63|81|84|94",
-    12: "30|39|44|52|54|55|57|58|86|90|91|92|98",
+    12: (
+        "30|39|44|52|54|55|57|58|86|90|91|92|98|212|221|224|233|237|243|244|250|251|254|255|256|"
+        "260|261|351|375|380|420|421|966|992|994|995|996|998"
+    ),
+    13: "225|229|234|880",
 }
 # The same for all other codes.
 FEWEST_PHONE_DIGITS = 10

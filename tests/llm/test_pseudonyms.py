@@ -149,6 +149,13 @@ def test_a_phone_number_leaves_the_next_value_whole(spark):
         assert together == apart.replace(";", "") and kinds[0] == "phone" and len(kinds) == 2
 
 
+def test_a_long_number_in_small_groups_is_replaced_to_its_end(spark):
+    grouped = ["+380 44 123 45 67", "+212 6 12 34 56 78", "+225 01 23 45 67 89"]
+    found = [text for text, _ in masked(spark, grouped + [n.replace(" ", "") for n in grouped])]
+    assert [text.replace(" ", "") for text in found[:3]] == found[3:]
+    assert set(found).isdisjoint(grouped)
+
+
 def test_letters_of_any_script_change_within_it_and_come_back(spark):
     names = ["иван.петров", "Иван.Петров", "山田", "राम", "ΝΊΚΟΣ", "łukasz9", "𠮷田", "\U00010450"]
     texts = [f"{name}@example.org" for name in names]
