@@ -158,6 +158,18 @@ def test_jobs_with_an_index(spark, awkward_dir, awkward_expected, monkeypatch, n
     awkward_expected.check(name, JOBS[name](spark, awkward_dir))
 
 
+def test_whole_word_rules_in_an_indexed_import(spark, monkeypatch, run_job):
+    monkeypatch.setattr(loading, "CHAINED_RULES", 0)
+    # The last term is frequent enough to be recoded once for all its rows.
+    typed = ["Shivers", "hiv+", *["Known HIV"] * (spark.sparkContext.defaultParallelism + 1)]
+    answers = symptom_records("usubjid saterm", *((str(no), term) for no, term in enumerate(typed)))
+    written = rules("SA", (1, "term", "regex", "HIV", "AIDS"))
+    tables = {"symptom_history": answers, "term_rules": written}
+    found = run_job("harmonise_symptom_history", DEFAULTS.corrected(), **tables)
+    wanted = ((str(no), "aids" if no else "shivers") for no in range(len(typed)))
+    assert_rows(found, "usubjid saterm", *wanted)
+
+
 def test_only_unmistakable_slips_are_forgiven(run_job):
     written = rules(
         "SA",
