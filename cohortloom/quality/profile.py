@@ -8,36 +8,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import union_all
+from cohortloom.operators.sieve import bit_of
 from cohortloom.session import side_by_side
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.literal import literal_table
 from cohortloom.sources.schemas import DOMAINS
 
 _MEASURES = ("n_rows", "n_null", "n_blank", "n_distinct", "n_chars")
+_SECOND = 1_000_000
 
 
 def _cell(column_no: int, column: str, kind: str) -> Column:
-    """A value in the one of three slots that holds its type without formatting it as text."""
+    """A value in the one of three slots that holds its type without formatting it as text.
+
+    A time takes two: its seconds, and the microseconds after them.
+    """
     value = F.col(column)
     slots = {"text": "string", "whole": "bigint", "fraction": "double"}
+    held = {kind: value}
     if kind == "date":
-        value, kind = F.unix_date(value).cast("bigint"), "bigint"
+        held = {"bigint": F.unix_date(value)}
     elif kind == "timestamp_ntz":
-        epoch = F.lit("1970-01-01").cast(kind)
-        value, kind = F.timestamp_diff("MICROSECOND", epoch, value), "bigint"
+        time = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast(kind), value)
+        held = {"bigint": F.call_function("div", time, F.lit(_SECOND)), "double": time % _SECOND}
     return F.struct(
         F.lit(column_no).alias("column_no"),
-        *(
-            (value if holds == kind else F.lit(None).cast(holds)).alias(slot)
-            for slot, holds in slots.items()
-        ),
+        *(held.get(holds, F.lit(None)).cast(holds).alias(slot) for slot, holds in slots.items()),
     )
 
 
 def column_profile(delivery: Delivery) -> DataFrame:
     """Per domain table and column: rows, nulls, blanks, distinct values and characters.
 
-    Each table is read once, and equal values are counted together before the shuffle.
+    Each table is read once, and equal values are counted together before the shuffle. Record
+    numbers and times hardly ever repeat, so each run of 64 numbers or seconds is counted as one
+    row, with a bit for each value that occurs.
     """
     columns = [(table, column) for table, schema in DOMAINS.items() for column in schema]
 
@@ -50,14 +55,15 @@ def column_profile(delivery: Delivery) -> DataFrame:
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("fraction").isNull()
     measured = (
         union_all(side_by_side(delivery.spark, (partial(cells, table) for table in DOMAINS)))
+        .withColumns({"bit": bit_of(F.col("whole")), "whole": F.shiftright("whole", 6)})
         .groupBy("column_no", "text", "whole", "fraction")
-        .count()
+        .agg(F.count("*").alias("count"), F.bit_count(F.bit_or("bit")).alias("n_values"))
         .groupBy("column_no")
         .agg(
             F.sum(n).alias("n_rows"),
             F.sum(F.when(is_null, n)).alias("n_null"),
             F.sum(F.when(F.col("text") == "", n)).alias("n_blank"),
-            F.count_if(~is_null).alias("n_distinct"),
+            F.sum(F.when(~is_null, F.coalesce("n_values", F.lit(1)))).alias("n_distinct"),
             F.sum(F.char_length("text") * n).alias("n_chars"),
         )
     )
