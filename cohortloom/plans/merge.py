@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortloom.operators.flags import Pivot, common_flags, flag_names, fold_flags, keep_flags
 from cohortloom.operators.joins import KeyFilter, union_all
 from cohortloom.plans.cohort import STANDING_FLAGS, Cohort
-from cohortloom.session import side_by_side
+from cohortloom.session import in_bounded_tasks, side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.locations import materialise, released_scratch
@@ -165,6 +165,7 @@ def subject_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 @released_scratch()
+@in_bounded_tasks
 def update_subjects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -176,6 +177,7 @@ def update_subjects(
 
 
 @released_scratch()
+@in_bounded_tasks
 def merge_new_pull(
     spark: SparkSession,
     data_dir: str,
