@@ -19,7 +19,7 @@ from cohortloom.plans.cohort import Cohort
 from cohortloom.preparation.outliers import clean
 from cohortloom.preparation.sparse import without_sparse_flags
 from cohortloom.preparation.variables import with_analysis_variables
-from cohortloom.session import configured, once, side_by_side
+from cohortloom.session import configured, in_bounded_tasks, once, side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.buckets import BUCKET_CONF, Buckets
 from cohortloom.sources.delivery import Delivery
@@ -207,9 +207,12 @@ class CohortBuild:
 
 
 def suitable_buckets(delivery: Delivery) -> int:
-    """Enough buckets for every core to have one, and for none to hold too many subjects."""
-    needed = math.ceil(delivery["demographics"].count() / SUBJECTS_PER_BUCKET)
-    return max(needed, delivery.spark.sparkContext.defaultParallelism)
+    """Equally many buckets for every core, and enough for none to hold too many subjects.
+
+    A bucket is one task, so one bucket more than there are cores would double a stage's time.
+    """
+    cores = delivery.spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(delivery["demographics"].count() / SUBJECTS_PER_BUCKET / cores))
 
 
 @released_scratch()
@@ -239,6 +242,7 @@ def assemble_subjects(
 
 
 @released_scratch()
+@in_bounded_tasks
 def assemble_bucketed_subjects(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,7 @@ WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 BOUNDED_JOBS = [
     JOBS["merge_new_pull"],
+    JOBS["assemble_bucketed_subjects"],
 ]
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from cohortloom.operators import flags
+from cohortloom.plans import build
+from cohortloom.sources.delivery import Delivery
 from cohortloom.sources.literal import literal_table
+from tests.made_up import write_delivery
 
 
 @pytest.fixture
@@ -21,3 +24,11 @@ def test_folding_interprets_nothing_per_flag(wide, capsys):
     assert "lambdafunction" not in capsys.readouterr().out
     assert folded.collect() == [("S1", "treat_a;é", "treat_c'\\")]
     assert flags.fold_flags(wide.select("usubjid")).collect() == [("S1", "", "")]
+
+
+def test_every_core_gets_equally_many_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(build, "SUBJECTS_PER_BUCKET", 1)
+    cores = spark.sparkContext.defaultParallelism
+    subjects = [{"usubjid": f"S{no}"} for no in range(cores + 1)]
+    delivery = Delivery(spark, write_delivery(tmp_path, demographics=subjects))
+    assert build.suitable_buckets(delivery) == 2 * cores
