@@ -216,6 +216,7 @@ def suitable_buckets(delivery: Delivery) -> int:
 
 
 @released_scratch()
+@in_bounded_tasks
 def build_cohort(
     spark: SparkSession,
     data_dir: str,

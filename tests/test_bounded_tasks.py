@@ -6,6 +6,7 @@ import pytest
 
 from cohortloom import session
 from cohortloom.jobs import JOBS
+from cohortloom.plans.build import build_cohort
 from cohortloom.sources.delivery import Delivery
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -14,6 +15,7 @@ WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 BOUNDED_JOBS = [
     JOBS["merge_new_pull"],
     JOBS["assemble_bucketed_subjects"],
+    build_cohort,
 ]
 
 

@@ -32,3 +32,12 @@ def test_every_core_gets_equally_many_buckets(spark, tmp_path, monkeypatch):
     subjects = [{"usubjid": f"S{no}"} for no in range(cores + 1)]
     delivery = Delivery(spark, write_delivery(tmp_path, demographics=subjects))
     assert build.suitable_buckets(delivery) == 2 * cores
+
+
+def test_only_known_values_become_rows(wide, capsys):
+    values = flags.Flags.of_table(wide).values
+    values.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert values.collect() == [("S1", "treat_a;é", True), ("S1", "treat_c'\\", False)]
+    for columns in (["usubjid"], ["usubjid", "treat_b"]):
+        assert flags.Flags.of_table(wide.select(*columns)).values.collect() == []
