@@ -16,6 +16,7 @@ BOUNDED_JOBS = [
     JOBS["merge_new_pull"],
     JOBS["assemble_bucketed_subjects"],
     build_cohort,
+    JOBS["release_cohort"],
 ]
 
 
