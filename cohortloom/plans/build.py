@@ -233,6 +233,7 @@ def build_cohort(
 
 
 @released_scratch()
+@in_bounded_tasks
 def assemble_subjects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

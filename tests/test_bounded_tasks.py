@@ -17,6 +17,7 @@ BOUNDED_JOBS = [
     JOBS["assemble_bucketed_subjects"],
     build_cohort,
     JOBS["release_cohort"],
+    JOBS["assemble_subjects"],
 ]
 
 
