@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.joins import Lookup, union_all
@@ -59,10 +59,12 @@ def table_from(documents: DataFrame, table: str) -> DataFrame:
 
 def contents(documents: DataFrame) -> DataFrame:
     """Per subject, its ``n_documents`` and how many records of each domain they hold."""
-    sizes = (
-        F.sum(F.size(F.variant_get("document", f"$.{table}", "array<variant>"))).alias(f"n_{table}")
-        for table in DOMAINS
-    )
+
+    def n_records(table: str) -> Column:
+        # No record is a boolean, so each becomes a null in its place and none is decoded or copied.
+        return F.size(F.try_variant_get("document", f"$.{table}", "array<boolean>"))
+
+    sizes = (F.sum(n_records(table)).alias(f"n_{table}") for table in DOMAINS)
     return documents.groupBy("usubjid").agg(F.count("*").alias("n_documents"), *sizes)
 
 
