@@ -19,7 +19,7 @@ from cohortloom.preparation.variables import (
     UPPER_RESPIRATORY_SYMPTOMS,
     with_analysis_variables,
 )
-from cohortloom.session import side_by_side
+from cohortloom.session import in_bounded_tasks, side_by_side
 from cohortloom.settings import DEFAULTS, Settings
 from cohortloom.sources.locations import materialise, released_scratch
 from cohortloom.sources.store import TableStore
@@ -52,6 +52,7 @@ def analysis_table(cohort: Cohort) -> tuple[DataFrame, list[str]]:
 
 
 @released_scratch()
+@in_bounded_tasks
 def preprocess_subjects(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -18,6 +18,7 @@ BOUNDED_JOBS = [
     build_cohort,
     JOBS["release_cohort"],
     JOBS["assemble_subjects"],
+    JOBS["preprocess_subjects"],
 ]
 
 
