@@ -64,6 +64,7 @@ def preprocess_subjects(
 
 
 @released_scratch()
+@in_bounded_tasks
 def drop_sparse_columns(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -19,6 +19,7 @@ BOUNDED_JOBS = [
     JOBS["release_cohort"],
     JOBS["assemble_subjects"],
     JOBS["preprocess_subjects"],
+    JOBS["drop_sparse_columns"],
 ]
 
 
