@@ -20,6 +20,10 @@ BOUNDED_JOBS = [
     JOBS["assemble_subjects"],
     JOBS["preprocess_subjects"],
     JOBS["drop_sparse_columns"],
+    JOBS["flag_follow_up"],
+    JOBS["harmonise_symptom_history"],
+    JOBS["comorbidity_table"],
+    JOBS["symptom_table"],
 ]
 
 
