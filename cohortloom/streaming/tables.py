@@ -97,10 +97,15 @@ class KeyedTable:
         self.changes.write(batch_id, rows.withColumn("is_deleted", F.lit(delete)))
 
     def read(self, before: int = _EVER) -> DataFrame:
-        """The current rows."""
+        """The current rows.
+
+        A batch changes a key once, so there is little to reduce before the shuffle. Trying to would
+        have each scanning task sort all that it reads, at many times the size of its files.
+        """
         values = F.struct(*(column for column in self.changes.columns if column not in self.keys))
         return (
             self.changes.with_batches(before)
+            .repartition(*self.keys)
             .groupBy(*self.keys)
             .agg(F.max_by(values, F.struct(*self._order)).alias("_current"))
             .where(~F.col("_current.is_deleted"))
