@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortloom.functions.text import is_blank
 from cohortloom.functions.values import yes_no
@@ -17,6 +21,10 @@ from cohortloom.streaming.tables import BatchLog, Snapshots
 
 ENTRY_DAY = ["studyid", "entry_date"]
 
+# These decide under which key of the state a number is kept, so a resumed job needs them unchanged.
+_RANGE_BITS = 14
+_SHARDS = 1 << 14
+
 
 class RecordIntake(StreamJob):
     """Lands each symptom record once, however long after it a copy arrives.
@@ -41,7 +49,14 @@ class RecordIntake(StreamJob):
         )
 
     def changes(self) -> DataFrame:
-        return first_copies(self.arrivals("symptom_history"))
+        records = self.arrivals("symptom_history")
+        kinds = _beside_number(records)
+        # As one text a record compresses far better in a shuffle than as a dozen padded fields.
+        text = F.to_json(F.array(*(F.col(column).cast("string") for column in kinds)))
+        unseen = first_copies(records.select("rec_id", text.alias("text")))
+        fields = F.from_json("text", "array<string>", {"mode": "FAILFAST"})
+        values = (F.col("fields")[no].cast(kind) for no, kind in enumerate(kinds.values()))
+        return unseen.withColumn("fields", fields).select("rec_id", *values).toDF("rec_id", *kinds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.landed.write(batch_id, batch)
@@ -54,9 +69,37 @@ class RecordIntake(StreamJob):
 def first_copies(records: DataFrame) -> DataFrame:
     """Each record of a stream once, in the batch in which it first arrives.
 
-    Copies within a block of rows are dropped before the shuffle. Streaming de-duplication has no
-    such step of its own, so a record that was sent over and over would otherwise swamp one task.
-    Only the record numbers pass through Python.
+    Ranges of record numbers are hashed to *shards*, and the state is the numbers seen per shard.
+    So records that were entered together stay together, and compress well both in the shuffle and
+    in the files written from it. A batch looks up a shard once for all its records, and however
+    scattered the numbers are, it has no more lookups than there are shards.
+    """
+    number = F.col("rec_id")
+    shard = F.pmod(F.xxhash64(F.shiftright(number, _RANGE_BITS)), _SHARDS)
+    # pandas would take NaN for null, round long numbers beside a null and refuse far-off times. So
+    # values travel as the bytes of their text, and a missing number has a shard of its own.
+    kinds = _beside_number(records)
+    sent = _without_nearby_copies(records).select(
+        F.when(number.isNull(), -1).otherwise(shard).alias("_shard"),
+        F.coalesce(number, F.lit(0)).alias("rec_id"),
+        *(F.col(column).cast("string").cast("binary").alias(column) for column in kinds),
+    )
+    unseen = sent.groupBy("_shard").applyInPandasWithState(
+        _unseen, sent.schema, "gaps binary", "append", GroupStateTimeout.NoTimeout
+    )
+    values = {column: F.col(column).cast("string").cast(kind) for column, kind in kinds.items()}
+    values["rec_id"] = F.when(F.col("_shard") >= 0, number)
+    return unseen.select(*(values[column].alias(column) for column in records.columns))
+
+
+def _beside_number(records: DataFrame) -> dict[str, str]:
+    return {column: kind for column, kind in records.dtypes if column != "rec_id"}
+
+
+def _without_nearby_copies(records: DataFrame) -> DataFrame:
+    """Drop the copies within each block of rows, before the shuffle.
+
+    A record that was sent over and over would otherwise swamp one task.
     """
 
     @F.arrow_udf("boolean")
@@ -64,7 +107,23 @@ def first_copies(records: DataFrame) -> DataFrame:
         codes = numbers.dictionary_encode("encode").indices.to_numpy()
         return pa.array(np.diff(np.maximum.accumulate(codes), prepend=-1) > 0)
 
-    return records.where(is_first.asNondeterministic()("rec_id")).dropDuplicates(["rec_id"])
+    return records.where(is_first.asNondeterministic()("rec_id"))
+
+
+def _unseen(
+    _shard: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A shard's new records. Its numbers are kept in order, as the compressed gaps between them."""
+    seen = np.frombuffer(zlib.decompress(state.get[0]) if state.exists else b"", "<i8").cumsum()
+    n_before = len(seen)
+    for rows in arrivals:
+        numbers, firsts = np.unique(rows["rec_id"].to_numpy(), return_index=True)
+        places = seen.searchsorted(numbers)
+        is_new = places == seen.searchsorted(numbers, "right")
+        seen = np.insert(seen, places[is_new], numbers[is_new])
+        yield rows.take(firsts[is_new])
+    if len(seen) > n_before:
+        state.update((zlib.compress(np.diff(seen, prepend=0).astype("<i8").tobytes(), 1),))
 
 
 def _entry_counts(records: DataFrame) -> DataFrame:
