@@ -81,12 +81,13 @@ class EntrySessions(StreamJob):
         counts = records.agg(F.count("*"), F.count_if(is_late), newest_yet).first()
         _, n_late, newest = counts
 
-        tallies = self.running.read(before=batch_id)
-        tallies = tallies.union(self.tallies.write(batch_id, self._tallied(records)))
+        arrived = self.tallies.write(batch_id, self._tallied(records))
+        tallies = self.running.read(before=batch_id).union(arrived)
         reopened = tallies.select(*_SESSION).limit(0)
         if n_late:
             self.late_records.write(batch_id, records.where(is_late))
-            reopened = materialise(self._next_to(records.where(is_late), batch_id))
+            late = arrived.where(F.col("first") < self._watermark(newest_before))
+            reopened = materialise(self._next_to(late, batch_id))
             tallies = tallies.union(self._recalled(reopened, batch_id))
 
         shares = materialise(self._by_session(tallies))
@@ -118,8 +119,8 @@ class EntrySessions(StreamJob):
         return F.expr(f"(`{time}` - pmod(`{time}`, {width})) DIV {width}")
 
     def _tallied(self, records: DataFrame) -> DataFrame:
-        site = site_of(F.col("usubjid")).alias("site")
-        return records.groupBy(site, "usubjid", self._slot("time")).agg(
+        return records.groupBy("usubjid", self._slot("time")).agg(
+            site_of(F.col("usubjid")).alias("site"),
             F.min("time").alias("first"),
             F.max("time").alias("last"),
             F.count("*").alias("n_records"),
@@ -130,8 +131,8 @@ class EntrySessions(StreamJob):
         return sessions.select(*_SESSION, F.explode(slots).alias("slot"))
 
     def _next_to(self, late: DataFrame, batch_id: int) -> DataFrame:
-        """The closed sessions with a late record in or beside one of their slots."""
-        slots = late.select(site_of(F.col("usubjid")), self._slot("time")).toDF(*_SLOT)
+        """The closed sessions with a tally of late records in or beside one of their slots."""
+        slots = late.select("site", self._slot("first").alias("slot"))
         nearby = self._with_slots(self.closed.read(before=batch_id), margin=1)
         return nearby.join(slots.distinct(), _SLOT).select(*_SESSION).distinct()
 
